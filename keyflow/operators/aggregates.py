@@ -6,7 +6,9 @@ to one task, which breaks when a key holds a large share of the log. Instead
 the records are cut into ordered chunks of bounded size with a range exchange
 on the order; windows run per ``(chunk, key)``; per-chunk totals of each key are
 combined over the earlier chunks (at most one row per chunk and key); and the
-two are joined back. Every task then handles a bounded slice, whatever the key
+two are joined back. The chunk-tagged records are written once to the
+checkpoint folder, which makes the chunking identical for both branches and
+durable against executor loss. Every task then handles a bounded slice, whatever the key
 distribution.
 """
 
@@ -17,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.session import shuffle_partitions
+from keyflow.session import materialize, shuffle_partitions
 
 _KINDS = ("count", "sum", "max", "min", "last")
 
@@ -116,7 +118,12 @@ def running_aggregate(
     sort_cols = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
     order_struct = F.struct(*[F.col(c) for c in order])
 
-    ranged = df.repartitionByRange(n, *sort_cols).withColumn("_chunk", F.spark_partition_id())
+    # The chunk id is the range partition a record lands in. The tagged rows
+    # are written once, so the local windows and the chunk totals below see
+    # the same chunks (two range exchanges could sample different bounds).
+    ranged = materialize(
+        df.repartitionByRange(n, *sort_cols).withColumn("_chunk", F.spark_partition_id()), "chunks"
+    )
     part = ["_chunk", *keys]
     local_frame = (
         Window.partitionBy(*part)

@@ -231,3 +231,46 @@ d AS (SELECT day, w AS word, count(*) AS n FROM (SELECT day, unnest(ws) AS w FRO
 SELECT day, word, CAST(sum(n) OVER (PARTITION BY word ORDER BY day) AS BIGINT) AS count FROM d
 """.format(lowered=_LOWERED, sep=_UNICODE_SEP)
 )
+
+
+# Queries over a folder of log tables (<tables_dir>/text_lines.parquet).
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from keyflow.sources.logs import log_table
+
+    return log_table(spark, tables_dir, "text_lines")
+
+
+def word_count_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return word_count(_lines(spark, tables_dir))
+
+
+def word_count_no_empty_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return word_count(_lines(spark, tables_dir), drop_empty=True)
+
+
+def word_count_unicode_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return word_count_unicode(_lines(spark, tables_dir))
+
+
+def word_count_unicode_updates_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return word_count_updates(_lines(spark, tables_dir))
+
+
+def top_words_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return top_words(_lines(spark, tables_dir))
+
+
+def approx_distinct_words_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx_distinct_words(_lines(spark, tables_dir))
+
+
+def approx_heavy_words_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx_heavy_words(_lines(spark, tables_dir))
+
+
+def line_quarantine_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return line_quarantine(_lines(spark, tables_dir))
+
+
+def word_count_changes_daily_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return word_count_changes_daily(_lines(spark, tables_dir))

@@ -115,3 +115,12 @@ def read_written_log(spark: SparkSession, path: str, binary: bool = False) -> Da
     return spark.read.schema(envelope_schema(binary)).parquet(path).select(
         "key", "value", "partition", "offset", "timestamp"
     )
+
+
+# Envelope encodings of the log tables kept in a folder as <name>.parquet.
+BINARY_LOGS = ("count_changelog",)
+
+
+def log_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Batch scan of the log table ``<tables_dir>/<name>.parquet``."""
+    return read_log(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", binary=name in BINARY_LOGS)
