@@ -31,9 +31,15 @@ def json_fields(value: Column | str) -> Column:
     return F.from_json(_c(value), _FIELDS)
 
 
-def bad_transaction(value: Column | str) -> Column:
-    """Why a non-null payload cannot be counted, or null when it can."""
+def bad_transaction(value: Column | str, fields: Column | None = None) -> Column:
+    """Why a non-null payload cannot be counted, or null when it can.
+
+    With ``fields`` (the struct of :func:`json_fields`), a payload whose
+    ``amount`` was read is an object with an amount and needs no second parse.
+    """
     v = _c(value)
+    if fields is not None:
+        return F.when(fields["amount"].isNull(), bad_transaction(v))
     keys = F.json_object_keys(v)
     valid_other = F.try_parse_json(v).isNotNull() | F.json_array_length(v).isNotNull()
     return (

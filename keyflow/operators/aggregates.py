@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,9 +122,16 @@ def running_aggregate(
     # The chunk id is the range partition a record lands in. The tagged rows
     # are written once, so the local windows and the chunk totals below see
     # the same chunks (two range exchanges could sample different bounds).
-    ranged = materialize(
-        df.repartitionByRange(n, *sort_cols).withColumn("_chunk", F.spark_partition_id()), "chunks"
-    )
+    # The input is kept only while the chunks are written: the range exchange
+    # samples it in one job and shuffles it in another, which would otherwise
+    # compute the upstream plan twice.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = materialize(
+            kept.repartitionByRange(n, *sort_cols).withColumn("_chunk", F.spark_partition_id()), "chunks"
+        )
+    finally:
+        kept.unpersist()
     part = ["_chunk", *keys]
     local_frame = (
         Window.partitionBy(*part)

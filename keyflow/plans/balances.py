@@ -41,22 +41,30 @@ def transaction_records(bank_log: DataFrame) -> DataFrame:
     )
 
 
-def _decoded(bank_log: DataFrame) -> DataFrame:
-    recs = transaction_records(bank_log)
+def _decoded(bank_log: DataFrame, with_value: bool = True, with_name: bool = True) -> DataFrame:
+    """Decoded records, one per record id.
+
+    Decoding is a narrow projection done where the log is scanned; copies of
+    a record decode identically, so redelivered copies are dropped on the
+    decoded tuple, and without ``with_value`` the exchange carries a few
+    typed columns instead of the JSON text.
+    """
+    recs = bank_log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
     fields = json_fields("value")
-    bad = bad_transaction("value")
-    decoded = recs.select("partition", "offset", "timestamp", "key", "value", fields.alias("_j"), bad.alias("bad"))
-    return decoded.select(
+    parsed = recs.select("partition", "offset", "timestamp", "key", "value", fields.alias("_j"))
+    bad = bad_transaction(F.col("value"), F.col("_j"))
+    decoded = parsed.select(
         "partition",
         "offset",
         "timestamp",
         "key",
-        json_string(F.col("_j.name")).alias("name"),
-        F.when(F.col("bad").isNull(), lenient_amount(F.col("_j.amount"))).alias("amount"),
+        *([json_string(F.col("_j.name")).alias("name")] if with_name else []),
+        F.when(bad.isNull(), lenient_amount(F.col("_j.amount"))).alias("amount"),
         event_time(F.col("_j.time")).alias("event_time"),
-        "bad",
-        "value",
+        bad.alias("bad"),
+        *(["value"] if with_value else []),
     )
+    return decoded.distinct()
 
 
 def decode_transactions(bank_log: DataFrame) -> DataFrame:
@@ -65,12 +73,12 @@ def decode_transactions(bank_log: DataFrame) -> DataFrame:
     Columns: partition, offset, timestamp, key, name (when a JSON string),
     amount (null for bad records), event_time, bad (reason or null).
     """
-    return _decoded(bank_log).drop("value")
+    return _decoded(bank_log, with_value=False)
 
 
 def counted_transactions(bank_log: DataFrame) -> DataFrame:
     """Transactions that count toward balances."""
-    return _decoded(bank_log).where(F.col("bad").isNull())
+    return _decoded(bank_log, with_value=False, with_name=False).where(F.col("bad").isNull())
 
 
 def transaction_quarantine(bank_log: DataFrame) -> DataFrame:
@@ -83,12 +91,19 @@ def transaction_quarantine(bank_log: DataFrame) -> DataFrame:
 
 
 def balance_totals(transactions: DataFrame) -> DataFrame:
-    """Per account: count, balance (64-bit sum) and greatest event time."""
-    return transactions.groupBy("key").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.sum("amount").cast("long").alias("balance"),
-        F.max("event_time").alias("time"),
+    """Per account with a counted record: count, balance (64-bit sum) and greatest event time.
+
+    Bad records (non-null ``bad``) may be present and are not counted. The
+    test is inside the aggregate, so the payload is decoded once, after the
+    records are spread, instead of again in a filter pushed into the scan.
+    """
+    ok = F.col("bad").isNull()
+    totals = transactions.groupBy("key").agg(
+        F.count_if(ok).alias("count"),
+        F.sum(F.when(ok, F.col("amount"))).cast("long").alias("balance"),
+        F.max(F.when(ok, F.col("event_time"))).alias("time"),
     )
+    return totals.where(F.col("count") > 0)
 
 
 def balance_value(totals: DataFrame) -> DataFrame:
@@ -98,7 +113,7 @@ def balance_value(totals: DataFrame) -> DataFrame:
 
 def account_balances(bank_log: DataFrame) -> DataFrame:
     """Current balance per account as (key, JSON value), event-time form."""
-    return balance_value(balance_totals(counted_transactions(bank_log)))
+    return balance_value(balance_totals(_decoded(bank_log, with_value=False, with_name=False)))
 
 
 def account_balances_wall_clock(bank_log: DataFrame) -> DataFrame:
@@ -107,7 +122,7 @@ def account_balances_wall_clock(bank_log: DataFrame) -> DataFrame:
     Every row of one run is applied in the same query, so the time is the
     query's processing time.
     """
-    totals = balance_totals(counted_transactions(bank_log))
+    totals = balance_totals(_decoded(bank_log, with_value=False, with_name=False))
     return totals.select("key", "count", "balance", F.current_timestamp().alias("time"))
 
 
@@ -177,7 +192,7 @@ def late_transactions(bank_log: DataFrame) -> DataFrame:
 
 def balance_overflow_accounts(bank_log: DataFrame) -> DataFrame:
     """Accounts whose balance leaves the 32-bit range, with the wrapped 32-bit value."""
-    totals = balance_totals(counted_transactions(bank_log))
+    totals = balance_totals(_decoded(bank_log, with_value=False, with_name=False))
     wrapped = F.pmod(F.col("balance") + F.lit(2**31), F.lit(2**32)) - F.lit(2**31)
     return totals.where((F.col("balance") < INT32_MIN) | (F.col("balance") > INT32_MAX)).select(
         "key", "balance", wrapped.cast("int").alias("wrapped")

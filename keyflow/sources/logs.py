@@ -34,7 +34,21 @@ def envelope_schema(binary: bool = False) -> T.StructType:
 
 def read_log(spark: SparkSession, path: str, binary: bool = False) -> DataFrame:
     """Batch scan of a file-backed log from its earliest record, schema enforced."""
-    return spark.read.schema(envelope_schema(binary)).parquet(path)
+    return spread_small(spark.read.schema(envelope_schema(binary)).parquet(path))
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Hash-distribute a scan on the record id when it has fewer splits than cores.
+
+    A log stored in a few large row groups would otherwise decode in a few
+    tasks. Distributing on ``(partition, offset)`` keeps every copy of a
+    record together, so the de-duplication that follows needs no exchange of
+    its own. Scans with enough splits are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *RECORD_ID)
 
 
 def read_log_stream(
