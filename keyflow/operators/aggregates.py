@@ -157,3 +157,9 @@ def running_aggregate(
         for name, kind, _ in aggs
     ]
     return joined.select(*[F.col(c) for c in df.columns], *results)
+
+
+def group_by(df: DataFrame, key: Column, name: str = "key"):
+    """Group records by a key derived from each record (the derived key becomes ``name``)."""
+    keyed = df.withColumn(name, key)
+    return keyed.where(F.col(name).isNotNull()).groupBy(name)

@@ -167,10 +167,14 @@ def log_validation(logs: dict[str, DataFrame], topic_configs: DataFrame) -> Data
     copies differ in key, value or timestamp (nulls equal to nulls). The
     partition count of a topic is read from the small configuration table.
     """
+    # The configuration has one row per topic: read it once.
+    partitions_of = {
+        r["table_name"]: r["partitions"]
+        for r in topic_configs.where(F.col("table_name").isNotNull()).select("table_name", "partitions").collect()
+    }
     parts = []
     for name, df in logs.items():
-        config = topic_configs.where(F.col("table_name") == name).select("partitions").first()
-        n_partitions = config["partitions"] if config else None
+        n_partitions = partitions_of.get(name)
         table = F.lit(name).alias("table_name")
         distinct_rows = df.select("key", "value", "partition", "offset", "timestamp").distinct()
         per_record = distinct_rows.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("versions"))

@@ -138,3 +138,26 @@ BINARY_LOGS = ("count_changelog",)
 def log_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Batch scan of the log table ``<tables_dir>/<name>.parquet``."""
     return read_log(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", binary=name in BINARY_LOGS)
+
+
+def write_kafka(df: DataFrame, servers: str, topic: str) -> None:
+    """Publish (key, value) rows to a Kafka topic; needs the Kafka connector on the classpath."""
+    (
+        df.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .save()
+    )
+
+
+def log_through(df: DataFrame, path: str, key: str = "key", order: tuple[str, ...] = ("offset",)) -> DataFrame:
+    """Persist a re-keyed log and read it back as a table (latest record per key).
+
+    The intermediate log at ``path`` is itself an output that other jobs can
+    read; the returned table reads those files, not the upstream plan.
+    """
+    from keyflow.operators.tables import table_latest
+
+    write_log(df, path, mode="overwrite")
+    return table_latest(read_written_log(df.sparkSession, path, binary=dict(df.dtypes)[key] == "binary"), key, order)
