@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.enrich import format_enriched
 from keyflow.operators.aggregates import running_aggregate
-from keyflow.operators.joins import asof_join, lookup_join
+from keyflow.operators.joins import asof_join, lookup_join, replicated
 from keyflow.operators.records import fan_out
 from keyflow.operators.tables import log_compact, table_latest
+from keyflow.session import materialize
 from keyflow.sources.logs import read_log, records
 
 UNKNOWN_USER = "unknown user"
@@ -90,7 +91,8 @@ def final_enrichment(purchase_log: DataFrame, user_log: DataFrame) -> DataFrame:
     otherwise both sides are shuffled on the key.
     """
     purchases = purchase_records(purchase_log).alias("p")
-    users = current_user_table(user_log).select("key", "value").alias("u")
+    # The snapshot is written once, then measured and joined from its files.
+    users = materialize(current_user_table(user_log).select("key", "value"), "user-snapshot").alias("u")
     joined = lookup_join(purchases, users, "key", "key", how="left")
     matched = F.col("u.key").isNotNull()
     return joined.select(
@@ -141,8 +143,9 @@ def asof_enrichment(purchase_log: DataFrame, user_log: DataFrame) -> DataFrame:
         change_columns=["value"],
     )
     matched = F.col("version").isNotNull() & F.col("version.value").isNotNull()
-    known = changes.select("key").distinct().withColumn("_known", F.lit(True))
-    with_known = joined.join(known, "key", "left")
+    known = materialize(changes.select("key").distinct().withColumn("_known", F.lit(True)), "known-users")
+    # Purchase keys are skewed; the key set joins replicated when its size allows.
+    with_known = joined.join(replicated(known), "key", "left")
     reason = (
         F.when(matched, F.lit(None).cast("string"))
         .when(F.col("_known").isNull(), F.lit(UNKNOWN_USER))
