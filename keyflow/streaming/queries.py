@@ -362,3 +362,33 @@ def read_enriched(spark: SparkSession, output_path: str) -> DataFrame:
     """Rows written by the enrichment streams: output, partition, offset, key, value."""
     rows = spark.read.parquet(f"{output_path}/enriched")
     return rows.select("output", "partition", "offset", "key", "value").distinct()
+
+
+def start_log_scan_stream(
+    spark: SparkSession,
+    app_name: str,
+    input_path: str,
+    output_path: str,
+    checkpoint_path: str,
+    binary: bool = False,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Deliver each record of a log once, as a stream, to Parquet files at ``output_path``.
+
+    The envelope schema is enforced at read; copies are dropped by record id
+    with streaming state; the file sink's own log makes each micro-batch's
+    files visible exactly once, so restarts neither skip nor repeat records.
+    """
+    use_rocksdb_state(spark)
+    log = read_log_stream(spark, input_path, binary=binary, max_files_per_trigger=max_files_per_trigger)
+    delivered = records(log, ["key", "value", "partition", "offset", "timestamp"])
+    w = (
+        delivered.writeStream.queryName(f"{app_name}-scan")
+        .outputMode("append")
+        .format("parquet")
+        .option("path", output_path)
+        .option("checkpointLocation", f"{checkpoint_path}/{app_name}/scan")
+    )
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    return w.start()

@@ -34,9 +34,10 @@ def test_no_python_and_no_unpartitioned_window(spark, data_dir, query):
         assert python_node not in plan
     for line in plan.splitlines():
         if "Window [" in line:
-            # "Window [functions], [partition keys], [ordering]": the keys must not be empty.
-            partition_keys = re.findall(r"\[([^\[\]]*)\]", line)[-2]
-            assert partition_keys.strip(), line
+            # "Window [functions], [partition keys], [ordering]"; without partition
+            # keys the middle group is left out of the plan text.
+            groups = re.findall(r"\[[^\[\]]*\]", line.split("Window ", 1)[1])
+            assert len(groups) == 3 and groups[1] != "[]", line
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
