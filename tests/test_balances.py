@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import log_rows, make_log
+from logrows import log_rows, make_log
 from keyflow.functions.times import iso_instant
 from keyflow.plans import balances as B
 

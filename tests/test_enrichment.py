@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import T0, make_log
+from logrows import T0, make_log
 from keyflow.plans import enrichment as EN
 
 # (seq, log, key, value) with made-up placeholder users and purchases.

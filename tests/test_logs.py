@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from conftest import log_rows, make_log
+from logrows import log_rows, make_log
 from keyflow.operators.sketches import approx_distinct, heavy_hitters
 from keyflow.plans import logs as L
 

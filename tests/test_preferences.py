@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import log_rows, make_log
+from logrows import log_rows, make_log
 from keyflow.plans import preferences as P
 
 VOTES = [

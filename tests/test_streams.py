@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import log_rows, make_log
+from logrows import log_rows, make_log
 from keyflow.operators.records import observe_records
 from keyflow.sources.logs import log_scan
 from keyflow.streaming import queries as Q

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import log_rows, make_log
+from logrows import log_rows, make_log
 from keyflow.functions.codecs import bytes_long, long_bytes
 from keyflow.functions.text import words
 from keyflow.plans import words as W
