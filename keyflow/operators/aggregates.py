@@ -101,6 +101,7 @@ def running_aggregate(
     inclusive: bool = True,
     descending: bool = False,
     chunks: int | None = None,
+    key_totals: Sequence[tuple[str, str, Column | str]] = (),
 ) -> DataFrame:
     """Per-record running aggregates of each key, in the order of ``order``.
 
@@ -109,9 +110,11 @@ def running_aggregate(
     the current record; otherwise only strictly earlier ones count.
     ``descending`` walks the order backwards (for "next" values). ``order``
     must be unique within a key so that the result is deterministic, and
-    ``keys`` must not be null.
+    ``keys`` must not be null. ``key_totals`` (kinds ``count``, ``sum``, ``max``,
+    ``min``) are aggregates over all records of the key, attached to each row
+    from the same per-chunk totals.
     """
-    for _, kind, _col in aggs:
+    for _, kind, _col in [*aggs, *key_totals]:
         if kind not in _KINDS:
             raise ValueError(f"unknown running aggregate {kind!r}")
     n = chunks or shuffle_partitions(df.sparkSession)
@@ -143,12 +146,15 @@ def running_aggregate(
     )
 
     totals = ranged.groupBy(*part).agg(
-        *[_total(kind, _c(col), order_struct, descending).alias(f"_total_{name}") for name, kind, col in aggs]
+        *[_total(kind, _c(col), order_struct, descending).alias(f"_total_{name}") for name, kind, col in aggs],
+        *[_total(kind, _c(col), order_struct, descending).alias(f"_all_{name}") for name, kind, col in key_totals],
     )
     before_frame = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    whole_key = Window.partitionBy(*keys)
     prefix = totals.select(
         *part,
         *[_prefix(kind, F.col(f"_total_{name}"), before_frame).alias(f"_before_{name}") for name, kind, _ in aggs],
+        *[_prefix(kind, F.col(f"_all_{name}"), whole_key).alias(name) for name, kind, _ in key_totals],
     )
 
     joined = local.join(prefix, on=part, how="left")
@@ -156,7 +162,7 @@ def running_aggregate(
         _combine(kind, F.col(f"_before_{name}"), F.col(f"_local_{name}")).alias(name)
         for name, kind, _ in aggs
     ]
-    return joined.select(*[F.col(c) for c in df.columns], *results)
+    return joined.select(*[F.col(c) for c in df.columns], *results, *[F.col(name) for name, _, _ in key_totals])
 
 
 def group_by(df: DataFrame, key: Column, name: str = "key"):

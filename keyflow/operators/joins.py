@@ -109,7 +109,9 @@ def asof_join(
         )
     )
     order = ["_t", "_side", *[f"_tb{i}" for i in range(ties)]]
-    walked = running_aggregate(merged, keys=["_k"], order=order, aggs=[("version", "last", "_v")])
+    walked = running_aggregate(
+        merged, keys=["_k"], order=order, aggs=[("version", "last", "_v")], key_totals=[("key_changes", "count", "_v")]
+    )
     return walked.where(F.col("_side") == 1).select(
-        *[F.col(f"_r.{c}").alias(c) for c in rec_cols], "version"
+        *[F.col(f"_r.{c}").alias(c) for c in rec_cols], "version", F.coalesce("key_changes", F.lit(0)).alias("key_changes")
     )

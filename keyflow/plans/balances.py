@@ -28,7 +28,7 @@ from keyflow.functions.transactions import (
     lenient_amount,
 )
 from keyflow.operators.aggregates import running_aggregate
-from keyflow.sources.logs import read_log, records
+from keyflow.sources.logs import read_log, records, spread_small
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
@@ -49,7 +49,7 @@ def _decoded(bank_log: DataFrame, with_value: bool = True, with_name: bool = Tru
     decoded tuple, and without ``with_value`` the exchange carries a few
     typed columns instead of the JSON text.
     """
-    recs = bank_log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    recs = spread_small(bank_log.where(F.col("key").isNotNull() & F.col("value").isNotNull()))
     fields = json_fields("value")
     parsed = recs.select("partition", "offset", "timestamp", "key", "value", fields.alias("_j"))
     bad = bad_transaction(F.col("value"), F.col("_j"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.enrich import format_enriched
 from keyflow.operators.aggregates import running_aggregate
-from keyflow.operators.joins import asof_join, lookup_join, replicated
+from keyflow.operators.joins import asof_join, lookup_join
 from keyflow.operators.records import fan_out
 from keyflow.operators.tables import log_compact, table_latest
 from keyflow.session import materialize
@@ -143,12 +143,10 @@ def asof_enrichment(purchase_log: DataFrame, user_log: DataFrame) -> DataFrame:
         change_columns=["value"],
     )
     matched = F.col("version").isNotNull() & F.col("version.value").isNotNull()
-    known = materialize(changes.select("key").distinct().withColumn("_known", F.lit(True)), "known-users")
-    # Purchase keys are skewed; the key set joins replicated when its size allows.
-    with_known = joined.join(replicated(known), "key", "left")
+    with_known = joined
     reason = (
         F.when(matched, F.lit(None).cast("string"))
-        .when(F.col("_known").isNull(), F.lit(UNKNOWN_USER))
+        .when(F.col("key_changes") == 0, F.lit(UNKNOWN_USER))
         .when(F.col("version").isNull(), F.lit(NOT_YET_CREATED))
         .otherwise(F.lit(DELETED))
     )

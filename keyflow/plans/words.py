@@ -28,9 +28,10 @@ from keyflow.sources.logs import read_log, records
 NULL_LINE = "null value"
 
 
-def line_records(text_log: DataFrame) -> DataFrame:
-    """Readable lines, one per record: value, partition, offset, timestamp."""
-    return records(text_log, ["value", "timestamp"]).where(F.col("value").isNotNull())
+def line_records(text_log: DataFrame, with_time: bool = False) -> DataFrame:
+    """Readable lines, one per record: value, partition, offset (and timestamp)."""
+    cols = ["value", "timestamp"] if with_time else ["value"]
+    return records(text_log, cols).where(F.col("value").isNotNull())
 
 
 def line_quarantine(text_log: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def line_quarantine(text_log: DataFrame) -> DataFrame:
 
 def word_tokens(text_log: DataFrame, alphabet: str = "ascii", drop_empty: bool = False) -> DataFrame:
     """One row per token: partition, offset, timestamp, position, word."""
-    return line_records(text_log).select(
+    return line_records(text_log, with_time=True).select(
         "partition",
         "offset",
         "timestamp",
@@ -131,7 +132,7 @@ def word_count_changes_daily(text_log: DataFrame, alphabet: str = "unicode") ->
     """
     from pyspark.sql import Window
 
-    tokens = line_records(text_log).select(
+    tokens = line_records(text_log, with_time=True).select(
         utc_day("timestamp").alias("day"), F.explode(words("value", alphabet)).alias("word")
     )
     daily = tokens.groupBy("day", "word").agg(F.count(F.lit(1)).alias("n"))

@@ -34,7 +34,7 @@ def envelope_schema(binary: bool = False) -> T.StructType:
 
 def read_log(spark: SparkSession, path: str, binary: bool = False) -> DataFrame:
     """Batch scan of a file-backed log from its earliest record, schema enforced."""
-    return spread_small(spark.read.schema(envelope_schema(binary)).parquet(path))
+    return spark.read.schema(envelope_schema(binary)).parquet(path)
 
 
 def spread_small(df: DataFrame) -> DataFrame:
@@ -86,11 +86,11 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFram
 def records(df: DataFrame, columns: Iterable[str | Column] | None = None) -> DataFrame:
     """One row per record: drop redelivered copies of a ``(partition, offset)``.
 
-    Copies are exact, so a hash ``distinct`` over the record id plus the columns
-    the caller needs is equivalent to deduplicating on the id alone, and unlike
-    ``dropDuplicates`` on string payloads it keeps hash aggregation with
-    map-side combining. Columns are pruned first, so only what is used is
-    shuffled.
+    Columns are pruned first, so only what is used is shuffled. Records are
+    hash-distributed on the record id alone, which brings every copy of a
+    record to one task; copies are exact, so a ``distinct`` there (no further
+    exchange: the id partitioning satisfies it) removes them. With copies
+    rare, combining them before the exchange would only add work.
     """
     cols = list(columns) if columns is not None else list(df.columns)
     names = [c for c in cols if isinstance(c, str)]
@@ -99,7 +99,7 @@ def records(df: DataFrame, columns: Iterable[str | Column] | None = None) -> Dat
             cols.append(rid)
     if df.isStreaming:
         return df.select(*cols).dropDuplicates(RECORD_ID)
-    return df.select(*cols).distinct()
+    return df.select(*cols).repartition(*RECORD_ID).distinct()
 
 
 def log_scan(df: DataFrame) -> DataFrame:

@@ -44,11 +44,15 @@ def test_matches_walk(spark, seed, inclusive, descending):
         df, ["k"], ["seq"],
         [("count", "count", "v"), ("sum", "sum", "v"), ("max", "max", "v"), ("last", "last", "v")],
         inclusive=inclusive, descending=descending, chunks=5,
+        key_totals=[("n_key", "count", "v"), ("max_key", "max", "v")],
     ).collect()
     want = _walk(rows, inclusive, descending)
     assert len(got) == len(rows)
     for r in got:
         assert {"count": r["count"], "sum": r["sum"], "max": r["max"], "last": r["last"]} == want[r.seq]
+        values = [v for k, _, v in rows if k == r.k and v is not None]
+        assert r.n_key == len(values)
+        assert r.max_key == (max(values) if values else None)
 
 
 def test_plan_spreads_a_key_over_chunks(spark):
