@@ -226,15 +226,19 @@ def run_account_balances(
     output_path: str,
     checkpoint_path: str,
     time_mode: str = "event",
+    partitions: int = 4,
 ) -> None:
     """Batch balance job.
 
     Reads the transaction log from its earliest record with the envelope
     schema, writes bad records to ``<output>/quarantine`` and publishes the
-    balances to ``<output>/balances`` as a compacted log: one current
-    (key, JSON) row per account. ``time_mode`` is ``"event"`` (greatest event
+    balances to ``<output>/balances`` as a compacted log of ``partitions``
+    partitions: one current (key, JSON) record per account. ``time_mode`` is ``"event"`` (greatest event
     time) or ``"processing"`` (time the job applied the account).
     """
+    from keyflow.plans.logs import publish_log
+    from keyflow.sources.logs import write_log
+
     spark.sparkContext.setJobGroup(app_name, "account balances")
     log = read_log(spark, input_path)
     transaction_quarantine(log).write.mode("overwrite").parquet(f"{output_path}/quarantine")
@@ -242,7 +246,15 @@ def run_account_balances(
         out = account_balances(log)
     else:
         out = account_balances_wall_clock_json(log)
-    out.write.mode("overwrite").parquet(f"{output_path}/balances")
+    # One current record per account, keyed, as a compacted log.
+    published = publish_log(out.withColumn("timestamp", F.current_timestamp()), partitions, order=["key"])
+    write_log(published, f"{output_path}/balances", "overwrite")
+
+
+def run_decode_transactions(spark: SparkSession, app_name: str, input_path: str, output_path: str) -> None:
+    """Write the typed transaction table (bad records flagged) to ``output_path``."""
+    spark.sparkContext.setJobGroup(app_name, "decode transactions")
+    decode_transactions(read_log(spark, input_path)).write.mode("overwrite").parquet(output_path)
 
 
 # Reference SQL (DuckDB) over a view named bank_transactions. Repeated JSON

@@ -327,3 +327,43 @@ def hot_keys_from(spark, tables_dir: str) -> DataFrame:
 def log_validation_from(spark, tables_dir: str) -> DataFrame:
     configs = spark.read.parquet(f"{tables_dir.rstrip('/')}/topic_configs.parquet")
     return log_validation(_all_logs(spark, tables_dir), configs)
+
+
+# Jobs: read a log from its earliest record with the envelope schema and write
+# the result to a new location, leaving the input untouched.
+def run_log_compact(spark, app_name: str, input_path: str, output_path: str) -> None:
+    """Compact a changelog to its last record per key (tombstones kept) as a new log."""
+    from keyflow.operators.tables import log_compact
+    from keyflow.sources.logs import read_log, write_log
+
+    spark.sparkContext.setJobGroup(app_name, "log compaction")
+    log = read_log(spark, input_path)
+    write_log(log_compact(records(log, ["key", "value", "timestamp"]).where(F.col("key").isNotNull())), output_path, "overwrite")
+
+
+def run_log_publish(spark, app_name: str, input_path: str, output_path: str, partitions: int = 4) -> None:
+    """Republish a changelog with ``partitions`` partitions, each one ordered sequence of dense offsets."""
+    from keyflow.sources.logs import read_log, write_log
+
+    spark.sparkContext.setJobGroup(app_name, "log republish")
+    write_log(log_publish(read_log(spark, input_path), partitions), output_path, "overwrite")
+
+
+def run_count_log_to_text(spark, app_name: str, input_path: str, output_path: str) -> None:
+    """Write the binary count log as a text log at ``<output>/log``; bad values to ``<output>/quarantine``."""
+    from keyflow.sources.logs import read_log, write_log
+
+    spark.sparkContext.setJobGroup(app_name, "count log to text")
+    log = read_log(spark, input_path, binary=True)
+    count_value_quarantine(log).write.mode("overwrite").parquet(f"{output_path}/quarantine")
+    write_log(count_log_to_text(log), f"{output_path}/log", "overwrite")
+
+
+def run_count_changelog_current(spark, app_name: str, input_path: str, output_path: str) -> None:
+    """Write the current count per word to ``<output>/table``; bad values to ``<output>/quarantine``."""
+    from keyflow.sources.logs import read_log
+
+    spark.sparkContext.setJobGroup(app_name, "current counts")
+    log = read_log(spark, input_path, binary=True)
+    count_value_quarantine(log).write.mode("overwrite").parquet(f"{output_path}/quarantine")
+    count_changelog_current(log).write.mode("overwrite").parquet(f"{output_path}/table")

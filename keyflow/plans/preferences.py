@@ -165,6 +165,12 @@ def run_preference_counts(
     out.write.mode("overwrite").parquet(f"{output_path}/table")
 
 
+def run_decode_votes(spark: SparkSession, app_name: str, input_path: str, output_path: str) -> None:
+    """Write the typed vote table (bad lines flagged) to ``output_path``."""
+    spark.sparkContext.setJobGroup(app_name, "decode votes")
+    decode_votes(read_log(spark, input_path)).write.mode("overwrite").parquet(output_path)
+
+
 # Reference SQL (DuckDB) over a view named colour_votes.
 _PARSED_SQL = """
 WITH r AS (SELECT DISTINCT "partition", "offset", "timestamp", value FROM colour_votes),

@@ -91,12 +91,13 @@ class KeyedTable:
         rows = self.spark.read.parquet(self.data_path)
         return rows.where(F.col(self.key).isNotNull()).drop("bucket", "applied_batch")
 
-    def applied_batches(self) -> list[int]:
+    def applied(self, batch_id: int) -> bool:
+        """Whether ``batch_id`` was recorded as applied."""
         try:
-            ids = self.spark.read.parquet(self.batches_path).select(BATCH_COLUMN).distinct().collect()
+            marks = self.spark.read.parquet(self.batches_path)
         except AnalysisException:
-            return []
-        return sorted(r[BATCH_COLUMN] for r in ids)
+            return False
+        return marks.where(F.col(BATCH_COLUMN) == batch_id).limit(1).count() > 0
 
     def _stored(self) -> DataFrame | None:
         try:
@@ -117,7 +118,7 @@ class KeyedTable:
         ``delete`` (over the merged columns) drops rows, for tables where a
         batch can remove keys.
         """
-        if batch_id in self.applied_batches():
+        if self.applied(batch_id):
             return False
         value_cols = [c for c in batch.columns if c != self.key]
         types = dict(batch.dtypes)

@@ -10,7 +10,7 @@ from keyflow.sources.logs import log_table
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_word_count_jobs(spark, data_dir, tmp_path):
@@ -28,8 +28,12 @@ def test_word_count_jobs(spark, data_dir, tmp_path):
 
 def test_balance_job(spark, data_dir, tmp_path):
     folder = f"{data_dir}/sf0.001"
+    from keyflow.sources.logs import read_written_log
+
     B.run_account_balances(spark, "bal", f"{folder}/bank_transactions.parquet", str(tmp_path / "out"), str(tmp_path / "ck"))
-    assert _rows(spark.read.parquet(str(tmp_path / "out" / "balances"))) == _rows(B.account_balances_from(spark, folder))
+    published = read_written_log(spark, str(tmp_path / "out" / "balances"))
+    assert _rows(published.select("key", "value")) == _rows(B.account_balances_from(spark, folder))
+    assert {r.partition for r in published.collect()} <= {0, 1, 2, 3}
     assert _rows(spark.read.parquet(str(tmp_path / "out" / "quarantine"))) == _rows(B.transaction_quarantine_from(spark, folder))
 
 
@@ -53,3 +57,30 @@ def test_enrichment_job_writes_both_outputs(spark, data_dir, tmp_path):
     assert _rows(inner) == _rows(EN.purchase_enrichment_inner_from(spark, folder))
     assert set(_rows(inner)) <= set(_rows(left))
     assert log_table(spark, folder, "user_purchases").count() >= len(_rows(left))
+
+
+def test_log_jobs_write_new_logs(spark, data_dir, tmp_path):
+    from keyflow.plans import logs as L
+    from keyflow.sources.logs import read_written_log
+
+    folder = f"{data_dir}/sf0.001"
+    L.run_log_compact(spark, "compact", f"{folder}/user_changes.parquet", str(tmp_path / "compact"))
+    assert _rows(read_written_log(spark, str(tmp_path / "compact"))) == _rows(EN.log_compact_from(spark, folder).select(
+        "key", "value", "partition", "offset", "timestamp"))
+    L.run_log_publish(spark, "publish", f"{folder}/user_changes.parquet", str(tmp_path / "publish"))
+    published = read_written_log(spark, str(tmp_path / "publish"))
+    assert published.count() == L.log_publish_from(spark, folder).count()
+    L.run_count_log_to_text(spark, "text", f"{folder}/count_changelog.parquet", str(tmp_path / "text"))
+    assert _rows(read_written_log(spark, str(tmp_path / "text" / "log"))) == _rows(L.count_log_to_text_from(spark, folder))
+    L.run_count_changelog_current(spark, "current", f"{folder}/count_changelog.parquet", str(tmp_path / "current"))
+    assert _rows(spark.read.parquet(str(tmp_path / "current" / "table"))) == _rows(L.count_changelog_current_from(spark, folder))
+    bad = spark.read.parquet(str(tmp_path / "current" / "quarantine")).collect()
+    assert all(r.value is not None and len(r.value) != 8 for r in bad)
+
+
+def test_decode_jobs_write_typed_tables(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/sf0.001"
+    B.run_decode_transactions(spark, "tx", f"{folder}/bank_transactions.parquet", str(tmp_path / "tx"))
+    assert spark.read.parquet(str(tmp_path / "tx")).count() == B.decode_transactions_from(spark, folder).count()
+    P.run_decode_votes(spark, "votes", f"{folder}/colour_votes.parquet", str(tmp_path / "votes"))
+    assert spark.read.parquet(str(tmp_path / "votes")).count() == P.decode_votes_from(spark, folder).count()
