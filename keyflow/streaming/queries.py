@@ -392,3 +392,43 @@ def start_log_scan_stream(
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
+
+
+def start_word_updates_stream(
+    spark: SparkSession,
+    app_name: str,
+    input_path: str,
+    output_path: str,
+    checkpoint_path: str,
+    alphabet: str = "unicode",
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Emit every intermediate word count as lines stream in: one row per token occurrence.
+
+    The running count of each word is keyed state; rows of a micro-batch are
+    ordered by (timestamp, partition, offset, position) inside each word, so
+    the stream equals the batch updates when micro-batches follow line time.
+    Output: ``<output>/updates/batch_id=<n>`` with partition, offset,
+    position, word, count.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from keyflow.streaming.state import WORD_STATE, WORD_UPDATES, count_occurrences
+
+    use_rocksdb_state(spark)
+    log = read_log_stream(spark, input_path, max_files_per_trigger=max_files_per_trigger)
+    lines = records(log, ["value", "timestamp"]).where(F.col("value").isNotNull())
+    tokens = lines.select(
+        F.unix_micros("timestamp").alias("ts"),
+        "partition",
+        "offset",
+        F.posexplode(words("value", alphabet)).alias("position", "word"),
+    )
+    updates = tokens.groupBy("word").applyInPandasWithState(
+        count_occurrences, WORD_UPDATES, WORD_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    return _start(
+        updates, f"{app_name}-updates", f"{checkpoint_path}/{app_name}/updates",
+        update_log_writer(f"{output_path}/updates"), "append", available_now,
+    )

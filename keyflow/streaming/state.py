@@ -84,3 +84,32 @@ def enrich_in_order(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterat
         yield pd.DataFrame(out, columns=["partition", "offset", "key", "value", "matched"]).astype(
             {"partition": "int32", "offset": "int64"}
         )
+
+
+WORD_STATE = "count long, ts long, partition int, offset long, position int"
+WORD_UPDATES = "partition int, offset long, position int, word string, count long"
+
+
+def count_occurrences(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """A word's new token occurrences → one running count per occurrence, in log order."""
+    order = ["ts", "partition", "offset", "position"]
+    tokens = pd.concat(list(chunks), ignore_index=True).drop_duplicates(order).sort_values(order)
+    count, last = 0, None
+    if state.exists:
+        count, ts, part, off, pos = state.get
+        last = (ts, part, off, pos)
+    tokens = _after(tokens, order, last)
+    if tokens.empty:
+        return
+    counts = count + pd.Series(range(1, len(tokens) + 1), index=tokens.index, dtype="int64")
+    end = tokens.iloc[-1]
+    state.update((int(counts.iloc[-1]), int(end["ts"]), int(end["partition"]), int(end["offset"]), int(end["position"])))
+    yield pd.DataFrame(
+        {
+            "partition": tokens["partition"].astype("int32"),
+            "offset": tokens["offset"].astype("int64"),
+            "position": tokens["position"].astype("int32"),
+            "word": key[0],
+            "count": counts,
+        }
+    )

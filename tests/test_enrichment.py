@@ -66,3 +66,13 @@ def test_user_table_versions_and_deletes(spark):
 def test_purchase_counts_per_current_user(spark):
     purchases, users = _logs(spark)
     assert [(r.key, r.purchases) for r in EN.purchase_counts_by_user(purchases, users).collect()] == [("u1", 2)]
+
+
+def test_compacted_log_read_as_table_is_the_current_table(spark, data_dir):
+    from keyflow.operators.tables import table_latest
+    from keyflow.sources.logs import log_table
+
+    users = log_table(spark, f"{data_dir}/sf0.001", "user_changes")
+    compacted = EN.user_log_compact(users)
+    again = sorted(tuple(r) for r in table_latest(compacted).collect())
+    assert again == sorted(tuple(r) for r in EN.current_user_table(users).collect())

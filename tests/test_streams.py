@@ -47,3 +47,18 @@ def test_observed_metrics_ride_along(spark):
     observed, observation = observe_records(make_log(spark, rows), "tx")
     assert observed.count() == 4
     assert observation.get == {"rows": 4, "null_keys": 1, "null_values": 1}
+
+
+def test_word_updates_stream_equals_batch_updates(spark, tmp_path):
+    from keyflow.plans import words as W
+    from keyflow.streaming.sinks import all_updates
+
+    lines = ["a b a", "B c", "", " a", None, "c c a"]
+    rows = log_rows(lines)
+    src = str(tmp_path / "in")
+    _files(spark, rows + rows[:2], src, 3)
+    Q.start_word_updates_stream(spark, "updates", src, str(tmp_path / "out"), str(tmp_path / "ck"), max_files_per_trigger=1).awaitTermination()
+    got = sorted(tuple(r) for r in all_updates(spark, str(tmp_path / "out" / "updates")).select(
+        "partition", "offset", "position", "word", "count").collect())
+    want = sorted(tuple(r) for r in W.word_count_updates(make_log(spark, rows)).collect())
+    assert got == want

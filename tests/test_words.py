@@ -84,3 +84,11 @@ def test_long_bytes_round_trip(spark):
     out = df.select(long_bytes("n").alias("b")).select(F.octet_length("b").alias("len"), bytes_long("b").alias("n")).collect()
     assert [r.len for r in out] == [8] * len(values)
     assert [r.n for r in out] == values
+
+
+def test_counts_sum_to_tokens_and_ignore_case(spark):
+    lines = ["Kafka kafka KAFKA", "ab,AB;aB", " x", "", "!!"]
+    log = make_log(spark, log_rows(lines))
+    counts = {r.word: int(r["count"]) for r in W.word_count(log).collect()}
+    assert sum(counts.values()) == sum(len(_brute_tokens(line)) for line in lines)
+    assert counts["kafka"] == 3 and counts["ab"] == 3
