@@ -257,7 +257,7 @@ def run_decode_transactions(spark: SparkSession, app_name: str, input_path: str,
     decode_transactions(read_log(spark, input_path)).write.mode("overwrite").parquet(output_path)
 
 
-# Reference SQL (DuckDB) over a view named bank_transactions. Repeated JSON
+# Expected-result SQL (DuckDB) over a view named bank_transactions. Repeated JSON
 # fields: DuckDB's extractors return the first occurrence, so the last one is
 # picked from json_each by element id.
 _DECODED_SQL = r"""

@@ -228,7 +228,7 @@ def run_purchase_enrichment(
     )
 
 
-# Reference SQL (DuckDB) over views user_changes and user_purchases.
+# Expected-result SQL (DuckDB) over views user_changes and user_purchases.
 _USERS_SQL = """
 WITH u AS (SELECT DISTINCT "partition", "offset", "timestamp", key, value FROM user_changes WHERE key IS NOT NULL),
 p AS (SELECT DISTINCT "partition", "offset", "timestamp", key, value FROM user_purchases

@@ -208,7 +208,7 @@ def log_validation(logs: dict[str, DataFrame], topic_configs: DataFrame) -> Data
     )
 
 
-# Reference SQL (DuckDB) over views named after the log tables.
+# Expected-result SQL (DuckDB) over views named after the log tables.
 _COUNT_VALUE = """CAST(CASE WHEN ('0x' || hex(value))::UBIGINT >= 9223372036854775808
       THEN ('0x' || hex(value))::UBIGINT::HUGEINT - 18446744073709551616
       ELSE ('0x' || hex(value))::UBIGINT::HUGEINT END AS BIGINT)"""

@@ -171,7 +171,7 @@ def run_decode_votes(spark: SparkSession, app_name: str, input_path: str, output
     decode_votes(read_log(spark, input_path)).write.mode("overwrite").parquet(output_path)
 
 
-# Reference SQL (DuckDB) over a view named colour_votes.
+# Expected-result SQL (DuckDB) over a view named colour_votes.
 _PARSED_SQL = """
 WITH r AS (SELECT DISTINCT "partition", "offset", "timestamp", value FROM colour_votes),
 p AS (

@@ -168,7 +168,7 @@ def run_word_count(
         word_count_records(spark.read.parquet(table)).write.mode("overwrite").parquet(f"{output_path}/published")
 
 
-# Reference SQL (DuckDB) for the counts above, over a view named text_lines.
+# Expected-result SQL (DuckDB) for the counts above, over a view named text_lines.
 
 # Word-final capital sigma lower-cases to final sigma under full Unicode case
 # mapping; DuckDB maps characters one by one, so the SQL applies that rule first.

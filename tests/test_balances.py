@@ -30,6 +30,7 @@ AMOUNTS = [
     ('{"amount":-7}', -7), ('{"amount":"12"}', 12), ('{"amount":12.9}', 12), ('{"amount":"12.9"}', 12),
     ('{"amount":true}', 1), ('{"amount":null}', 0), ('{"amount":"x"}', 0), ('{"amount":1,"amount":2}', 2),
 ]
+# Deliberately broken payloads, made up for the test.
 BAD = [("{}", "no amount"), ("[1]", "not an object"), ("{oops", "not json"), ("", "not json")]
 
 

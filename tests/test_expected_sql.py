@@ -1,4 +1,4 @@
-"""Each query with a fixed answer equals its reference SQL, run by DuckDB on the same tables."""
+"""Each query with a fixed answer equals its expected-result SQL, run by DuckDB on the same tables."""
 
 from __future__ import annotations
 

@@ -6,7 +6,7 @@ from logrows import log_rows, make_log
 from keyflow.plans import preferences as P
 
 VOTES = [
-    "stephane,blue", "john,green", "stephane,red", "alice,red", "john,yellow",
+    "ana,blue", "john,green", "ana,red", "alice,red", "john,yellow",
     "john,Red", "john, red", "alice,red", "john,blue,x", ",red",
 ]
 

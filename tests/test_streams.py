@@ -30,7 +30,7 @@ def test_log_scan_stream_delivers_each_record_once_across_restarts(spark, tmp_pa
 
 
 def test_colour_stream_retracts_across_batches(spark, tmp_path):
-    votes = ["stephane,blue", "john,green", "stephane,red", "alice,red", "john,yellow", "alice,red", "u", None]
+    votes = ["ana,blue", "john,green", "ana,red", "alice,red", "john,yellow", "alice,red", "u", None]
     src = str(tmp_path / "in")
     _files(spark, log_rows(votes), src, 4)
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")

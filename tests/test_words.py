@@ -51,9 +51,9 @@ def test_ascii_tokens_match_brute_force(spark, lines):
 
 
 def test_word_count_sample_lines(spark):
-    log = make_log(spark, log_rows(["kafka streams udemy", "kafka data processing", "kafka streams course"]))
+    log = make_log(spark, log_rows(["spark streams logs", "spark data processing", "spark streams tables"]))
     got = {r.word: r["count"] for r in W.word_count(log).collect()}
-    assert got == {"kafka": "3", "streams": "2", "udemy": "1", "data": "1", "processing": "1", "course": "1"}
+    assert got == {"spark": "3", "streams": "2", "logs": "1", "data": "1", "processing": "1", "tables": "1"}
 
 
 def test_copies_count_once_and_null_lines_quarantined(spark):
@@ -87,8 +87,8 @@ def test_long_bytes_round_trip(spark):
 
 
 def test_counts_sum_to_tokens_and_ignore_case(spark):
-    lines = ["Kafka kafka KAFKA", "ab,AB;aB", " x", "", "!!"]
+    lines = ["Spark spark SPARK", "ab,AB;aB", " x", "", "!!"]
     log = make_log(spark, log_rows(lines))
     counts = {r.word: int(r["count"]) for r in W.word_count(log).collect()}
     assert sum(counts.values()) == sum(len(_brute_tokens(line)) for line in lines)
-    assert counts["kafka"] == 3 and counts["ab"] == 3
+    assert counts["spark"] == 3 and counts["ab"] == 3
