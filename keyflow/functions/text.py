@@ -17,8 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Maximal runs of characters outside [A-Za-z0-9_].
-ASCII_SEPARATOR = "[^A-Za-z0-9_]+"
+# Maximal runs of characters outside [A-Za-z0-9_]. Without the Unicode flag,
+# Java's \W is exactly that class, and it splits far faster than the
+# equivalent negated bracket expression.
+ASCII_SEPARATOR = "\\W+"
 # Maximal runs of non-word characters, with Unicode character classes.
 UNICODE_SEPARATOR = "(?U)\\W+"
 
