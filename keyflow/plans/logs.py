@@ -176,25 +176,32 @@ def log_validation(logs: dict[str, DataFrame], topic_configs: DataFrame) -> Data
     for name, df in logs.items():
         n_partitions = partitions_of.get(name)
         table = F.lit(name).alias("table_name")
-        distinct_rows = df.select("key", "value", "partition", "offset", "timestamp").distinct()
-        per_record = distinct_rows.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("versions"))
+        # One exchange on the record id; the per-version and per-record counts
+        # below then need no further exchange.
+        by_id = df.select("key", "value", "partition", "offset", "timestamp").repartition(*RECORD_ID)
+        versions = by_id.groupBy("key", "value", "partition", "offset", "timestamp").agg(
+            F.count(F.lit(1)).alias("n")
+        )
+        per_record = versions.groupBy(*RECORD_ID).agg(
+            F.count(F.lit(1)).alias("versions"), F.sum("n").alias("n")
+        )
         outside = (F.col("partition") < 0) | (F.col("partition") >= F.lit(n_partitions))
         record_stats = per_record.agg(
             table,
+            F.sum("n").alias("rows"),
             F.count(F.lit(1)).alias("records"),
             F.count_if(F.col("versions") > 1).alias("conflicting_copies"),
             F.count_if(outside).alias("bad_partition"),
         )
-        rows = df.agg(table, F.count(F.lit(1)).alias("rows"))
         split = (
-            df.where(F.col("key").isNotNull())
+            versions.where(F.col("key").isNotNull())
             .select("key", "partition")
             .distinct()
             .groupBy("key")
             .agg(F.count(F.lit(1)).alias("np"))
             .agg(table, F.count_if(F.col("np") > 1).alias("split_keys"))
         )
-        parts.append(rows.join(record_stats, "table_name").join(split, "table_name"))
+        parts.append(record_stats.join(split, "table_name"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
