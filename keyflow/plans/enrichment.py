@@ -32,9 +32,11 @@ NOT_YET_CREATED = "not yet created"
 DELETED = "deleted"
 
 
-def user_change_records(user_log: DataFrame) -> DataFrame:
-    """User changes with a key, one per record."""
-    return records(user_log, ["key", "value", "timestamp"]).where(F.col("key").isNotNull())
+def user_change_records(user_log: DataFrame, one_per_record: bool = True) -> DataFrame:
+    """User changes with a key, one per record (or with copies, for latest-per-key readers)."""
+    cols = ["key", "value", "timestamp", "partition", "offset"]
+    recs = records(user_log, cols) if one_per_record else user_log.select(*cols)
+    return recs.where(F.col("key").isNotNull())
 
 
 def purchase_records(purchase_log: DataFrame) -> DataFrame:
@@ -45,18 +47,22 @@ def purchase_records(purchase_log: DataFrame) -> DataFrame:
 
 
 def current_user_table(user_log: DataFrame) -> DataFrame:
-    """Latest record per user with deleted users removed: key, value, partition, offset, timestamp."""
-    return table_latest(user_change_records(user_log))
+    """Latest record per user with deleted users removed: key, value, partition, offset, timestamp.
+
+    Copies share their offset, so the latest record is found without first
+    removing them.
+    """
+    return table_latest(user_change_records(user_log, one_per_record=False))
 
 
 def user_log_compact(user_log: DataFrame) -> DataFrame:
     """The user changelog compacted to its last record per key, tombstones kept."""
-    return log_compact(user_change_records(user_log))
+    return log_compact(user_change_records(user_log, one_per_record=False))
 
 
 def deleted_users(user_log: DataFrame) -> DataFrame:
     """Users whose latest change is a delete, with the delete's position and time."""
-    latest = table_latest(user_change_records(user_log), keep_deletes=True)
+    latest = table_latest(user_change_records(user_log, one_per_record=False), keep_deletes=True)
     return latest.where(F.col("value").isNull()).select(
         "key", "partition", "offset", F.col("timestamp").alias("deleted_at")
     )
@@ -132,7 +138,9 @@ def asof_enrichment(purchase_log: DataFrame, user_log: DataFrame) -> DataFrame:
     reason (why there is no match, null on a match).
     """
     purchases = purchase_records(purchase_log).select("key", "value", "partition", "offset", "timestamp")
-    changes = user_change_records(user_log).select("key", "value", "offset", "timestamp")
+    # A copy of a change takes the same place in the merged order with the same
+    # value, so changes are used without removing copies.
+    changes = user_change_records(user_log, one_per_record=False).select("key", "value", "offset", "timestamp")
     joined = asof_join(
         purchases,
         changes,

@@ -45,7 +45,8 @@ def count_changelog_current(count_log: DataFrame) -> DataFrame:
     """Current count per word: latest valid-or-delete record per key, deletes applied."""
     from keyflow.operators.tables import latest_per_key
 
-    recs = records(count_log, ["key", "value"]).where(
+    # Copies share their offset: the latest record per key needs no de-duplication.
+    recs = count_log.select("key", "value", "offset").where(
         F.col("key").isNotNull() & (F.col("value").isNull() | (F.octet_length("value") == 8))
     )
     latest = latest_per_key(recs, "key", ["offset"], ["key", "value"])

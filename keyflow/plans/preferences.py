@@ -23,9 +23,15 @@ from keyflow.sources.logs import read_log, read_written_log, records
 VOTE_ORDER = ["timestamp", "partition", "offset"]
 
 
-def decode_votes(colour_log: DataFrame) -> DataFrame:
-    """Typed votes: partition, offset, timestamp, user, colour, accepted, bad."""
-    recs = records(colour_log, ["value", "timestamp"])
+def decode_votes(colour_log: DataFrame, one_per_record: bool = True) -> DataFrame:
+    """Typed votes: partition, offset, timestamp, user, colour, accepted, bad.
+
+    ``one_per_record=False`` keeps redelivered copies, for consumers that are
+    unaffected by them (latest vote per user, set of colours) and so can skip
+    the exchange that removes them.
+    """
+    cols = ["value", "timestamp", "partition", "offset"]
+    recs = records(colour_log, cols) if one_per_record else colour_log.select(*cols)
     bad = bad_vote("value")
     return recs.select(
         "partition",
@@ -45,23 +51,31 @@ def vote_quarantine(colour_log: DataFrame) -> DataFrame:
     return recs.where(bad.isNotNull()).select("partition", "offset", "value", bad.alias("reason"))
 
 
-def accepted_votes(colour_log: DataFrame) -> DataFrame:
+def accepted_votes(colour_log: DataFrame, one_per_record: bool = True) -> DataFrame:
     """Votes for an allowed colour: user, colour, timestamp, partition, offset."""
     return (
-        decode_votes(colour_log)
+        decode_votes(colour_log, one_per_record)
         .where(F.col("accepted"))
         .select("user", "colour", "timestamp", "partition", "offset")
     )
 
 
 def current_colour_by_user(colour_log: DataFrame) -> DataFrame:
-    """Each user's current colour, with the partition and offset of that vote."""
-    return latest_per_key(accepted_votes(colour_log), "user", VOTE_ORDER, ["user", "colour", "partition", "offset"])
+    """Each user's current colour, with the partition and offset of that vote.
+
+    A copy of a vote has the same position in the log order, so copies need
+    not be removed before taking the latest vote.
+    """
+    votes = accepted_votes(colour_log, one_per_record=False)
+    return latest_per_key(votes, "user", VOTE_ORDER, ["user", "colour", "partition", "offset"])
 
 
 def preference_counts(colour_log: DataFrame, keep_zero: bool = True) -> DataFrame:
     """(colour, count as decimal text); emptied colours keep ``'0'`` unless ``keep_zero`` is off."""
-    counts = table_count(accepted_votes(colour_log), "user", "colour", VOTE_ORDER, keep_zero=keep_zero)
+    # Latest vote per user and the set of colours ever chosen are both
+    # unchanged by redelivered copies: no de-duplication exchange is needed.
+    votes = accepted_votes(colour_log, one_per_record=False)
+    counts = table_count(votes, "user", "colour", VOTE_ORDER, keep_zero=keep_zero)
     return counts.select("colour", decimal_text("count").alias("count"))
 
 
@@ -97,7 +111,7 @@ def preference_counts_daily(colour_log: DataFrame) -> DataFrame:
     colour (at most one row per user and day, so that window stays small),
     net changes per (day, colour), and a running sum over days per colour.
     """
-    acc = accepted_votes(colour_log).withColumn("day", utc_day("timestamp"))
+    acc = accepted_votes(colour_log, one_per_record=False).withColumn("day", utc_day("timestamp"))
     end_of_day = acc.groupBy("user", "day").agg(
         F.max_by("colour", F.struct(*[F.col(c) for c in VOTE_ORDER])).alias("colour")
     )
