@@ -147,14 +147,16 @@ def run_word_count(
     output_path: str,
     checkpoint_path: str,
     alphabet: str = "ascii",
+    partitions: int = 2,
 ) -> None:
     """Batch word-count job.
 
     Reads the text log at ``input_path`` from its earliest record with the
     envelope schema, writes null lines to ``<output>/quarantine`` and the
     current count table to ``<output>/table`` (ASCII: count as decimal text;
-    Unicode: also ``<output>/published``, keyed by UTF-8 word with 8-byte
-    big-endian counts). ``checkpoint_path`` holds the job's intermediate data.
+    Unicode: also ``<output>/published``, a compacted log of ``partitions``
+    partitions keyed by the UTF-8 word with 8-byte big-endian counts).
+    ``checkpoint_path`` holds the job's intermediate data.
     """
     spark.sparkContext.setJobGroup(app_name, f"word count ({alphabet})")
     log = read_log(spark, input_path)
@@ -165,7 +167,11 @@ def run_word_count(
         counts = word_count_unicode(log)
         table = f"{output_path}/table"
         counts.write.mode("overwrite").parquet(table)
-        word_count_records(spark.read.parquet(table)).write.mode("overwrite").parquet(f"{output_path}/published")
+        from keyflow.plans.logs import publish_log
+        from keyflow.sources.logs import write_log
+
+        payload = word_count_records(spark.read.parquet(table)).withColumn("timestamp", F.current_timestamp())
+        write_log(publish_log(payload, partitions, order=["key"]), f"{output_path}/published", "overwrite")
 
 
 # Expected-result SQL (DuckDB) for the counts above, over a view named text_lines.

@@ -19,8 +19,10 @@ def test_word_count_jobs(spark, data_dir, tmp_path):
     W.run_word_count(spark, "words", src, str(tmp_path / "ascii"), str(tmp_path / "ck"))
     assert _rows(spark.read.parquet(str(tmp_path / "ascii" / "table"))) == _rows(W.word_count_from(spark, folder))
     W.run_word_count(spark, "words", src, str(tmp_path / "uni"), str(tmp_path / "ck"), alphabet="unicode")
-    published = spark.read.parquet(str(tmp_path / "uni" / "published"))
     from keyflow.functions.codecs import bytes_long, utf8_text
+    from keyflow.sources.logs import read_written_log
+
+    published = read_written_log(spark, str(tmp_path / "uni" / "published"), binary=True)
 
     decoded = published.select(utf8_text("key").alias("word"), bytes_long("value").alias("count"))
     assert _rows(decoded) == _rows(W.word_count_unicode_from(spark, folder))
