@@ -278,7 +278,6 @@ def start_enrichment_replay(
     from keyflow.plans.enrichment import both_outputs, current_user_table
     from keyflow.sources.logs import read_log
     from keyflow.functions.enrich import format_enriched
-    from keyflow.streaming.sinks import write_batch
 
     use_rocksdb_state(spark)
     snapshot = f"{checkpoint_path}/{app_name}/users"
