@@ -82,3 +82,16 @@ def fan_out(df: DataFrame, writers: list[Callable[[DataFrame], None]]) -> None:
             write(df)
     finally:
         df.unpersist()
+
+
+def fail_on_bad(bad: DataFrame, reason: str, what: str = "record") -> None:
+    """Stop the job if ``bad`` has a row: the strict alternative to a quarantine.
+
+    Runs as its own action and ends at the first bad row, raising an error
+    that names the reason and the record's position.
+    """
+    message = F.concat(
+        F.lit(f"bad {what} at partition "), F.col("partition").cast("string"),
+        F.lit(" offset "), F.col("offset").cast("string"), F.lit(": "), F.col(reason),
+    )
+    bad.where(F.col(reason).isNotNull()).select(F.raise_error(message).alias("error")).limit(1).collect()

@@ -227,13 +227,16 @@ def run_account_balances(
     checkpoint_path: str,
     time_mode: str = "event",
     partitions: int = 4,
+    on_error: str = "quarantine",
 ) -> None:
     """Batch balance job.
 
     Reads the transaction log from its earliest record with the envelope
     schema, writes bad records to ``<output>/quarantine`` and publishes the
     balances to ``<output>/balances`` as a compacted log of ``partitions``
-    partitions: one current (key, JSON) record per account. ``time_mode`` is ``"event"`` (greatest event
+    partitions: one current (key, JSON) record per account. ``on_error`` is
+    ``"quarantine"`` (bad records set aside with the reason) or ``"fail"``
+    (the job stops at the first bad record). ``time_mode`` is ``"event"`` (greatest event
     time) or ``"processing"`` (time the job applied the account).
     """
     from keyflow.plans.logs import publish_log
@@ -241,7 +244,12 @@ def run_account_balances(
 
     spark.sparkContext.setJobGroup(app_name, "account balances")
     log = read_log(spark, input_path)
-    transaction_quarantine(log).write.mode("overwrite").parquet(f"{output_path}/quarantine")
+    if on_error == "fail":
+        from keyflow.operators.records import fail_on_bad
+
+        fail_on_bad(transaction_quarantine(log), "reason", "transaction")
+    else:
+        transaction_quarantine(log).write.mode("overwrite").parquet(f"{output_path}/quarantine")
     if time_mode == "event":
         out = account_balances(log)
     else:

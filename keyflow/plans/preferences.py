@@ -144,6 +144,7 @@ def run_preference_counts(
     output_path: str,
     checkpoint_path: str,
     partitions: int = 3,
+    on_error: str = "quarantine",
 ) -> None:
     """Batch colour-count job.
 
@@ -151,13 +152,19 @@ def run_preference_counts(
     by user and appended to an intermediate log, compacted to the last vote per
     user, at ``<checkpoint>/<app_name>/votes-by-user``; that log is read back as
     the user table and the counts are written to ``<output>/table``.
+    ``on_error`` is ``"quarantine"`` or ``"fail"`` (stop at the first bad line).
     """
     from keyflow.plans.logs import publish_log
     from keyflow.operators.tables import log_compact
 
     spark.sparkContext.setJobGroup(app_name, "preference counts")
     log = read_log(spark, input_path)
-    vote_quarantine(log).write.mode("overwrite").parquet(f"{output_path}/quarantine")
+    if on_error == "fail":
+        from keyflow.operators.records import fail_on_bad
+
+        fail_on_bad(vote_quarantine(log), "reason", "vote")
+    else:
+        vote_quarantine(log).write.mode("overwrite").parquet(f"{output_path}/quarantine")
     by_user = accepted_votes(log).select(
         F.col("user").alias("key"), F.col("colour").alias("value"), "timestamp", "partition", "offset"
     )

@@ -148,6 +148,7 @@ def run_word_count(
     checkpoint_path: str,
     alphabet: str = "ascii",
     partitions: int = 2,
+    on_error: str = "quarantine",
 ) -> None:
     """Batch word-count job.
 
@@ -156,11 +157,17 @@ def run_word_count(
     current count table to ``<output>/table`` (ASCII: count as decimal text;
     Unicode: also ``<output>/published``, a compacted log of ``partitions``
     partitions keyed by the UTF-8 word with 8-byte big-endian counts).
-    ``checkpoint_path`` holds the job's intermediate data.
+    ``checkpoint_path`` holds the job's intermediate data. ``on_error`` is
+    ``"quarantine"`` or ``"fail"`` (stop at the first null line).
     """
     spark.sparkContext.setJobGroup(app_name, f"word count ({alphabet})")
     log = read_log(spark, input_path)
-    line_quarantine(log).write.mode("overwrite").parquet(f"{output_path}/quarantine")
+    if on_error == "fail":
+        from keyflow.operators.records import fail_on_bad
+
+        fail_on_bad(line_quarantine(log), "reason", "line")
+    else:
+        line_quarantine(log).write.mode("overwrite").parquet(f"{output_path}/quarantine")
     if alphabet == "ascii":
         word_count(log).write.mode("overwrite").parquet(f"{output_path}/table")
     else:

@@ -74,3 +74,22 @@ def test_overflow_wraps_like_int32(spark):
     rows = [("a", '{"amount":2147483647}'), ("a", '{"amount":1}')]
     got = B.balance_overflow_accounts(make_log(spark, log_rows(rows))).collect()
     assert [(r.key, r.balance, r.wrapped) for r in got] == [("a", 2147483648, -2147483648)]
+
+
+def test_wall_clock_time_falls_within_the_run(spark):
+    start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - dt.timedelta(seconds=1)
+    rows = B.account_balances_wall_clock(make_log(spark, log_rows(TX))).collect()
+    end = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) + dt.timedelta(seconds=1)
+    assert {(r.key, r["count"], r.balance) for r in rows} == {("alice", 1, 0), ("john", 3, 150)}
+    assert all(start <= r.time <= end for r in rows)
+
+
+def test_strict_mode_stops_at_a_bad_record(spark, tmp_path):
+    import pytest
+
+    src = str(tmp_path / "in")
+    make_log(spark, log_rows(TX + [("k", "{oops")])).write.parquet(src)
+    with pytest.raises(Exception, match="not json"):
+        B.run_account_balances(spark, "strict", src, str(tmp_path / "out"), str(tmp_path / "ck"), on_error="fail")
+    B.run_account_balances(spark, "lenient", src, str(tmp_path / "out2"), str(tmp_path / "ck"))
+    assert [r.reason for r in spark.read.parquet(str(tmp_path / "out2" / "quarantine")).collect()] == ["not json"]
