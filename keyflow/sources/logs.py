@@ -65,9 +65,26 @@ def read_log_stream(
     reader = spark.readStream.schema(envelope_schema(binary))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    folder, name = _single_file(spark, path, binary)
+    if name is not None:
+        # The streaming file source only takes folders: read the file's folder,
+        # keeping just that file.
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
+def _single_file(spark: SparkSession, path: str, binary: bool) -> tuple[str, str | None]:
+    """``(folder, file name)`` when ``path`` names one Parquet file, else ``(path, None)``."""
+    trimmed = path.rstrip("/")
+    name = trimmed.rsplit("/", 1)[-1]
+    if any(ch in name for ch in "*?[]{}") or "/" not in trimmed:
+        return path, None
+    files = spark.read.schema(envelope_schema(binary)).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == name:
+        return trimmed.rsplit("/", 1)[0], name
+    return path, None
+
+
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """The same envelope from a Kafka topic, from the earliest offset.
 

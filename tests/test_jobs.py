@@ -86,3 +86,26 @@ def test_decode_jobs_write_typed_tables(spark, data_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "tx")).count() == B.decode_transactions_from(spark, folder).count()
     P.run_decode_votes(spark, "votes", f"{folder}/colour_votes.parquet", str(tmp_path / "votes"))
     assert spark.read.parquet(str(tmp_path / "votes")).count() == P.decode_votes_from(spark, folder).count()
+
+
+def test_command_line_runs_a_batch_and_a_streaming_job(spark, data_dir, tmp_path):
+    from keyflow.__main__ import _parser, run
+    from keyflow.streaming.sinks import latest_updates
+
+    folder = f"{data_dir}/sf0.001"
+    args = _parser().parse_args([
+        "balances", "--app", "cli", "--input", f"{folder}/bank_transactions.parquet",
+        "--output", str(tmp_path / "bal"), "--checkpoint", str(tmp_path / "ck"),
+    ])
+    run(args, spark)
+    from keyflow.sources.logs import read_written_log
+
+    assert _rows(read_written_log(spark, str(tmp_path / "bal" / "balances")).select("key", "value")) == _rows(
+        B.account_balances_from(spark, folder))
+    args = _parser().parse_args([
+        "preferences-stream", "--app", "cli", "--input", f"{folder}/colour_votes.parquet",
+        "--output", str(tmp_path / "pref"), "--checkpoint", str(tmp_path / "ck"), "--once",
+    ])
+    run(args, spark)
+    assert _rows(latest_updates(spark, str(tmp_path / "pref" / "updates"), ["colour"])) == _rows(
+        P.preference_counts_from(spark, folder))
