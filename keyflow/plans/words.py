@@ -288,3 +288,22 @@ def line_quarantine_from(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_count_changes_daily_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_count_changes_daily(_lines(spark, tables_dir))
+
+WORD_COUNT_UNICODE_UPDATES_SQL = (
+    """
+WITH lines AS (SELECT DISTINCT "partition", "offset", value, "timestamp" FROM text_lines WHERE value IS NOT NULL),
+low AS (SELECT "partition", "offset", "timestamp", {lowered} AS t FROM lines),
+tok AS (
+  SELECT "partition", "offset", "timestamp", CASE
+    WHEN t = '' THEN ['']
+    WHEN regexp_full_match(t, '{sep}') THEN []::VARCHAR[]
+    WHEN regexp_matches(t, '^{sep}') THEN list_concat([''], list_filter(regexp_split_to_array(t, '{sep}'), lambda x: x <> ''))
+    ELSE list_filter(regexp_split_to_array(t, '{sep}'), lambda x: x <> '')
+  END AS ws FROM low),
+u AS (SELECT "partition", "offset", "timestamp", unnest(ws) AS word, generate_subscripts(ws, 1) - 1 AS position FROM tok)
+SELECT "partition", "offset", CAST(position AS INTEGER) AS position, word,
+  count(*) OVER (PARTITION BY word ORDER BY "timestamp", "partition", "offset", position
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count
+FROM u
+""".format(lowered=_LOWERED, sep=_UNICODE_SEP)
+)

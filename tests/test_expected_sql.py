@@ -21,6 +21,7 @@ CASES = [
     (W.top_words_from, W.TOP_WORDS_SQL),
     (W.line_quarantine_from, W.LINE_QUARANTINE_SQL),
     (W.word_count_changes_daily_from, W.WORD_COUNT_CHANGES_DAILY_SQL),
+    (W.word_count_unicode_updates_from, W.WORD_COUNT_UNICODE_UPDATES_SQL),
     (B.account_balances_from, B.ACCOUNT_BALANCES_SQL),
     (B.balance_updates_from, B.BALANCE_UPDATES_SQL),
     (B.transaction_quarantine_from, B.TRANSACTION_QUARANTINE_SQL),
