@@ -358,3 +358,10 @@ def log_compact_from(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_versions_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_versions(_users(spark, tables_dir))
+
+# Both outputs of the as-of enrichment, as the live enrichment stream writes them.
+PURCHASE_ENRICHMENT_ASOF_SQL = _ASOF_SQL + """
+SELECT 'left' AS output, "partition", "offset", key, value FROM e
+UNION ALL
+SELECT 'inner' AS output, "partition", "offset", key, value FROM e WHERE matched
+"""
