@@ -62,3 +62,21 @@ def test_word_updates_stream_equals_batch_updates(spark, tmp_path):
         "partition", "offset", "position", "word", "count").collect())
     want = sorted(tuple(r) for r in W.word_count_updates(make_log(spark, rows)).collect())
     assert got == want
+
+
+def test_observed_metrics_per_micro_batch(spark, tmp_path):
+    from keyflow.sources.logs import read_log_stream
+
+    rows = log_rows([("a", "x"), (None, "y"), ("b", None), ("c", "z")])
+    src = str(tmp_path / "in")
+    _files(spark, rows, src, 2)
+    observed, _ = observe_records(read_log_stream(spark, src, max_files_per_trigger=1), "tx")
+    q = (
+        observed.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+        .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    batches = [p["observedMetrics"]["tx"] for p in q.recentProgress if p.get("observedMetrics")]
+    assert sum(b["rows"] for b in batches) == 4
+    assert sum(b["null_keys"] for b in batches) == 1 and sum(b["null_values"] for b in batches) == 1
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 4
