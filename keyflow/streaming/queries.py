@@ -431,3 +431,47 @@ def start_word_updates_stream(
         updates, f"{app_name}-updates", f"{checkpoint_path}/{app_name}/updates",
         update_log_writer(f"{output_path}/updates"), "append", available_now,
     )
+
+
+def start_balance_updates_stream(
+    spark: SparkSession,
+    app_name: str,
+    input_path: str,
+    output_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Every intermediate account balance as transactions stream in.
+
+    Each account's count, balance and greatest event time are keyed state;
+    every counted transaction emits the totals after it, in offset order
+    within the account, to ``<output>/updates/batch_id=<n>``. Bad records go
+    to ``<output>/quarantine`` from a second query.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from keyflow.streaming.state import BALANCE_STATE, BALANCE_UPDATES, apply_transactions
+
+    use_rocksdb_state(spark)
+    log = read_log_stream(spark, input_path, max_files_per_trigger=max_files_per_trigger)
+    recs = log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    decoded = recs.select(
+        "partition", "offset", "key", "value", json_fields("value").alias("_j"), bad_transaction("value").alias("bad"),
+    )
+    counted = decoded.where(F.col("bad").isNull()).select(
+        "key", "partition", "offset", lenient_amount(F.col("_j.amount")).alias("amount"),
+        F.unix_micros(event_time(F.col("_j.time"))).alias("time"),
+    )
+    updates = counted.groupBy("key").applyInPandasWithState(
+        apply_transactions, BALANCE_UPDATES, BALANCE_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    q1 = _start(
+        updates, f"{app_name}-updates", f"{checkpoint_path}/{app_name}/updates",
+        update_log_writer(f"{output_path}/updates"), "append", available_now,
+    )
+    bad = records(decoded, ["key", "value", "bad"]).where(F.col("bad").isNotNull()).select(
+        "partition", "offset", "key", "value", F.col("bad").alias("reason")
+    )
+    q2 = _quarantine_query(bad, app_name, output_path, checkpoint_path, available_now)
+    return [q1, q2]

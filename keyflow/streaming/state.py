@@ -113,3 +113,49 @@ def count_occurrences(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iter
             "count": counts,
         }
     )
+
+
+BALANCE_STATE = "count long, balance long, time long, partition int, offset long"
+BALANCE_UPDATES = "partition int, offset long, key string, count long, balance long, time timestamp"
+
+
+def apply_transactions(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """An account's new counted transactions → its totals after each one, in offset order.
+
+    Rows carry ``partition``, ``offset``, ``amount`` and ``time`` (event time in
+    microseconds, or null).
+    """
+    order = ["partition", "offset"]
+    tx = pd.concat(list(chunks), ignore_index=True).drop_duplicates(order).sort_values(order)
+    count, balance, latest, last = 0, 0, None, None
+    if state.exists:
+        count, balance, latest, part, off = state.get
+        last = (part, off)
+    tx = _after(tx, order, last)
+    if tx.empty:
+        return
+    counts = count + pd.Series(range(1, len(tx) + 1), index=tx.index, dtype="int64")
+    balances = balance + tx["amount"].astype("int64").cumsum()
+    # cummax skips missing times but leaves them missing: carry the maximum forward.
+    times = tx["time"].astype("Int64")
+    if latest is not None:
+        times = pd.concat([pd.Series([latest], dtype="Int64"), times]).cummax().ffill().iloc[1:]
+    else:
+        times = times.cummax().ffill()
+    times.index = tx.index
+    end = tx.iloc[-1]
+    final_time = times.iloc[-1]
+    state.update((
+        int(counts.iloc[-1]), int(balances.iloc[-1]),
+        None if pd.isna(final_time) else int(final_time), int(end["partition"]), int(end["offset"]),
+    ))
+    yield pd.DataFrame(
+        {
+            "partition": tx["partition"].astype("int32"),
+            "offset": tx["offset"].astype("int64"),
+            "key": key[0],
+            "count": counts,
+            "balance": balances,
+            "time": pd.to_datetime(times.astype("float64"), unit="us", utc=True),
+        }
+    )

@@ -80,3 +80,37 @@ def test_observed_metrics_per_micro_batch(spark, tmp_path):
     assert sum(b["rows"] for b in batches) == 4
     assert sum(b["null_keys"] for b in batches) == 1 and sum(b["null_values"] for b in batches) == 1
     assert spark.read.parquet(str(tmp_path / "out")).count() == 4
+
+
+class _State:
+    """A stand-in for the group state handed to a state function."""
+
+    def __init__(self, value=None):
+        self.value = value
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def test_balance_state_carries_time_and_skips_replays():
+    import pandas as pd
+
+    from keyflow.streaming.state import apply_transactions
+
+    state = _State()
+    first = pd.DataFrame({"partition": [0, 0], "offset": [2, 1], "amount": [5, 1], "time": [float("nan"), 10.0]})
+    out = next(apply_transactions(("k",), iter([first]), state))
+    assert list(out["count"]) == [1, 2] and list(out["balance"]) == [1, 6]
+    assert [t.value // 1000 for t in out["time"]] == [10, 10]
+    # A replayed row (offset 2) and a new one without a time: only the new one counts.
+    second = pd.DataFrame({"partition": [0, 0], "offset": [2, 3], "amount": [5, 4], "time": [float("nan"), float("nan")]})
+    out = next(apply_transactions(("k",), iter([second]), state))
+    assert list(out["offset"]) == [3] and list(out["balance"]) == [10] and out["time"].iloc[0].value // 1000 == 10
