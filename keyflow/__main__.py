@@ -29,6 +29,8 @@ BATCH = {
 STREAMS = {
     "word-count-stream": "streaming ASCII word count",
     "balances-stream": "exactly-once streaming balances",
+    "balance-updates-stream": "every intermediate balance, one per counted transaction",
+    "word-updates-stream": "every intermediate Unicode word count, one per token",
     "preferences-stream": "streaming colour counts with retractions",
     "users-stream": "current user table maintained from the changelog stream",
     "enrichment-replay": "purchases streamed against the user table loaded at start",
@@ -80,6 +82,10 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
                 spark, a.app, a.input, a.output, a.checkpoint, available_now=a.once),
             "balances-stream": lambda: queries.start_balance_stream(
                 spark, a.app, a.input, a.output, a.checkpoint, available_now=a.once),
+            "balance-updates-stream": lambda: queries.start_balance_updates_stream(
+                spark, a.app, a.input, a.output, a.checkpoint, available_now=a.once),
+            "word-updates-stream": lambda: queries.start_word_updates_stream(
+                spark, a.app, a.input, a.output, a.checkpoint, available_now=a.once),
             "preferences-stream": lambda: queries.start_preference_stream(
                 spark, a.app, a.input, a.output, a.checkpoint, available_now=a.once),
             "users-stream": lambda: queries.start_user_table_stream(
