@@ -114,3 +114,44 @@ def test_balance_state_carries_time_and_skips_replays():
     second = pd.DataFrame({"partition": [0, 0], "offset": [2, 3], "amount": [5, 4], "time": [float("nan"), float("nan")]})
     out = next(apply_transactions(("k",), iter([second]), state))
     assert list(out["offset"]) == [3] and list(out["balance"]) == [10] and out["time"].iloc[0].value // 1000 == 10
+
+
+def _sum_cols(cols):
+    from pyspark.sql import functions as F
+
+    return [(F.coalesce(F.col(f"old_{c}"), F.lit(0)) + F.coalesce(F.col(f"new_{c}"), F.lit(0))).alias(c) for c in cols]
+
+
+def test_keyed_table_reapplied_batch_changes_nothing_even_half_written(spark, tmp_path):
+    import shutil
+
+    from keyflow.streaming.sinks import KeyedTable
+
+    table = KeyedTable(spark, str(tmp_path / "t"), "k", buckets=4)
+    table.merge(spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long"), 0, _sum_cols)
+    batch = spark.createDataFrame([("a", 10), ("c", 5)], "k string, n long")
+    assert table.merge(batch, 1, _sum_cols)
+    expected = sorted(tuple(r) for r in table.read().collect())
+    assert expected == [("a", 11), ("b", 2), ("c", 5)]
+    # As after a crash between writing the data and recording the batch id:
+    # the data is there, the record of the batch is not.
+    shutil.rmtree(tmp_path / "t" / "batches")
+    table.merge(batch, 1, _sum_cols)
+    assert sorted(tuple(r) for r in table.read().collect()) == expected
+    assert not table.merge(batch, 1, _sum_cols)
+
+
+def test_keyed_table_delete_can_empty_a_bucket(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from keyflow.streaming.sinks import KeyedTable
+
+    def newest(cols):
+        return [F.coalesce(F.col(f"new_{c}"), F.col(f"old_{c}")).alias(c) for c in cols]
+
+    table = KeyedTable(spark, str(tmp_path / "t"), "k", buckets=1)
+    table.merge(spark.createDataFrame([("a", "x")], "k string, v string"), 0, newest)
+    table.merge(spark.createDataFrame([("a", None)], "k string, v string"), 1,
+                lambda cols: [F.col("new_v").alias("v")] if cols == ["v"] else newest(cols),
+                delete=F.col("v").isNull())
+    assert table.read().count() == 0
