@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from keyflow.functions.enrich import format_enriched
 from keyflow.operators.aggregates import running_aggregate
 from keyflow.operators.joins import asof_join, lookup_join
-from keyflow.operators.records import fan_out
 from keyflow.operators.tables import log_compact, table_latest
 from keyflow.session import materialize
 from keyflow.sources.logs import read_log, records
@@ -210,8 +209,9 @@ def run_purchase_enrichment(
 
     Builds the user table from the changelog (deletes applied) and writes it
     as a snapshot to ``<checkpoint>/<app_name>/users``; reads the purchases
-    once and writes the ``left`` and ``inner`` outputs under ``<output>``,
-    each keyed by the purchase key.
+    once and writes the ``left`` and ``inner`` outputs in the same pass, as
+    ``<output>/output=left`` and ``<output>/output=inner``, each row keyed by
+    the purchase key.
     """
     spark.sparkContext.setJobGroup(app_name, "purchase enrichment")
     snapshot = f"{checkpoint_path}/{app_name}/users"
@@ -221,19 +221,15 @@ def run_purchase_enrichment(
     joined = lookup_join(purchases, users, "key", "key", how="left")
     matched = F.col("u.key").isNotNull()
     enriched = joined.select(
-        F.col("p.key").alias("key"),
-        format_enriched(F.col("p.value"), F.col("u.value"), matched).alias("value"),
         F.col("p.partition").alias("partition"),
         F.col("p.offset").alias("offset"),
+        F.col("p.key").alias("key"),
+        format_enriched(F.col("p.value"), F.col("u.value"), matched).alias("value"),
         matched.alias("matched"),
     )
-    fan_out(
-        enriched,
-        [
-            lambda df: df.drop("matched").write.mode("overwrite").parquet(f"{output_path}/left"),
-            lambda df: df.where("matched").drop("matched").write.mode("overwrite").parquet(f"{output_path}/inner"),
-        ],
-    )
+    # Both outputs from one pass: every row goes to output=left, matched rows
+    # also to output=inner; nothing is cached between two writes.
+    both_outputs(enriched).write.mode("overwrite").partitionBy("output").parquet(output_path)
 
 
 # Expected-result SQL (DuckDB) over views user_changes and user_purchases.

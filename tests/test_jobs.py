@@ -53,8 +53,9 @@ def test_enrichment_job_writes_both_outputs(spark, data_dir, tmp_path):
         spark, "enrich", f"{folder}/user_purchases.parquet", f"{folder}/user_changes.parquet",
         str(tmp_path / "out"), str(tmp_path / "ck"),
     )
-    left = spark.read.parquet(str(tmp_path / "out" / "left")).select("partition", "offset", "key", "value")
-    inner = spark.read.parquet(str(tmp_path / "out" / "inner")).select("partition", "offset", "key", "value")
+    out = spark.read.parquet(str(tmp_path / "out"))
+    left = out.where("output = 'left'").select("partition", "offset", "key", "value")
+    inner = out.where("output = 'inner'").select("partition", "offset", "key", "value")
     assert _rows(left) == _rows(EN.purchase_enrichment_left_from(spark, folder))
     assert _rows(inner) == _rows(EN.purchase_enrichment_inner_from(spark, folder))
     assert set(_rows(inner)) <= set(_rows(left))
