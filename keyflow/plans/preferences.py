@@ -178,8 +178,9 @@ def run_preference_counts(
         "colour",
         ["offset"],
     )
-    # Colours emptied before the last votes still count as known colours.
-    known = accepted_votes(log).select("colour").distinct()
+    # Colours emptied before the last votes still count as known colours; a set
+    # is unchanged by copies, so this pass skips the de-duplication exchange.
+    known = accepted_votes(log, one_per_record=False).select("colour").distinct()
     out = known.join(counts, "colour", "left").select(
         "colour", decimal_text(F.coalesce("count", F.lit(0))).alias("count")
     )
