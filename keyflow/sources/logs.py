@@ -56,15 +56,20 @@ def read_log_stream(
     path: str,
     binary: bool = False,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming scan of a file-backed log from its earliest file, schema enforced.
 
     File positions are tracked in the query checkpoint, so a restarted query
     continues where it stopped and a new checkpoint replays from the start.
+    A micro-batch takes at most ``max_files_per_trigger`` files, or else files
+    up to about ``max_bytes_per_trigger`` bytes.
     """
     reader = spark.readStream.schema(envelope_schema(binary))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(int(max_bytes_per_trigger)))
     folder, name = _single_file(spark, path, binary)
     if name is not None:
         # The streaming file source only takes folders: read the file's folder,

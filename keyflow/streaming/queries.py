@@ -28,6 +28,11 @@ from keyflow.streaming.sinks import update_log_writer
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Input per micro-batch for the streams whose state functions gather one key's
+# rows of a batch in pandas: bounding the batch bounds the largest group, even
+# for a key holding a third of the log and a backlog replayed from the start.
+KEYED_STATE_BATCH_BYTES = 256 * 1024 * 1024
+
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Select the RocksDB state store unless the session already chose one."""
@@ -212,6 +217,7 @@ def start_preference_stream(
     checkpoint_path: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = KEYED_STATE_BATCH_BYTES,
 ) -> list[StreamingQuery]:
     """Streaming colour counts with retractions.
 
@@ -227,7 +233,8 @@ def start_preference_stream(
     from keyflow.streaming.state import VOTE_DELTAS, VOTE_STATE, apply_votes
 
     use_rocksdb_state(spark)
-    log = read_log_stream(spark, input_path, max_files_per_trigger=max_files_per_trigger)
+    log = read_log_stream(spark, input_path, max_files_per_trigger=max_files_per_trigger,
+        max_bytes_per_trigger=max_bytes_per_trigger)
     bad = bad_vote("value")
     votes = log.where(bad.isNull()).select(
         vote_user("value").alias("user"),
@@ -316,6 +323,7 @@ def start_enrichment_stream(
     checkpoint_path: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = KEYED_STATE_BATCH_BYTES,
 ) -> StreamingQuery:
     """Enrich purchases against a live user table that changes while they stream.
 
@@ -331,9 +339,11 @@ def start_enrichment_stream(
 
     use_rocksdb_state(spark)
     purchases = records(
-        read_log_stream(spark, purchases_path, max_files_per_trigger=max_files_per_trigger), ["key", "value", "timestamp"]
+        read_log_stream(spark, purchases_path, max_files_per_trigger=max_files_per_trigger,
+        max_bytes_per_trigger=max_bytes_per_trigger), ["key", "value", "timestamp"]
     ).where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    changes = read_log_stream(spark, users_path, max_files_per_trigger=max_files_per_trigger).where(
+    changes = read_log_stream(spark, users_path, max_files_per_trigger=max_files_per_trigger,
+        max_bytes_per_trigger=max_bytes_per_trigger).where(
         F.col("key").isNotNull()
     )
 
@@ -402,6 +412,7 @@ def start_word_updates_stream(
     alphabet: str = "unicode",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = KEYED_STATE_BATCH_BYTES,
 ) -> StreamingQuery:
     """Emit every intermediate word count as lines stream in: one row per token occurrence.
 
@@ -416,7 +427,8 @@ def start_word_updates_stream(
     from keyflow.streaming.state import WORD_STATE, WORD_UPDATES, count_occurrences
 
     use_rocksdb_state(spark)
-    log = read_log_stream(spark, input_path, max_files_per_trigger=max_files_per_trigger)
+    log = read_log_stream(spark, input_path, max_files_per_trigger=max_files_per_trigger,
+        max_bytes_per_trigger=max_bytes_per_trigger)
     lines = records(log, ["value", "timestamp"]).where(F.col("value").isNotNull())
     tokens = lines.select(
         F.unix_micros("timestamp").alias("ts"),
@@ -441,6 +453,7 @@ def start_balance_updates_stream(
     checkpoint_path: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = KEYED_STATE_BATCH_BYTES,
 ) -> StreamingQuery:
     """Every intermediate account balance as transactions stream in.
 
@@ -454,7 +467,8 @@ def start_balance_updates_stream(
     from keyflow.streaming.state import BALANCE_STATE, BALANCE_UPDATES, apply_transactions
 
     use_rocksdb_state(spark)
-    log = read_log_stream(spark, input_path, max_files_per_trigger=max_files_per_trigger)
+    log = read_log_stream(spark, input_path, max_files_per_trigger=max_files_per_trigger,
+        max_bytes_per_trigger=max_bytes_per_trigger)
     recs = log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
     decoded = recs.select(
         "partition", "offset", "key", "value", json_fields("value").alias("_j"), bad_transaction("value").alias("bad"),
