@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from keyflow.session import materialize
 
 BATCH_COLUMN = "batch_id"
 
@@ -165,8 +164,12 @@ class KeyedTable:
             "applied_batch",
         )
         combined = combined.unionByName(markers)
-        # Cut the lineage from the table's own files before overwriting them.
-        result = materialize(combined, "keyed-table-merge")
+        # Cut the lineage from the table's own files before overwriting them: the
+        # merged rows go to the table's staging folder (one copy, replaced by
+        # every merge; the leading underscore keeps readers of the table away).
+        staging = f"{self.path}/_staging"
+        combined.write.mode("overwrite").parquet(staging)
+        result = self.spark.read.parquet(staging)
         (
             result.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
