@@ -45,8 +45,13 @@ def spread_small(df: DataFrame) -> DataFrame:
     record together, so the de-duplication that follows needs no exchange of
     its own. Scans with enough splits are returned unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local context (Spark Connect) keep the scan as it is.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, *RECORD_ID)
 
