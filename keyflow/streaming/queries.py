@@ -28,6 +28,10 @@ from keyflow.streaming.sinks import update_log_writer
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Micro-batch cadence of continuously running queries: changed keys are
+# emitted once per interval (several updates of one key are merged).
+TRIGGER_INTERVAL = "10 seconds"
+
 # Input per micro-batch for the streams whose state functions gather one key's
 # rows of a batch in pandas: bounding the batch bounds the largest group, even
 # for a key holding a third of the log and a backlog replayed from the start.
@@ -55,7 +59,7 @@ def _start(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(writer)
     )
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=TRIGGER_INTERVAL)
     return w.start()
 
 
@@ -69,7 +73,7 @@ def _quarantine_query(
         .option("path", f"{output_path}/quarantine")
         .option("checkpointLocation", f"{checkpoint_path}/{app_name}/quarantine")
     )
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=TRIGGER_INTERVAL)
     return w.start()
 
 
@@ -399,7 +403,7 @@ def start_log_scan_stream(
         .option("path", output_path)
         .option("checkpointLocation", f"{checkpoint_path}/{app_name}/scan")
     )
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=TRIGGER_INTERVAL)
     return w.start()
 
 

@@ -155,3 +155,15 @@ def test_keyed_table_delete_can_empty_a_bucket(spark, tmp_path):
                 lambda cols: [F.col("new_v").alias("v")] if cols == ["v"] else newest(cols),
                 delete=F.col("v").isNull())
     assert table.read().count() == 0
+
+
+def test_fan_out_feeds_each_sink_the_same_rows(spark, tmp_path):
+    from keyflow.operators.records import fan_out
+
+    df = make_log(spark, log_rows(["a", "b", None]))
+    fan_out(df, [
+        lambda d: d.write.parquet(str(tmp_path / "all")),
+        lambda d: d.where("value is not null").write.parquet(str(tmp_path / "some")),
+    ])
+    assert spark.read.parquet(str(tmp_path / "all")).count() == 3
+    assert spark.read.parquet(str(tmp_path / "some")).count() == 2
