@@ -148,7 +148,8 @@ def hot_keys(logs: dict[str, DataFrame], share: float = 0.01) -> DataFrame:
     parts = []
     for name, df in logs.items():
         keyed = records(df, ["key"]).where(F.col("key").isNotNull())
-        counts = _text_key(keyed).groupBy("key").agg(F.count(F.lit(1)).alias("records"))
+        # Keys are counted as stored (bytes stay bytes) and decoded afterwards.
+        counts = _text_key(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("records")))
         parts.append(counts.select(F.lit(name).alias("table_name"), "key", "records"))
     counts = parts[0]
     for p in parts[1:]:
