@@ -11,6 +11,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
@@ -58,32 +59,52 @@ def enrich_in_order(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterat
 
     Rows carry ``side`` (0 change, 1 purchase), ``ts`` (microseconds),
     ``partition``, ``offset`` and ``value``. A change applies before a purchase
-    with the same time; a null change value deletes the user.
+    with the same time; a null change value deletes the user. Vectorised: each
+    purchase reads the value of the last change at or before it.
     """
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values(["ts", "side", "offset"])
+    rows = pd.concat(list(chunks), ignore_index=True).sort_values(["ts", "side", "offset"], kind="stable")
+    rows = rows.reset_index(drop=True)
     present, value, last = False, None, None
     if state.exists:
         present, value, ts, off = state.get
         last = (ts, off) if ts is not None else None
-    out = []
-    for r in rows.itertuples(index=False):
-        if r.side == 0:
-            if last is not None and (r.ts, r.offset) <= last:
-                continue
-            present = r.value is not None and not (isinstance(r.value, float) and pd.isna(r.value))
-            value = r.value if present else None
-            last = (r.ts, r.offset)
-        else:
-            if present:
-                text = f"Purchase={r.value},UserInfo=[{value}]"
-            else:
-                text = f"Purchase={r.value},UserInfo=null"
-            out.append((int(r.partition), int(r.offset), key[0], text, bool(present)))
+    is_change = (rows["side"] == 0).to_numpy()
+    if last is not None:
+        # Changes already applied (copies, replays) are left out.
+        newer = [(t, o) > last for t, o in zip(rows["ts"], rows["offset"])]
+        is_change = is_change & np.array(newer, dtype=bool)
+    positions = np.arange(len(rows))
+    last_change = np.maximum.accumulate(np.where(is_change, positions, -1)) if len(rows) else positions
+    values = rows["value"].to_numpy(dtype=object)
+    purchases = (rows["side"] == 1).to_numpy()
+    idx = last_change[purchases]
+    seen = idx >= 0
+    user_value = np.where(seen, values[np.where(seen, idx, 0)] if len(values) else [], value)
+    user_present = np.where(seen, pd.notna(values[np.where(seen, idx, 0)]) if len(values) else [], present)
+    if is_change.any():
+        final = int(np.flatnonzero(is_change)[-1])
+        new_value = values[final]
+        present = bool(pd.notna(new_value))
+        value = new_value if present else None
+        last = (int(rows["ts"].iloc[final]), int(rows["offset"].iloc[final]))
     state.update((present, value, last[0] if last else None, last[1] if last else None))
-    if out:
-        yield pd.DataFrame(out, columns=["partition", "offset", "key", "value", "matched"]).astype(
-            {"partition": "int32", "offset": "int64"}
-        )
+    bought = rows[purchases]
+    if bought.empty:
+        return
+    matched = user_present.astype(bool)
+    text = [
+        f"Purchase={p},UserInfo=[{u}]" if m else f"Purchase={p},UserInfo=null"
+        for p, u, m in zip(bought["value"], user_value, matched)
+    ]
+    yield pd.DataFrame(
+        {
+            "partition": bought["partition"].astype("int32").to_numpy(),
+            "offset": bought["offset"].astype("int64").to_numpy(),
+            "key": key[0],
+            "value": text,
+            "matched": matched,
+        }
+    )
 
 
 WORD_STATE = "count long, ts long, partition int, offset long, position int"

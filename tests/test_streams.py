@@ -167,3 +167,24 @@ def test_fan_out_feeds_each_sink_the_same_rows(spark, tmp_path):
     ])
     assert spark.read.parquet(str(tmp_path / "all")).count() == 3
     assert spark.read.parquet(str(tmp_path / "some")).count() == 2
+
+
+def test_live_enrichment_state_orders_changes_before_purchases():
+    import pandas as pd
+
+    from keyflow.streaming.state import enrich_in_order
+
+    state = _State()
+    # Made-up purchases (p*) and profile changes (A, B, delete) of one user.
+    rows = pd.DataFrame({
+        "side": [1, 0, 1, 0, 1, 0, 1], "ts": [1, 2, 3, 4, 4, 5, 6], "partition": [0] * 7,
+        "offset": [10, 1, 11, 2, 12, 3, 13], "value": ["p0", "A", "p1", "B", "p2", None, "p3"],
+    })
+    out = next(enrich_in_order(("u",), iter([rows]), state))
+    assert list(out["value"]) == [
+        "Purchase=p0,UserInfo=null", "Purchase=p1,UserInfo=[A]", "Purchase=p2,UserInfo=[B]", "Purchase=p3,UserInfo=null",
+    ]
+    replay = pd.DataFrame({"side": [0, 1], "ts": [5, 7], "partition": [0, 0], "offset": [3, 14], "value": [None, "p4"]})
+    assert list(next(enrich_in_order(("u",), iter([replay]), state))["matched"]) == [False]
+    later = pd.DataFrame({"side": [0, 1], "ts": [8, 9], "partition": [0, 0], "offset": [4, 15], "value": ["C", "p5"]})
+    assert list(next(enrich_in_order(("u",), iter([later]), state))["value"]) == ["Purchase=p5,UserInfo=[C]"]
