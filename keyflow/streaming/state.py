@@ -22,11 +22,21 @@ VOTE_STATE = "colour string, ts long, partition int, offset long"
 VOTE_DELTAS = "colour string, delta int"
 
 
+def _later(frame: pd.DataFrame, cols: list[str], last: tuple) -> np.ndarray:
+    """Rows whose ``cols`` come after ``last`` in lexicographic order."""
+    greater = np.zeros(len(frame), dtype=bool)
+    equal = np.ones(len(frame), dtype=bool)
+    for c, v in zip(cols, last):
+        values = frame[c].to_numpy()
+        greater |= equal & (values > v)
+        equal &= values == v
+    return greater
+
+
 def _after(frame: pd.DataFrame, cols: list[str], last: tuple | None) -> pd.DataFrame:
     if last is None:
         return frame
-    keep = [tuple(r) > last for r in frame[cols].itertuples(index=False, name=None)]
-    return frame[keep]
+    return frame[_later(frame, cols, last)]
 
 
 def apply_votes(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -71,8 +81,7 @@ def enrich_in_order(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterat
     is_change = (rows["side"] == 0).to_numpy()
     if last is not None:
         # Changes already applied (copies, replays) are left out.
-        newer = [(t, o) > last for t, o in zip(rows["ts"], rows["offset"])]
-        is_change = is_change & np.array(newer, dtype=bool)
+        is_change = is_change & _later(rows, ["ts", "offset"], last)
     positions = np.arange(len(rows))
     last_change = np.maximum.accumulate(np.where(is_change, positions, -1)) if len(rows) else positions
     values = rows["value"].to_numpy(dtype=object)
