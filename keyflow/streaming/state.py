@@ -50,14 +50,18 @@ def apply_votes(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[p
     votes = _after(votes, order, last)
     if votes.empty:
         return
-    colours = votes["colour"].tolist()
-    previous = [current] + colours[:-1]
-    minus = [p for p, c in zip(previous, colours) if p is not None and p != c]
-    plus = [c for p, c in zip(previous, colours) if p != c]
+    colours = votes["colour"].to_numpy(dtype=object)
+    previous = np.concatenate([np.array([current], dtype=object), colours[:-1]])
+    changed = previous != colours
+    left = previous[changed & pd.notna(previous)]
+    joined = colours[changed]
     end = votes.iloc[-1]
     state.update((colours[-1], int(end["ts"]), int(end["partition"]), int(end["offset"])))
-    out = pd.DataFrame({"colour": minus + plus, "delta": [-1] * len(minus) + [1] * len(plus)})
-    yield out.astype({"delta": "int32"})
+    out = pd.DataFrame({
+        "colour": np.concatenate([left, joined]),
+        "delta": np.concatenate([np.full(len(left), -1), np.full(len(joined), 1)]).astype("int32"),
+    })
+    yield out
 
 
 USER_STATE = "present boolean, value string, ts long, offset long"

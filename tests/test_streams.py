@@ -188,3 +188,16 @@ def test_live_enrichment_state_orders_changes_before_purchases():
     assert list(next(enrich_in_order(("u",), iter([replay]), state))["matched"]) == [False]
     later = pd.DataFrame({"side": [0, 1], "ts": [8, 9], "partition": [0, 0], "offset": [4, 15], "value": ["C", "p5"]})
     assert list(next(enrich_in_order(("u",), iter([later]), state))["value"]) == ["Purchase=p5,UserInfo=[C]"]
+
+
+def test_vote_state_emits_signed_changes_and_skips_replays():
+    import pandas as pd
+
+    from keyflow.streaming.state import apply_votes
+
+    state = _State(("red", 5, 0, 5))
+    votes = pd.DataFrame({"colour": ["red", "blue", "blue", "green", "red"], "ts": [5, 6, 7, 8, 4],
+                          "partition": [0] * 5, "offset": [5, 6, 7, 8, 4]})
+    out = next(apply_votes(("u",), iter([votes]), state))
+    assert sorted(zip(out["colour"], out["delta"])) == [("blue", -1), ("blue", 1), ("green", 1), ("red", -1)]
+    assert state.value == ("green", 8, 0, 8)
