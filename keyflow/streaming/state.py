@@ -104,18 +104,17 @@ def enrich_in_order(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterat
     bought = rows[purchases]
     if bought.empty:
         return
-    matched = user_present.astype(bool)
-    text = [
-        f"Purchase={p},UserInfo=[{u}]" if m else f"Purchase={p},UserInfo=null"
-        for p, u, m in zip(bought["value"], user_value, matched)
-    ]
+    matched = pd.Series(user_present.astype(bool))
+    purchase = bought["value"].astype(str).reset_index(drop=True)
+    info = pd.Series(user_value, dtype=object).where(matched, "").astype(str)
+    text = ("Purchase=" + purchase + ",UserInfo=[" + info + "]").where(matched, "Purchase=" + purchase + ",UserInfo=null")
     yield pd.DataFrame(
         {
             "partition": bought["partition"].astype("int32").to_numpy(),
             "offset": bought["offset"].astype("int64").to_numpy(),
             "key": key[0],
-            "value": text,
-            "matched": matched,
+            "value": text.to_numpy(),
+            "matched": matched.to_numpy(),
         }
     )
 
