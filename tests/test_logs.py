@@ -66,3 +66,21 @@ def test_approx_distinct_within_two_percent(spark):
     df = spark.range(0, 50_000).select((F.col("id") % 20_000).cast("string").alias("w"))
     est = approx_distinct(df, "w").first()["distinct"]
     assert abs(est - 20_000) <= 0.02 * 20_000
+
+
+def test_written_log_partitions_are_ordered_sequences(spark, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from keyflow.sources.logs import write_log
+
+    # Made-up changelog: one hot key and a few others.
+    rows = [("hot" if i % 3 else f"k{i % 7}", f"v{i}") for i in range(300)]
+    published = L.publish_log(make_log(spark, log_rows(rows)).repartition(5), 2, order=["offset", "partition"])
+    write_log(published, str(tmp_path / "log"), "overwrite")
+    for folder in sorted(glob.glob(str(tmp_path / "log" / "partition=*"))):
+        offsets = []
+        for f in sorted(glob.glob(f"{folder}/*.parquet")):
+            offsets += pq.read_table(f, columns=["offset"]).column("offset").to_pylist()
+        assert offsets == list(range(len(offsets)))
