@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import decontamination, line_cleaning, mixing
+from keyflow.llm import decontamination, langid, line_cleaning, mixing, phrase_parsing, reference_factors, warc
+from keyflow.session import fresh_path
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,3 +38,35 @@ def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether line cleaning keeps it."""
     return line_cleaning.clean_lines(documents(spark, tables_dir)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "kept_share")
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as WARC archives under the checkpoint folder and list the records read back."""
+    folder = fresh_path(spark, "archives")
+    manifest = warc.write_archives(table(spark, tables_dir, "pages").select("page_id", "url", "html"), folder)
+    return warc.read_archives(manifest, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def held_out(doc_id: Column) -> Column:
+    """A third of the documents, chosen by id, that no model may learn from."""
+    return F.coalesce(F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(3)) == 1, F.lit(False))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by models that learn from the documents not held out."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = langid.train(docs.where(~held_out(F.col("doc_id"))))
+    found = langid.identify(documents(spark, tables_dir), model)
+    return found.select("row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of earlier documents, and what is left."""
+    return reference_factors.remove_repeated_passages(documents(spark, tables_dir)).select(
+        "row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bytes of every document lie in strings that occurred earlier, and what is left."""
+    return phrase_parsing.remove_repeated_strings(documents(spark, tables_dir)).select(
+        "row.doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
