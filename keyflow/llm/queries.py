@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import decontamination, langid, line_cleaning, mixing, phrase_parsing, reference_factors, warc
+from keyflow.llm import decontamination, langid, line_cleaning, mixing, phrase_parsing, reference_factors, signature_join, warc
 from keyflow.session import fresh_path
 
 
@@ -70,3 +70,8 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many bytes of every document lie in strings that occurred earlier, and what is left."""
     return phrase_parsing.remove_repeated_strings(documents(spark, tables_dir)).select(
         "row.doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, named by its smallest id."""
+    return signature_join.near_duplicates(documents(spark, tables_dir)).select("row.doc_id", "n_shingles", "component_id")
