@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -221,3 +221,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW_WORDS
 
         found = found.mapInArrow(scan, schema)
     return found
+
+
+def without_spans(text: Column, spans: Column) -> Column:
+    """The text without the given byte ranges."""
+    raw = text.cast("binary")
+    ordered = F.array_sort(spans)
+    ends = F.concat(F.array(F.lit(0).cast("long")), F.transform(ordered, lambda x: x["end"]))
+    starts = F.concat(F.transform(ordered, lambda x: x["start"]), F.array(F.octet_length(text).cast("long")))
+    between = F.zip_with(ends, starts, lambda a, b: F.substr(raw, (a + 1).cast("int"), F.greatest(b - a, F.lit(0)).cast("int")))
+    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(between, F.lit(b""), lambda done, part: F.concat(done, part)).cast("string"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import decontamination, langid, line_cleaning, mixing, phrase_parsing, reference_factors, signature_join, warc
+from keyflow.llm import decontamination, langid, line_cleaning, mixing, phrase_parsing, reference_factors, signature_join, surrogates, warc
 from keyflow.session import fresh_path
 
 
@@ -75,3 +75,8 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document, named by its smallest id."""
     return signature_join.near_duplicates(documents(spark, tables_dir)).select("row.doc_id", "n_shingles", "component_id")
+
+
+def private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its personal data replaced by surrogates."""
+    return surrogates.replace_entities(documents(spark, tables_dir), key="corpus").select("row.doc_id", "entities", F.col("safe_text").alias("text"))
