@@ -42,10 +42,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     slim = docs.select(F.struct("doc_id", F.hash("text").alias("key")).alias("row"), "doc_id", "text")
     kept = signature_join.near_duplicates(slim).where(F.col("row.doc_id").eqNullSafe(F.col("component_id"))).groupBy(
         "component_id", F.when(F.col("n_shingles") == 0, F.col("row.key")).alias("wordless")).agg(F.min("row.key").alias("kept_key"))
-    return docs.withColumn("kept_key", F.hash("text")).join(
-        kept.select(F.col("component_id").alias("kept_id"), F.col("kept_key").alias("of_key")),
-        F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("kept_key") == F.col("of_key")), "left_semi"
-    ).dropDuplicates(["doc_id", "kept_key"]).select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), F.hash("text").alias("key"))
+    return rows.join(kept, F.col("id").eqNullSafe(F.col("component_id")) & (F.col("key") == F.col("kept_key")), "left_semi").dropDuplicates(
+        ["id", "key"]).select("row.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
