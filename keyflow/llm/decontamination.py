@@ -64,9 +64,9 @@ def phrases_of(items: pa.Table, length: int) -> Phrases:
 
 
 class FMIndex:
-    """Full-text index of a sequence of positive numbers; zeros separate texts."""
+    """Full-text index of a sequence of numbers from 1 to ``symbols``; zeros separate texts."""
 
-    def __init__(self, text: np.ndarray):
+    def __init__(self, text: np.ndarray, symbols: int):
         n, walls = len(text), np.flatnonzero(text == 0)
         rank = text + len(walls)
         rank[walls] = np.arange(len(walls))  # every separator is unique, so no match runs over it
@@ -82,13 +82,13 @@ class FMIndex:
                 break
             step *= 2
         last = text[suffixes - 1]
-        self.below = np.concatenate([[0], np.cumsum(np.bincount(text))])
+        self.below = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=symbols + 1))])
         # A row is sampled at regular text positions and at the first word of each text.
         first = np.concatenate([[True], text[:-1] == 0])
         self.sampled = (suffixes % SAMPLE_EVERY == 0) | first[suffixes]
         self.position = np.where(self.sampled, suffixes, -1)
         self.last, self.levels = last, []
-        for bit in reversed(range(int(text.max(initial=1)).bit_length())):
+        for bit in reversed(range(symbols.bit_length())):
             ones = (last >> bit) & 1
             self.levels.append((bit, np.concatenate([[0], np.cumsum(ones)]), n - int(ones.sum())))
             last = np.concatenate([last[ones == 0], last[ones == 1]])
@@ -155,7 +155,7 @@ def _shard(texts: pa.Array, phrases: Phrases) -> tuple[np.ndarray, dict[int, lis
     if not runs:
         return counts, spans, items
     text, (row, start, end) = np.concatenate([*runs, [0]]), np.concatenate([*at, np.full((3, 1), -1)], axis=1)
-    index, change = FMIndex(text), np.zeros(len(text) + 1, dtype=np.int64)
+    index, change = FMIndex(text, len(phrases.vocabulary)), np.zeros(len(text) + 1, dtype=np.int64)
     for size, codes, owners in phrases.by_length:
         which, position = index.search(codes)
         np.add.at(change, position, 1)
