@@ -32,7 +32,7 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW_BYTES) -> Data
     (the other bytes). A string is ``window`` bytes or more; earlier is a smaller
     id, or an earlier start in the same text. Null is an empty text.
     """
-    rule = Repeats(window, min(TRIGGER_BYTES, window), _bytes, within_text=True)
+    rule = Repeats(window, min(TRIGGER_BYTES, window), _bytes, lambda block, _: block.data, within_text=True)
     schema = (f"row {docs.schema['row'].dataType.simpleString()}, n_bytes long, n_removed long, "
               "spans array<struct<start: long, end: long>>, kept binary")
 

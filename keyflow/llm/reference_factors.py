@@ -36,7 +36,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     words or more that also occur in a document with a smaller id. Null and
     empty texts have no words.
     """
-    rule = Repeats(window, min(SEED_WORDS, window), _words, within_text=False)
+    rule = Repeats(window, min(SEED_WORDS, window), _words, lambda block, hashes: hashes.view(np.uint8), within_text=False)
     schema = (f"row {docs.schema['row'].dataType.simpleString()}, n_words long, n_removed long, "
               "factors array<struct<start: long, end: long>>, kept string")
 

@@ -29,9 +29,13 @@ from pyspark.sql import functions as F
 
 from keyflow.llm.hashing import Block, blocks, mix, prefix_sums, span_hashes, window_hashes
 
-#: A run of window starts: of text (doc, key) from start on. Runs with equal a and u are copies.
-RUNS = "a long, u long, doc long, key int, start long, length long, settled boolean"
-NAMES = [x.split()[0] for x in RUNS.split(", ")]
+#: Runs of window starts, packed into four numbers because there is one for every few dozen windows:
+#: the seed, half of the hash of the run's symbols beside the text's key, the text's id, and the first
+#: start beside the length (negative if the run is settled).
+RUNS = "a long, content long, doc long, place long"
+LENGTH_BITS = 16
+#: Stretches of symbols whose windows are to be compared one by one.
+STRETCHES = "a long, doc long, key int, start long, length long, symbols binary"
 
 
 class Repeats(NamedTuple):
@@ -41,6 +45,8 @@ class Repeats(NamedTuple):
     seed: int
     #: Symbols of a block and where each row begins among them.
     symbols: Callable[[Block], tuple[np.ndarray, np.ndarray]]
+    #: The same symbols as bytes, each of the same width.
+    raw: Callable[[Block, np.ndarray], np.ndarray]
     #: Whether an earlier start in the same text counts, too.
     within_text: bool
 
@@ -73,11 +79,11 @@ def phrases(symbols: np.ndarray, rows: np.ndarray, window: int, seed: int) -> tu
     return first, last, lowest[first], span_hashes(prefix_sums(symbols), first, last + window)
 
 
-def settle(runs: list[np.ndarray], within_text: bool) -> pa.RecordBatch | None:
-    """The runs of one batch, those marked that have an earlier copy in the batch itself."""
-    a, u, doc, key, start, length = (np.concatenate(x) for x in runs)
+def pack(runs: list[np.ndarray], within_text: bool) -> pa.RecordBatch:
+    """The runs of one batch, those marked as settled that have an earlier copy in the batch itself."""
+    a, u, doc, key, start, length = runs
     order = np.lexsort((start, key, doc, u, a))
-    a, u, doc, key, start, length = (x[order] for x in (a, u, doc, key, start, length))
+    a, u, doc, key, start, length = (x[order] for x in runs)
     fresh = np.concatenate([[True], (a[1:] != a[:-1]) | (u[1:] != u[:-1])])
     first = np.flatnonzero(fresh)[np.cumsum(fresh) - 1]
     settled = doc[first] < doc
@@ -85,90 +91,99 @@ def settle(runs: list[np.ndarray], within_text: bool) -> pa.RecordBatch | None:
         settled |= (key[first] != key) | (start[first] < start)
     # Settled runs get a group of their own.
     a = np.where(settled, mix(doc.astype(np.uint64) * np.uint64(31) + start.astype(np.uint64)), a)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(a.view(np.int64)), pa.array(u.view(np.int64)), pa.array(doc), pa.array(key.astype(np.int32)),
-         pa.array(start), pa.array(length), pa.array(settled)], names=NAMES)
+    content = (u & np.uint64(0xFFFFFFFF00000000)) | key.astype(np.uint32)
+    place = start << LENGTH_BITS | length
+    columns = a.view(np.int64), content.view(np.int64), doc, np.where(settled, -place, place)
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["a", "content", "doc", "place"])
 
 
 def _earlier(runs: DataFrame, rule: Repeats) -> DataFrame:
-    """Mark runs with an earlier copy in any batch; keep them and those whose seed has other runs."""
-    place = F.struct("doc", "key", "start") if rule.within_text else F.struct("doc")
+    """Runs with an earlier copy (``settled``), and runs whose seed also occurs in other runs."""
+    place = F.abs("place")
+    runs = runs.repartition("a").select(
+        "a", "doc", F.shiftright("content", 32).alias("u"), F.shiftright(F.shiftleft("content", 32), 32).cast("int").alias("key"),
+        F.shiftright(place, LENGTH_BITS).alias("start"), place.bitwiseAND((1 << LENGTH_BITS) - 1).alias("length"),
+        (F.col("place") < 0).alias("settled"))
+    order = F.struct("doc", "key", "start") if rule.within_text else F.struct("doc")
     copies, others = W.partitionBy("a", "u"), W.partitionBy("a")
     return (
-        runs.repartition("a")
-        .withColumn("first", F.min(place).over(copies))
+        runs.withColumn("first", F.min(order).over(copies))
         .withColumn("mixed", F.min("u").over(others) != F.max("u").over(others))
-        .withColumn("settled", F.col("settled") | (F.col("first") < place))
+        .withColumn("settled", F.col("settled") | (F.col("first") < order))
         .where("settled or mixed")
     )
 
 
-def _by_text(runs: DataFrame, name: str) -> DataFrame:
+def _repeated_in_part(stretches: DataFrame, rule: Repeats) -> DataFrame:
+    """The single windows of some stretches that occur in an earlier one with the same seed."""
+    width = F.length("symbols") / (F.col("length") + rule.window - 1)
+    window = F.substr("symbols", (F.col("i") * width + 1).cast("int"), (width * rule.window).cast("int"))
+    windows = stretches.repartition("a").withColumn("i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1))).select(
+        "a", F.xxhash64(window).alias("u"), "doc", "key", (F.col("start") + F.col("i")).alias("start"))
+    order = F.struct("doc", "key", "start") if rule.within_text else F.struct("doc")
+    return windows.withColumn("first", F.min(order).over(W.partitionBy("a", "u"))).where(F.col("first") < order).select(
+        "doc", "key", "start", F.lit(1).cast("long").alias("length"), F.lit(True).alias("settled"))
+
+
+def _by_text(runs: DataFrame) -> DataFrame:
     """The runs of each text in one row; a text bounds their number."""
     return runs.groupBy(F.col("doc").alias("of_doc"), F.col("key").alias("of_key")).agg(
-        F.collect_list(F.struct("start", "length", "settled")).alias(name))
+        F.collect_list(F.struct("start", "length", "settled", "a") if "a" in runs.columns else F.struct("start", "length", "settled")).alias("runs"))
 
 
 def repeated_windows(docs: DataFrame, rule: Repeats) -> DataFrame:
     """Each row of ``docs`` (``row``, ``doc_id``, ``text``) with its repeated windows.
 
     Adds ``repeated``: runs of window starts (``start``, ``length``), in no order,
-    null if there are none. A null doc_id sorts last; rows that are equal in id
-    and text are one text; texts that share an id sort by hash.
+    null or empty if there are none. A null doc_id sorts last; rows that are equal
+    in id and text are one text; texts that share an id sort by hash.
     """
     keyed = docs.select(
-        "row", "text", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"),
-        F.hash("text").alias("key"))
+        "row", "text", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), F.hash("text").alias("key"))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc, key = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            found = [[], [], [], [], [], []]
+            found = []
             for block in blocks(batch.column(2)):
                 symbols, rows = rule.symbols(block)
                 first, last, seed, content = phrases(symbols, rows, rule.window, rule.seed)
                 row = np.searchsorted(rows, first, side="right") - 1
                 at = row + block.first
-                for column, x in zip(found, (seed, content, doc[at], key[at], first - rows[row], last - first + 1)):
-                    column.append(x)
-            if found[0]:
-                yield settle(found, rule.within_text)
+                found.append((seed, content, doc[at], key[at], first - rows[row], last - first + 1))
+            if found:
+                yield pack([np.concatenate(x) for x in zip(*found)], rule.within_text)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc, key = batch.column(2).to_numpy(), batch.column(3).to_numpy()
             runs = batch.column(4)
             bounds = runs.offsets.to_numpy() - runs.offsets[0].as_py()
-            starts, lengths, settled = (x.to_numpy(zero_copy_only=False) for x in runs.flatten().flatten())
+            starts, lengths, settled, seeds = (x.to_numpy(zero_copy_only=False) for x in runs.flatten().flatten())
             owner = np.repeat(np.arange(len(batch)), np.diff(bounds))
-            found = [[], [], [], [], [], []]
             for block in blocks(batch.column(1)):
                 symbols, rows = rule.symbols(block)
-                low, high = bounds[block.first], bounds[block.first + len(rows) - 1]
+                data = rule.raw(block, symbols)
+                width = len(data) // max(len(symbols), 1)
+                low, high = bounds[block.first], bounds[block.first + len(block.offsets) - 1]
                 todo = np.arange(low, high)[~settled[low:high]]
-                # Every window of the runs in question, by its start.
-                n = lengths[todo]
-                at = np.repeat(starts[todo] - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
-                row = np.repeat(owner[todo], n)
-                if len(at):
-                    place = at + rows[row - block.first]
-                    content = span_hashes(prefix_sums(symbols), place, place + rule.window)
-                    for column, x in zip(found, (content, np.zeros_like(content), doc[row], key[row], at, np.ones_like(at))):
-                        column.append(x)
-            if found[0]:
-                yield settle(found, rule.within_text)
-            at = np.flatnonzero(settled)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(mix(at.astype(np.uint64) ^ doc[owner[at]].astype(np.uint64)).view(np.int64)), pa.array(np.zeros(len(at), np.int64)),
-                 pa.array(doc[owner[at]]), pa.array(key[owner[at]]), pa.array(starts[at]), pa.array(lengths[at]),
-                 pa.array(settled[at])], names=NAMES)
-
-    runs = _earlier(keyed.select("doc", "key", "text").mapInArrow(parse, RUNS), rule)
+                first = starts[todo] + rows[owner[todo] - block.first]
+                cuts = zip((first * width).tolist(), ((first + lengths[todo] + rule.window - 1) * width).tolist())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(seeds[todo]), batch.column(2).take(pa.array(owner[todo])), batch.column(3).take(pa.array(owner[todo])),
+                     pa.array(starts[todo]), pa.array(lengths[todo]), pa.array([data[x:y].tobytes() for x, y in cuts], pa.binary())],
+                    names=["a", "doc", "key", "start", "length", "symbols"])
+
+    whole = _by_text(_earlier(keyed.select("doc", "key", "text").mapInArrow(parse, RUNS), rule))
     same_text = (F.col("doc") == F.col("of_doc")) & (F.col("key") == F.col("of_key"))
-    # Both joins read the same columns of the texts, so Spark shuffles them once.
-    doubtful = keyed.join(_by_text(runs, "runs"), same_text).select("row", "text", "doc", "key", "runs")
-    windows = _earlier(doubtful.mapInArrow(compare, RUNS), rule).where("settled")
-    return keyed.join(_by_text(windows, "repeated"), same_text, "left").select("row", "text", "repeated")
+    # Both joins read the same columns of texts and runs, so Spark shuffles them once.
+    doubtful = keyed.join(whole, same_text).select("row", "text", "doc", "key", "runs")
+    parts = _by_text(_repeated_in_part(doubtful.mapInArrow(stretch, STRETCHES), rule)).select(
+        F.col("of_doc").alias("part_doc"), F.col("of_key").alias("part_key"), F.col("runs").alias("parts"))
+    bare = lambda runs: F.transform(F.filter(F.coalesce(runs, F.array()), lambda x: x["settled"]), lambda x: F.struct(x["start"].alias("start"), x["length"].alias("length")))
+    return (
+        keyed.join(whole, same_text, "left").join(parts, (F.col("doc") == F.col("part_doc")) & (F.col("key") == F.col("part_key")), "left")
+        .select("row", "text", F.concat(bare(F.col("runs")), bare(F.col("parts"))).alias("repeated"))
+    )
 
 
 def covered(repeated: pa.Array, row: int, size: int, window: int) -> np.ndarray:
