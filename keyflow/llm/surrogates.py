@@ -42,18 +42,20 @@ _TITLE = r"(?:Mrs|Ms|Miss|Mr|Dr|Prof|Mme|Frau|Herr|Sra|Sr)\.? "
 
 COUNTRY_CODE = r"^\+\d{1,3}(?=\D)"
 
-#: Kinds of entities in order of precedence; the first that matches a place wins.
-PATTERNS = {
-    "email": r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]{1,64}+@[\p{L}\d-]++(?:\.[\p{L}\d-]++)+",
-    "secret": r"(?<=(?:token|secret|password|api_key) {0,2}[=:] {0,2}\")[^\"\s]{8,200}+(?=\")",
-    "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
-    "card": r"(?<![\d.])\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?!\d)",
-    "national": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)",
-    "given": rf"(?<!\p{{L}})(?:{_LISTED})(?= \p{{Lu}}\p{{Ll}})",
-    "family": rf"(?:(?<={_TITLE})|(?<=(?<!\p{{L}})(?:{_LISTED}) ))\p{{Lu}}\p{{Ll}}+(?:-\p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})",
-}
-ANY_ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values()).replace(r"([ -]?)", r"(?<gap>[ -]?)").replace(r"\1", r"\k<gap>")
+#: How entities look, grouped by their first character so that most characters are passed by one test.
+DIGITS = (
+    r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
+    r"(?<![\d.])\d{4}(?<gap>[ -]?)\d{4}\k<gap>\d{4}\k<gap>\d{1,7}(?!\d)",
+    r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
+    r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)",
+)
+NAMES = (
+    rf"(?<!\p{{L}})(?:{_LISTED})(?= \p{{Lu}}\p{{Ll}})",
+    rf"(?<= )(?:(?<={_TITLE})|(?<=(?<!\p{{L}})(?:{_LISTED}) ))\p{{Lu}}\p{{Ll}}+(?:-\p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})",
+)
+SECRET = r"(?<=\")(?<=(?:token|secret|password|api_key) {0,2}[=:] {0,2}\")[^\"\s]{8,200}+(?=\")"
+EMAIL = r"(?<![^\s\"'<>(),:;\[\]])[^\s\"'<>(),:;\[\]@]{1,64}+@[\p{L}\d-]++(?:\.[\p{L}\d-]++)+"
+ANY_ENTITY = rf"(?=[\d+(])(?:{'|'.join(DIGITS)})|(?=\p{{Lu}})(?:{'|'.join(NAMES)})|{SECRET}|{EMAIL}"
 #: After so many draws a surrogate may grow longer than the entity.
 DRAWS_IN_FORMAT = 6
 
