@@ -47,13 +47,13 @@ def repeated_window_words(words: Column, length: int = 5) -> Column:
         starts = F.sequence(F.lit(1), F.size(w) - (length - 1))
         hashed = F.transform(starts, lambda i: F.struct(
             F.xxhash64(*(F.element_at(w, i + k) for k in range(length))).alias("h"), i.alias("i")))
-        return once(F.array_sort(hashed), repeated)
+        return once(F.sort_array(hashed), repeated)
 
     def repeated(s: Column) -> Column:
         # Equal windows are neighbours once sorted.
         same = F.zip_with(F.slice(s, 1, F.size(s) - 1), F.slice(s, 2, F.size(s)), lambda a, b: a["h"] == b["h"])
         def positions(eq: Column) -> Column:
-            return F.array_sort(F.transform(
+            return F.sort_array(F.transform(
                 F.filter(F.transform(s, lambda x, k: F.struct(x["i"].alias("i"), (
                     F.coalesce(F.get(eq, k), F.lit(False)) | F.coalesce(F.get(eq, k - 1), F.lit(False))).alias("hit"))),
                     lambda x: x["hit"]),
@@ -65,7 +65,7 @@ def repeated_window_words(words: Column, length: int = 5) -> Column:
         steps = F.zip_with(p, F.slice(p, 2, F.size(p) + 1), lambda a, b: F.least(F.coalesce(b - a, F.lit(length)), F.lit(length)))
         return F.aggregate(steps, F.lit(0), lambda total, x: total + x)
 
-    return F.when(F.size(words) > length, covered(words)).otherwise(F.lit(0)).cast("long")
+    return F.when(F.size(words) > length, once(words, covered)).otherwise(F.lit(0)).cast("long")
 
 
 def failed_line(line: Column) -> Column:
@@ -73,10 +73,9 @@ def failed_line(line: Column) -> Column:
 
     Lines without words never fail: they hold paragraphs apart.
     """
-    n = F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
     menu = F.regexp_count(line, F.lit(MENU_MARKS)) >= 2
-    short = (n < SHORT_LINE_WORDS) & (line.rlike(BOILERPLATE) | ~line.rlike(SENTENCE_ENDS))
-    return (n > 0) & (menu | short)
+    return once(F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")), lambda n: (n > 0) & (
+        ((n < SHORT_LINE_WORDS) & (~line.rlike(SENTENCE_ENDS) | line.rlike(BOILERPLATE))) | menu))
 
 
 def clean_lines(docs: DataFrame) -> DataFrame:
