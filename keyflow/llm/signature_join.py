@@ -74,6 +74,7 @@ class _Tree:
         sets = sorted(sets, key=lambda x: x["n"])
         self.sets = np.array([x["set"] for x in sets])
         self.component = np.array([x["component"] for x in sets])
+        self.bands = np.array([x["bands"] for x in sets])
         n, bits = np.array([x["n"] for x in sets]), np.array([np.frombuffer(x["signature"], dtype=np.uint64) for x in sets])
         # Elements that share a bit with another: so many more than bits may overlap.
         hidden = n - np.bitwise_count(bits).sum(axis=1)
@@ -85,8 +86,8 @@ class _Tree:
                                 np.maximum.reduceat(most, at), np.maximum.reduceat(hidden, at)))
 
 
-def traverse(left: _Tree, right: _Tree, percent: int) -> np.ndarray:
-    """Pairs of sets (positions in both trees) that may be similar."""
+def traverse(left: _Tree, right: _Tree, percent: int, bucket: int) -> np.ndarray:
+    """Pairs of sets (positions in both trees) that may be similar and meet in this bucket first."""
     depth = max(len(left.levels), len(right.levels))
     pairs = np.zeros((1, 2), dtype=np.int64)
     for level in reversed(range(depth)):
@@ -108,7 +109,10 @@ def traverse(left: _Tree, right: _Tree, percent: int) -> np.ndarray:
             overlap = np.bitwise_count(bits_a[a] & bits_b[b]).sum(axis=1) + np.minimum(hidden_a[a], hidden_b[b])
             kept.append(part[similar(overlap, least_a[a] + least_b[b], percent)])
         pairs = np.concatenate(kept)
-    return pairs[left.component[pairs[:, 0]] != right.component[pairs[:, 1]]]
+    pairs = pairs[left.component[pairs[:, 0]] != right.component[pairs[:, 1]]]
+    # Sets that share several buckets are a pair in the first one only.
+    alike = left.bands[pairs[:, 0]] == right.bands[pairs[:, 1]]
+    return pairs[left.bands[pairs[:, 0], alike.argmax(axis=1)] == bucket]
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
@@ -140,8 +144,8 @@ def _remaining_pairs(members: DataFrame, components: DataFrame, texts: DataFrame
     dealt = open_.join(sizes, ["bucket", "component"]).join(rest, "bucket").select(
         "bucket", "set", "component", F.when(large, F.col("component")).alias("own"),
         F.when(large, spread("set", F.col("of_component"))).otherwise(spread("component", F.coalesce("of_rest", F.lit(0)))).alias("block"))
-    trees = dealt.join(texts.select("set", "n", "signature"), "set").groupBy("bucket", "own", "block").agg(
-        F.collect_list(F.struct("set", "component", "n", "signature")).alias("sets"))
+    trees = dealt.join(texts.select("set", "n", "signature", "bands"), "set").groupBy("bucket", "own", "block").agg(
+        F.collect_list(F.struct("set", "component", "n", "signature", "bands")).alias("sets"))
     name = F.struct(F.coalesce("own", F.lit(0)), F.col("own").isNull(), "block")
     trees = trees.select("bucket", "own", name.alias("name"), "sets")
     left = trees.select("bucket", F.col("own").alias("own_a"), F.col("name").alias("name_a"), F.col("sets").alias("sets_a"))
@@ -152,11 +156,11 @@ def _remaining_pairs(members: DataFrame, components: DataFrame, texts: DataFrame
         for batch in batches:
             for row in range(len(batch)):
                 a, b = (_Tree(batch.column(i)[row].as_py()) for i in (0, 1))
-                found = traverse(a, b, percent)
+                found = traverse(a, b, percent, batch.column(2)[row].as_py())
                 x, y = a.sets[found[:, 0]], b.sets[found[:, 1]]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], names=["a", "b"])
 
-    return met.select("sets_a", "sets_b").mapInArrow(meet, "a long, b long").distinct()
+    return met.select("sets_a", "sets_b", "bucket").mapInArrow(meet, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -193,13 +197,14 @@ def near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int =
         for batch in batches:
             found = list(shingle_sets(batch.column(1), length))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([len(x) for x in found], pa.int64()), pa.array([_signature(x) for x in found], pa.binary())],
-                names=["set", "text", "n", "signature"])
+                [*batch.columns, pa.array([len(x) for x in found], pa.int64()), pa.array([_signature(x) for x in found], pa.binary()),
+                 pa.array([_bands(x, factors).view(np.int64) for x in found], pa.list_(pa.int64()))],
+                names=["set", "text", "n", "signature", "bands"])
 
     same_text = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("key") == F.col("of_key"))
     texts = materialize(
         keyed.join(needed, same_text).dropDuplicates(["set"]).select("set", "text")
-        .mapInArrow(sign, "set long, text string, n long, signature binary"), "candidate-texts")
+        .mapInArrow(sign, "set long, text string, n long, signature binary, bands array<long>"), "candidate-texts")
     stars = members.where("set != first").select(F.col("first").alias("a"), F.col("set").alias("b")).distinct()
     links = materialize(_verified(stars, texts, length, percent), "links")
     further = _remaining_pairs(members, connected_components(links), texts, percent).join(stars, ["a", "b"], "left_anti")
