@@ -48,8 +48,3 @@ def iso_instant(ts: Column | str) -> Column:
 
 def _two(c: Column) -> Column:
     return F.lpad(c.cast("long").cast("string"), 2, "0")
-
-
-def later_instant(a: Column | str, b: Column | str) -> Column:
-    """The later of two instants, ignoring a missing one."""
-    return F.greatest(_c(a), _c(b))

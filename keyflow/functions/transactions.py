@@ -17,35 +17,51 @@ NOT_AN_OBJECT = "not an object"
 NO_AMOUNT = "no amount"
 
 # Event time text accepted: date, 'T', time, optional fraction, then Z or an offset.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
 _FIELDS = "amount variant, name variant, time variant"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Text that is a number, with or without a fraction or exponent.
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _strictly(value: Column, element: str, end: str) -> Column:
+    """The payload read as ``element`` if it is exactly one JSON value, else null.
+
+    JSON readers stop after the first value. Set in an array before an end mark,
+    a payload with anything after its value does not leave two elements.
+    """
+    both = F.from_json(F.concat(F.lit("["), value, F.lit(',{"_end":1}]')), f"array<{element}>", _STRICT)
+    last = F.get(both, F.lit(1))
+    mark = last["_end"] if end == "field" else F.try_variant_get(last, "$._end", "int")
+    return F.when((F.size(both) == 2) & (mark == 1), F.get(both, F.lit(0)))
+
+
 def json_fields(value: Column | str) -> Column:
-    """Struct of the ``amount``, ``name`` and ``time`` fields as VARIANTs (last occurrence wins)."""
-    return F.from_json(_c(value), _FIELDS)
+    """Struct of the ``amount``, ``name`` and ``time`` fields as VARIANTs (last occurrence wins).
+
+    Null unless the payload is one JSON object with nothing after it.
+    """
+    is_object = _c(value).rlike(r"^\s*\{")
+    return F.when(is_object, _strictly(_c(value), f"struct<{_FIELDS.replace(' variant', ': variant')}, _end: int>", "field"))
 
 
 def bad_transaction(value: Column | str, fields: Column | None = None) -> Column:
     """Why a non-null payload cannot be counted, or null when it can.
 
-    With ``fields`` (the struct of :func:`json_fields`), a payload whose
-    ``amount`` was read is an object with an amount and needs no second parse.
+    ``fields`` is the struct of :func:`json_fields`, where it was read already.
     """
     v = _c(value)
-    if fields is not None:
-        return F.when(fields["amount"].isNull(), bad_transaction(v))
-    keys = F.json_object_keys(v)
-    valid_other = F.try_parse_json(v).isNotNull() | F.json_array_length(v).isNotNull()
+    fields = json_fields(v) if fields is None else fields
+    other = ~v.rlike(r"^\s*\{") & _strictly(v, "variant", "variant").isNotNull()
     return (
-        F.when(keys.isNotNull(), F.when(~F.array_contains(keys, "amount"), F.lit(NO_AMOUNT)))
-        .when(valid_other, F.lit(NOT_AN_OBJECT))
-        .otherwise(F.lit(NOT_JSON))
+        F.when(fields["amount"].isNotNull(), F.lit(None).cast("string"))
+        .when(fields.isNull(), F.when(other, F.lit(NOT_AN_OBJECT)).otherwise(F.lit(NOT_JSON)))
+        .when(~F.array_contains(F.json_object_keys(v), "amount"), F.lit(NO_AMOUNT))
     )
 
 
@@ -56,8 +72,10 @@ def lenient_amount(amount_variant: Column) -> Column:
     the same way; ``true`` 1 and ``false`` 0; null, other text and containers 0.
     """
     whole = F.try_variant_get(amount_variant, "$", "bigint")
-    fractional = F.try_variant_get(amount_variant, "$", "double").try_cast("bigint")
-    return F.coalesce(whole, fractional, F.lit(0).cast("bigint"))
+    text = F.try_variant_get(amount_variant, "$", "string")
+    number = F.when(text.rlike(NUMBER_PATTERN), F.trim(text))
+    exact = number.try_cast("decimal(38,12)").try_cast("bigint")
+    return F.coalesce(whole, exact, number.try_cast("double").try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def event_time(time_variant: Column) -> Column:

@@ -29,21 +29,6 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def group_by_key(df: DataFrame, key: str = "key"):
-    """Group records by their current key, skipping records without one."""
-    return df.where(F.col(key).isNotNull()).groupBy(key)
-
-
-def count_by_key(df: DataFrame, key: str = "key", name: str = "count") -> DataFrame:
-    """Records per key over all history (partial counts are combined map-side)."""
-    return group_by_key(df, key).agg(F.count(F.lit(1)).alias(name))
-
-
-def aggregate_by_key(df: DataFrame, key: str, *aggs: Column) -> DataFrame:
-    """Fold each key's records with associative built-in aggregates."""
-    return group_by_key(df, key).agg(*aggs)
-
-
 def _local(kind: str, col: Column, frame) -> Column:
     if kind == "count":
         return F.count(col).over(frame)
@@ -163,9 +148,3 @@ def running_aggregate(
         for name, kind, _ in aggs
     ]
     return joined.select(*[F.col(c) for c in df.columns], *results, *[F.col(name) for name, _, _ in key_totals])
-
-
-def group_by(df: DataFrame, key: Column, name: str = "key"):
-    """Group records by a key derived from each record (the derived key becomes ``name``)."""
-    keyed = df.withColumn(name, key)
-    return keyed.where(F.col(name).isNotNull()).groupBy(name)

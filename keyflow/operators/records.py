@@ -1,4 +1,4 @@
-"""Stateless record operators: re-keying, mapping, flattening, filtering, observing.
+"""Record operators with several outputs: fan-out and observed metrics.
 
 Records carry ``key`` and ``value`` columns; every operator also keeps any other
 columns (partition, offset, timestamp, ordering columns) so that later
@@ -13,44 +13,6 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
-def map_values(df: DataFrame, expr: Column) -> DataFrame:
-    """Replace the value, keep the key."""
-    return df.withColumn("value", expr)
-
-
-def select_key(df: DataFrame, expr: Column) -> DataFrame:
-    """Replace the key, keep the value."""
-    return df.withColumn("key", expr)
-
-
-def map_records(df: DataFrame, key: Column, value: Column) -> DataFrame:
-    """Replace key and value together; both expressions see the old row."""
-    return df.withColumns({"key": key, "value": value})
-
-
-def flat_map_values(df: DataFrame, values: Column, position: str | None = None) -> DataFrame:
-    """Emit one record per element of an array column, under the same key.
-
-    With ``position`` the element's index is kept, extending the record's
-    order so that later order-dependent operators can rank the pieces.
-    """
-    if position:
-        return df.select(
-            *[c for c in df.columns if c != "value"], F.posexplode(values).alias(position, "value")
-        )
-    return df.select(*[c for c in df.columns if c != "value"], F.explode(values).alias("value"))
-
-
-def filter_records(df: DataFrame, predicate: Column) -> DataFrame:
-    """Keep records passing a boolean column."""
-    return df.where(predicate)
-
-
-def table_map_values(df: DataFrame, expr: Column) -> DataFrame:
-    """Transform a changelog's values; a delete (null value) stays a delete."""
-    return df.withColumn("value", F.when(F.col("value").isNotNull(), expr))
-
-
 def observe_records(df: DataFrame, name: str = "records") -> tuple[DataFrame, Observation | None]:
     """Pass records through unchanged, counting rows, null keys and null values on the side.
 

@@ -37,25 +37,6 @@ def read_log(spark: SparkSession, path: str, binary: bool = False) -> DataFrame:
     return spark.read.schema(envelope_schema(binary)).parquet(path)
 
 
-def spread_small(df: DataFrame) -> DataFrame:
-    """Hash-distribute a scan on the record id when it has fewer splits than cores.
-
-    A log stored in a few large row groups would otherwise decode in a few
-    tasks. Distributing on ``(partition, offset)`` keeps every copy of a
-    record together, so the de-duplication that follows needs no exchange of
-    its own. Scans with enough splits are returned unchanged.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local context (Spark Connect) keep the scan as it is.
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores, *RECORD_ID)
-
-
 def read_log_stream(
     spark: SparkSession,
     path: str,

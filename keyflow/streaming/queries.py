@@ -32,10 +32,6 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 # emitted once per interval (several updates of one key are merged).
 TRIGGER_INTERVAL = "10 seconds"
 
-# Input per micro-batch for the streams whose state functions gather one key's
-# rows of a batch in pandas: bounding the batch bounds the largest group, even
-# for a key holding a third of the log and a backlog replayed from the start.
-KEYED_STATE_BATCH_BYTES = 256 * 1024 * 1024
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -70,7 +66,7 @@ def _quarantine_query(
         bad.writeStream.queryName(f"{app_name}-quarantine")
         .outputMode("append")
         .format("parquet")
-        .option("path", f"{output_path}/quarantine")
+        .option("path", f"{output_path}/{app_name}/quarantine")
         .option("checkpointLocation", f"{checkpoint_path}/{app_name}/quarantine")
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=TRIGGER_INTERVAL)
@@ -89,10 +85,10 @@ def start_word_count_stream(
 ) -> list[StreamingQuery]:
     """Streaming word count: each micro-batch emits the new total of every word it changed.
 
-    ASCII: ``<output>/updates`` holds (word, count as decimal text). Unicode:
+    ASCII: ``<output>/<app name>/updates`` holds (word, count as decimal text). Unicode:
     (word, count BIGINT) plus ``key``/``value`` bytes, the UTF-8 word and the
     8-byte big-endian count, as published. Null lines go to
-    ``<output>/quarantine``.
+    ``<output>/<app name>/quarantine``.
     """
     use_rocksdb_state(spark)
     log = read_log_stream(spark, input_path, max_files_per_trigger=max_files_per_trigger)
@@ -111,9 +107,9 @@ def start_word_count_stream(
 
     q1 = _start(
         counts, f"{app_name}-counts", f"{checkpoint_path}/{app_name}/counts",
-        update_log_writer(f"{output_path}/updates", shaped), "update", available_now,
+        update_log_writer(f"{output_path}/{app_name}/updates", shaped), "update", available_now,
     )
-    bad = lines.where(F.col("value").isNull()).select(
+    bad = records(log.where(F.col("value").isNull()), ["key", "timestamp"]).select(
         "partition", "offset", "timestamp", "key", F.lit("null value").alias("reason")
     )
     q2 = _quarantine_query(bad, app_name, output_path, checkpoint_path, available_now)
@@ -129,7 +125,7 @@ def start_balance_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
-    """Exactly-once account balances: ``<output>/updates`` holds (key, JSON value) per touched account.
+    """Exactly-once account balances: ``<output>/<app name>/updates`` holds (key, JSON value) per touched account.
 
     Input positions, the deduplication state and the per-account totals are
     committed together in the checkpoint; the output of a batch is an
@@ -138,10 +134,8 @@ def start_balance_stream(
     """
     use_rocksdb_state(spark)
     log = read_log_stream(spark, input_path, max_files_per_trigger=max_files_per_trigger)
-    recs = records(log, ["key", "value", "timestamp"]).where(
-        F.col("key").isNotNull() & F.col("value").isNotNull()
-    )
-    decoded = recs.select(
+    given = log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    decoded = records(given, ["key", "value"]).select(
         "partition", "offset", "key", "value", json_fields("value").alias("_j"),
         bad_transaction("value").alias("bad"),
     )
@@ -158,10 +152,11 @@ def start_balance_stream(
 
     q1 = _start(
         totals, f"{app_name}-balances", f"{checkpoint_path}/{app_name}/balances",
-        update_log_writer(f"{output_path}/updates", shaped), "update", available_now,
+        update_log_writer(f"{output_path}/{app_name}/updates", shaped), "update", available_now,
     )
-    bad = decoded.where(F.col("bad").isNotNull()).select(
-        "partition", "offset", "key", "value", F.col("bad").alias("reason")
+    reason = bad_transaction("value")
+    bad = records(given.where(reason.isNotNull()), ["key", "value"]).select(
+        "partition", "offset", "key", "value", reason.alias("reason")
     )
     q2 = _quarantine_query(bad, app_name, output_path, checkpoint_path, available_now)
     return [q1, q2]
@@ -181,7 +176,7 @@ def start_user_table_stream(
 
     Streaming state keeps the latest record per user (greatest offset, so a
     redelivered copy changes nothing); each micro-batch merges the users it
-    changed into the keyed table at ``<output>/table``: upserts replace the
+    changed into the keyed table at ``<output>/<app name>/table``: upserts replace the
     row, deletes remove it. The merge is idempotent per batch id.
     """
     from keyflow.streaming.sinks import KeyedTable
@@ -192,7 +187,7 @@ def start_user_table_stream(
         .groupBy("key")
         .agg(F.max_by(F.struct("value", "partition", "offset", "timestamp"), "offset").alias("_l"))
     )
-    table_path = f"{output_path}/table"
+    table_path = f"{output_path}/{app_name}/table"
 
     def merge(df: DataFrame, batch_id: int) -> None:
         batch = df.select(
@@ -221,14 +216,14 @@ def start_preference_stream(
     checkpoint_path: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    max_bytes_per_trigger: int | None = KEYED_STATE_BATCH_BYTES,
+    max_bytes_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Streaming colour counts with retractions.
 
     Each user's current colour is keyed state (``applyInPandasWithState``),
     which turns accepted votes into signed changes; a streaming sum per colour
     then emits, per micro-batch, the new count of every colour it touched,
-    zero included, to ``<output>/updates`` as (colour, count text). Micro-batches
+    zero included, to ``<output>/<app name>/updates`` as (colour, count text). Micro-batches
     must follow the vote order (timestamp, partition, offset).
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
@@ -257,7 +252,7 @@ def start_preference_stream(
 
     q1 = _start(
         counts, f"{app_name}-colours", f"{checkpoint_path}/{app_name}/colours",
-        update_log_writer(f"{output_path}/updates", shaped), "update", available_now,
+        update_log_writer(f"{output_path}/{app_name}/updates", shaped), "update", available_now,
     )
     rejected = records(log, ["value"]).where(bad_vote("value").isNotNull()).select(
         "partition", "offset", "value", bad_vote("value").alias("reason")
@@ -311,7 +306,7 @@ def start_enrichment_replay(
             matched.alias("matched"),
         )
         out = both_outputs(enriched)
-        out.write.mode("overwrite").partitionBy("output").parquet(f"{output_path}/enriched/batch_id={batch_id}")
+        out.write.mode("overwrite").partitionBy("output").parquet(f"{output_path}/{app_name}/enriched/batch_id={batch_id}")
 
     return _start(
         purchases, f"{app_name}-enrich", f"{checkpoint_path}/{app_name}/enrich", enrich, "append", available_now
@@ -327,7 +322,7 @@ def start_enrichment_stream(
     checkpoint_path: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    max_bytes_per_trigger: int | None = KEYED_STATE_BATCH_BYTES,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Enrich purchases against a live user table that changes while they stream.
 
@@ -363,7 +358,7 @@ def start_enrichment_stream(
 
     def write(df: DataFrame, batch_id: int) -> None:
         both_outputs(df).write.mode("overwrite").partitionBy("output").parquet(
-            f"{output_path}/enriched/batch_id={batch_id}"
+            f"{output_path}/{app_name}/enriched/batch_id={batch_id}"
         )
 
     return _start(
@@ -387,7 +382,7 @@ def start_log_scan_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Deliver each record of a log once, as a stream, to Parquet files at ``output_path``.
+    """Deliver each record of a log once, as a stream, to Parquet files in ``<output>/<app name>``.
 
     The envelope schema is enforced at read; copies are dropped by record id
     with streaming state; the file sink's own log makes each micro-batch's
@@ -400,7 +395,7 @@ def start_log_scan_stream(
         delivered.writeStream.queryName(f"{app_name}-scan")
         .outputMode("append")
         .format("parquet")
-        .option("path", output_path)
+        .option("path", f"{output_path}/{app_name}")
         .option("checkpointLocation", f"{checkpoint_path}/{app_name}/scan")
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=TRIGGER_INTERVAL)
@@ -416,14 +411,14 @@ def start_word_updates_stream(
     alphabet: str = "unicode",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    max_bytes_per_trigger: int | None = KEYED_STATE_BATCH_BYTES,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Emit every intermediate word count as lines stream in: one row per token occurrence.
 
     The running count of each word is keyed state; rows of a micro-batch are
     ordered by (timestamp, partition, offset, position) inside each word, so
     the stream equals the batch updates when micro-batches follow line time.
-    Output: ``<output>/updates/batch_id=<n>`` with partition, offset,
+    Output: ``<output>/<app name>/updates/batch_id=<n>`` with partition, offset,
     position, word, count.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
@@ -445,7 +440,7 @@ def start_word_updates_stream(
     )
     return _start(
         updates, f"{app_name}-updates", f"{checkpoint_path}/{app_name}/updates",
-        update_log_writer(f"{output_path}/updates"), "append", available_now,
+        update_log_writer(f"{output_path}/{app_name}/updates"), "append", available_now,
     )
 
 
@@ -457,14 +452,14 @@ def start_balance_updates_stream(
     checkpoint_path: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    max_bytes_per_trigger: int | None = KEYED_STATE_BATCH_BYTES,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Every intermediate account balance as transactions stream in.
 
     Each account's count, balance and greatest event time are keyed state;
     every counted transaction emits the totals after it, in offset order
-    within the account, to ``<output>/updates/batch_id=<n>``. Bad records go
-    to ``<output>/quarantine`` from a second query.
+    within the account, to ``<output>/<app name>/updates/batch_id=<n>``. Bad records go
+    to ``<output>/<app name>/quarantine`` from a second query.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -473,8 +468,8 @@ def start_balance_updates_stream(
     use_rocksdb_state(spark)
     log = read_log_stream(spark, input_path, max_files_per_trigger=max_files_per_trigger,
         max_bytes_per_trigger=max_bytes_per_trigger)
-    recs = log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    decoded = recs.select(
+    given = log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    decoded = records(given, ["key", "value"]).select(
         "partition", "offset", "key", "value", json_fields("value").alias("_j"), bad_transaction("value").alias("bad"),
     )
     counted = decoded.where(F.col("bad").isNull()).select(
@@ -486,10 +481,12 @@ def start_balance_updates_stream(
     )
     q1 = _start(
         updates, f"{app_name}-updates", f"{checkpoint_path}/{app_name}/updates",
-        update_log_writer(f"{output_path}/updates"), "append", available_now,
+        update_log_writer(f"{output_path}/{app_name}/updates"), "append", available_now,
     )
-    bad = records(decoded, ["key", "value", "bad"]).where(F.col("bad").isNotNull()).select(
-        "partition", "offset", "key", "value", F.col("bad").alias("reason")
+    # Bad records only, so the copies to remember stay few.
+    reason = bad_transaction("value")
+    bad = records(given.where(reason.isNotNull()), ["key", "value"]).select(
+        "partition", "offset", "key", "value", reason.alias("reason")
     )
     q2 = _quarantine_query(bad, app_name, output_path, checkpoint_path, available_now)
     return [q1, q2]

@@ -6,11 +6,10 @@ after a failure (written but not committed) is written again under the same
 id with ``overwrite``, so a replay changes nothing. Readers take, per key, the
 row of the highest batch id.
 
-A *keyed table* is a Parquet table split into hash buckets of the key and
-merged in place, batch by batch: only the buckets a batch touches are
-rewritten (dynamic partition overwrite), and every row carries the id of the
-last batch applied to its bucket, so re-applying a batch, even one that was
-half written, leaves the table unchanged.
+A *keyed table* is a Parquet table split into hash buckets of the key. A batch
+writes the buckets it touches to a new folder and then a manifest that names the
+current folder of every bucket, so a batch is in the table as a whole or not at
+all.
 """
 
 from __future__ import annotations
@@ -59,13 +58,20 @@ def all_updates(spark: SparkSession, path: str) -> DataFrame:
     return log.drop(BATCH_COLUMN)
 
 
+MANIFEST = "batch_id long, bucket int, written_by long"
+
+
 class KeyedTable:
-    """A bucketed Parquet table merged in place, idempotently per batch id.
+    """A bucketed Parquet table that changes as a whole with each batch.
 
     ``merge`` combines the rows of a batch (one row per key) with the rows
     already stored for the same keys using ``combine``, a function of the
     existing and incoming columns (prefixed ``old_`` and ``new_``) returning the
-    stored columns. Batch ids must increase from one merge to the next.
+    stored columns. The buckets that a batch touches are written to a folder of
+    its own; a manifest, one small file written last, then names the folder of
+    every bucket. Readers follow the latest manifest, so a crash before it leaves
+    the table as it was and the batch starts again from there. Batch ids must
+    increase. Folders that no manifest in use names can be deleted at any time.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64):
@@ -79,31 +85,38 @@ class KeyedTable:
         return f"{self.path}/data"
 
     @property
-    def batches_path(self) -> str:
-        return f"{self.path}/batches"
+    def manifest_path(self) -> str:
+        return f"{self.path}/manifest"
 
-    def _bucket(self, key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
-
-    def read(self) -> DataFrame:
-        """Current rows (without bucket bookkeeping)."""
-        rows = self.spark.read.parquet(self.data_path)
-        return rows.where(F.col(self.key).isNotNull()).drop("bucket", "applied_batch")
-
-    def applied(self, batch_id: int) -> bool:
-        """Whether ``batch_id`` was recorded as applied."""
+    def _manifest(self) -> tuple[int | None, dict[int, int]]:
+        """The last batch applied, and the batch that wrote each bucket last."""
         try:
-            marks = self.spark.read.parquet(self.batches_path)
+            entries = self.spark.read.schema(MANIFEST).parquet(self.manifest_path)
+            last = entries.agg(F.max("batch_id")).first()[0]
         except AnalysisException:
-            return False
-        return marks.where(F.col(BATCH_COLUMN) == batch_id).limit(1).count() > 0
+            return None, {}
+        rows = entries.where((F.col("batch_id") == F.lit(last)) & (F.col("bucket") >= 0)).collect()
+        return last, {r["bucket"]: r["written_by"] for r in rows}
 
-    def _stored(self) -> DataFrame | None:
-        try:
-            rows = self.spark.read.parquet(self.data_path)
-        except AnalysisException:
+    def _rows(self, written: dict[int, int]) -> DataFrame | None:
+        if not written:
             return None
-        return rows.select(self.key, *[c for c in rows.columns if c != self.key])
+        folders = [f"{self.data_path}/written_by={batch}/bucket={bucket}" for bucket, batch in sorted(written.items())]
+        return self.spark.read.parquet(*folders)
+
+    def read(self) -> DataFrame:
+        """Current rows."""
+        last, written = self._manifest()
+        if last is None:
+            raise FileNotFoundError(f"no batch was merged into {self.path}")
+        rows = self._rows(written)
+        # A table whose rows are all deleted has the columns of its last batch.
+        return self.spark.read.parquet(f"{self.path}/columns").where(F.lit(False)) if rows is None else rows
+
+    def applied(self, batch_id: int) -> bool:
+        """Whether ``batch_id`` or a later batch is in the table."""
+        last, _ = self._manifest()
+        return last is not None and last >= batch_id
 
     def merge(
         self,
@@ -117,67 +130,26 @@ class KeyedTable:
         ``delete`` (over the merged columns) drops rows, for tables where a
         batch can remove keys.
         """
-        if self.applied(batch_id):
+        last, written = self._manifest()
+        if last is not None and last >= batch_id:
             return False
-        value_cols = [c for c in batch.columns if c != self.key]
-        types = dict(batch.dtypes)
-        incoming = batch.withColumn("bucket", self._bucket(F.col(self.key)))
-        touched = incoming.select("bucket").distinct()
-        stored = self._stored()
-        if stored is None:
-            existing = incoming.select(
-                self.key, "bucket", *[F.lit(None).cast(types[c]).alias(c) for c in value_cols],
-                F.lit(None).cast("long").alias("applied_batch"),
-            ).where(F.lit(False))
-        else:
-            existing = stored.join(F.broadcast(touched), "bucket", "left_semi")
-        # Buckets already rewritten by this batch (or a later one) keep their rows.
-        done = touched.join(
-            existing.groupBy("bucket").agg(F.max("applied_batch").alias("_done")), "bucket", "left"
-        ).select(
-            "bucket",
-            (F.coalesce(F.col("_done"), F.lit(-1)) >= F.lit(batch_id)).alias("_skip"),
-            F.greatest(F.coalesce(F.col("_done"), F.lit(-1)), F.lit(batch_id)).cast("long").alias("applied_batch"),
-        )
-        merged = (
-            existing.where(F.col(self.key).isNotNull())
-            .select(self.key, "bucket", *[F.col(c).alias(f"old_{c}") for c in value_cols])
-            .join(
-                incoming.select(self.key, "bucket", *[F.col(c).alias(f"new_{c}") for c in value_cols]),
-                [self.key, "bucket"],
-                "full_outer",
-            )
-            .join(F.broadcast(done), "bucket", "left")
-        )
-        merged = merged.withColumns({f"new_{c}": F.when(~F.col("_skip"), F.col(f"new_{c}")) for c in value_cols})
-        combined = merged.select(self.key, *combine(value_cols), "bucket", "applied_batch").where(
-            F.col(self.key).isNotNull()
-        )
+        values = [c for c in batch.columns if c != self.key]
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        touched = {r[0] for r in batch.select(bucket).distinct().collect()}
+        existing = self._rows({b: w for b, w in written.items() if b in touched})
+        if existing is None:
+            existing = batch.where(F.lit(False))
+        merged = existing.select(self.key, *[F.col(c).alias(f"old_{c}") for c in values]).join(
+            batch.select(self.key, *[F.col(c).alias(f"new_{c}") for c in values]), self.key, "full_outer")
+        combined = merged.select(self.key, *combine(values))
         if delete is not None:
             combined = combined.where(~F.coalesce(delete, F.lit(False)))
-        # One marker row (null key) per touched bucket: the bucket is rewritten even
-        # when the batch deletes all its rows, and keeps the id of the last batch applied.
-        markers = done.select(
-            F.lit(None).cast(types[self.key]).alias(self.key),
-            *[F.lit(None).cast(t).alias(n) for n, t in combined.dtypes if n not in (self.key, "bucket", "applied_batch")],
-            "bucket",
-            "applied_batch",
-        )
-        combined = combined.unionByName(markers)
-        # Cut the lineage from the table's own files before overwriting them: the
-        # merged rows go to the table's staging folder (one copy, replaced by
-        # every merge; the leading underscore keeps readers of the table away).
-        staging = f"{self.path}/_staging"
-        combined.write.mode("overwrite").parquet(staging)
-        result = self.spark.read.parquet(staging)
-        (
-            result.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.data_path)
-        )
-        self.spark.createDataFrame([(batch_id,)], f"{BATCH_COLUMN} long").write.mode("append").parquet(
-            self.batches_path
-        )
+        folder = f"{self.data_path}/written_by={batch_id}"
+        combined.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(folder)
+        if last is None:
+            combined.where(F.lit(False)).write.mode("overwrite").parquet(f"{self.path}/columns")
+        left = {r[0] for r in self.spark.read.schema("bucket int").parquet(folder).select("bucket").distinct().collect()}
+        now = {b: w for b, w in written.items() if b not in touched} | {b: batch_id for b in left}
+        entries = [(batch_id, -1, batch_id), *((batch_id, b, w) for b, w in now.items())]
+        self.spark.createDataFrame(entries, MANIFEST).coalesce(1).write.mode("append").parquet(self.manifest_path)
         return True
-

@@ -1,9 +1,9 @@
 """Per-key state functions for ``applyInPandasWithState``.
 
 They receive a key's new rows of one micro-batch (possibly in several chunks
-and unsorted), sort them into log order, skip rows already applied (copies
-and replays have an order at or before the stored one), and keep the last
-applied position in the state so that a restarted query continues exactly.
+and unsorted) and sort them into log order. Copies of records are removed before.
+Counts and balances take every record, also one older than the last batch; only
+a user's current colour or profile passes over changes older than its own.
 """
 
 from __future__ import annotations
@@ -119,7 +119,7 @@ def enrich_in_order(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterat
     )
 
 
-WORD_STATE = "count long, ts long, partition int, offset long, position int"
+WORD_STATE = "count long"
 WORD_UPDATES = "partition int, offset long, position int, word string, count long"
 
 
@@ -127,16 +127,9 @@ def count_occurrences(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iter
     """A word's new token occurrences → one running count per occurrence, in log order."""
     order = ["ts", "partition", "offset", "position"]
     tokens = pd.concat(list(chunks), ignore_index=True).drop_duplicates(order).sort_values(order)
-    count, last = 0, None
-    if state.exists:
-        count, ts, part, off, pos = state.get
-        last = (ts, part, off, pos)
-    tokens = _after(tokens, order, last)
-    if tokens.empty:
-        return
+    count = state.get[0] if state.exists else 0
     counts = count + pd.Series(range(1, len(tokens) + 1), index=tokens.index, dtype="int64")
-    end = tokens.iloc[-1]
-    state.update((int(counts.iloc[-1]), int(end["ts"]), int(end["partition"]), int(end["offset"]), int(end["position"])))
+    state.update((int(counts.iloc[-1]),))
     yield pd.DataFrame(
         {
             "partition": tokens["partition"].astype("int32"),
@@ -148,7 +141,7 @@ def count_occurrences(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iter
     )
 
 
-BALANCE_STATE = "count long, balance long, time long, partition int, offset long"
+BALANCE_STATE = "count long, balance long, time long"
 BALANCE_UPDATES = "partition int, offset long, key string, count long, balance long, time timestamp"
 
 
@@ -160,13 +153,7 @@ def apply_transactions(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Ite
     """
     order = ["partition", "offset"]
     tx = pd.concat(list(chunks), ignore_index=True).drop_duplicates(order).sort_values(order)
-    count, balance, latest, last = 0, 0, None, None
-    if state.exists:
-        count, balance, latest, part, off = state.get
-        last = (part, off)
-    tx = _after(tx, order, last)
-    if tx.empty:
-        return
+    count, balance, latest = state.get if state.exists else (0, 0, None)
     counts = count + pd.Series(range(1, len(tx) + 1), index=tx.index, dtype="int64")
     balances = balance + tx["amount"].astype("int64").cumsum()
     # cummax skips missing times but leaves them missing: carry the maximum forward.
@@ -176,11 +163,10 @@ def apply_transactions(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Ite
     else:
         times = times.cummax().ffill()
     times.index = tx.index
-    end = tx.iloc[-1]
     final_time = times.iloc[-1]
     state.update((
         int(counts.iloc[-1]), int(balances.iloc[-1]),
-        None if pd.isna(final_time) else int(final_time), int(end["partition"]), int(end["offset"]),
+        None if pd.isna(final_time) else int(final_time),
     ))
     yield pd.DataFrame(
         {

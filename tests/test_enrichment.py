@@ -7,20 +7,18 @@ import datetime as dt
 from logrows import T0, make_log
 from keyflow.plans import enrichment as EN
 
-# (seq, log, key, value) with made-up placeholder users and purchases.
+# (second, log, key, value), made up for the test. "fox" is deleted and comes back,
+# "owl" changes in the very second of a purchase, "elk" never has a profile.
 EVENTS = [
-    (0, "users", "u1", "First=A"), (1, "purchases", "u1", "p1"), (2, "purchases", "u2", "p2"),
-    (3, "users", "u1", "First=A2"), (4, "purchases", "u1", "p3"), (5, "purchases", "u3", "p4"),
-    (6, "users", "u3", "First=C"), (7, "purchases", "u3", "p5"), (8, "users", "u3", None),
-    (9, "users", "u4", "First=D"), (10, "users", "u4", None), (11, "purchases", "u4", "p6"),
+    (0, "purchases", "owl", "lamp"), (2, "users", "fox", "vixen"), (2, "users", "owl", ""), (3, "purchases", "owl", "desk"),
+    (5, "users", "fox", None), (6, "purchases", "fox", "rug"), (8, "users", "fox", "cub"), (9, "purchases", "fox", "bowl"),
+    (9, "users", "owl", "hooter"), (9, "purchases", "owl", "perch"), (10, "purchases", "elk", "salt"), (12, "users", "owl", None),
 ]
 
 
 def _logs(spark):
     def rows(name):
-        return [
-            (k, v, 0, seq, T0 + dt.timedelta(seconds=seq)) for seq, log, k, v in EVENTS if log == name
-        ]
+        return [(k, v, 0, i, T0 + dt.timedelta(seconds=at)) for i, (at, log, k, v) in enumerate(EVENTS) if log == name]
 
     return make_log(spark, rows("purchases")), make_log(spark, rows("users"))
 
@@ -31,41 +29,35 @@ def _values(df):
 
 def test_asof_join_sees_version_in_force(spark):
     purchases, users = _logs(spark)
-    left = _values(EN.purchase_enrichment_asof_left(purchases, users))
-    assert left == {
-        1: "Purchase=p1,UserInfo=[First=A]", 2: "Purchase=p2,UserInfo=null", 4: "Purchase=p3,UserInfo=[First=A2]",
-        5: "Purchase=p4,UserInfo=null", 7: "Purchase=p5,UserInfo=[First=C]", 11: "Purchase=p6,UserInfo=null",
+    assert _values(EN.purchase_enrichment_asof_left(purchases, users)) == {
+        0: "Purchase=lamp,UserInfo=null", 3: "Purchase=desk,UserInfo=[]", 5: "Purchase=rug,UserInfo=null",
+        7: "Purchase=bowl,UserInfo=[cub]", 9: "Purchase=perch,UserInfo=[hooter]", 10: "Purchase=salt,UserInfo=null",
     }
-    assert sorted(_values(EN.purchase_enrichment_asof_inner(purchases, users))) == [1, 4, 7]
+    assert sorted(_values(EN.purchase_enrichment_asof_inner(purchases, users))) == [3, 7, 9]
     misses = {r.offset: r.reason for r in EN.enrichment_misses(purchases, users).collect()}
-    assert misses == {2: "unknown user", 5: "not yet created", 11: "deleted"}
+    assert misses == {0: "not yet created", 5: "deleted", 10: "unknown user"}
 
 
 def test_final_table_join(spark):
     purchases, users = _logs(spark)
-    left = _values(EN.purchase_enrichment_left(purchases, users))
-    assert left[1] == "Purchase=p1,UserInfo=[First=A2]" and left[7] == "Purchase=p5,UserInfo=null"
-    assert sorted(_values(EN.purchase_enrichment_inner(purchases, users))) == [1, 4]
-    both = EN.purchase_enrichment(purchases, users).collect()
-    assert sorted((r.output, r.offset) for r in both if r.output == "inner") == [("inner", 1), ("inner", 4)]
-    assert len([r for r in both if r.output == "left"]) == 6
+    assert {k for k, v in _values(EN.purchase_enrichment_left(purchases, users)).items() if v.endswith("[cub]")} == {5, 7}
+    assert sorted(_values(EN.purchase_enrichment_inner(purchases, users))) == [5, 7]
+    outputs = [r.output for r in EN.purchase_enrichment(purchases, users).collect()]
+    assert (outputs.count("inner"), outputs.count("left")) == (2, 6)
 
 
 def test_user_table_versions_and_deletes(spark):
     _, users = _logs(spark)
-    assert {(r.key, r.value) for r in EN.current_user_table(users).collect()} == {("u1", "First=A2")}
-    assert {r.key for r in EN.deleted_users(users).collect()} == {"u3", "u4"}
-    compacted = {r.key: r.value for r in EN.user_log_compact(users).collect()}
-    assert compacted == {"u1": "First=A2", "u3": None, "u4": None}
-    versions = {(r.key, r.offset): r.valid_to for r in EN.user_versions(users).collect()}
-    assert versions[("u1", 0)] == dt.datetime(2024, 1, 1, 0, 0, 3)
-    assert versions[("u1", 3)] is None
-    assert versions[("u4", 9)] == dt.datetime(2024, 1, 1, 0, 0, 10)
+    assert [tuple(r)[:2] for r in EN.current_user_table(users).collect()] == [("fox", "cub")]
+    assert [r.key for r in EN.deleted_users(users).collect()] == ["owl"]
+    assert {r.key: r.value for r in EN.user_log_compact(users).collect()} == {"fox": "cub", "owl": None}
+    ends = {(r.key, r.value): r.valid_to and r.valid_to.second for r in EN.user_versions(users).collect() if r.value is not None}
+    assert ends == {("fox", "vixen"): 5, ("fox", "cub"): None, ("owl", ""): 9, ("owl", "hooter"): 12}
 
 
 def test_purchase_counts_per_current_user(spark):
     purchases, users = _logs(spark)
-    assert [(r.key, r.purchases) for r in EN.purchase_counts_by_user(purchases, users).collect()] == [("u1", 2)]
+    assert [(r.key, r.purchases) for r in EN.purchase_counts_by_user(purchases, users).collect()] == [("fox", 2)]
 
 
 def test_compacted_log_read_as_table_is_the_current_table(spark, data_dir):

@@ -108,5 +108,5 @@ def test_command_line_runs_a_batch_and_a_streaming_job(spark, data_dir, tmp_path
         "--output", str(tmp_path / "pref"), "--checkpoint", str(tmp_path / "ck"), "--once",
     ])
     run(args, spark)
-    assert _rows(latest_updates(spark, str(tmp_path / "pref" / "updates"), ["colour"])) == _rows(
+    assert _rows(latest_updates(spark, str(tmp_path / "pref" / "cli" / "updates"), ["colour"])) == _rows(
         P.preference_counts_from(spark, folder))

@@ -5,24 +5,23 @@ from __future__ import annotations
 from logrows import log_rows, make_log
 from keyflow.plans import preferences as P
 
+# Made up for the test: "kim" returns to a colour, "lee" leaves green empty, "max" only has refused colours.
 VOTES = [
-    "ana,blue", "john,green", "ana,red", "alice,red", "john,yellow",
-    "john,Red", "john, red", "alice,red", "john,blue,x", ",red",
+    "kim,green", "lee,green", "kim,blue", "max,GREEN", "kim,green", "max,pink", "lee,red", "kim,blue", "lee,red,again", "max",
 ]
 
 
 def test_counts_keep_emptied_colour_and_filter_first(spark):
     log = make_log(spark, log_rows(VOTES))
     got = {r.colour: r["count"] for r in P.preference_counts(log).collect()}
-    assert got == {"blue": "1", "green": "0", "red": "3"}
+    assert got == {"green": "0", "blue": "1", "red": "1"}
     no_zero = {r.colour: r["count"] for r in P.preference_counts(log, keep_zero=False).collect()}
-    assert no_zero == {"blue": "1", "red": "3"}
+    assert no_zero == {"blue": "1", "red": "1"}
 
 
-def test_sample_prefix_keeps_zero_row(spark):
-    log = make_log(spark, log_rows(VOTES[:4]))
-    got = {r.colour: r["count"] for r in P.preference_counts(log).collect()}
-    assert got == {"blue": "0", "green": "1", "red": "2"}
+def test_a_colour_never_chosen_has_no_row(spark):
+    log = make_log(spark, log_rows(VOTES[:5]))
+    assert {r.colour: r["count"] for r in P.preference_counts(log).collect()} == {"green": "2", "blue": "0"}
 
 
 def test_bad_lines(spark):
@@ -35,11 +34,9 @@ def test_bad_lines(spark):
 
 
 def test_updates_follow_each_vote(spark):
-    log = make_log(spark, log_rows(VOTES[:4] + ["alice,red"]))
+    log = make_log(spark, log_rows(VOTES[:5] + ["kim,green"]))
     got = sorted((r.offset, r.colour, r["count"]) for r in P.preference_count_updates(log).collect())
-    assert got == [
-        (0, "blue", 1), (1, "green", 1), (2, "blue", 0), (2, "red", 1), (3, "red", 2), (4, "red", 2),
-    ]
+    assert got == [(0, "green", 1), (1, "green", 2), (2, "blue", 1), (2, "green", 1), (4, "blue", 0), (4, "green", 2), (5, "green", 2)]
 
 
 def test_counts_never_negative_and_sum_to_users(spark):

@@ -24,21 +24,22 @@ def test_log_scan_stream_delivers_each_record_once_across_restarts(spark, tmp_pa
     Q.start_log_scan_stream(spark, "scan", src, out, ck, max_files_per_trigger=1).awaitTermination()
     make_log(spark, log_rows(["late line"], start=40)).write.mode("append").parquet(src)
     Q.start_log_scan_stream(spark, "scan", src, out, ck, max_files_per_trigger=1).awaitTermination()
-    got = sorted((tuple(r) for r in spark.read.parquet(out).select("key", "value", "partition", "offset", "timestamp").collect()), key=repr)
+    got = sorted((tuple(r) for r in spark.read.parquet(f"{out}/scan").select("key", "value", "partition", "offset", "timestamp").collect()), key=repr)
     want = sorted((tuple(r) for r in log_scan(spark.read.parquet(src)).collect()), key=repr)
     assert got == want and len(got) == 41
 
 
 def test_colour_stream_retracts_across_batches(spark, tmp_path):
-    votes = ["ana,blue", "john,green", "ana,red", "alice,red", "john,yellow", "alice,red", "u", None]
+    # Made up for the test: "kim" leaves blue and comes back, "lee" leaves green empty.
+    votes = ["kim,blue", "lee,green", "kim,red", "lee,pink", "kim,blue", "lee,red", "u", None]
     src = str(tmp_path / "in")
     _files(spark, log_rows(votes), src, 4)
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     for q in Q.start_preference_stream(spark, "colours", src, out, ck, max_files_per_trigger=1):
         q.awaitTermination()
-    got = {r.colour: r["count"] for r in latest_updates(spark, f"{out}/updates", ["colour"]).collect()}
-    assert got == {"blue": "0", "green": "1", "red": "2"}
-    bad = {r.offset: r.reason for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    got = {r.colour: r["count"] for r in latest_updates(spark, f"{out}/colours/updates", ["colour"]).collect()}
+    assert got == {"blue": "1", "green": "0", "red": "1"}
+    bad = {r.offset: r.reason for r in spark.read.parquet(f"{out}/colours/quarantine").collect()}
     assert bad == {6: "missing colour", 7: "null value"}
 
 
@@ -58,7 +59,7 @@ def test_word_updates_stream_equals_batch_updates(spark, tmp_path):
     src = str(tmp_path / "in")
     _files(spark, rows + rows[:2], src, 3)
     Q.start_word_updates_stream(spark, "updates", src, str(tmp_path / "out"), str(tmp_path / "ck"), max_files_per_trigger=1).awaitTermination()
-    got = sorted(tuple(r) for r in all_updates(spark, str(tmp_path / "out" / "updates")).select(
+    got = sorted(tuple(r) for r in all_updates(spark, str(tmp_path / "out" / "updates" / "updates")).select(
         "partition", "offset", "position", "word", "count").collect())
     want = sorted(tuple(r) for r in W.word_count_updates(make_log(spark, rows)).collect())
     assert got == want
@@ -100,7 +101,7 @@ class _State:
         self.value = value
 
 
-def test_balance_state_carries_time_and_skips_replays():
+def test_balance_state_carries_time_and_counts_older_records():
     import pandas as pd
 
     from keyflow.streaming.state import apply_transactions
@@ -110,10 +111,10 @@ def test_balance_state_carries_time_and_skips_replays():
     out = next(apply_transactions(("k",), iter([first]), state))
     assert list(out["count"]) == [1, 2] and list(out["balance"]) == [1, 6]
     assert [t.value // 1000 for t in out["time"]] == [10, 10]
-    # A replayed row (offset 2) and a new one without a time: only the new one counts.
-    second = pd.DataFrame({"partition": [0, 0], "offset": [2, 3], "amount": [5, 4], "time": [float("nan"), float("nan")]})
+    # Records without a time, one of them older than the last: both count.
+    second = pd.DataFrame({"partition": [0, 0], "offset": [0, 3], "amount": [5, 4], "time": [float("nan"), float("nan")]})
     out = next(apply_transactions(("k",), iter([second]), state))
-    assert list(out["offset"]) == [3] and list(out["balance"]) == [10] and out["time"].iloc[0].value // 1000 == 10
+    assert list(out["offset"]) == [0, 3] and list(out["balance"]) == [11, 15] and out["time"].iloc[0].value // 1000 == 10
 
 
 def _sum_cols(cols):
@@ -133,10 +134,18 @@ def test_keyed_table_reapplied_batch_changes_nothing_even_half_written(spark, tm
     assert table.merge(batch, 1, _sum_cols)
     expected = sorted(tuple(r) for r in table.read().collect())
     assert expected == [("a", 11), ("b", 2), ("c", 5)]
-    # As after a crash between writing the data and recording the batch id:
-    # the data is there, the record of the batch is not.
-    shutil.rmtree(tmp_path / "t" / "batches")
-    table.merge(batch, 1, _sum_cols)
+    # As after a crash before the manifest: the data of a batch is there, but the
+    # table is as before, and the batch starts again from there.
+    more = spark.createDataFrame([("a", 100)], "k string, n long")
+    manifest = tmp_path / "t" / "manifest"
+    shutil.copytree(manifest, tmp_path / "before")
+    assert table.merge(more, 2, _sum_cols)
+    shutil.rmtree(manifest)
+    shutil.copytree(tmp_path / "before", manifest)
+    assert sorted(tuple(r) for r in table.read().collect()) == expected
+    assert table.merge(more, 2, _sum_cols)
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 111), ("b", 2), ("c", 5)]
+    expected = [("a", 111), ("b", 2), ("c", 5)]
     assert sorted(tuple(r) for r in table.read().collect()) == expected
     assert not table.merge(batch, 1, _sum_cols)
 
@@ -201,3 +210,28 @@ def test_vote_state_emits_signed_changes_and_skips_replays():
     out = next(apply_votes(("u",), iter([votes]), state))
     assert sorted(zip(out["colour"], out["delta"])) == [("blue", -1), ("blue", 1), ("green", 1), ("red", -1)]
     assert state.value == ("green", 8, 0, 8)
+
+
+def test_word_updates_lose_nothing_when_older_records_come_later(spark, tmp_path):
+    from keyflow.streaming.sinks import all_updates
+
+    src = str(tmp_path / "in")
+    # The second file has another partition with older lines.
+    make_log(spark, log_rows(["tin rain", "tin"], start=5)).coalesce(1).write.parquet(src)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    Q.start_word_updates_stream(spark, "w", src, out, ck).awaitTermination()
+    make_log(spark, log_rows(["tin"], partition=1)).coalesce(1).write.mode("append").parquet(src)
+    Q.start_word_updates_stream(spark, "w", src, out, ck).awaitTermination()
+    got = sorted((r.word, r["count"]) for r in all_updates(spark, f"{out}/w/updates").collect())
+    assert got == [("rain", 1), ("tin", 1), ("tin", 2), ("tin", 3)]
+
+
+def test_a_new_name_replays_into_its_own_output(spark, tmp_path):
+    src, out, ck = (str(tmp_path / x) for x in ("in", "out", "ck"))
+    make_log(spark, log_rows(["a", None])).write.parquet(src)
+    for name in ("first", "second"):
+        for q in Q.start_word_count_stream(spark, name, src, out, ck):
+            q.awaitTermination()
+        make_log(spark, log_rows(["a"], start=9)).write.mode("append").parquet(src)
+    assert [r["count"] for r in latest_updates(spark, f"{out}/second/updates", ["word"]).collect()] == ["2"]
+    assert spark.read.parquet(f"{out}/second/quarantine").count() == 1

@@ -51,9 +51,9 @@ def test_ascii_tokens_match_brute_force(spark, lines):
 
 
 def test_word_count_sample_lines(spark):
-    log = make_log(spark, log_rows(["spark streams logs", "spark data processing", "spark streams tables"]))
+    log = make_log(spark, log_rows(["Rain on tin", "tin, tin; RAIN", "no rain2"]))
     got = {r.word: r["count"] for r in W.word_count(log).collect()}
-    assert got == {"spark": "3", "streams": "2", "logs": "1", "data": "1", "processing": "1", "tables": "1"}
+    assert got == {"rain": "2", "on": "1", "tin": "3", "no": "1", "rain2": "1"}
 
 
 def test_copies_count_once_and_null_lines_quarantined(spark):
