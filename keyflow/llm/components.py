@@ -29,3 +29,17 @@ def connected_components(links: DataFrame) -> DataFrame:
             near.join(jump, F.col("near") == F.col("via")).select("node", "old", F.least("near", "beyond").alias("component")), "components")
         changed = labels.where("old != component").limit(1).count()
     return labels.select("node", "component")
+
+
+def merged_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``components`` after further ``links``, which join whole components.
+
+    Only the components that the links touch are computed again.
+    """
+    of = lambda end: components.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}"))
+    lifted = materialize(links.join(of("a"), "a", "left").join(of("b"), "b", "left").select(
+        F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")), "components")
+    above = connected_components(lifted.where("a != b")).select(F.col("node").alias("below"), F.col("component").alias("above"))
+    added = lifted.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(components, "node", "left_anti")
+    every = components.select("node", "component").union(added.select("node", "node"))
+    return every.join(above, F.col("component") == F.col("below"), "left").select("node", F.coalesce("above", "component").alias("component"))

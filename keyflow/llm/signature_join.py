@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.components import connected_components
+from keyflow.llm.components import connected_components, merged_components
 from keyflow.llm.hashing import SPACED_FOLDED, blocks, mix, prefix_sums, span_hashes, words
 from keyflow.session import materialize
 
@@ -206,11 +206,11 @@ def near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int =
         keyed.join(needed, same_text).dropDuplicates(["set"]).select("set", "text")
         .mapInArrow(sign, "set long, text string, n long, signature binary, bands array<long>"), "candidate-texts")
     stars = members.where("set != first").select(F.col("first").alias("a"), F.col("set").alias("b")).distinct()
-    links = materialize(_verified(stars, texts, length, percent), "links")
-    further = _remaining_pairs(members, connected_components(links), texts, percent).join(stars, ["a", "b"], "left_anti")
-    links = links.union(materialize(_verified(further, texts, length, percent), "links"))
+    components = connected_components(materialize(_verified(stars, texts, length, percent), "links"))
+    further = _remaining_pairs(members, components, texts, percent).join(stars, ["a", "b"], "left_anti")
+    components = merged_components(components, materialize(_verified(further, texts, length, percent), "links"))
 
-    groups = described.where("set is not null").join(connected_components(links), F.col("set") == F.col("node"), "left").select(
+    groups = described.where("set is not null").join(components, F.col("set") == F.col("node"), "left").select(
         F.col("set").alias("of_set"), F.coalesce("component", "set").alias("component"), "doc_id")
     lowest = groups.groupBy("of_set", "component").agg(F.min("doc_id").alias("doc_id"))
     least = lowest.groupBy("component").agg(F.min("doc_id").alias("component_id"))

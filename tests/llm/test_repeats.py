@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from keyflow.llm import decontamination, phrase_parsing, reference_factors, signature_join
+from keyflow.llm import components, decontamination, phrase_parsing, reference_factors, signature_join
 
 PACKED = ("struct(doc_id) as row", "doc_id", "text")
 
@@ -66,6 +66,15 @@ def test_near_duplicates_share_a_component(spark):
     assert by_id[16] == 16 and by_id[18] == 18 and found[5, 0] == 5
 
 
+def test_further_links_join_components(spark):
+    link = lambda *pairs: spark.createDataFrame(list(pairs), "a long, b long")
+    first = components.connected_components(link((5, 4), (4, 3), (3, 9), (7, 8), (20, 21), (5, 4)))
+    assert {tuple(r) for r in first.collect()} == {(3, 3), (4, 3), (5, 3), (9, 3), (7, 7), (8, 7), (20, 20), (21, 20)}
+    merged = {tuple(r) for r in components.merged_components(first, link((9, 8), (8, 1), (30, 31), (5, 9))).collect()}
+    assert merged == {(x, 1) for x in (1, 3, 4, 5, 7, 8, 9)} | {(20, 20), (21, 20), (30, 30), (31, 30)}
+    assert components.merged_components(first, link((1, 2)).where("false")).count() == 8
+
+
 def test_signature_trees_drop_only_dissimilar_pairs():
     import numpy as np
 
