@@ -1,27 +1,10 @@
-"""Bounded-memory summaries: distinct counts and heavy hitters.
-
-``heavy_hitters`` keeps a Misra-Gries summary of at most ``capacity`` counters
-per task, folding Arrow batches into it as they stream through
-``mapInPandas``; the task summaries are then merged with a grouped sum and one
-more reduction to ``capacity`` counters (summaries of this kind merge without
-losing their guarantee). Every reported count is a lower bound of the true
-count, short by at most ``N / (capacity + 1)`` for ``N`` items in total.
-"""
+"""Bounded-memory summaries: distinct counts and heavy hitters, both with Spark's own sketches."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The task-side functions below travel by value, so executors need not have
-# this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def approx_distinct(df: DataFrame, column: str, rsd: float = 0.005) -> DataFrame:
     """One row: HyperLogLog++ estimate of the distinct values of ``column``.
@@ -32,61 +15,15 @@ def approx_distinct(df: DataFrame, column: str, rsd: float = 0.005) -> DataFrame
     return df.agg(F.approx_count_distinct(F.col(column), rsd=rsd).cast("long").alias("distinct"))
 
 
-def _summary_rows(counts: pd.Series, total: int) -> pd.DataFrame:
-    items = pd.DataFrame({"item": counts.index.astype(object), "count": counts.values.astype("int64")})
-    totals = pd.DataFrame({"item": [None], "count": [total]})
-    return pd.concat([items, totals], ignore_index=True)
-
-
-def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
-
-
-def _summarize(column: str, capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            values = pdf[column]
-            total += len(values)
-            counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
-            counts = _reduce(counts, capacity)
-        yield _summary_rows(counts, total)
-
-    return run
-
-
-def heavy_hitters(
-    df: DataFrame,
-    column: str,
-    support: float,
-    capacity: int = 10_000,
-) -> DataFrame:
-    """Items whose count is at least ``support`` of all items, with estimated counts.
+def heavy_hitters(df: DataFrame, column: str, support: float, capacity: int = 40_000) -> DataFrame:
+    """Items with an estimated count of at least ``support`` of all non-null items, in one pass.
 
-    Guarantees, for ``N`` non-null items and ``e = N / (capacity + 1)``: every
-    item with count at least ``support * N`` is reported, no item with count
-    below ``support * N - e`` is reported, and each estimate is within ``e / 2``
-    of the true count. Memory per task is bounded by ``capacity`` counters
-    plus one Arrow batch.
+    The sketch of a task tracks at most ``capacity`` items. An estimate is never
+    below the true count ``n`` and exceeds it by at most ``2.7 / capacity`` of all
+    items, so every item with ``n >= support * N`` is reported. ``support`` must be
+    above twice that error.
     """
     items = df.select(F.col(column).cast("string").alias("item")).where(F.col("item").isNotNull())
-    summaries = items.mapInPandas(_summarize("item", capacity), "item string, count long")
-    # The merged summary (task totals under a null item) is small; checkpointing
-    # it keeps the data to a single pass while the two cut-offs are measured.
-    summary = summaries.groupBy("item").agg(F.sum("count").alias("count")).checkpoint(eager=True)
-    merged = summary.where(F.col("item").isNotNull())
-    total = summary.where(F.col("item").isNull()).agg(F.sum("count").alias("n")).first()["n"] or 0
-    tail = merged.orderBy(F.desc("count")).limit(capacity + 1).agg(
-        F.min("count").alias("cut"), F.count(F.lit(1)).alias("kept")
-    ).first()
-    cut = tail["cut"] if tail["kept"] > capacity else 0
-    slack = total / (capacity + 1)
-    lower = F.col("count") - F.lit(cut)
-    return merged.where(lower >= F.lit(support * total - slack)).select(
-        "item", (lower + F.lit(slack / 2)).cast("long").alias("estimate")
-    )
+    summary = items.agg(F.expr(f"approx_top_k(item, {capacity}, {capacity})").alias("top"), F.count("item").alias("n"))
+    return summary.select("n", F.inline("top")).where(F.col("count") >= F.lit(support) * F.col("n")).select(
+        "item", F.col("count").alias("estimate"))

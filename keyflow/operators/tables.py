@@ -94,13 +94,16 @@ def signed_changes(
 def table_count(df: DataFrame, entity: str, group: str, order: Sequence[str], keep_zero: bool = True) -> DataFrame:
     """Current number of entities per group; a group that everyone left keeps count 0.
 
-    Equivalent to summing the signed changes, but computed from each entity's
-    final group plus the set of groups that ever held an entity, which is two
-    map-side-combined aggregations instead of a replay.
+    Equivalent to summing the signed changes, but computed in one scan from each
+    entity's final group and the set of groups it ever held. The set of one entity
+    must fit a row, as it does where groups are few.
     """
-    final = latest_per_key(df, entity, order, [entity, group])
-    counts = final.groupBy(group).agg(F.count(F.lit(1)).alias("count"))
     if not keep_zero:
-        return counts
-    ever = df.select(group).distinct()
-    return ever.join(counts, on=group, how="left").select(group, F.coalesce("count", F.lit(0)).cast("long").alias("count"))
+        return latest_per_key(df, entity, order, [entity, group]).groupBy(group).agg(F.count(F.lit(1)).alias("count"))
+    order_struct = F.struct(*[F.col(c) for c in order])
+    held = df.where(F.col(entity).isNotNull()).groupBy(entity).agg(
+        F.max_by(group, order_struct).alias("_final"), F.collect_set(group).alias("_ever")
+    )
+    return held.select("_final", F.explode("_ever").alias(group)).groupBy(group).agg(
+        F.count_if(F.col(group) == F.col("_final")).alias("count")
+    )

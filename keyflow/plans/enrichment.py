@@ -133,8 +133,8 @@ def purchase_enrichment(purchase_log: DataFrame, user_log: DataFrame) -> DataFra
 def asof_enrichment(purchase_log: DataFrame, user_log: DataFrame) -> DataFrame:
     """Each purchase with the user version in force at its timestamp.
 
-    Columns: partition, offset, key, value (the enriched text), matched, and
-    reason (why there is no match, null on a match).
+    Columns: partition, offset, key, value (the enriched text), matched,
+    reason (why there is no match, null on a match), and purchase (the text as bought).
     """
     purchases = purchase_records(purchase_log).select("key", "value", "partition", "offset", "timestamp")
     # A copy of a change takes the same place in the merged order with the same
@@ -164,6 +164,7 @@ def asof_enrichment(purchase_log: DataFrame, user_log: DataFrame) -> DataFrame:
         format_enriched(F.col("value"), F.col("version.value"), matched).alias("value"),
         matched.alias("matched"),
         reason.alias("reason"),
+        F.col("value").alias("purchase"),
     )
 
 
@@ -184,6 +185,30 @@ def enrichment_misses(purchase_log: DataFrame, user_log: DataFrame) -> DataFrame
     )
 
 
+def enrichment_corrections(purchase_log: DataFrame, user_log: DataFrame) -> DataFrame:
+    """Enriched purchases that later user changes made out of date: old_value and new_value.
+
+    The old value has the user version in force at the purchase, the new one the
+    final user table; purchases with equal values are left out.
+    """
+    users = materialize(
+        current_user_table(user_log).select(F.col("key").alias("user"), F.col("value").alias("info")), "user-snapshot")
+    joined = lookup_join(asof_enrichment(purchase_log, user_log), users, "key", "user")
+    return joined.select(
+        "partition", "offset", "key", F.col("value").alias("old_value"),
+        format_enriched(F.col("purchase"), F.col("info"), F.col("user").isNotNull()).alias("new_value"),
+    ).where("old_value != new_value")
+
+
+def run_enrichment_corrections(
+    spark: SparkSession, app_name: str, purchases_path: str, users_path: str, output_path: str
+) -> None:
+    """Write the corrected records to ``output_path``, keyed by the purchase key."""
+    spark.sparkContext.setJobGroup(app_name, "enrichment corrections")
+    corrections = enrichment_corrections(read_log(spark, purchases_path), read_log(spark, users_path))
+    corrections.select("key", F.col("new_value").alias("value"), "partition", "offset").write.mode("overwrite").parquet(output_path)
+
+
 def purchase_counts_by_user(purchase_log: DataFrame, user_log: DataFrame) -> DataFrame:
     """Purchases per current user (0 when none), with the current profile.
 
@@ -293,6 +318,12 @@ PURCHASE_ENRICHMENT_ASOF_INNER_SQL = _ASOF_SQL + """SELECT "partition", "offset"
 
 ENRICHMENT_MISSES_SQL = _ASOF_SQL + """SELECT "partition", "offset", key, reason FROM e WHERE NOT matched"""
 
+ENRICHMENT_CORRECTIONS_SQL = f"""
+SELECT "partition", "offset", o.key, o.value AS old_value, n.value AS new_value
+FROM ({PURCHASE_ENRICHMENT_ASOF_LEFT_SQL}) o JOIN ({PURCHASE_ENRICHMENT_LEFT_SQL}) n USING ("partition", "offset")
+WHERE o.value <> n.value
+"""
+
 USER_VERSIONS_SQL = _USERS_SQL + """,
 n AS (SELECT *, lead("timestamp") OVER (PARTITION BY key ORDER BY "timestamp", "offset") AS valid_to FROM u)
 SELECT key, value, "partition", "offset", "timestamp" AS valid_from, valid_to FROM n WHERE value IS NOT NULL
@@ -336,6 +367,10 @@ def enrichment_misses_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrichment_misses(*_logs(spark, tables_dir))
 
 
+def enrichment_corrections_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enrichment_corrections(*_logs(spark, tables_dir))
+
+
 def purchase_counts_by_user_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return purchase_counts_by_user(*_logs(spark, tables_dir))
 

@@ -18,6 +18,8 @@ from keyflow.operators.aggregates import running_aggregate
 from keyflow.sources.logs import RECORD_ID, records
 
 BAD_COUNT_VALUE = "value not 8 bytes"
+#: How long a topic without a setting of its own keeps records: a week.
+DEFAULT_RETENTION_MS = 604_800_000
 
 
 def log_inspect(count_log: DataFrame) -> DataFrame:
@@ -217,6 +219,41 @@ def log_validation(logs: dict[str, DataFrame], topic_configs: DataFrame) -> Data
     )
 
 
+def log_cleanup(logs: dict[str, DataFrame], topic_configs: DataFrame) -> DataFrame:
+    """What stays of every log under its topic's clean-up policy, keys and values as bytes.
+
+    ``delete`` drops records older than the retention time, counted back from the
+    log's newest record; ``compact`` then keeps the last record of each key in each
+    partition, deletes included, and drops records without a key. A log without
+    a configuration stays whole.
+    """
+    # The configuration has one row per topic: read it once.
+    policies = {
+        r["table_name"]: (r["cleanup_policy"], r["retention_ms"])
+        for r in topic_configs.where(F.col("table_name").isNotNull()).select("table_name", "cleanup_policy", "retention_ms").collect()
+    }
+    parts = []
+    for name, df in logs.items():
+        policy, retention = policies.get(name, ("", None))
+        rules = [rule.strip() for rule in policy.split(",")]
+        kept = df.select(F.col("key").cast("binary"), F.col("value").cast("binary"), "partition", "offset", "timestamp")
+        retention = DEFAULT_RETENTION_MS if retention is None else retention
+        if "delete" in rules and retention >= 0:
+            newest = df.agg(F.max(F.unix_micros("timestamp"))).scalar()
+            kept = kept.where(F.unix_micros("timestamp") >= newest - F.lit(retention * 1000))
+        if "compact" in rules:
+            kept = kept.where(F.col("key").isNotNull()).groupBy("key", "partition").agg(
+                F.max("offset").alias("offset"), F.max_by(F.struct("value", "timestamp"), "offset").alias("last")
+            ).select("key", "last.value", "partition", "offset", "last.timestamp")
+        else:
+            kept = records(kept)
+        parts.append(kept.select(F.lit(name).alias("table_name"), "key", "value", "partition", "offset", "timestamp"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # Expected-result SQL (DuckDB) over views named after the log tables.
 _COUNT_VALUE = """CAST(CASE WHEN ('0x' || hex(value))::UBIGINT >= 9223372036854775808
       THEN ('0x' || hex(value))::UBIGINT::HUGEINT - 18446744073709551616
@@ -283,6 +320,20 @@ LOG_VALIDATION_SQL = " UNION ALL ".join(
     for t in _LOG_TABLES
 )
 
+LOG_CLEANUP_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (
+WITH r AS (SELECT DISTINCT {'key, value' if t == 'count_changelog' else 'encode(key) AS key, encode(value) AS value'},
+             "partition", "offset", "timestamp" FROM {t}),
+c AS (SELECT contains(cleanup_policy, 'delete') AS expires, contains(cleanup_policy, 'compact') AS compacts,
+        coalesce(retention_ms, {DEFAULT_RETENTION_MS}) AS ms FROM topic_configs WHERE table_name = '{t}'),
+d AS (SELECT r.*, compacts FROM r, c WHERE NOT expires OR ms = -1
+        OR epoch_us("timestamp") >= (SELECT max(epoch_us("timestamp")) FROM r) - ms * 1000)
+SELECT '{t}' AS table_name, key, value, "partition", "offset", "timestamp" FROM d WHERE NOT compacts OR key IS NOT NULL
+QUALIFY NOT compacts OR row_number() OVER (PARTITION BY key, "partition" ORDER BY "offset" DESC) = 1)
+"""
+    for t in _LOG_TABLES
+)
+
 LOG_SCAN_SQL = """SELECT DISTINCT key, value, "partition", "offset", "timestamp" FROM text_lines"""
 
 OBSERVE_RECORDS_SQL = """SELECT key, value, "partition", "offset", "timestamp" FROM bank_transactions"""
@@ -338,6 +389,11 @@ def log_validation_from(spark, tables_dir: str) -> DataFrame:
     return log_validation(_all_logs(spark, tables_dir), configs)
 
 
+def log_cleanup_from(spark, tables_dir: str) -> DataFrame:
+    configs = spark.read.parquet(f"{tables_dir.rstrip('/')}/topic_configs.parquet")
+    return log_cleanup(_all_logs(spark, tables_dir), configs)
+
+
 # Jobs: read a log from its earliest record with the envelope schema and write
 # the result to a new location, leaving the input untouched.
 def run_log_compact(spark, app_name: str, input_path: str, output_path: str) -> None:
@@ -376,3 +432,9 @@ def run_count_changelog_current(spark, app_name: str, input_path: str, output_pa
     log = read_log(spark, input_path, binary=True)
     count_value_quarantine(log).write.mode("overwrite").parquet(f"{output_path}/quarantine")
     count_changelog_current(log).write.mode("overwrite").parquet(f"{output_path}/table")
+
+
+def run_log_cleanup(spark, app_name: str, tables_dir: str, output_path: str) -> None:
+    """Write what stays of all logs of a folder to ``<output>/table_name=<log>``; the input is left as it is."""
+    spark.sparkContext.setJobGroup(app_name, "log clean-up")
+    log_cleanup_from(spark, tables_dir).write.mode("overwrite").partitionBy("table_name").parquet(output_path)

@@ -15,6 +15,8 @@ counts are combined before the exchange.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +25,12 @@ from keyflow.functions.text import words
 from keyflow.functions.times import utc_day
 from keyflow.operators.aggregates import running_aggregate
 from keyflow.operators.sketches import approx_distinct, heavy_hitters
-from keyflow.sources.logs import read_log, records
+from keyflow.plans.logs import COUNT_CHANGELOG_CURRENT_SQL, count_changelog_current, count_value_quarantine, publish_log
+from keyflow.sources.logs import read_log, records, write_log
 
 NULL_LINE = "null value"
+#: From this time on a takeover counts the lines itself.
+CUT_OVER = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
 
 
 def line_records(text_log: DataFrame, with_time: bool = False) -> DataFrame:
@@ -69,6 +74,17 @@ def word_count_unicode(text_log: DataFrame) -> DataFrame:
     return word_totals(text_log, "unicode")
 
 
+def word_count_takeover(count_log: DataFrame, text_log: DataFrame, cut_over: dt.datetime = CUT_OVER) -> DataFrame:
+    """Go on with another application's Unicode word counts: (word, count BIGINT).
+
+    The totals come from its binary changelog as of ``cut_over``; only lines from
+    then on are counted and added.
+    """
+    restored = count_changelog_current(count_log.where(F.col("timestamp") < F.lit(cut_over)))
+    later = word_totals(text_log.where(F.col("timestamp") >= F.lit(cut_over)), "unicode")
+    return restored.unionByName(later).groupBy("word").agg(F.sum("count").alias("count"))
+
+
 def word_count_records(counts: DataFrame) -> DataFrame:
     """Counts as a keyed log payload: UTF-8 word bytes, 8-byte big-endian count."""
     return counts.select(utf8_bytes("word").alias("key"), long_bytes("count").alias("value"))
@@ -117,7 +133,7 @@ def approx_distinct_words(text_log: DataFrame, alphabet: str = "unicode", rsd: f
 
 
 def approx_heavy_words(
-    text_log: DataFrame, support: float = 0.001, capacity: int = 10_000, alphabet: str = "unicode"
+    text_log: DataFrame, support: float = 0.001, capacity: int = 40_000, alphabet: str = "unicode"
 ) -> DataFrame:
     """Words holding at least ``support`` of all tokens, with estimated counts."""
     tokens = line_records(text_log).select(F.explode(words("value", alphabet)).alias("word"))
@@ -171,14 +187,37 @@ def run_word_count(
     if alphabet == "ascii":
         word_count(log).write.mode("overwrite").parquet(f"{output_path}/table")
     else:
-        counts = word_count_unicode(log)
-        table = f"{output_path}/table"
-        counts.write.mode("overwrite").parquet(table)
-        from keyflow.plans.logs import publish_log
-        from keyflow.sources.logs import write_log
+        _write_and_publish(word_count_unicode(log), output_path, partitions)
+
+
+def _write_and_publish(counts: DataFrame, output_path: str, partitions: int) -> None:
+    """Write the counts to ``<output>/table`` and publish that table to ``<output>/published``."""
+    table = f"{output_path}/table"
+    counts.write.mode("overwrite").parquet(table)
+    payload = word_count_records(counts.sparkSession.read.parquet(table)).withColumn("timestamp", F.current_timestamp())
+    write_log(publish_log(payload, partitions, order=["key"]), f"{output_path}/published", "overwrite")
+
+
+def run_word_count_takeover(
+    spark: SparkSession,
+    app_name: str,
+    changelog_path: str,
+    input_path: str,
+    output_path: str,
+    cut_over: dt.datetime,
+    partitions: int = 2,
+) -> None:
+    """Batch job of :func:`word_count_takeover`, with the outputs of the Unicode word-count job.
 
-        payload = word_count_records(spark.read.parquet(table)).withColumn("timestamp", F.current_timestamp())
-        write_log(publish_log(payload, partitions, order=["key"]), f"{output_path}/published", "overwrite")
+    Null lines go to ``<output>/quarantine``, changelog values that are no counts
+    to ``<output>/changelog-quarantine``.
+    """
+    spark.sparkContext.setJobGroup(app_name, "word count takeover")
+    count_log, text_log = read_log(spark, changelog_path, binary=True), read_log(spark, input_path)
+    count_value_quarantine(count_log.where(F.col("timestamp") < F.lit(cut_over))).write.mode("overwrite").parquet(
+        f"{output_path}/changelog-quarantine")
+    line_quarantine(text_log.where(F.col("timestamp") >= F.lit(cut_over))).write.mode("overwrite").parquet(f"{output_path}/quarantine")
+    _write_and_publish(word_count_takeover(count_log, text_log, cut_over), output_path, partitions)
 
 
 # Expected-result SQL (DuckDB) for the counts above, over a view named text_lines.
@@ -218,6 +257,13 @@ WORD_COUNT_UNICODE_SQL = (
     + "SELECT w AS word, CAST(count(*) AS BIGINT) AS count FROM (SELECT unnest(ws) AS w FROM tok) GROUP BY w"
 )
 
+WORD_COUNT_TAKEOVER_SQL = f"""
+WITH count_changelog AS (SELECT * FROM main.count_changelog WHERE "timestamp" < TIMESTAMPTZ '{CUT_OVER}'),
+text_lines AS (SELECT * FROM main.text_lines WHERE "timestamp" >= TIMESTAMPTZ '{CUT_OVER}')
+SELECT word, CAST(sum(count) AS BIGINT) AS count
+FROM (SELECT * FROM ({COUNT_CHANGELOG_CURRENT_SQL}) UNION ALL SELECT * FROM ({WORD_COUNT_UNICODE_SQL})) GROUP BY word
+"""
+
 TOP_WORDS_SQL = (
     _TOKENS.format(lowered=_LOWERED, sep=_UNICODE_SEP)
     + """, c AS (SELECT w AS word, CAST(count(*) AS BIGINT) AS count FROM (SELECT unnest(ws) AS w FROM tok) GROUP BY w)
@@ -270,6 +316,12 @@ def word_count_unicode_updates_from(spark: SparkSession, tables_dir: str) -> Dat
     return word_count_updates(_lines(spark, tables_dir))
 
 
+def word_count_takeover_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from keyflow.sources.logs import log_table
+
+    return word_count_takeover(log_table(spark, tables_dir, "count_changelog"), _lines(spark, tables_dir))
+
+
 def top_words_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_words(_lines(spark, tables_dir))
 

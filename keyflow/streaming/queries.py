@@ -124,9 +124,13 @@ def start_balance_stream(
     checkpoint_path: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    wall_clock: bool = False,
 ) -> list[StreamingQuery]:
     """Exactly-once account balances: ``<output>/<app name>/updates`` holds (key, JSON value) per touched account.
 
+    An account's time is its greatest event time or, with ``wall_clock``, the start of
+    the micro-batch that applied its last transaction.
+
     Input positions, the deduplication state and the per-account totals are
     committed together in the checkpoint; the output of a batch is an
     overwrite keyed by its batch id, so failures anywhere neither lose nor
@@ -140,7 +144,7 @@ def start_balance_stream(
         bad_transaction("value").alias("bad"),
     )
     counted = decoded.where(F.col("bad").isNull()).select(
-        "key", lenient_amount(F.col("_j.amount")).alias("amount"), event_time(F.col("_j.time")).alias("event_time")
+        "key", lenient_amount(F.col("_j.amount")).alias("amount"), (F.current_timestamp() if wall_clock else event_time(F.col("_j.time"))).alias("event_time")
     )
     totals = counted.groupBy("key").agg(
         F.count(F.lit(1)).alias("count"), F.sum("amount").cast("long").alias("balance"),

@@ -59,6 +59,9 @@ CASES = [
     (EN.deleted_users_from, EN.DELETED_USERS_SQL),
     (EN.log_compact_from, EN.LOG_COMPACT_SQL),
     (EN.user_versions_from, EN.USER_VERSIONS_SQL),
+    (EN.enrichment_corrections_from, EN.ENRICHMENT_CORRECTIONS_SQL),
+    (W.word_count_takeover_from, W.WORD_COUNT_TAKEOVER_SQL),
+    (L.log_cleanup_from, L.LOG_CLEANUP_SQL),
 ]
 
 TABLES = ["text_lines", "colour_votes", "bank_transactions", "user_changes", "user_purchases",

@@ -48,18 +48,15 @@ def test_count_log_decoding(spark):
 
 def test_heavy_hitters_guarantees(spark):
     rnd = random.Random(7)
-    items = [f"w{min(int(rnd.paretovariate(1.1)), 5000)}" for _ in range(60_000)]
+    items = [f"w{int(rnd.paretovariate(0.5))}" for _ in range(60_000)]
     df = spark.createDataFrame([(w,) for w in items], "w string").repartition(6)
     true = collections.Counter(items)
-    n = len(items)
-    got = {r.item: r.estimate for r in heavy_hitters(df, "w", support=0.001, capacity=500).collect()}
-    slack = n / 501
-    for w, c in true.items():
-        if c >= 0.001 * n:
-            assert w in got
+    n, capacity = len(items), 1500
+    assert len(true) > capacity
+    got = {r.item: r.estimate for r in heavy_hitters(df, "w", support=0.004, capacity=capacity).collect()}
+    assert {w for w, c in true.items() if c >= 0.004 * n} <= set(got)
     for w, est in got.items():
-        assert true[w] >= 0.001 * n - slack
-        assert abs(est - true[w]) <= slack / 2 + 1
+        assert true[w] <= est <= true[w] + 2.7 / capacity * n
 
 
 def test_approx_distinct_within_two_percent(spark):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from logrows import log_rows, make_log
 from keyflow.operators.records import observe_records
 from keyflow.sources.logs import log_scan
@@ -235,3 +237,16 @@ def test_a_new_name_replays_into_its_own_output(spark, tmp_path):
         make_log(spark, log_rows(["a"], start=9)).write.mode("append").parquet(src)
     assert [r["count"] for r in latest_updates(spark, f"{out}/second/updates", ["word"]).collect()] == ["2"]
     assert spark.read.parquet(f"{out}/second/quarantine").count() == 1
+
+
+def test_wall_clock_balances_keep_their_time_over_restarts(spark, tmp_path):
+    # Made-up transactions; only "a" gets another one before the restart.
+    folder, found = str(tmp_path / "in"), []
+    for offset, keys in ((0, ["a", "b"]), (10, ["a"])):
+        rows = log_rows([(key, '{"amount": 5, "time": "2020-01-01T00:00:00Z"}') for key in keys], start=offset)
+        make_log(spark, rows).write.mode("append").parquet(folder)
+        for q in Q.start_balance_stream(spark, "clock", folder, str(tmp_path / "out"), str(tmp_path / "ck"), wall_clock=True):
+            q.awaitTermination()
+        found.append({r.key: json.loads(r.value) for r in latest_updates(spark, str(tmp_path / "out/clock/updates"), ["key"]).collect()})
+    assert found[0]["b"] == found[1]["b"] and found[0]["a"]["time"] < found[1]["a"]["time"]
+    assert found[1]["a"]["count"] == 2 and found[1]["a"]["balance"] == 10 and found[0]["a"]["time"] > "2026"
