@@ -37,13 +37,15 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates.
 
-    Rows that are equal in id and text are one document.
+    Rows that are equal in id and text are one document. Null ids sort last, and
+    texts that share an id sort by hash.
     """
-    slim = docs.select(F.struct("doc_id", F.hash("text").alias("key")).alias("row"), "doc_id", "text")
-    kept = signature_join.near_duplicates(slim).where(F.col("row.doc_id").eqNullSafe(F.col("component_id"))).groupBy(
-        "component_id", F.when(F.col("n_shingles") == 0, F.col("row.key")).alias("wordless")).agg(F.min("row.key").alias("kept_key"))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), F.hash("text").alias("key"))
-    return rows.join(kept, F.col("id").eqNullSafe(F.col("component_id")) & (F.col("key") == F.col("kept_key")), "left_semi").dropDuplicates(
+    slim = docs.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("key")).alias("row"), "doc_id", "text")
+    kept = signature_join.near_duplicates(slim).groupBy(
+        "component", F.when(F.col("component").isNull(), F.col("row")).alias("wordless")).agg(F.min("row").alias("kept")).select(
+        F.col("kept.doc_id").alias("kept_id"), F.col("kept.key").alias("kept_key"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
+    return rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("key") == F.col("kept_key")), "left_semi").dropDuplicates(
         ["id", "key"]).select("row.*")
 
 

@@ -164,15 +164,17 @@ def _remaining_pairs(members: DataFrame, components: DataFrame, texts: DataFrame
 
 
 def near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """Each row of ``docs`` (``row``, ``doc_id``, ``text``) with ``n_shingles`` and ``component_id``.
+    """Each row of ``docs`` (``row``, ``doc_id``, ``text``) with ``n_shingles``, ``component_id`` and ``component``.
 
-    The component is the smallest id that a document reaches over links between
+    ``component_id`` is the smallest id that a document reaches over links between
     texts with a similarity of at least ``percent``. A text without words links
     with nothing and keeps its own id. Ids may repeat; null ids sort last.
+    ``component`` tells groups apart whose ids are null or equal; it is null for
+    a text without words.
     """
-    keyed = docs.select("row", "text", "doc_id", F.hash("text").alias("key"))
+    keyed = docs.select("row", "text", "doc_id", F.xxhash64("text").alias("key"))
     factors = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-    schema = f"row {docs.schema['row'].dataType.simpleString()}, doc_id long, key int, n long, set long, bands array<long>"
+    schema = f"row {docs.schema['row'].dataType.simpleString()}, doc_id long, key long, n long, set long, bands array<long>"
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,6 +216,7 @@ def near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int =
         F.col("set").alias("of_set"), F.coalesce("component", "set").alias("component"), "doc_id")
     lowest = groups.groupBy("of_set", "component").agg(F.min("doc_id").alias("doc_id"))
     least = lowest.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = lowest.select("of_set", "component").join(least, "component").select("of_set", "component_id")
+    named = lowest.select("of_set", "component").join(least, "component").select("of_set", "component_id", "component")
     return described.join(named, F.col("set") == F.col("of_set"), "left").select(
-        "row", F.col("n").alias("n_shingles"), F.when(F.col("set").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+        "row", F.col("n").alias("n_shingles"), F.when(F.col("set").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        "component")

@@ -6,9 +6,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from keyflow.llm import components, decontamination, phrase_parsing, reference_factors, signature_join
+import corpus_pipeline
+from keyflow.llm import components, decontamination, phrase_parsing, reference_factors, repeats, signature_join
 
 PACKED = ("struct(doc_id) as row", "doc_id", "text")
 
@@ -66,6 +69,13 @@ def test_near_duplicates_share_a_component(spark):
     assert by_id[16] == 16 and by_id[18] == 18 and found[5, 0] == 5
 
 
+def test_one_document_of_each_group_stays_also_without_distinct_ids(spark):
+    a, b, c, d = (text for _, text in _texts()[:4])
+    docs = spark.createDataFrame([(None, a), (None, b), (None, a), (7, c), (7, d), (8, d), (None, c)], "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([(None, a), (None, b), (7, c), (7, d)], key=repr)
+
+
 def test_further_links_join_components(spark):
     link = lambda *pairs: spark.createDataFrame(list(pairs), "a long, b long")
     first = components.connected_components(link((5, 4), (4, 3), (3, 9), (7, 8), (20, 21), (5, 4)))
@@ -76,8 +86,6 @@ def test_further_links_join_components(spark):
 
 
 def test_signature_trees_drop_only_dissimilar_pairs():
-    import numpy as np
-
     rng = np.random.default_rng(3)
     base = rng.integers(0, 1 << 63, 400).astype(np.uint64)
     sets = [np.unique(np.concatenate([base[: 400 - 12 * i], rng.integers(0, 1 << 63, 12 * i).astype(np.uint64)])) for i in range(40)]
