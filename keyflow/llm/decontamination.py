@@ -179,15 +179,27 @@ def benchmark_blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
         yield chosen.toArrow()
 
 
+def merged_spans(text: pa.Scalar, spans: list[dict]) -> tuple[int, list[dict]]:
+    """How many words of a text lie in the spans, and the spans of these words, each run of them once."""
+    if not spans:
+        return 0, []
+    (block,) = blocks(pa.array([text.as_py()], pa.string()))
+    w = words(block, ITEM_WORDS)
+    change = np.zeros(len(w.starts) + 1, dtype=np.int64)
+    np.add.at(change, np.searchsorted(w.starts, [x["start"] for x in spans]), 1)
+    np.add.at(change, np.searchsorted(w.starts, [x["end"] for x in spans]), -1)
+    inside = np.concatenate([[False], np.cumsum(change)[:-1] > 0, [False]])
+    bounds = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2)
+    return int(inside.sum()), [{"start": int(w.starts[a]), "end": int(w.ends[b - 1])} for a, b in bounds]
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     """Each row of ``docs`` (columns ``row``, ``text``) with the benchmark passages found in its text.
 
     Adds ``n_words``, ``n_hit`` (words inside a passage), ``spans`` (byte ranges
     of merged passages) and ``items`` (ids found). A passage is ``length``
     consecutive words of an item, or a whole shorter item. Null and empty texts
-    have no words; items without an id mark words but are not listed. With a
-    benchmark of several blocks, ``n_hit`` counts a word once for each block
-    that holds it.
+    have no words; items without an id mark words but are not listed.
     """
     schema = T.StructType([
         *docs.select("row", "text").schema,
@@ -199,7 +211,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW_WORDS
     found = docs.select(
         "row", "text", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"),
         F.array().cast(SPANS).alias("spans"), F.array().cast("array<string>").alias("items"))
+    passes = 0
     for part in benchmark_blocks(benchmark):
+        passes += 1
         phrases = docs.sparkSession.sparkContext.broadcast(tuple(phrases_of(part, length)))
 
         def scan(batches: Iterator[pa.RecordBatch], phrases=phrases) -> Iterator[pa.RecordBatch]:
@@ -220,14 +234,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW_WORDS
                     names=schema.names)
 
         found = found.mapInArrow(scan, schema)
-    return found
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = [merged_spans(*x) for x in zip(batch.column(1), batch.column(4).to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array([n for n, _ in merged], pa.int64()),
+                 pa.array([spans for _, spans in merged], batch.schema.field(4).type), batch.column(5)], names=schema.names)
+
+    # Passages from different blocks may overlap.
+    return found.mapInArrow(settle, schema) if passes > 1 else found
 
 
 def without_spans(text: Column, spans: Column) -> Column:
-    """The text without the given byte ranges."""
+    """The text without the given byte ranges, which may overlap."""
     raw = text.cast("binary")
-    ordered = F.array_sort(spans)
-    ends = F.concat(F.array(F.lit(0).cast("long")), F.transform(ordered, lambda x: x["end"]))
-    starts = F.concat(F.transform(ordered, lambda x: x["start"]), F.array(F.octet_length(text).cast("long")))
-    between = F.zip_with(ends, starts, lambda a, b: F.substr(raw, (a + 1).cast("int"), F.greatest(b - a, F.lit(0)).cast("int")))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(between, F.lit(b""), lambda done, part: F.concat(done, part)).cast("string"))
+    between = lambda a, b: F.substr(raw, (a + 1).cast("int"), F.greatest(b - a, F.lit(0)).cast("int"))
+    cut = F.aggregate(
+        F.array_sort(spans), F.struct(F.lit(b"").alias("kept"), F.lit(0).cast("long").alias("at")),
+        lambda done, x: F.struct(F.concat(done["kept"], between(done["at"], x["start"])).alias("kept"), F.greatest(done["at"], x["end"]).alias("at")),
+        lambda done: F.concat(done["kept"], between(done["at"], F.octet_length(text).cast("long"))))
+    return F.when(F.size(spans) == 0, text).otherwise(cut.cast("string"))

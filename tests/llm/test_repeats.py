@@ -111,6 +111,23 @@ def test_benchmark_passages_are_found_and_cut(spark):
         assert r.clean == r.text if not r.n_hit else re.search(r"\btwo\b", r.clean) is None
 
 
+def test_a_benchmark_in_several_blocks_gives_the_same_passages(spark, monkeypatch):
+    own = _texts()[0][1].split()
+    items = [(i, " ".join(own[a:b])) for i, (a, b) in enumerate([(5, 60), (20, 32), (50, 70), (70, 85), (90, 101), (21, 33), (95, 110)])]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    results = []
+    for size in (decontamination.BENCHMARK_BLOCK_BYTES, 100):
+        monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", size)
+        found = decontamination.find_leaks(_docs(spark).selectExpr(*PACKED), benchmark)
+        results.append(sorted(map(repr, found.withColumn("clean", decontamination.without_spans(F.col("text"), F.col("spans"))).collect())))
+    assert results[0] == results[1] and "n_hit=100" in results[0][0]
+
+
+def test_byte_ranges_may_lie_in_each_other(spark):
+    spans = F.expr("array(named_struct('start', 0L, 'end', 6L), named_struct('start', 1L, 'end', 3L), named_struct('start', 8L, 'end', 9L))")
+    assert spark.range(1).select(decontamination.without_spans(F.lit("abcdefghij"), spans)).first()[0] == "ghj"
+
+
 def test_empty_tables_give_empty_results(spark):
     none = _docs(spark).where("false").selectExpr(*PACKED)
     for operator in (reference_factors.remove_repeated_passages, phrase_parsing.remove_repeated_strings, signature_join.near_duplicates):
