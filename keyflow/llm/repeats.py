@@ -29,13 +29,13 @@ from pyspark.sql import functions as F
 
 from keyflow.llm.hashing import Block, blocks, mix, prefix_sums, span_hashes, window_hashes
 
-#: Runs of window starts, packed into four numbers because there is one for every few dozen windows:
-#: the seed, half of the hash of the run's symbols beside the text's key, the text's id, and the first
-#: start beside the length (negative if the run is settled).
-RUNS = "a long, content long, doc long, place long"
+#: Runs of window starts, packed into five numbers because there is one for every few dozen windows:
+#: the seed, the hash of the run's symbols, the text's id and key, and the first start beside the
+#: length (negative if the run is settled).
+RUNS = "a long, u long, doc long, key long, place long"
 LENGTH_BITS = 16
 #: Stretches of symbols whose windows are to be compared one by one.
-STRETCHES = "a long, doc long, key int, start long, length long, symbols binary"
+STRETCHES = "a long, doc long, key long, start long, length long, symbols binary"
 
 
 class Repeats(NamedTuple):
@@ -91,17 +91,16 @@ def pack(runs: list[np.ndarray], within_text: bool) -> pa.RecordBatch:
         settled |= (key[first] != key) | (start[first] < start)
     # Settled runs get a group of their own.
     a = np.where(settled, mix(doc.astype(np.uint64) * np.uint64(31) + start.astype(np.uint64)), a)
-    content = (u & np.uint64(0xFFFFFFFF00000000)) | key.astype(np.uint32)
     place = start << LENGTH_BITS | length
-    columns = a.view(np.int64), content.view(np.int64), doc, np.where(settled, -place, place)
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["a", "content", "doc", "place"])
+    columns = a.view(np.int64), u.view(np.int64), doc, key, np.where(settled, -place, place)
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["a", "u", "doc", "key", "place"])
 
 
 def _earlier(runs: DataFrame, rule: Repeats) -> DataFrame:
     """Runs with an earlier copy (``settled``), and runs whose seed also occurs in other runs."""
     place = F.abs("place")
     runs = runs.repartition("a").select(
-        "a", "doc", F.shiftright("content", 32).alias("u"), F.shiftright(F.shiftleft("content", 32), 32).cast("int").alias("key"),
+        "a", "u", "doc", "key",
         F.shiftright(place, LENGTH_BITS).alias("start"), place.bitwiseAND((1 << LENGTH_BITS) - 1).alias("length"),
         (F.col("place") < 0).alias("settled"))
     order = F.struct("doc", "key", "start") if rule.within_text else F.struct("doc")
@@ -139,7 +138,7 @@ def repeated_windows(docs: DataFrame, rule: Repeats) -> DataFrame:
     in id and text are one text; texts that share an id sort by hash.
     """
     keyed = docs.select(
-        "row", "text", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), F.hash("text").alias("key"))
+        "row", "text", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), F.xxhash64("text").alias("key"))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -54,6 +54,15 @@ def test_passages_of_earlier_documents_go(spark):
     assert {(r.row.doc_id, r.n_words): r.n_removed for r in done} == expected and sum(expected.values()) > 300
 
 
+def test_runs_are_equal_only_if_all_of_their_hash_is(spark):
+    column = lambda x, kind=np.int64: np.array([x], dtype=kind)
+    runs = [repeats.pack([column(7, np.uint64), column(5 << 32 | low, np.uint64), column(doc), column(doc), column(0), column(1)], False)
+            for doc, low in enumerate([1, 2, 2])]
+    rule = repeats.Repeats(50, 16, None, None, within_text=False)
+    found = repeats._earlier(spark.createDataFrame(pa.Table.from_batches(runs)), rule).collect()
+    assert {r.doc: r.settled for r in found} == {0: False, 1: False, 2: True}
+
+
 def test_repeated_strings_go_also_within_a_text(spark):
     done = phrase_parsing.remove_repeated_strings(_docs(spark).selectExpr(*PACKED)).collect()
     expected = _windows_removed(_texts(), 100, within=True)
