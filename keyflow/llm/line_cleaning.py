@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 #: Characters that end a sentence, a heading or a list entry, in any script.
 SENTENCE_ENDS = r"[.!?:;…。！？؟।\"'»”’)\]]\s*$"
 #: Marks between the entries of menus and link lists.
-MENU_MARKS = r"[|»›•·→]"
+MENU_MARKS = r"(?<!\S)[|›•·→](?!\S)"
+#: A line is a menu if it has two marks or more, and one for every so many words.
+MENU_ENTRY_WORDS = 6
+#: Text is wrapped at a width between these; shorter lines are entries of lists, longer ones whole paragraphs.
+WRAPPED_COLUMNS = (40, 100)
 #: Phrases of page furniture; a short line with one of them is not prose.
 BOILERPLATE = (
     r"(?i)(all rights reserved|privacy policy|terms of (use|service)|cookie|javascript|log ?in|sign ?up|"
     r"subscribe|newsletter|share (this|on)|click here|read more|skip to content|powered by|lorem ipsum)"
 )
-#: A line of fewer words is judged by its ending and its phrases; longer lines are prose.
+#: A paragraph of fewer words is judged by its ending and its phrases; longer ones are prose.
 SHORT_LINE_WORDS = 12
 #: A document that keeps a smaller share of its word characters is rejected.
 LEAST_KEPT = 0.5
@@ -68,14 +72,45 @@ def repeated_window_words(words: Column, length: int = 5) -> Column:
     return F.when(F.size(words) > length, once(words, covered)).otherwise(F.lit(0)).cast("long")
 
 
-def failed_line(line: Column) -> Column:
-    """Whether a line is navigation, boilerplate, or a fragment without an ending.
+def count_words(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
+
+
+def menu_line(line: Column) -> Column:
+    """Whether a line is a row of short entries with marks between them."""
+    return once(F.regexp_count(line, F.lit(MENU_MARKS)), lambda n: (n >= 2) & (n * MENU_ENTRY_WORDS >= count_words(line)))
+
+
+def failed_paragraph(text: Column) -> Column:
+    """Whether a paragraph is boilerplate or a fragment without an ending.
 
     Lines without words never fail: they hold paragraphs apart.
     """
-    menu = F.regexp_count(line, F.lit(MENU_MARKS)) >= 2
-    return once(F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")), lambda n: (n > 0) & (
-        ((n < SHORT_LINE_WORDS) & (~line.rlike(SENTENCE_ENDS) | line.rlike(BOILERPLATE))) | menu))
+    return once(count_words(text), lambda n: (n > 0) & (n < SHORT_LINE_WORDS) & (~text.rlike(SENTENCE_ENDS) | text.rlike(BOILERPLATE)))
+
+
+def paragraphs(lines: Column) -> Column:
+    """The lines in groups: those of a wrapped paragraph together, every other line alone.
+
+    A line is wrapped if the first word of the next one had no room in it, given
+    the width of the lines around. Menus are never part of a paragraph.
+    """
+    least, most = WRAPPED_COLUMNS
+
+    def grouped(x: Column) -> Column:
+        def wrapped(i: Column) -> Column:
+            line, below = F.get(x, i), F.get(x, i + 1)
+            width = lambda of: F.when(~of["alone"], of["width"])
+            room = F.greatest(F.lit(least), width(F.get(x, i - 1)), width(line), width(below))
+            return ~line["alone"] & ~below["alone"] & (line["width"] + 1 + below["opening"] > room)
+
+        starts = F.filter(F.sequence(F.lit(0), F.size(x) - 1), lambda i: (i == 0) | ~wrapped(i - 1))
+        return once(starts, lambda s: F.transform(s, lambda first, k: F.transform(
+            F.slice(x, first + 1, F.coalesce(F.get(s, k + 1), F.size(x)) - first), lambda y: y["line"])))
+
+    return once(F.transform(lines, lambda x: F.struct(
+        x.alias("line"), F.length(x).alias("width"), F.length(F.regexp_extract(x, r"^\s*\S+", 0)).alias("opening"),
+        (~x.rlike(r"[^\x20\x09-\x0D]") | (F.length(x) > most) | menu_line(x)).alias("alone"))), grouped)
 
 
 def clean_lines(docs: DataFrame) -> DataFrame:
@@ -99,7 +134,8 @@ def clean_lines(docs: DataFrame) -> DataFrame:
         .withColumn("n_dup_lines", once(full_lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"))
         .withColumn("base_failed", (F.col("n_words") < LEAST_WORDS)
                     | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
-        .withColumn("clean_text", F.array_join(F.filter(lines, lambda x: ~failed_line(x)), "\n"))
+        .withColumn("clean_text", F.array_join(F.flatten(F.filter(
+            paragraphs(lines), lambda x: ~menu_line(x[0]) & ~failed_paragraph(F.array_join(x, " ")))), "\n"))
         .withColumn("kept_share", F.when(F.col("word_chars") > 0, chars(F.col("clean_text")) / F.col("word_chars")).otherwise(0.0))
         .withColumn("kept", ~F.col("base_failed") & (F.col("kept_share") >= LEAST_KEPT))
     )

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+import textwrap
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from keyflow.llm import langid, line_cleaning, mixing, quotations, surrogates, warc
 
 
@@ -28,6 +30,19 @@ def test_lines_without_prose_go(spark):
     assert not found[2].kept and found[3].n_words == 0 and found[3].base_failed and found[4].n_repeat_words == 45
 
 
+def test_prose_with_marks_or_wrapped_lines_stays(spark):
+    quotes = "Le loup « dort » sous le vieux toit et la pluie « tombe » toute la nuit sur la ville."
+    dots = "La col·lecció del museu i la il·lustració del llibre són a la mateixa sala."
+    long_words = "Internationally recognised meteorologists unanimously characterised yesterday's extraordinary precipitation "
+    wrapped = [textwrap.fill(long_words * 4 + "as unprecedented.", width) for width in (60, 66, 72)]
+    listed = "Home\nLatest news\nAbout the museum\nContact"
+    menu = "About us | Opening hours and tickets | Contact the museum | Jobs and internships"
+    texts = [quotes, dots, *wrapped, f"{menu}\n{wrapped[2]}\n\n{listed}\n{dots}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").select(F.struct("doc_id").alias("row"), "text")
+    found = {r.row.doc_id: r.clean_text for r in line_cleaning.clean_lines(docs).collect()}
+    assert [found[i] for i in range(5)] == texts[:5] and found[5] == f"{wrapped[2]}\n\n{dots}"
+
+
 def test_surrogates_are_consistent_distinct_and_in_format(spark):
     # Invented people and numbers.
     texts = [(i, f"Mr. John Wolf{'abcdefghij'[i % 10]} <j{i}@corp.test> at 10.0.{i}.7, +1 (984) 555-{1000 + i}") for i in range(300)]
