@@ -31,6 +31,8 @@ SAMPLE_CHARS = 2_000_000
 CALIBRATION_SHARE = 10
 #: A text is rejected beyond this multiple of the costliest texts (99.9th percentile) of its language.
 REJECTION_MARGIN = 1.8
+#: Steps in which the sample of a language grows, for each doubling of its share.
+DRAW_STEPS = 16
 #: Texts with fewer letters are too short to reject.
 LEAST_REJECTED_LETTERS = 40
 #: Letters that count as evidence in the score, so that long texts do not all score 1.
@@ -184,17 +186,25 @@ def score_texts(model: Model, texts: list[str | None]) -> tuple[np.ndarray, np.n
 
 
 def train(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> Model:
-    """Fit and calibrate on ``labelled`` (``doc_id``, ``text``, ``lang``); rows without text or label are left out.
+    """Fit and calibrate on ``labelled`` (``doc_id``, ``text``, ``lang``); rows without letters or label are left out.
 
-    Of each language about ``sample_chars`` characters are used, chosen by a hash
-    of the id and text; the driver gets the word counts of this sample only.
+    Of each language texts are taken in the order of a hash of id and text until
+    they have ``sample_chars`` characters; the first one is always fitted on. The
+    driver gets the word counts of this sample only.
     """
-    labelled = labelled.where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.sum(F.length("text")).alias("n")).collect()}
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 12) / F.lit(float(1 << 52))
-    shares = [F.when(F.col("lang") == x, F.lit(min(1.0, sample_chars / max(n, 1)))) for x, n in sizes.items()]
-    sample = labelled.where(draw < F.coalesce(*shares, F.lit(0.0))).withColumn(
-        "held", F.pmod(F.xxhash64("text", "doc_id"), F.lit(CALIBRATION_SHARE)) == 0).select("lang", "text", "held")
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 12)
+    # Steps are narrow where draws are low, so the last one adds little to the sample of a large language.
+    step = F.floor(F.log2(draw + F.lit(1)) * DRAW_STEPS)
+    sizes: dict[str, list] = {}
+    for r in labelled.groupBy("lang", step.alias("step")).agg(
+            F.sum(F.length("text")).alias("n"), F.min(draw).alias("first")).orderBy("lang", "step").collect():
+        taken = sizes.setdefault(r["lang"], [0, r["step"], r["first"]])
+        if taken[0] < sample_chars:
+            taken[:2] = taken[0] + r["n"], r["step"]
+    of_language = lambda i: F.coalesce(*(F.when(F.col("lang") == x, F.lit(taken[i])) for x, taken in sizes.items()), F.lit(-1))
+    sample = labelled.where(step <= of_language(1)).withColumn(
+        "held", (F.pmod(F.xxhash64("text", "doc_id"), F.lit(CALIBRATION_SHARE)) == 0) & (draw != of_language(2))).select("lang", "text", "held")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,7 +242,8 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     """Predict the language of each row of ``docs`` (``row``, ``text``), whole texts included.
 
     Null texts and texts without a letter get ``und``, score 0, and are rejected.
-    Ties go to the language that sorts first.
+    Ties go to the language that sorts first. A model without languages gives
+    ``und`` and score 0 to all texts, and rejects none that has letters.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
     schema = ", ".join([f"row {docs.schema['row'].dataType.simpleString()}", PREDICTIONS])
@@ -249,11 +260,11 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                 score = 1 / np.exp((lowest[:, None] - entropy) * evidence).sum(axis=1)
                 rejected = (lowest > model.limits[best]) & (letters >= LEAST_REJECTED_LETTERS)
             else:
-                best, lowest, score, rejected = np.zeros(len(letters), int), letters * 0.0, letters * 0.0, letters > 0
+                best, lowest, score, rejected = np.zeros(len(letters), int), letters * 0.0, letters * 0.0, letters < 0
             blank = (letters == 0) | (len(model.languages) == 0)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(names[np.where(blank, len(model.languages), best)].tolist(), pa.string()),
-                pa.array(np.where(blank, 0.0, score)), pa.array(lowest), pa.array(rejected | blank),
+                pa.array(np.where(blank, 0.0, score)), pa.array(lowest), pa.array(rejected | (letters == 0)),
             ], names=["row", "lang_pred", "score", "cross_entropy", "rejected"])
 
     return docs.select("row", "text").mapInArrow(predict, schema)

@@ -21,6 +21,20 @@ def test_languages_of_unseen_texts(spark):
     assert found == {1: ("en", False), 2: ("de", False), 3: ("und", True), 4: ("und", True), 5: ("und", True)}
 
 
+def test_no_text_is_rejected_without_labels(spark):
+    docs = spark.createDataFrame([(1, "the old wolf", None), (2, "12 !?", None)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "").collect()
+    assert [r.doc_id for r in kept] == [1]
+
+
+def test_every_language_is_learned_whatever_the_length_of_its_texts(spark):
+    said = {"en": "the rain falls on the old tin roof ", "de": "der regen fällt auf das alte dach "}
+    # Each text alone exceeds the sample.
+    rows = [(i, f"{said[lang]}{i} " * 40, lang) for lang in said for i in range(3)] + [(i, f"la lluvia {i} cae " * 40, f"l{i}") for i in range(20)]
+    model = langid.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_chars=100)
+    assert model.languages == sorted({lang for *_, lang in rows})
+
+
 def test_lines_without_prose_go(spark):
     prose = "The wolf that sleeps under the old tin roof hears rain all night long."
     texts = [(1, f"Home | News | About | Contact\n{prose}\n\n{prose}"), (2, "Home | News | Shop | Help | Contact | Search | Jobs"), (3, None), (4, "a b c d e " * 9)]
