@@ -20,24 +20,33 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.llm.given_names import GIVEN_NAMES
 from keyflow.session import materialize
 
-#: Common given names by gender and script; surrogates of given names come from the same list.
-GIVEN_NAMES = {
-    ("female", "latin"): "Anna Claire Elena Emma Julia Laura Linda Maria Marie Mary Patricia Sarah Sofia Susan",
-    ("male", "latin"): "Carlos Daniel David Hans James John Karl Louis Michael Paul Peter Pierre Robert Thomas",
-    ("female", "cyrillic"): "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    ("male", "cyrillic"): "Александр Андрей Дмитрий Иван Михаил Николай Павел Сергей",
-    ("female", "greek"): "Αικατερίνη Βασιλική Ελένη Μαρία Σοφία",
-    ("male", "greek"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος",
-}
+
+def any_of(words: list[str]) -> str:
+    """A pattern for any of the words that reads their common beginnings once."""
+    tree: dict = {}
+    for word in words:
+        node = tree
+        for letter in word:
+            node = node.setdefault(letter, {})
+        node[""] = {}
+
+    def pattern(node: dict) -> str:
+        rest = "|".join(letter + pattern(below) for letter, below in sorted(node.items()) if letter)
+        return f"(?:{rest}){'?' if '' in node else ''}" if rest else ""
+
+    return pattern(tree)
+
+
 #: Syllables from which family names are made, by script.
 FAMILY_SYLLABLES = {
     "latin": "bar ben cor dal den fer gor hal kel lan mar mon nor pel ras sel tor val ver wil",
     "cyrillic": "бар вел гор дан зор кал лев мар нор пет рог сав тар хол чер",
     "greek": "βασ γερ δαν καλ λαμ μαν νικ παπ ραλ σαρ τσα φιλ χρι",
 }
-_LISTED = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
+_LISTED = any_of([name for names in GIVEN_NAMES.values() for name in names.split()])
 _TITLE = r"(?:Mrs|Ms|Miss|Mr|Dr|Prof|Mme|Frau|Herr|Sra|Sr)\.? "
 
 COUNTRY_CODE = r"^\+\d{1,3}(?=\D)"
@@ -53,8 +62,14 @@ NAMES = (
     rf"(?<!\p{{L}})(?:{_LISTED})(?= \p{{Lu}}\p{{Ll}})",
     rf"(?<= )(?:(?<={_TITLE})|(?<=(?<!\p{{L}})(?:{_LISTED}) ))\p{{Lu}}\p{{Ll}}+(?:-\p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})",
 )
-SECRET = r"(?<=\")(?<=(?:token|secret|password|api_key) {0,2}[=:] {0,2}\")[^\"\s]{8,200}+(?=\")"
-EMAIL = r"(?<![^\s\"'<>(),:;\[\]])[^\s\"'<>(),:;\[\]@]{1,64}+@[\p{L}\d-]++(?:\.[\p{L}\d-]++)+"
+SECRET = r"(?<=\")(?<=(?:token|secret|password|api_key) {0,2}[=:] {0,2}\")[^\"\s]{8,}+(?=\")"
+#: Latin, Greek and Cyrillic letters. Scripts without spaces may touch an address that is written in these.
+_ALPHABETS = r"a-zA-Z\u00C0-\u052F\u1E00-\u1FFF"
+_LOCAL, _OTHER = rf"[{_ALPHABETS}\d._%+-]", rf"[\p{{L}}\p{{M}}&&[^{_ALPHABETS}]]"
+EMAIL = (
+    rf"(?:(?<!{_LOCAL}){_LOCAL}++|(?<!{_OTHER}){_OTHER}++)@"
+    rf"(?:[\p{{L}}\p{{M}}\d-]++\.)+(?:[{_ALPHABETS}\d-]++|{_OTHER}++)"
+)
 ANY_ENTITY = rf"(?=[\d+(])(?:{'|'.join(DIGITS)})|(?=\p{{Lu}})(?:{'|'.join(NAMES)})|{SECRET}|{EMAIL}"
 #: After so many draws a surrogate may grow longer than the entity.
 DRAWS_IN_FORMAT = 6
@@ -74,7 +89,7 @@ def kind_of(entity: Column) -> Column:
 def _pick(options: str, seed: Column, part: int) -> Column:
     """One of the words in ``options`` for this seed."""
     words = options.split()
-    return F.element_at(F.array(*map(F.lit, words)), (F.pmod(F.xxhash64(seed, F.lit(part)), F.lit(len(words))) + 1).cast("int"))
+    return F.element_at(F.split(F.lit(" ".join(words)), " "), (F.pmod(F.xxhash64(seed, F.lit(part)), F.lit(len(words))) + 1).cast("int"))
 
 
 def _digits(seed: Column, n: Column) -> Column:
@@ -123,7 +138,7 @@ def surrogate(entity: Column, kind: Column, seed: Column, draw: Column) -> Colum
     email = F.concat(_letters(seed, F.lower(F.split_part(entity, F.lit("@"), F.lit(1)))), F.lit("@"),
                      _pick("example.com example.org example.net", seed, -1))
     script = F.when(entity.rlike(r"\p{IsCyrillic}"), "cyrillic").when(entity.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
-    given = reduce(lambda rest, x: rest.when(entity.rlike(f"^({x[1].replace(' ', '|')})$"), F.concat(
+    given = reduce(lambda rest, x: rest.when(entity.rlike(f"^{any_of(x[1].split())}$"), F.concat(
         _pick(x[1], seed, 0), F.when(draw > 0, F.concat(F.lit("-"), _pick(x[1], seed, 1))).otherwise(F.lit("")))),
         GIVEN_NAMES.items(), F.when(F.lit(False), entity))
     family = reduce(lambda rest, x: rest.when(script == x[0], F.initcap(F.concat(*(_pick(x[1], seed, i) for i in range(4))))),

@@ -70,6 +70,19 @@ def test_surrogates_are_consistent_distinct_and_in_format(spark):
     assert safe[301] is None and safe[302] == "version 1.2.3 of 2024"
 
 
+def test_personal_data_is_found_in_any_surroundings(spark):
+    # Invented people, addresses and credentials.
+    texts = [f"https://news.test/out?id={'x7' * 50}&to=jane.roe@corp.test&ok", "请联系jane.roe@corp.test谢谢", f'token = "{"eyJh.bGci" * 60}"',
+             "Yesterday Jennifer Brown called.", "Вчера Людмила Волкова звонила.", "写信给 张三@例子.中国 吧"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").select(F.struct("doc_id").alias("row"), "text")
+    found = {r.row.doc_id: r for r in surrogates.replace_entities(docs, "k").collect()}
+    assert [found[i].entities for i in range(6)] == [1, 1, 1, 2, 2, 1]
+    around = [(texts[0].split("jane")[0], "&ok"), ("请联系", "谢谢"), ('token = "', '"'), ("Yesterday ", " called."), ("Вчера ", " звонила."), ("写信给 ", " 吧")]
+    for i, (before, after) in enumerate(around):
+        assert found[i].safe_text.startswith(before) and found[i].safe_text.endswith(after)
+        assert not re.search("jane|eyJh|Jennifer|Brown|Людмила|Волкова|张三", found[i].safe_text)
+
+
 def test_targets_share_by_weight_up_to_their_limits(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 100), ("c", 1000), (None, 0)], "source string, source_size long")
     got = {r.source: round(r.target, 6) for r in mixing.source_targets(sizes).collect()}
