@@ -2,12 +2,12 @@
 
 Quoted lines are told from own ones by their markers, level by level. Own and
 quoted passages are normalised and hashed; a passage quoted at the first level
-points to the first message of its forum that wrote it. The message with most of
+points to the latest earlier message of its forum that wrote it. The message with most of
 the quoted text is the parent. Chains of parents give every message the root of
 its conversation and its depth, and the text that remains has no quotes.
 
-A passage is grouped to one row before it is joined, so a line that a third of
-all messages share adds one row for each quotation, not one for each pair.
+Quotations and passages are walked in the order sent, so a line that a third of
+all messages share adds one row for each message, not one for each pair.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.operators.joins import asof_join
 from keyflow.session import materialize
 
 #: Quote markers at the start of a line: one ">" for each level, with or without spaces.
@@ -54,13 +55,14 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         .withColumn("passages", passages(F.col("text"))).drop("text"), "messages")
     said = lines.select("forum", "message", F.explode("passages").alias("p")).select(
         "forum", "message", "p.level", F.length("p.line").alias("chars"), F.trim(normalised(F.col("p.line"))).alias("words")
-    ).where("words != ''").withColumn("passage", F.xxhash64("words")).drop("words")
-    first = said.where("level = 0").groupBy("forum", "passage").agg(F.min("message").alias("parent"))
-    quoted = said.where("level = 1").groupBy("forum", "message", "passage").agg(F.sum("chars").alias("chars"))
+    ).where("words != ''").withColumn("passage", F.xxhash64("forum", "words")).drop("words")
+    written = said.where("level = 0").select("passage", "message", F.col("message").alias("sent")).distinct()
+    # A message does not quote itself.
+    quoted = said.where("level = 1").groupBy("forum", "message", "passage").agg(F.sum("chars").alias("chars")).withColumn(
+        "sent", F.col("message") - 1)
     parents = (
-        quoted.withColumnRenamed("forum", "in_forum").withColumnRenamed("passage", "quoted")
-        .join(first, F.col("in_forum").eqNullSafe(F.col("forum")) & (F.col("quoted") == F.col("passage")))
-        .where("parent < message").groupBy("forum", "message", "parent").agg(F.sum("chars").alias("chars"))
+        asof_join(quoted, written, "passage", "sent", ["message"], ["message"], ["message"])
+        .withColumn("parent", F.col("version.message")).where("parent is not null").groupBy("forum", "message", "parent").agg(F.sum("chars").alias("chars"))
         .groupBy(F.col("forum").alias("in_forum"), F.col("message").alias("reply")).agg(
             F.max(F.struct("chars", "parent")).alias("best"))
     )

@@ -123,3 +123,11 @@ def test_replies_find_what_they_quote(spark):
         spark.createDataFrame(rows, "forum long, message long, text string")).collect()}
     assert got == {1: (1, 0, None, "Is the roof dry?\nAsk Wolf."), 2: (2, 0, None, "Unrelated."), 3: (1, 1, 1, "It is."),
                    4: (1, 2, 3, "Good."), 5: (5, 0, None, ""), 6: (6, 0, None, "Which?")}
+
+
+def test_replies_follow_the_latest_message_with_a_passage(spark):
+    # Two invented threads with the same answer; the last message also repeats what it quotes.
+    rows = [(1, 5, "Merged, thanks."), (1, 800, "Is the roof dry?"), (1, 900, "> Is the roof dry?\nMerged, thanks."), (1, 901, "> Merged, thanks.\nMerged, thanks.")]
+    got = {r.message: (r.root, r.parent) for r in quotations.conversations(
+        spark.createDataFrame(rows, "forum long, message long, text string")).collect()}
+    assert got == {5: (5, None), 800: (800, None), 900: (800, 800), 901: (800, 900)}
