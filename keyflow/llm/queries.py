@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import decontamination, langid, line_cleaning, mixing, phrase_parsing, reference_factors, signature_join, surrogates, warc
+from keyflow.llm import (
+    decontamination, divergence, langid, line_cleaning, mixing, phrase_parsing,
+    prefix_trie, reference_factors, sharding, signature_join, surrogates, warc)
 from keyflow.session import fresh_path
 
 
@@ -80,3 +82,28 @@ def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal data replaced by surrogates."""
     return surrogates.replace_entities(documents(spark, tables_dir), key="corpus").select("row.doc_id", "entities", F.col("safe_text").alias("text"))
+
+
+def shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of every document, of 24 with about equal bytes, and its place there."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    sized = table(spark, tables_dir, "documents").select("doc_id", (F.length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    key = F.struct("doc_id", "text_crc32")
+    placed = sharding.deal(sized.select(key.alias("row"), key.alias("key"), "size"), 24, fresh_path(spark, "slot-map"))
+    return placed.select(
+        "row.doc_id", "size", "row.text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set them apart."""
+    return divergence.audit(table(spark, tables_dir, "documents"))
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every beginning of the conversations, what keeping it once would save, and who ends there."""
+    text_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    trie = prefix_trie.build_trie(turns.withColumn("size", text_bytes), conversations)
+    return trie.nodes.join(prefix_trie.end_digests(trie.ends), "ending", "left").select(
+        F.col("conversation").alias("conv_id"), "depth", F.col("parent").alias("parent_conv_id"), "n_convs", "n_children", "n_leaves",
+        F.col("saved").alias("saved_tokens"), F.coalesce("ends_sha256", F.sha2(F.lit(b""), 256)).alias("ends_sha256"))
