@@ -5,8 +5,11 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+_MARKER = "folder string, label long"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and materialised intermediates.
@@ -51,3 +54,34 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def publish(df: DataFrame, path: str, label: int = 0) -> DataFrame:
+    """Store ``df`` as the current table of ``path``, as a whole or not at all.
+
+    The rows go to a new folder. A marker of one row, written last, then names that
+    folder, so a crash at any point leaves no half-written table to be read.
+    """
+    spark = df.sparkSession
+    folder = uuid.uuid4().hex
+    df.write.parquet(f"{path}/{folder}")
+    spark.createDataFrame([(folder, label)], _MARKER).coalesce(1).write.mode("overwrite").parquet(f"{path}/current")
+    return spark.read.parquet(f"{path}/{folder}")
+
+
+def published(spark: SparkSession, path: str) -> tuple[DataFrame, int] | None:
+    """The current table of ``path`` and its label, or None before the first was published."""
+    marker = read_if_there(spark, f"{path}/current", _MARKER)
+    named = marker.first() if marker is not None else None
+    return (spark.read.parquet(f"{path}/{named['folder']}"), named["label"]) if named else None
+
+
+def read_if_there(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where no file was ever written."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

@@ -106,10 +106,31 @@ def records(df: DataFrame, columns: Iterable[str | Column] | None = None) -> Dat
         if rid not in names:
             cols.append(rid)
     if df.isStreaming:
-        return df.select(*cols).dropDuplicates(RECORD_ID)
+        return _unseen(df.select(*cols))
     return df.select(*cols).repartition(*RECORD_ID).distinct()
 
 
+#: Offsets of a log partition whose arrival one state row remembers.
+OFFSETS_PER_STATE = 1 << 16
+
+
+def _unseen(df: DataFrame) -> DataFrame:
+    """A stream's records without those that arrived before, however long ago.
+
+    Seen offsets are kept as ranges for each stretch of a partition. Times pass the
+    state function as microseconds, so the session's time zone doesn't matter.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from keyflow.streaming.state import SEEN_STATE, unseen
+
+    times = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)]
+    plain = df.withColumns({c: F.unix_micros(c) for c in times} | {"_stretch": F.floor(F.col("offset") / OFFSETS_PER_STATE)})
+    new = plain.groupBy("partition", "_stretch").applyInPandasWithState(
+        unseen, plain.schema, SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
+    return new.select(*[F.timestamp_micros(c).alias(c) if c in times else c for c in df.columns])
+
+
 def log_scan(df: DataFrame) -> DataFrame:
     """Each record exactly once with its envelope unchanged (null keys and values kept)."""
     return records(df, ["key", "value", "partition", "offset", "timestamp"])

@@ -1,57 +1,39 @@
-"""Upserting a batch of new records into an existing aggregate table, once per batch id.
+"""Adding a batch of new records to an existing table of totals, once per batch id.
 
-The tables are :class:`~keyflow.streaming.sinks.KeyedTable` instances: only
-the key buckets a batch touches are rewritten, and a batch id that was already
-applied (fully or partly) leaves the table unchanged. These functions serve
-``foreachBatch`` of a stream as well as scheduled batch loads.
+The tables are update logs (see :mod:`keyflow.streaming.sinks`): a batch writes the rows
+it changes, and applying it again changes nothing. These functions serve
+``foreachBatch`` of a stream as well as scheduled loads.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.times import iso_instant
 from keyflow.functions.transactions import balance_json
 from keyflow.plans.balances import balance_totals, counted_transactions, transaction_quarantine
 from keyflow.plans.words import word_count_unicode
-from keyflow.streaming.sinks import KeyedTable
+from keyflow.streaming.sinks import latest_updates, merge_updates
 
 
-def _sum(cols: list[str]):
-    return [(F.coalesce(F.col(f"old_{c}"), F.lit(0)) + F.coalesce(F.col(f"new_{c}"), F.lit(0))).cast("long").alias(c) for c in cols]
+def _added(name: str, old: Column, new: Column) -> Column:
+    """Counts and sums add up; of two times the later one stays."""
+    return F.greatest(old, new) if name == "time" else (F.coalesce(old, F.lit(0)) + F.coalesce(new, F.lit(0))).cast("long")
 
 
-def word_count_table(spark: SparkSession, path: str, buckets: int = 64) -> KeyedTable:
-    """The Unicode word-count table kept at ``path`` (word, count)."""
-    return KeyedTable(spark, path, "word", buckets)
+def merge_word_counts(path: str, lines: DataFrame, batch_id: int) -> None:
+    """Add the Unicode word counts of a batch of text records to the table at ``path`` (word, count)."""
+    merge_updates(path, ["word"], word_count_unicode(lines), batch_id, _added)
 
 
-def merge_word_counts(table: KeyedTable, lines: DataFrame, batch_id: int) -> bool:
-    """Add the Unicode word counts of a batch of text records; False if the batch was applied before."""
-    return table.merge(word_count_unicode(lines), batch_id, _sum)
-
-
-def balance_table(spark: SparkSession, path: str, buckets: int = 64) -> KeyedTable:
-    """The balance table kept at ``path`` (key, count, balance, time)."""
-    return KeyedTable(spark, path, "key", buckets)
-
-
-def _balances(cols: list[str]):
-    return [
-        (F.coalesce(F.col("old_count"), F.lit(0)) + F.coalesce(F.col("new_count"), F.lit(0))).cast("long").alias("count"),
-        (F.coalesce(F.col("old_balance"), F.lit(0)) + F.coalesce(F.col("new_balance"), F.lit(0))).cast("long").alias("balance"),
-        F.greatest(F.col("old_time"), F.col("new_time")).alias("time"),
-    ]
-
-
-def merge_balances(table: KeyedTable, transactions: DataFrame, batch_id: int, quarantine_path: str | None = None) -> bool:
-    """Add a batch of transactions to the balance table; bad records of the batch go to quarantine."""
+def merge_balances(path: str, transactions: DataFrame, batch_id: int, quarantine_path: str | None = None) -> None:
+    """Add a batch of transactions to the balance table at ``path``; its bad records go to quarantine."""
     if quarantine_path:
         transaction_quarantine(transactions).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-    return table.merge(balance_totals(counted_transactions(transactions)), batch_id, _balances)
+    merge_updates(path, ["key"], balance_totals(counted_transactions(transactions)), batch_id, _added)
 
 
-def balance_values(table: KeyedTable) -> DataFrame:
-    """The balance table as published: (key, compact JSON)."""
-    return table.read().select("key", balance_json("count", "balance", iso_instant("time")).alias("value"))
+def balance_values(spark: SparkSession, path: str) -> DataFrame:
+    """The balance table at ``path`` as published: (key, compact JSON)."""
+    return latest_updates(spark, path, ["key"]).select("key", balance_json("count", "balance", iso_instant("time")).alias("value"))

@@ -8,14 +8,15 @@ Outputs are update logs (see :mod:`keyflow.streaming.sinks`) written from
 ``foreachBatch`` with one overwrite per batch id, so a batch replayed after a
 failure between its write and its commit changes nothing.
 
-Redelivered copies of a record are dropped with streaming deduplication on
-``(partition, offset)``; its state holds one entry per record id, so for large
-logs the RocksDB state store provider is selected when none is configured.
+Redelivered copies of a record are dropped by ``(partition, offset)``, whose state
+holds ranges of offsets. The RocksDB state store is selected when none is configured.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,8 +24,10 @@ from keyflow.functions.codecs import decimal_text, long_bytes, utf8_bytes
 from keyflow.functions.text import words
 from keyflow.functions.times import iso_instant
 from keyflow.functions.transactions import bad_transaction, balance_json, event_time, json_fields, lenient_amount
+from keyflow.operators.aggregates import running_aggregate
+from keyflow.session import publish, published
 from keyflow.sources.logs import read_log_stream, records
-from keyflow.streaming.sinks import update_log_writer
+from keyflow.streaming.sinks import BATCH_COLUMN, compact_updates, latest_updates, update_log_writer, write_batch
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -107,7 +110,7 @@ def start_word_count_stream(
 
     q1 = _start(
         counts, f"{app_name}-counts", f"{checkpoint_path}/{app_name}/counts",
-        update_log_writer(f"{output_path}/{app_name}/updates", shaped), "update", available_now,
+        update_log_writer(f"{output_path}/{app_name}/updates", shaped, ["word"]), "update", available_now,
     )
     bad = records(log.where(F.col("value").isNull()), ["key", "timestamp"]).select(
         "partition", "offset", "timestamp", "key", F.lit("null value").alias("reason")
@@ -116,6 +119,30 @@ def start_word_count_stream(
     return [q1, q2]
 
 
+def _counted(transactions: DataFrame, strict: bool = False, wall_clock: bool = False) -> DataFrame:
+    """Counted transactions of a stream; with ``strict``, a bad one raises an error instead of being left out."""
+    decoded = transactions.select("partition", "offset", "key", "value", json_fields("value").alias("_j")).withColumn(
+        "bad", bad_transaction(F.col("value"), F.col("_j")))
+    amount = lenient_amount(F.col("_j.amount"))
+    if strict:
+        place = F.format_string("bad transaction at partition %d offset %d: %s", "partition", "offset", "bad")
+        amount = F.when(F.col("bad").isNull(), amount).otherwise(F.raise_error(place).cast("long"))
+    else:
+        decoded = decoded.where(F.col("bad").isNull())
+    time = F.current_timestamp() if wall_clock else event_time(F.col("_j.time"))
+    return decoded.select("partition", "offset", "key", amount.alias("amount"), time.alias("event_time"))
+
+
+def _bad_transactions_query(
+    given: DataFrame, app_name: str, output_path: str, checkpoint_path: str, available_now: bool
+) -> StreamingQuery:
+    # Only bad records, so there are few offsets to remember.
+    reason = bad_transaction("value")
+    bad = records(given.where(reason.isNotNull()), ["key", "value"]).select(
+        "partition", "offset", "key", "value", reason.alias("reason"))
+    return _quarantine_query(bad, app_name, output_path, checkpoint_path, available_now)
+
+
 def start_balance_stream(
     spark: SparkSession,
     app_name: str,
@@ -125,29 +152,31 @@ def start_balance_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     wall_clock: bool = False,
+    on_error: str = "quarantine",
 ) -> list[StreamingQuery]:
     """Exactly-once account balances: ``<output>/<app name>/updates`` holds (key, JSON value) per touched account.
 
     An account's time is its greatest event time or, with ``wall_clock``, the start of
     the micro-batch that applied its last transaction.
 
-    Input positions, the deduplication state and the per-account totals are
+    Input positions, the record ids seen and the per-account totals are
     committed together in the checkpoint; the output of a batch is an
     overwrite keyed by its batch id, so failures anywhere neither lose nor
     double a transaction.
+
+    Bad records go to ``<output>/<app name>/quarantine``. With ``on_error="fail"``, the
+    micro-batch of a bad record fails as a whole instead: the query stops with an error
+    that names the record, none of the batch counts, and a restart stops there again
+    until the record is gone from the input.
     """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError(f"on_error is quarantine or fail, not {on_error!r}")
     use_rocksdb_state(spark)
     log = read_log_stream(spark, input_path, max_files_per_trigger=max_files_per_trigger)
     given = log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    decoded = records(given, ["key", "value"]).select(
-        "partition", "offset", "key", "value", json_fields("value").alias("_j"),
-        bad_transaction("value").alias("bad"),
-    )
-    counted = decoded.where(F.col("bad").isNull()).select(
-        "key", lenient_amount(F.col("_j.amount")).alias("amount"), (F.current_timestamp() if wall_clock else event_time(F.col("_j.time"))).alias("event_time")
-    )
+    counted = _counted(records(given, ["key", "value"]), on_error == "fail", wall_clock)
     totals = counted.groupBy("key").agg(
-        F.count(F.lit(1)).alias("count"), F.sum("amount").cast("long").alias("balance"),
+        F.count("amount").alias("count"), F.sum("amount").cast("long").alias("balance"),
         F.max("event_time").alias("time"),
     )
 
@@ -156,14 +185,11 @@ def start_balance_stream(
 
     q1 = _start(
         totals, f"{app_name}-balances", f"{checkpoint_path}/{app_name}/balances",
-        update_log_writer(f"{output_path}/{app_name}/updates", shaped), "update", available_now,
-    )
-    reason = bad_transaction("value")
-    bad = records(given.where(reason.isNotNull()), ["key", "value"]).select(
-        "partition", "offset", "key", "value", reason.alias("reason")
+        update_log_writer(f"{output_path}/{app_name}/updates", shaped, ["key"]), "update", available_now,
     )
-    q2 = _quarantine_query(bad, app_name, output_path, checkpoint_path, available_now)
-    return [q1, q2]
+    if on_error == "fail":
+        return [q1]
+    return [q1, _bad_transactions_query(given, app_name, output_path, checkpoint_path, available_now)]
 
 
 def start_user_table_stream(
@@ -174,41 +200,28 @@ def start_user_table_stream(
     checkpoint_path: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    buckets: int = 64,
 ) -> StreamingQuery:
     """Maintain the current user table from the changelog stream.
 
     Streaming state keeps the latest record per user (greatest offset, so a
-    redelivered copy changes nothing); each micro-batch merges the users it
-    changed into the keyed table at ``<output>/<app name>/table``: upserts replace the
-    row, deletes remove it. The merge is idempotent per batch id.
+    redelivered copy changes nothing). Each micro-batch writes the users it changed to
+    ``<output>/<app name>/updates``; deleted ones are marked. ``latest_updates`` by
+    ``key`` gives the table.
     """
-    from keyflow.streaming.sinks import KeyedTable
-
+    use_rocksdb_state(spark)
     log = read_log_stream(spark, input_path, max_files_per_trigger=max_files_per_trigger)
     latest = (
         log.where(F.col("key").isNotNull())
         .groupBy("key")
         .agg(F.max_by(F.struct("value", "partition", "offset", "timestamp"), "offset").alias("_l"))
     )
-    table_path = f"{output_path}/{app_name}/table"
 
-    def merge(df: DataFrame, batch_id: int) -> None:
-        batch = df.select(
-            "key", F.col("_l.value").alias("value"), F.col("_l.partition").alias("partition"),
-            F.col("_l.offset").alias("offset"), F.col("_l.timestamp").alias("timestamp"),
-        )
-        table = KeyedTable(df.sparkSession, table_path, "key", buckets)
-        newer = F.col("new_offset").isNotNull()
-        table.merge(
-            batch,
-            batch_id,
-            lambda cols: [F.when(newer, F.col(f"new_{c}")).otherwise(F.col(f"old_{c}")).alias(c) for c in cols],
-            delete=F.col("offset").isNotNull() & F.col("value").isNull(),
-        )
+    def shaped(df: DataFrame) -> DataFrame:
+        return df.select("key", "_l.*", F.col("_l.value").isNull().alias("deleted"))
 
     return _start(
-        latest, f"{app_name}-users", f"{checkpoint_path}/{app_name}/users", merge, "update", available_now
+        latest, f"{app_name}-users", f"{checkpoint_path}/{app_name}/users",
+        update_log_writer(f"{output_path}/{app_name}/updates", shaped, ["key"]), "update", available_now,
     )
 
 
@@ -225,10 +238,10 @@ def start_preference_stream(
     """Streaming colour counts with retractions.
 
     Each user's current colour is keyed state (``applyInPandasWithState``),
-    which turns accepted votes into signed changes; a streaming sum per colour
-    then emits, per micro-batch, the new count of every colour it touched,
-    zero included, to ``<output>/<app name>/updates`` as (colour, count text). Micro-batches
-    must follow the vote order (timestamp, partition, offset).
+    which turns accepted votes into signed changes, summed per colour. Each micro-batch
+    writes the new count of every colour whose count changed, zero included, to
+    ``<output>/<app name>/updates`` as (colour, count text). Micro-batches must follow the
+    vote order (timestamp, partition, offset).
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -251,13 +264,17 @@ def start_preference_stream(
     )
     counts = deltas.groupBy("colour").agg(F.sum("delta").cast("long").alias("count"))
 
-    def shaped(df: DataFrame) -> DataFrame:
-        return df.select("colour", decimal_text("count").alias("count"))
+    updates = f"{output_path}/{app_name}/updates"
 
-    q1 = _start(
-        counts, f"{app_name}-colours", f"{checkpoint_path}/{app_name}/colours",
-        update_log_writer(f"{output_path}/{app_name}/updates", shaped), "update", available_now,
-    )
+    def write_changed(df: DataFrame, batch_id: int) -> None:
+        counted = df.select("colour", decimal_text("count").alias("count"))
+        before = latest_updates(df.sparkSession, updates, ["colour"], before=batch_id)
+        if before is not None:
+            counted = counted.join(before, ["colour", "count"], "left_anti")
+        write_batch(counted, batch_id, updates)
+        compact_updates(df.sparkSession, updates, ["colour"], batch_id)
+
+    q1 = _start(counts, f"{app_name}-colours", f"{checkpoint_path}/{app_name}/colours", write_changed, "update", available_now)
     rejected = records(log, ["value"]).where(bad_vote("value").isNotNull()).select(
         "partition", "offset", "value", bad_vote("value").alias("reason")
     )
@@ -277,13 +294,12 @@ def start_enrichment_replay(
 ) -> StreamingQuery:
     """Stream purchases from the start against the user table loaded before the stream begins.
 
-    The user table is built from the changelog and written as a snapshot at
-    ``<checkpoint>/<app_name>/users`` before the first micro-batch (a restart
-    reuses it). Each micro-batch is joined once and both outputs are written
-    in one pass to ``<output>/enriched/batch_id=<n>/output=left|inner``.
+    The user table is built from the changelog and published as a whole under
+    ``<checkpoint>/<app_name>/users`` before the first micro-batch. A restart uses the
+    same table; one after a crash while it was written builds it again. Each
+    micro-batch is joined once and both outputs are written in one pass to
+    ``<output>/<app name>/enriched/batch_id=<n>/output=left|inner``.
     """
-    from pyspark.sql.utils import AnalysisException
-
     from keyflow.operators.joins import lookup_join
     from keyflow.plans.enrichment import both_outputs, current_user_table
     from keyflow.sources.logs import read_log
@@ -291,16 +307,14 @@ def start_enrichment_replay(
 
     use_rocksdb_state(spark)
     snapshot = f"{checkpoint_path}/{app_name}/users"
-    try:
-        spark.read.parquet(snapshot).limit(1).collect()
-    except AnalysisException:
-        current_user_table(read_log(spark, users_path)).select("key", "value").write.parquet(snapshot)
+    if published(spark, snapshot) is None:
+        publish(current_user_table(read_log(spark, users_path)).select("key", "value"), snapshot)
 
     log = read_log_stream(spark, purchases_path, max_files_per_trigger=max_files_per_trigger)
     purchases = records(log, ["key", "value"]).where(F.col("key").isNotNull() & F.col("value").isNotNull())
 
     def enrich(df: DataFrame, batch_id: int) -> None:
-        users = df.sparkSession.read.parquet(snapshot).alias("u")
+        users = published(df.sparkSession, snapshot)[0].alias("u")
         joined = lookup_join(df.alias("p"), users, "key", "key", how="left")
         matched = F.col("u.key").isNotNull()
         enriched = joined.select(
@@ -327,53 +341,46 @@ def start_enrichment_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     max_bytes_per_trigger: int | None = None,
+    keep: dt.timedelta | None = None,
 ) -> StreamingQuery:
-    """Enrich purchases against a live user table that changes while they stream.
+    """Enrich purchases with the user version of their time, while both logs stream in.
 
-    Purchases and user changes are merged per user in keyed state; each
-    purchase sees the user's latest change up to its time (a change applies
-    before a purchase with the same time). Both streams must arrive in time
-    order across micro-batches. Outputs as in :func:`start_enrichment_replay`.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
+    Either log may run ahead of the other. A purchase is enriched at once with what is
+    known and again when a user change arrives late that applies to it, so what stands
+    once both logs are read is the as-of join, whatever the order of arrival.
 
-    from keyflow.plans.enrichment import both_outputs
-    from keyflow.streaming.state import ENRICHED, USER_STATE, enrich_in_order
+    All changes and purchases stay in keyed state; with ``keep``, a purchase leaves it
+    that long after it arrived and is final from then on. Answers go to
+    ``<output>/<app name>/answers``; :func:`read_live_enrichment` gives those that stand.
+    """
+    from keyflow.streaming.state import ENRICHED, LiveEnrichment
 
     use_rocksdb_state(spark)
-    purchases = records(
-        read_log_stream(spark, purchases_path, max_files_per_trigger=max_files_per_trigger,
-        max_bytes_per_trigger=max_bytes_per_trigger), ["key", "value", "timestamp"]
-    ).where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    changes = read_log_stream(spark, users_path, max_files_per_trigger=max_files_per_trigger,
-        max_bytes_per_trigger=max_bytes_per_trigger).where(
-        F.col("key").isNotNull()
-    )
 
-    def shape(df: DataFrame, side: int) -> DataFrame:
-        return df.select(
-            "key", F.lit(side).alias("side"), F.unix_micros("timestamp").alias("ts"), "partition", "offset", "value"
-        )
+    def read(path: str, side: int) -> DataFrame:
+        log = read_log_stream(spark, path, max_files_per_trigger=max_files_per_trigger, max_bytes_per_trigger=max_bytes_per_trigger)
+        return log.where(F.col("key").isNotNull() & (F.lit(side == 0) | F.col("value").isNotNull())).select(
+            "key", F.lit(side).alias("side"), F.unix_micros("timestamp").alias("ts"), "partition", "offset", "value")
 
-    merged = shape(changes, 0).unionByName(shape(purchases, 1))
-    enriched = merged.groupBy("key").applyInPandasWithState(
-        enrich_in_order, ENRICHED, USER_STATE, "append", GroupStateTimeout.NoTimeout
+    keep_ms = None if keep is None else int(keep.total_seconds() * 1000)
+    answers = read(users_path, 0).unionByName(read(purchases_path, 1)).groupBy("key").transformWithStateInPandas(
+        LiveEnrichment(keep_ms), ENRICHED, "append", "None" if keep is None else "ProcessingTime")
+    return _start(
+        answers, f"{app_name}-live", f"{checkpoint_path}/{app_name}/live",
+        update_log_writer(f"{output_path}/{app_name}/answers", keys=["partition", "offset"]), "append", available_now,
     )
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        both_outputs(df).write.mode("overwrite").partitionBy("output").parquet(
-            f"{output_path}/{app_name}/enriched/batch_id={batch_id}"
-        )
 
-    return _start(
-        enriched, f"{app_name}-live", f"{checkpoint_path}/{app_name}/live", write, "append", available_now
-    )
+def read_live_enrichment(spark: SparkSession, output_path: str) -> DataFrame:
+    """The answers of :func:`start_enrichment_stream` that stand: output, partition, offset, key, value."""
+    from keyflow.plans.enrichment import both_outputs
+
+    return both_outputs(latest_updates(spark, f"{output_path}/answers", ["partition", "offset"]))
 
 
 def read_enriched(spark: SparkSession, output_path: str) -> DataFrame:
-    """Rows written by the enrichment streams: output, partition, offset, key, value."""
-    rows = spark.read.parquet(f"{output_path}/enriched")
-    return rows.select("output", "partition", "offset", "key", "value").distinct()
+    """Rows written by the enrichment replay: output, partition, offset, key, value."""
+    return spark.read.parquet(f"{output_path}/enriched").select("output", "partition", "offset", "key", "value")
 
 
 def start_log_scan_stream(
@@ -406,6 +413,37 @@ def start_log_scan_stream(
     return w.start()
 
 
+def _running_updates_writer(
+    path: str, keys: list[str], order: list[str], aggs: list[tuple[str, str, Column | str]], columns: list[str]
+):
+    """A ``foreachBatch`` function that writes the totals of a key after each of its rows.
+
+    Totals within the micro-batch come from the chunked running aggregate, which
+    spreads a frequent key over all tasks. The key's totals of earlier batches, kept in
+    the update log ``<path>/totals``, are added.
+    """
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        running = running_aggregate(df, keys=keys, order=order, aggs=aggs)
+        before = latest_updates(spark, f"{path}/totals", keys, before=batch_id)
+        if before is not None:
+            old = before.select(*keys, *[F.col(name).alias(f"_old_{name}") for name, *_ in aggs])
+            added = {
+                name: F.greatest(name, f"_old_{name}") if kind == "max" else F.col(name) + F.coalesce(f"_old_{name}", F.lit(0))
+                for name, kind, _ in aggs
+            }
+            running = running.join(old, keys, "left").withColumns(added)
+        write_batch(running.select(*columns), batch_id, f"{path}/updates")
+        # The last row of a key has its totals; they are read from what was just written.
+        written = spark.read.parquet(f"{path}/updates/{BATCH_COLUMN}={batch_id}")
+        last = F.max_by(F.struct(*[name for name, *_ in aggs]), F.col(aggs[0][0])).alias("_last")
+        write_batch(written.groupBy(*keys).agg(last).select(*keys, "_last.*"), batch_id, f"{path}/totals")
+        compact_updates(spark, f"{path}/totals", keys, batch_id)
+
+    return write
+
+
 def start_word_updates_stream(
     spark: SparkSession,
     app_name: str,
@@ -419,33 +457,20 @@ def start_word_updates_stream(
 ) -> StreamingQuery:
     """Emit every intermediate word count as lines stream in: one row per token occurrence.
 
-    The running count of each word is keyed state; rows of a micro-batch are
-    ordered by (timestamp, partition, offset, position) inside each word, so
-    the stream equals the batch updates when micro-batches follow line time.
+    Rows of a micro-batch are counted in (timestamp, partition, offset, position) order,
+    so the stream equals the batch updates when micro-batches follow line time.
     Output: ``<output>/<app name>/updates/batch_id=<n>`` with partition, offset,
     position, word, count.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    from keyflow.streaming.state import WORD_STATE, WORD_UPDATES, count_occurrences
-
     use_rocksdb_state(spark)
     log = read_log_stream(spark, input_path, max_files_per_trigger=max_files_per_trigger,
         max_bytes_per_trigger=max_bytes_per_trigger)
     lines = records(log, ["value", "timestamp"]).where(F.col("value").isNotNull())
-    tokens = lines.select(
-        F.unix_micros("timestamp").alias("ts"),
-        "partition",
-        "offset",
-        F.posexplode(words("value", alphabet)).alias("position", "word"),
-    )
-    updates = tokens.groupBy("word").applyInPandasWithState(
-        count_occurrences, WORD_UPDATES, WORD_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return _start(
-        updates, f"{app_name}-updates", f"{checkpoint_path}/{app_name}/updates",
-        update_log_writer(f"{output_path}/{app_name}/updates"), "append", available_now,
-    )
+    tokens = lines.select("timestamp", "partition", "offset", F.posexplode(words("value", alphabet)).alias("position", "word"))
+    writer = _running_updates_writer(
+        f"{output_path}/{app_name}", ["word"], ["timestamp", "partition", "offset", "position"],
+        [("count", "count", F.lit(1))], ["partition", "offset", "position", "word", "count"])
+    return _start(tokens, f"{app_name}-updates", f"{checkpoint_path}/{app_name}/updates", writer, "append", available_now)
 
 
 def start_balance_updates_stream(
@@ -457,40 +482,22 @@ def start_balance_updates_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     max_bytes_per_trigger: int | None = None,
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Every intermediate account balance as transactions stream in.
 
-    Each account's count, balance and greatest event time are keyed state;
-    every counted transaction emits the totals after it, in offset order
-    within the account, to ``<output>/<app name>/updates/batch_id=<n>``. Bad records go
-    to ``<output>/<app name>/quarantine`` from a second query.
+    Every counted transaction emits its account's count, balance and greatest event time
+    after it, in offset order within the account, to
+    ``<output>/<app name>/updates/batch_id=<n>``. Bad records go to
+    ``<output>/<app name>/quarantine`` from a second query.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    from keyflow.streaming.state import BALANCE_STATE, BALANCE_UPDATES, apply_transactions
-
     use_rocksdb_state(spark)
     log = read_log_stream(spark, input_path, max_files_per_trigger=max_files_per_trigger,
         max_bytes_per_trigger=max_bytes_per_trigger)
     given = log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    decoded = records(given, ["key", "value"]).select(
-        "partition", "offset", "key", "value", json_fields("value").alias("_j"), bad_transaction("value").alias("bad"),
-    )
-    counted = decoded.where(F.col("bad").isNull()).select(
-        "key", "partition", "offset", lenient_amount(F.col("_j.amount")).alias("amount"),
-        F.unix_micros(event_time(F.col("_j.time"))).alias("time"),
-    )
-    updates = counted.groupBy("key").applyInPandasWithState(
-        apply_transactions, BALANCE_UPDATES, BALANCE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    q1 = _start(
-        updates, f"{app_name}-updates", f"{checkpoint_path}/{app_name}/updates",
-        update_log_writer(f"{output_path}/{app_name}/updates"), "append", available_now,
-    )
-    # Bad records only, so the copies to remember stay few.
-    reason = bad_transaction("value")
-    bad = records(given.where(reason.isNotNull()), ["key", "value"]).select(
-        "partition", "offset", "key", "value", reason.alias("reason")
-    )
-    q2 = _quarantine_query(bad, app_name, output_path, checkpoint_path, available_now)
-    return [q1, q2]
+    counted = _counted(records(given, ["key", "value"]))
+    writer = _running_updates_writer(
+        f"{output_path}/{app_name}", ["key"], ["partition", "offset"],
+        [("count", "count", F.lit(1)), ("balance", "sum", "amount"), ("time", "max", "event_time")],
+        ["partition", "offset", "key", "count", "balance", "time"])
+    q1 = _start(counted, f"{app_name}-updates", f"{checkpoint_path}/{app_name}/updates", writer, "append", available_now)
+    return [q1, _bad_transactions_query(given, app_name, output_path, checkpoint_path, available_now)]

@@ -1,15 +1,14 @@
-"""Restart-safe outputs for streaming queries.
-
-An *update log* is a folder with one sub-folder per micro-batch,
-``batch_id=<n>``, holding the rows that batch emitted. A batch that is replayed
-after a failure (written but not committed) is written again under the same
-id with ``overwrite``, so a replay changes nothing. Readers take, per key, the
-row of the highest batch id.
-
-A *keyed table* is a Parquet table split into hash buckets of the key. A batch
-writes the buckets it touches to a new folder and then a manifest that names the
-current folder of every bucket, so a batch is in the table as a whole or not at
-all.
+"""Restart-safe outputs for streaming queries and scheduled loads.
+
+An *update log* is a folder with one sub-folder per batch, ``batch_id=<n>``, holding
+the rows which that batch changed. A batch that is replayed after a failure (written
+but not committed) is written again under the same id with ``overwrite``, so a replay
+changes nothing. The table behind the log has, per key, the row of the highest batch id.
+
+Two columns are optional: a row with a true ``deleted`` removes its key, and
+``revision`` orders rows of one batch that have the same key. Every so many batches the
+table is also stored as a whole beside the log, so that reading it doesn't take longer
+and longer.
 """
 
 from __future__ import annotations
@@ -18,10 +17,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from keyflow.session import publish, published, read_if_there
 
 BATCH_COLUMN = "batch_id"
+DELETED = "deleted"
+REVISION = "revision"
+
+#: Batches after which the table behind an update log is stored as a whole.
+COMPACT_EVERY = 50
 
 
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
@@ -29,127 +33,84 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
 
-def update_log_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function appending each micro-batch to an update log."""
+def update_log_writer(
+    path: str,
+    transform: Callable[[DataFrame], DataFrame] | None = None,
+    keys: Sequence[str] | None = None,
+    compact_every: int = COMPACT_EVERY,
+):
+    """A ``foreachBatch`` function appending each micro-batch to an update log.
+
+    With ``keys``, the table behind the log is compacted every ``compact_every`` batches.
+    """
 
     def write(df: DataFrame, batch_id: int) -> None:
         write_batch(transform(df) if transform else df, batch_id, path)
+        if keys:
+            compact_updates(df.sparkSession, path, keys, batch_id, compact_every)
 
     return write
 
 
+def compact_updates(spark: SparkSession, path: str, keys: Sequence[str], batch_id: int, every: int = COMPACT_EVERY) -> None:
+    """Store the table as of ``batch_id`` as a whole if that batch ends a stretch of ``every``."""
+    if (batch_id + 1) % every == 0:
+        publish(_latest_rows(spark, path, keys, batch_id + 1), f"{path}-compacted", batch_id)
+
+
 def read_update_log(spark: SparkSession, path: str) -> DataFrame:
     """All rows of an update log with their ``batch_id``."""
     return spark.read.parquet(path)
 
 
-def latest_updates(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The last emitted row per key: the current table behind an update log."""
-    log = read_update_log(spark, path)
+def _latest_rows(spark: SparkSession, path: str, keys: Sequence[str], before: int | None) -> DataFrame | None:
+    log = read_if_there(spark, path)
+    if log is None:
+        return None
+    if before is not None:
+        log = log.where(F.col(BATCH_COLUMN) < before)
     cols = [c for c in log.columns if c != BATCH_COLUMN]
+    whole = published(spark, f"{path}-compacted")
+    if whole is not None and (before is None or whole[1] < before):
+        table, upto = whole
+        log = log.where(F.col(BATCH_COLUMN) > upto).unionByName(table.withColumn(BATCH_COLUMN, F.lit(upto)))
     kept = [c for c in cols if c not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in kept]), BATCH_COLUMN).alias("_l"))
-    return latest.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in kept])
+    order = F.struct(BATCH_COLUMN, REVISION) if REVISION in cols else F.col(BATCH_COLUMN)
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in kept]), order).alias("_l"))
+    rows = latest.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in kept])
+    return rows.where(f"not {DELETED}") if DELETED in cols else rows
 
 
-def all_updates(spark: SparkSession, path: str) -> DataFrame:
-    """Every row of an update log without the batch column, each batch's rows once."""
-    log = read_update_log(spark, path)
-    return log.drop(BATCH_COLUMN)
+def latest_updates(spark: SparkSession, path: str, keys: Sequence[str], before: int | None = None) -> DataFrame | None:
+    """The current table behind an update log, or as it was ``before`` a batch; None before any was written."""
+    rows = _latest_rows(spark, path, keys, before)
+    return None if rows is None else rows.drop(DELETED, REVISION)
 
 
-MANIFEST = "batch_id long, bucket int, written_by long"
+def all_updates(spark: SparkSession, path: str) -> DataFrame:
+    """Every row of an update log without the batch column, each batch's rows once."""
+    return read_update_log(spark, path).drop(BATCH_COLUMN)
 
 
-class KeyedTable:
-    """A bucketed Parquet table that changes as a whole with each batch.
+def merge_updates(
+    path: str, keys: Sequence[str], batch: DataFrame, batch_id: int, combine: Callable[[str, Column, Column], Column]
+) -> None:
+    """Combine a batch (one row per key) with the table behind an update log and write the changed rows.
 
-    ``merge`` combines the rows of a batch (one row per key) with the rows
-    already stored for the same keys using ``combine``, a function of the
-    existing and incoming columns (prefixed ``old_`` and ``new_``) returning the
-    stored columns. The buckets that a batch touches are written to a folder of
-    its own; a manifest, one small file written last, then names the folder of
-    every bucket. Readers follow the latest manifest, so a crash before it leaves
-    the table as it was and the batch starts again from there. Batch ids must
-    increase. Folders that no manifest in use names can be deleted at any time.
+    ``combine`` gets a column's name, its stored value (null for a new key) and the
+    batch's. Batches come in the order of their ids; one that comes again, after a crash
+    or by mistake, changes nothing, even if later ones are in the table.
     """
-
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.key = key
-        self.buckets = buckets
-
-    @property
-    def data_path(self) -> str:
-        return f"{self.path}/data"
-
-    @property
-    def manifest_path(self) -> str:
-        return f"{self.path}/manifest"
-
-    def _manifest(self) -> tuple[int | None, dict[int, int]]:
-        """The last batch applied, and the batch that wrote each bucket last."""
-        try:
-            entries = self.spark.read.schema(MANIFEST).parquet(self.manifest_path)
-            last = entries.agg(F.max("batch_id")).first()[0]
-        except AnalysisException:
-            return None, {}
-        rows = entries.where((F.col("batch_id") == F.lit(last)) & (F.col("bucket") >= 0)).collect()
-        return last, {r["bucket"]: r["written_by"] for r in rows}
-
-    def _rows(self, written: dict[int, int]) -> DataFrame | None:
-        if not written:
-            return None
-        folders = [f"{self.data_path}/written_by={batch}/bucket={bucket}" for bucket, batch in sorted(written.items())]
-        return self.spark.read.parquet(*folders)
-
-    def read(self) -> DataFrame:
-        """Current rows."""
-        last, written = self._manifest()
-        if last is None:
-            raise FileNotFoundError(f"no batch was merged into {self.path}")
-        rows = self._rows(written)
-        # A table whose rows are all deleted has the columns of its last batch.
-        return self.spark.read.parquet(f"{self.path}/columns").where(F.lit(False)) if rows is None else rows
-
-    def applied(self, batch_id: int) -> bool:
-        """Whether ``batch_id`` or a later batch is in the table."""
-        last, _ = self._manifest()
-        return last is not None and last >= batch_id
-
-    def merge(
-        self,
-        batch: DataFrame,
-        batch_id: int,
-        combine: Callable[[list[str]], list[Column]],
-        delete: Column | None = None,
-    ) -> bool:
-        """Merge ``batch`` as ``batch_id``; returns False when it was already applied.
-
-        ``delete`` (over the merged columns) drops rows, for tables where a
-        batch can remove keys.
-        """
-        last, written = self._manifest()
-        if last is not None and last >= batch_id:
-            return False
-        values = [c for c in batch.columns if c != self.key]
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
-        touched = {r[0] for r in batch.select(bucket).distinct().collect()}
-        existing = self._rows({b: w for b, w in written.items() if b in touched})
-        if existing is None:
-            existing = batch.where(F.lit(False))
-        merged = existing.select(self.key, *[F.col(c).alias(f"old_{c}") for c in values]).join(
-            batch.select(self.key, *[F.col(c).alias(f"new_{c}") for c in values]), self.key, "full_outer")
-        combined = merged.select(self.key, *combine(values))
-        if delete is not None:
-            combined = combined.where(~F.coalesce(delete, F.lit(False)))
-        folder = f"{self.data_path}/written_by={batch_id}"
-        combined.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(folder)
-        if last is None:
-            combined.where(F.lit(False)).write.mode("overwrite").parquet(f"{self.path}/columns")
-        left = {r[0] for r in self.spark.read.schema("bucket int").parquet(folder).select("bucket").distinct().collect()}
-        now = {b: w for b, w in written.items() if b not in touched} | {b: batch_id for b in left}
-        entries = [(batch_id, -1, batch_id), *((batch_id, b, w) for b, w in now.items())]
-        self.spark.createDataFrame(entries, MANIFEST).coalesce(1).write.mode("append").parquet(self.manifest_path)
-        return True
+    spark = batch.sparkSession
+    log = read_if_there(spark, path)
+    last = None if log is None else log.agg(F.max(BATCH_COLUMN)).first()[0]
+    if last is not None and last > batch_id:
+        return
+    values = [c for c in batch.columns if c not in keys]
+    stored = latest_updates(spark, path, keys, before=batch_id)
+    if stored is None:
+        stored = batch.where(F.lit(False))
+    old = stored.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in values])
+    merged = batch.join(old, list(keys), "left").select(*keys, *[combine(c, F.col(f"_old_{c}"), F.col(c)).alias(c) for c in values])
+    write_batch(merged, batch_id, path)
+    compact_updates(spark, path, keys, batch_id)

@@ -1,9 +1,8 @@
-"""Per-key state functions for ``applyInPandasWithState``.
+"""State functions of the streaming jobs, for one key and micro-batch at a time.
 
-They receive a key's new rows of one micro-batch (possibly in several chunks
-and unsorted) and sort them into log order. Copies of records are removed before.
-Counts and balances take every record, also one older than the last batch; only
-a user's current colour or profile passes over changes older than its own.
+Rows of a key arrive in chunks and unsorted. Where the result allows it, a chunk is
+answered and forgotten before the next one, so a key with very many rows needs no
+more memory than others.
 """
 
 from __future__ import annotations
@@ -14,10 +13,40 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 # Shipped by value: executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+SEEN_STATE = "ranges binary"
+
+
+def _with_offsets(ranges: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Disjoint sorted ranges (first, last) with more offsets in them; neighbours become one range."""
+    both = np.concatenate([ranges, np.repeat(offsets[:, None], 2, axis=1)])
+    both = both[np.argsort(both[:, 0])]
+    apart = both[1:, 0] > both[:-1, 1] + 1
+    return np.stack([both[np.append(True, apart), 0], both[np.append(apart, True), 1]], axis=1)
+
+
+def unseen(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """The records of a stretch of a log partition that did not arrive before.
+
+    Offsets seen are kept as ranges, so the state grows with the gaps between them and
+    not with the records.
+    """
+    ranges = np.frombuffer(state.get[0], dtype=np.int64).reshape(-1, 2) if state.exists else np.zeros((0, 2), np.int64)
+    for chunk in chunks:
+        offsets = chunk["offset"].to_numpy(dtype=np.int64)
+        below = np.searchsorted(ranges[:, 0], offsets, side="right")
+        last = np.concatenate([[-1], ranges[:, 1]])[below]
+        new = ((below == 0) | (offsets > last)) & ~chunk["offset"].duplicated().to_numpy()
+        if new.any():
+            ranges = _with_offsets(ranges, offsets[new])
+            yield chunk[new]
+    state.update((ranges.tobytes(),))
+
+
 VOTE_STATE = "colour string, ts long, partition int, offset long"
 VOTE_DELTAS = "colour string, delta int"
 
@@ -33,148 +62,88 @@ def _later(frame: pd.DataFrame, cols: list[str], last: tuple) -> np.ndarray:
     return greater
 
 
-def _after(frame: pd.DataFrame, cols: list[str], last: tuple | None) -> pd.DataFrame:
-    if last is None:
-        return frame
-    return frame[_later(frame, cols, last)]
-
-
 def apply_votes(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """A user's accepted votes → signed colour changes (-1 old colour, +1 new colour)."""
-    order = ["ts", "partition", "offset"]
-    votes = pd.concat(list(chunks), ignore_index=True).drop_duplicates(order).sort_values(order)
-    current, last = None, None
-    if state.exists:
-        current, ts, part, off = state.get
-        last = (ts, part, off)
-    votes = _after(votes, order, last)
-    if votes.empty:
-        return
-    colours = votes["colour"].to_numpy(dtype=object)
-    previous = np.concatenate([np.array([current], dtype=object), colours[:-1]])
-    changed = previous != colours
-    left = previous[changed & pd.notna(previous)]
-    joined = colours[changed]
-    end = votes.iloc[-1]
-    state.update((colours[-1], int(end["ts"]), int(end["partition"]), int(end["offset"])))
-    out = pd.DataFrame({
-        "colour": np.concatenate([left, joined]),
-        "delta": np.concatenate([np.full(len(left), -1), np.full(len(joined), 1)]).astype("int32"),
-    })
-    yield out
-
-
-USER_STATE = "present boolean, value string, ts long, offset long"
-ENRICHED = "partition int, offset long, key string, value string, matched boolean"
-
-
-def enrich_in_order(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Merge a user's changes and purchases in time order and enrich each purchase.
-
-    Rows carry ``side`` (0 change, 1 purchase), ``ts`` (microseconds),
-    ``partition``, ``offset`` and ``value``. A change applies before a purchase
-    with the same time; a null change value deletes the user. Vectorised: each
-    purchase reads the value of the last change at or before it.
+    """A user's accepted votes → the change from the colour before the batch to the one after it.
+
+    Colours that the user only passed through give a change of 0, so that they are known.
     """
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values(["ts", "side", "offset"], kind="stable")
-    rows = rows.reset_index(drop=True)
-    present, value, last = False, None, None
-    if state.exists:
-        present, value, ts, off = state.get
-        last = (ts, off) if ts is not None else None
-    is_change = (rows["side"] == 0).to_numpy()
-    if last is not None:
-        # Changes already applied (copies, replays) are left out.
-        is_change = is_change & _later(rows, ["ts", "offset"], last)
-    positions = np.arange(len(rows))
-    last_change = np.maximum.accumulate(np.where(is_change, positions, -1)) if len(rows) else positions
-    values = rows["value"].to_numpy(dtype=object)
-    purchases = (rows["side"] == 1).to_numpy()
-    idx = last_change[purchases]
-    seen = idx >= 0
-    user_value = np.where(seen, values[np.where(seen, idx, 0)] if len(values) else [], value)
-    user_present = np.where(seen, pd.notna(values[np.where(seen, idx, 0)]) if len(values) else [], present)
-    if is_change.any():
-        final = int(np.flatnonzero(is_change)[-1])
-        new_value = values[final]
-        present = bool(pd.notna(new_value))
-        value = new_value if present else None
-        last = (int(rows["ts"].iloc[final]), int(rows["offset"].iloc[final]))
-    state.update((present, value, last[0] if last else None, last[1] if last else None))
-    bought = rows[purchases]
-    if bought.empty:
+    order = ["ts", "partition", "offset"]
+    before, start = (state.get[0], tuple(state.get[1:])) if state.exists else (None, None)
+    current, last, colours = before, start, set()
+    for votes in chunks:
+        votes = votes if start is None else votes[_later(votes, order, start)]
+        if len(votes):
+            colours.update(votes["colour"])
+            end = votes.sort_values(order).iloc[-1]
+            if last is None or tuple(end[order]) > last:
+                current, last = end["colour"], tuple(int(end[c]) for c in order)
+    if not colours:
         return
-    matched = pd.Series(user_present.astype(bool))
-    purchase = bought["value"].astype(str).reset_index(drop=True)
-    info = pd.Series(user_value, dtype=object).where(matched, "").astype(str)
-    text = ("Purchase=" + purchase + ",UserInfo=[" + info + "]").where(matched, "Purchase=" + purchase + ",UserInfo=null")
-    yield pd.DataFrame(
-        {
-            "partition": bought["partition"].astype("int32").to_numpy(),
-            "offset": bought["offset"].astype("int64").to_numpy(),
-            "key": key[0],
-            "value": text.to_numpy(),
-            "matched": matched.to_numpy(),
-        }
-    )
-
-
-WORD_STATE = "count long"
-WORD_UPDATES = "partition int, offset long, position int, word string, count long"
-
-
-def count_occurrences(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """A word's new token occurrences → one running count per occurrence, in log order."""
-    order = ["ts", "partition", "offset", "position"]
-    tokens = pd.concat(list(chunks), ignore_index=True).drop_duplicates(order).sort_values(order)
-    count = state.get[0] if state.exists else 0
-    counts = count + pd.Series(range(1, len(tokens) + 1), index=tokens.index, dtype="int64")
-    state.update((int(counts.iloc[-1]),))
-    yield pd.DataFrame(
-        {
-            "partition": tokens["partition"].astype("int32"),
-            "offset": tokens["offset"].astype("int64"),
-            "position": tokens["position"].astype("int32"),
-            "word": key[0],
-            "count": counts,
-        }
-    )
-
-
-BALANCE_STATE = "count long, balance long, time long"
-BALANCE_UPDATES = "partition int, offset long, key string, count long, balance long, time timestamp"
-
-
-def apply_transactions(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """An account's new counted transactions → its totals after each one, in offset order.
-
-    Rows carry ``partition``, ``offset``, ``amount`` and ``time`` (event time in
-    microseconds, or null).
+    state.update((current, *last))
+    deltas = {c: 0 for c in colours} | ({before: -1, current: 1} if before != current else {})
+    deltas.pop(None, None)
+    yield pd.DataFrame({"colour": list(deltas), "delta": np.array(list(deltas.values()), dtype="int32")})
+
+
+ENRICHED = "partition int, offset long, key string, value string, matched boolean, revision int"
+_ROWS = 10_000
+
+
+class LiveEnrichment(StatefulProcessor):
+    """Gives each purchase of a user the profile of its time, whichever of the two arrives first.
+
+    Rows have ``side`` (0 a change of the profile, 1 a purchase), ``ts`` (microseconds),
+    ``partition``, ``offset`` and ``value``. A purchase is answered at once with what is
+    known. It is answered again, with revision 1, when a change arrives that was in
+    force at its time. A change applies before a purchase with the same time; a null
+    value deletes the profile. Rows that arrive again change nothing.
     """
-    order = ["partition", "offset"]
-    tx = pd.concat(list(chunks), ignore_index=True).drop_duplicates(order).sort_values(order)
-    count, balance, latest = state.get if state.exists else (0, 0, None)
-    counts = count + pd.Series(range(1, len(tx) + 1), index=tx.index, dtype="int64")
-    balances = balance + tx["amount"].astype("int64").cumsum()
-    # cummax skips missing times but leaves them missing: carry the maximum forward.
-    times = tx["time"].astype("Int64")
-    if latest is not None:
-        times = pd.concat([pd.Series([latest], dtype="Int64"), times]).cummax().ffill().iloc[1:]
-    else:
-        times = times.cummax().ffill()
-    times.index = tx.index
-    final_time = times.iloc[-1]
-    state.update((
-        int(counts.iloc[-1]), int(balances.iloc[-1]),
-        None if pd.isna(final_time) else int(final_time),
-    ))
-    yield pd.DataFrame(
-        {
-            "partition": tx["partition"].astype("int32"),
-            "offset": tx["offset"].astype("int64"),
-            "key": key[0],
-            "count": counts,
-            "balance": balances,
-            "time": pd.to_datetime(times.astype("float64"), unit="us", utc=True),
-        }
-    )
+
+    def __init__(self, keep_ms: int | None = None):
+        self.keep_ms = keep_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.changes = handle.getListState("changes", "ts long, offset long, value string")
+        self.purchases = handle.getListState("purchases", "ts long, partition int, offset long, value string", self.keep_ms)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        known = {(ts, offset): value for ts, offset, value in self.changes.get()}
+        new = {}
+        for chunk in rows:
+            arrived = chunk[chunk["side"] == 0]
+            for ts, offset, value in zip(arrived["ts"], arrived["offset"], arrived["value"]):
+                if (ts, offset) not in known:
+                    known[ts, offset] = new[int(ts), int(offset)] = None if pd.isna(value) else value
+            bought = chunk[chunk["side"] == 1]
+            if len(bought):
+                bought = list(zip(bought["ts"].tolist(), bought["partition"].tolist(), bought["offset"].tolist(), bought["value"]))
+                self.purchases.appendList(bought)
+                yield self._answers(key[0], bought, known, None, 0)
+        if new:
+            self.changes.appendList([(*at, value) for at, value in new.items()])
+            waiting = []
+            for purchase in self.purchases.get():
+                waiting.append(tuple(purchase))
+                if len(waiting) == _ROWS:
+                    yield self._answers(key[0], waiting, known, new, 1)
+                    waiting = []
+            if waiting:
+                yield self._answers(key[0], waiting, known, new, 1)
+
+    def close(self) -> None:
+        pass
+
+    @staticmethod
+    def _answers(user: str, bought: list[tuple], known: dict, only: dict | None, revision: int) -> pd.DataFrame:
+        """Enriched rows of some purchases; with ``only``, of those that one of these changes applies to."""
+        order = sorted(known)
+        at = np.searchsorted(np.array([ts for ts, _ in order], dtype=np.int64), np.array([b[0] for b in bought], dtype=np.int64), side="right")
+        rows = []
+        for (_, partition, offset, text), i in zip(bought, at.tolist()):
+            if only is not None and (i == 0 or order[i - 1] not in only):
+                continue
+            info = known[order[i - 1]] if i else None
+            value = f"Purchase={text},UserInfo=null" if info is None else f"Purchase={text},UserInfo=[{info}]"
+            rows.append((partition, offset, user, value, info is not None, revision))
+        frame = pd.DataFrame(rows, columns=[c.split()[0] for c in ENRICHED.split(", ")])
+        return frame.astype({"partition": "int32", "offset": "int64", "matched": "bool", "revision": "int32"})

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import random
+
+import pandas as pd
+import pytest
+from logrows import T0, log_rows, make_log
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from logrows import log_rows, make_log
 from keyflow.operators.records import observe_records
 from keyflow.sources.logs import log_scan
 from keyflow.streaming import queries as Q
-from keyflow.streaming.sinks import latest_updates
+from keyflow.streaming.sinks import latest_updates, merge_updates, update_log_writer
+from keyflow.streaming.state import apply_votes, unseen
 
 
 def _files(spark, rows, path, pieces):
@@ -31,18 +39,36 @@ def test_log_scan_stream_delivers_each_record_once_across_restarts(spark, tmp_pa
     assert got == want and len(got) == 41
 
 
-def test_colour_stream_retracts_across_batches(spark, tmp_path):
-    # Made up for the test: "kim" leaves blue and comes back, "lee" leaves green empty.
-    votes = ["kim,blue", "lee,green", "kim,red", "lee,pink", "kim,blue", "lee,red", "u", None]
-    src = str(tmp_path / "in")
-    _files(spark, log_rows(votes), src, 4)
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    for q in Q.start_preference_stream(spark, "colours", src, out, ck, max_files_per_trigger=1):
+def _colour_stream(spark, tmp_path):
+    for q in Q.start_preference_stream(spark, "colours", *(str(tmp_path / x) for x in ("in", "out", "ck"))):
         q.awaitTermination()
-    got = {r.colour: r["count"] for r in latest_updates(spark, f"{out}/colours/updates", ["colour"]).collect()}
-    assert got == {"blue": "1", "green": "0", "red": "1"}
-    bad = {r.offset: r.reason for r in spark.read.parquet(f"{out}/colours/quarantine").collect()}
-    assert bad == {6: "missing colour", 7: "null value"}
+    return all_batches(spark, str(tmp_path / "out/colours/updates"))
+
+
+def all_batches(spark, path):
+    """Rows of an update log by batch."""
+    found = {}
+    for r in spark.read.parquet(path).collect():
+        found.setdefault(r["batch_id"], {})[r["colour"]] = r["count"]
+    return found
+
+
+def test_colour_stream_emits_only_counts_that_changed(spark, tmp_path):
+    # Made-up votes. Five users start on two colours, then two of them trade places, and
+    # at last green loses everyone while a rejected colour and bad lines change nothing.
+    batches = [
+        ["ann,green", "bo,green", "cy,green", "di,red", "ed,red"],
+        ["cy,red", "di,green"],
+        ["x,", "ann,mauve", "di,blue", "bo,blue", "di,red", None, "ann,red"],
+    ]
+    rows = log_rows(sum(batches, []))
+    for votes in batches:
+        make_log(spark, rows[:len(votes)]).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        rows = rows[len(votes):]
+        emitted = _colour_stream(spark, tmp_path)
+    assert emitted == {0: {"green": "3", "red": "2"}, 2: {"green": "0", "red": "4", "blue": "1"}}
+    bad = {r.offset: r.reason for r in spark.read.parquet(str(tmp_path / "out/colours/quarantine")).collect()}
+    assert bad == {7: "missing colour", 12: "null value"}
 
 
 def test_observed_metrics_ride_along(spark):
@@ -103,69 +129,109 @@ class _State:
         self.value = value
 
 
-def test_balance_state_carries_time_and_counts_older_records():
-    import pandas as pd
-
-    from keyflow.streaming.state import apply_transactions
-
-    state = _State()
-    first = pd.DataFrame({"partition": [0, 0], "offset": [2, 1], "amount": [5, 1], "time": [float("nan"), 10.0]})
-    out = next(apply_transactions(("k",), iter([first]), state))
-    assert list(out["count"]) == [1, 2] and list(out["balance"]) == [1, 6]
-    assert [t.value // 1000 for t in out["time"]] == [10, 10]
-    # Records without a time, one of them older than the last: both count.
-    second = pd.DataFrame({"partition": [0, 0], "offset": [0, 3], "amount": [5, 4], "time": [float("nan"), float("nan")]})
-    out = next(apply_transactions(("k",), iter([second]), state))
-    assert list(out["offset"]) == [0, 3] and list(out["balance"]) == [11, 15] and out["time"].iloc[0].value // 1000 == 10
-
-
-def _sum_cols(cols):
-    from pyspark.sql import functions as F
-
-    return [(F.coalesce(F.col(f"old_{c}"), F.lit(0)) + F.coalesce(F.col(f"new_{c}"), F.lit(0))).alias(c) for c in cols]
-
-
-def test_keyed_table_reapplied_batch_changes_nothing_even_half_written(spark, tmp_path):
-    import shutil
-
-    from keyflow.streaming.sinks import KeyedTable
-
-    table = KeyedTable(spark, str(tmp_path / "t"), "k", buckets=4)
-    table.merge(spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long"), 0, _sum_cols)
-    batch = spark.createDataFrame([("a", 10), ("c", 5)], "k string, n long")
-    assert table.merge(batch, 1, _sum_cols)
-    expected = sorted(tuple(r) for r in table.read().collect())
-    assert expected == [("a", 11), ("b", 2), ("c", 5)]
-    # As after a crash before the manifest: the data of a batch is there, but the
-    # table is as before, and the batch starts again from there.
-    more = spark.createDataFrame([("a", 100)], "k string, n long")
-    manifest = tmp_path / "t" / "manifest"
-    shutil.copytree(manifest, tmp_path / "before")
-    assert table.merge(more, 2, _sum_cols)
-    shutil.rmtree(manifest)
-    shutil.copytree(tmp_path / "before", manifest)
-    assert sorted(tuple(r) for r in table.read().collect()) == expected
-    assert table.merge(more, 2, _sum_cols)
-    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 111), ("b", 2), ("c", 5)]
-    expected = [("a", 111), ("b", 2), ("c", 5)]
-    assert sorted(tuple(r) for r in table.read().collect()) == expected
-    assert not table.merge(batch, 1, _sum_cols)
-
-
-def test_keyed_table_delete_can_empty_a_bucket(spark, tmp_path):
-    from pyspark.sql import functions as F
-
-    from keyflow.streaming.sinks import KeyedTable
-
-    def newest(cols):
-        return [F.coalesce(F.col(f"new_{c}"), F.col(f"old_{c}")).alias(c) for c in cols]
-
-    table = KeyedTable(spark, str(tmp_path / "t"), "k", buckets=1)
-    table.merge(spark.createDataFrame([("a", "x")], "k string, v string"), 0, newest)
-    table.merge(spark.createDataFrame([("a", None)], "k string, v string"), 1,
-                lambda cols: [F.col("new_v").alias("v")] if cols == ["v"] else newest(cols),
-                delete=F.col("v").isNull())
-    assert table.read().count() == 0
+def test_balance_updates_carry_time_and_count_older_records(spark, tmp_path):
+    # Made-up transactions of one account; the second file has an older record and no times.
+    files = [[(2, 5, None), (1, 1, "2024-01-01T00:00:01Z")], [(0, 5, None), (3, 4, None)]]
+    for rows in files:
+        rows = [("k", json.dumps({"amount": a} | ({"time": t} if t else {})), 0, offset, T0) for offset, a, t in rows]
+        make_log(spark, rows + rows[:1]).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        for q in Q.start_balance_updates_stream(spark, "b", *(str(tmp_path / x) for x in ("in", "out", "ck"))):
+            q.awaitTermination()
+    got = sorted((r["count"], r["offset"], r["balance"], r["time"].second) for r in spark.read.parquet(str(tmp_path / "out/b/updates")).collect())
+    assert got == [(1, 1, 1, 1), (2, 2, 6, 1), (3, 0, 11, 1), (4, 3, 15, 1)]
+
+
+def test_strict_balances_stop_at_a_bad_record_and_keep_earlier_batches(spark, tmp_path):
+    folders = [str(tmp_path / x) for x in ("in", "out", "ck")]
+    # Made-up transactions, one file for each batch; the second one has a record without an amount.
+    for start, values in ((0, ['{"amount": 1}', '{"amount": 2}']), (5, ['{"amount": 4}', '{"sum": 1}']), (9, ['{"amount": 8}'])):
+        make_log(spark, log_rows([("a", v) for v in values], start=start)).coalesce(1).write.mode("append").parquet(folders[0])
+    for _ in range(2):
+        (query,) = Q.start_balance_stream(spark, "strict", *folders, max_files_per_trigger=1, on_error="fail")
+        with pytest.raises(StreamingQueryException, match="bad transaction at partition 0 offset 6: no amount"):
+            query.awaitTermination()
+        rows = latest_updates(spark, f"{folders[1]}/strict/updates", ["key"]).collect()
+        assert [json.loads(r.value) for r in rows] == [{"count": 2, "balance": 3}]
+
+
+def _add(name, old, new):
+    return F.coalesce(old, F.lit(0)) + new
+
+
+def test_merged_batches_count_once_in_any_crash(spark, tmp_path):
+    path = str(tmp_path / "t")
+    batches = [[("a", 1), ("b", 2)], [("a", 10), ("c", 5)], [("a", 100)]]
+
+    def merge(i):
+        merge_updates(path, ["k"], spark.createDataFrame(batches[i], "k string, n long"), i, _add)
+
+    def table():
+        return sorted(tuple(r) for r in latest_updates(spark, path, ["k"]).collect())
+
+    merge(0)
+    merge(1)
+    merge(1)
+    assert table() == [("a", 11), ("b", 2), ("c", 5)]
+    # A write that stopped half-way leaves a folder without files; the batch comes again.
+    (tmp_path / "t" / "batch_id=2" / "_temporary").mkdir(parents=True)
+    merge(2)
+    merge(0)
+    assert table() == [("a", 111), ("b", 2), ("c", 5)]
+
+
+def test_compacted_log_gives_the_same_table(spark, tmp_path):
+    path = str(tmp_path / "log")
+    write = update_log_writer(path, keys=["k"], compact_every=3)
+    for i in range(8):
+        rows = [(f"k{i % 3}", i, False), ("gone", i, i == 5), (f"only{i}", i, False)]
+        write(spark.createDataFrame(rows, "k string, v int, deleted boolean").where(F.lit(i < 6) | (F.col("k") != "gone")), i)
+    want = {("k0", 6), ("k1", 7), ("k2", 5), *((f"only{i}", i) for i in range(8))}
+    assert {tuple(r) for r in latest_updates(spark, path, ["k"]).collect()} == want
+    assert {tuple(r) for r in latest_updates(spark, path, ["k"], before=2).collect()} == {("k0", 0), ("k1", 1), ("gone", 1), ("only0", 0), ("only1", 1)}
+    plan = latest_updates(spark, path, ["k"])._jdf.queryExecution().executedPlan().toString()
+    assert "batch_id" in plan and "> 5" in plan
+
+
+def test_enrichment_replay_restarts_after_a_crash_in_its_snapshot(spark, tmp_path, monkeypatch):
+    users, folders = str(tmp_path / "users"), [str(tmp_path / x) for x in ("in", "out", "ck")]
+    # Made-up profiles and purchases.
+    make_log(spark, log_rows([("u", "First=Ada"), ("v", "First=Bo"), ("v", None)])).write.parquet(users)
+    make_log(spark, log_rows([("u", "pen"), ("v", "ink")])).write.parquet(folders[0])
+
+    def replay():
+        Q.start_enrichment_replay(spark, "r", folders[0], users, *folders[1:]).awaitTermination()
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("lost")
+
+    # The rows of the snapshot are written, its marker isn't.
+    monkeypatch.setattr(type(spark), "createDataFrame", fail)
+    with pytest.raises(RuntimeError):
+        replay()
+    monkeypatch.undo()
+    # Stopped while the rows or the marker were being written.
+    for half in ("half/_temporary", "current/_temporary"):
+        (tmp_path / "ck/r/users" / half).mkdir(parents=True)
+    replay()
+    make_log(spark, log_rows([("u", "cup")], start=7)).write.mode("append").parquet(folders[0])
+    make_log(spark, log_rows([("u", "First=Late")], start=9)).write.mode("append").parquet(users)
+    replay()
+    got = sorted((r.output, r.offset, r.value) for r in Q.read_enriched(spark, f"{folders[1]}/r").collect())
+    ada = [(0, "Purchase=pen,UserInfo=[First=Ada]"), (7, "Purchase=cup,UserInfo=[First=Ada]")]
+    assert got == sorted([*(("inner", *x) for x in ada), *(("left", *x) for x in ada), ("left", 1, "Purchase=ink,UserInfo=null")])
+
+
+def test_seen_offsets_are_kept_as_ranges():
+    state, draw = _State(), random.Random(4)
+    offsets, seen = [*range(0, 500), *range(600, 900, 3)], set()
+    for _ in range(12):
+        arrived = draw.choices(offsets, k=300)
+        chunks = [pd.DataFrame({"offset": arrived[:100]}), pd.DataFrame({"offset": arrived[100:]})]
+        new = [o for frame in unseen((0, 0), iter(chunks), state) for o in frame["offset"]]
+        assert sorted(new) == sorted(set(arrived) - seen)
+        seen |= set(arrived)
+    assert list(unseen((0, 0), iter([pd.DataFrame({"offset": offsets})]), state)) or seen == set(offsets)
+    assert len(state.value[0]) == 16 * 101
 
 
 def test_fan_out_feeds_each_sink_the_same_rows(spark, tmp_path):
@@ -180,37 +246,30 @@ def test_fan_out_feeds_each_sink_the_same_rows(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "some")).count() == 2
 
 
-def test_live_enrichment_state_orders_changes_before_purchases():
-    import pandas as pd
-
-    from keyflow.streaming.state import enrich_in_order
-
-    state = _State()
-    # Made-up purchases (p*) and profile changes (A, B, delete) of one user.
-    rows = pd.DataFrame({
-        "side": [1, 0, 1, 0, 1, 0, 1], "ts": [1, 2, 3, 4, 4, 5, 6], "partition": [0] * 7,
-        "offset": [10, 1, 11, 2, 12, 3, 13], "value": ["p0", "A", "p1", "B", "p2", None, "p3"],
-    })
-    out = next(enrich_in_order(("u",), iter([rows]), state))
-    assert list(out["value"]) == [
-        "Purchase=p0,UserInfo=null", "Purchase=p1,UserInfo=[A]", "Purchase=p2,UserInfo=[B]", "Purchase=p3,UserInfo=null",
-    ]
-    replay = pd.DataFrame({"side": [0, 1], "ts": [5, 7], "partition": [0, 0], "offset": [3, 14], "value": [None, "p4"]})
-    assert list(next(enrich_in_order(("u",), iter([replay]), state))["matched"]) == [False]
-    later = pd.DataFrame({"side": [0, 1], "ts": [8, 9], "partition": [0, 0], "offset": [4, 15], "value": ["C", "p5"]})
-    assert list(next(enrich_in_order(("u",), iter([later]), state))["value"]) == ["Purchase=p5,UserInfo=[C]"]
-
-
-def test_vote_state_emits_signed_changes_and_skips_replays():
-    import pandas as pd
+def test_live_enrichment_equals_the_asof_join_in_any_order_of_arrival(spark, tmp_path):
+    from keyflow.plans.enrichment import asof_enrichment, both_outputs
+
+    draw = random.Random(8)
+    # Made-up profile changes and purchases of a few users; times meet now and then.
+    at = lambda: T0 + dt.timedelta(seconds=draw.randrange(40))
+    users = [(draw.choice("uvw"), draw.choice(["A", "B", "", None]), 0, i, at()) for i in range(40)]
+    bought = [(draw.choice(["u", "v", "w", "guest", None]), draw.choice(["pen", "", None]), i % 2, i, at()) for i in range(80)]
+    folders = [str(tmp_path / x) for x in ("bought", "users", "out", "ck")]
+    for log, rows in ((0, bought[40:]), (1, users[30:]), (0, bought[:45]), (1, users[:10] + users[25:35]), (1, users[10:30])):
+        for other in (0, 1):
+            make_log(spark, rows if other == log else []).coalesce(1).write.mode("append").parquet(folders[other])
+        Q.start_enrichment_stream(spark, "live", *folders).awaitTermination()
+    got = sorted(tuple(r) for r in Q.read_live_enrichment(spark, f"{folders[2]}/live").collect())
+    want = sorted(tuple(r) for r in both_outputs(asof_enrichment(make_log(spark, bought), make_log(spark, users))).collect())
+    assert got == want
 
-    from keyflow.streaming.state import apply_votes
 
+def test_vote_state_emits_net_changes_and_skips_replays():
     state = _State(("red", 5, 0, 5))
     votes = pd.DataFrame({"colour": ["red", "blue", "blue", "green", "red"], "ts": [5, 6, 7, 8, 4],
                           "partition": [0] * 5, "offset": [5, 6, 7, 8, 4]})
-    out = next(apply_votes(("u",), iter([votes]), state))
-    assert sorted(zip(out["colour"], out["delta"])) == [("blue", -1), ("blue", 1), ("green", 1), ("red", -1)]
+    out = next(apply_votes(("u",), iter([votes[2:], votes[:2]]), state))
+    assert sorted(zip(out["colour"], out["delta"])) == [("blue", 0), ("green", 1), ("red", -1)]
     assert state.value == ("green", 8, 0, 8)
 
 
