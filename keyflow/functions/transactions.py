@@ -8,6 +8,8 @@ lenient integer reading below needs no Python.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,16 +31,19 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def _strictly(value: Column, element: str, end: str) -> Column:
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once a row, however often and under whatever condition it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _strictly(value: Column, element: str, ended: Callable[[Column], Column]) -> Column:
     """The payload read as ``element`` if it is exactly one JSON value, else null.
 
     JSON readers stop after the first value. Set in an array before an end mark,
     a payload with anything after its value does not leave two elements.
     """
     both = F.from_json(F.concat(F.lit("["), value, F.lit(',{"_end":1}]')), f"array<{element}>", _STRICT)
-    last = F.get(both, F.lit(1))
-    mark = last["_end"] if end == "field" else F.try_variant_get(last, "$._end", "int")
-    return F.when((F.size(both) == 2) & (mark == 1), F.get(both, F.lit(0)))
+    return once(both, lambda b: F.when((F.size(b) == 2) & (ended(F.get(b, F.lit(1))) == 1), F.get(b, F.lit(0))))
 
 
 def json_fields(value: Column | str) -> Column:
@@ -47,7 +52,8 @@ def json_fields(value: Column | str) -> Column:
     Null unless the payload is one JSON object with nothing after it.
     """
     is_object = _c(value).rlike(r"^\s*\{")
-    return F.when(is_object, _strictly(_c(value), f"struct<{_FIELDS.replace(' variant', ': variant')}, _end: int>", "field"))
+    fields = f"struct<{_FIELDS.replace(' variant', ': variant')}, _end: int>"
+    return F.when(is_object, _strictly(_c(value), fields, lambda mark: mark["_end"]))
 
 
 def bad_transaction(value: Column | str, fields: Column | None = None) -> Column:
@@ -57,7 +63,8 @@ def bad_transaction(value: Column | str, fields: Column | None = None) -> Column
     """
     v = _c(value)
     fields = json_fields(v) if fields is None else fields
-    other = ~v.rlike(r"^\s*\{") & _strictly(v, "variant", "variant").isNotNull()
+    # Other values are only read where there is no object.
+    other = ~v.rlike(r"^\s*\{") & _strictly(v, "variant", lambda mark: F.try_variant_get(mark, "$._end", "int")).isNotNull()
     return (
         F.when(fields["amount"].isNotNull(), F.lit(None).cast("string"))
         .when(fields.isNull(), F.when(other, F.lit(NOT_AN_OBJECT)).otherwise(F.lit(NOT_JSON)))

@@ -3,7 +3,8 @@
 ``lookup_join`` matches every record against the final table (a replicated
 lookup table). ``asof_join`` matches every record against the version of the
 table in force when the record arrived: the latest change at or before it,
-where a change applies before a record with the same time.
+where a change applies before a record with the same time. ``interval_join`` does the same for
+versions that carry the interval in which they were in force.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.operators.aggregates import running_aggregate
+from keyflow.session import materialize
 
 # Tables up to this estimated size are replicated to every task instead of shuffled.
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -115,3 +117,34 @@ def asof_join(
     return walked.where(F.col("_side") == 1).select(
         *[F.col(f"_r.{c}").alias(c) for c in rec_cols], "version", F.coalesce("key_changes", F.lit(0)).alias("key_changes")
     )
+
+
+def interval_join(
+    records: DataFrame, intervals: DataFrame, key: str, time: str, start: str, end: str, record_id: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Attach to each record the interval of its key that holds the record's time: ``[start, end)``, or no end.
+
+    The result has the record's columns plus ``interval``, a struct of ``columns``, null
+    on a miss. Intervals of one key must not overlap; ``record_id`` names the records.
+
+    An interval is put into time buckets about as long as itself, two at most, and a
+    record looks once for each bucket length. As intervals don't overlap, a bucket holds
+    few of them: no key has all its records and intervals paired. Only ids, keys and
+    times are looked up; the records' other columns join afterwards.
+    """
+    begins, ends = F.unix_micros(start), F.unix_micros(end)
+    # Bucket lengths are 8**size microseconds; what has no end lies in one bucket, of size -1.
+    size = F.when(F.col(end).isNull(), F.lit(-1)).otherwise(F.ceil(F.log2(ends - begins) / 3)).cast("int")
+    bucket = lambda at, size: F.when(size < 0, F.lit(0)).otherwise(F.call_function("shiftright", at, size * 3)).cast("long")
+    placed = materialize(
+        intervals.where(F.col(end).isNull() | (ends > begins)).select(
+            F.col(key).alias("_key"), begins.alias("_from"), ends.alias("_to"), size.alias("_size"), F.struct(*columns).alias("interval"),
+        ).withColumn("_bucket", F.explode(F.sequence(bucket(F.col("_from"), F.col("_size")), bucket(F.coalesce(F.col("_to") - 1, F.lit(0)), F.col("_size"))))),
+        "intervals")
+    sizes = [r[0] for r in placed.select("_size").distinct().collect()]
+    at = F.unix_micros(time)
+    wanted = records.select(*record_id, F.col(key).alias("_key"), at.alias("_at"), F.explode(F.array(*map(F.lit, sizes)).cast("array<int>")).alias("_size"))
+    wanted = wanted.withColumn("_bucket", bucket(F.col("_at"), F.col("_size")))
+    holds = (F.col("_from") <= F.col("_at")) & (F.col("_to").isNull() | (F.col("_at") < F.col("_to")))
+    found = wanted.join(replicated(placed), ["_key", "_size", "_bucket"]).where(holds).select(*record_id, "interval")
+    return records.join(found, list(record_id), "left")

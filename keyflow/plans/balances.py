@@ -28,7 +28,7 @@ from keyflow.functions.transactions import (
     lenient_amount,
 )
 from keyflow.operators.aggregates import running_aggregate
-from keyflow.sources.logs import read_log, records
+from keyflow.sources.logs import read_log, records, spread
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
@@ -44,12 +44,12 @@ def transaction_records(bank_log: DataFrame) -> DataFrame:
 def _decoded(bank_log: DataFrame, with_value: bool = True, with_name: bool = True) -> DataFrame:
     """Decoded records, one per record id.
 
-    Decoding is a narrow projection done where the log is scanned; copies of
+    Decoding is done where the log is scanned, if that keeps all cores busy; copies of
     a record decode identically, so redelivered copies are dropped on the
     decoded tuple, and without ``with_value`` the exchange carries a few
     typed columns instead of the JSON text.
     """
-    recs = bank_log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    recs = spread(bank_log).where(F.col("key").isNotNull() & F.col("value").isNotNull())
     fields = json_fields("value")
     parsed = recs.select("partition", "offset", "timestamp", "key", "value", fields.alias("_j"))
     bad = bad_transaction(F.col("value"), F.col("_j"))
@@ -165,13 +165,15 @@ def balance_updates(bank_log: DataFrame) -> DataFrame:
     running totals use the chunked running aggregate, so a hot account is
     spread over all tasks.
     """
-    tx = counted_transactions(bank_log).select("partition", "offset", "key", "amount", "event_time")
+    # Bad records have no amount; dropping them only now keeps the decoding out of the scan's filter.
+    tx = _decoded(bank_log, with_value=False, with_name=False)
+    counted_time = F.when(F.col("bad").isNull(), F.col("event_time"))
     running = running_aggregate(
         tx,
         keys=["key"],
         order=["partition", "offset"],
-        aggs=[("count", "count", F.lit(1)), ("balance", "sum", "amount"), ("time", "max", "event_time")],
-    )
+        aggs=[("count", "count", "amount"), ("balance", "sum", "amount"), ("time", "max", counted_time)],
+    ).where("bad is null")
     return running.select(
         "partition", "offset", "key", F.col("count").cast("long"), F.col("balance").cast("long"), "time"
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.enrich import format_enriched
 from keyflow.operators.aggregates import running_aggregate
-from keyflow.operators.joins import asof_join, lookup_join
+from keyflow.operators.joins import asof_join, interval_join, lookup_join
 from keyflow.operators.tables import log_compact, table_latest
 from keyflow.session import materialize
 from keyflow.sources.logs import read_log, records
@@ -178,6 +178,29 @@ def purchase_enrichment_asof_inner(purchase_log: DataFrame, user_log: DataFrame)
     return asof_enrichment(purchase_log, user_log).where("matched").select("partition", "offset", "key", "value")
 
 
+def purchase_versions(purchase_log: DataFrame, user_log: DataFrame) -> DataFrame:
+    """Every purchase enriched by the dated user version that it falls into, and that version's place in the user log."""
+    versions = user_versions(user_log).select("key", "value", "partition", "offset", "valid_from", "valid_to")
+    joined = interval_join(
+        purchase_records(purchase_log), versions, "key", "timestamp", "valid_from", "valid_to", ["partition", "offset"],
+        ["value", "partition", "offset"])
+    version = F.col("interval")
+    return joined.select(
+        "partition", "offset", "key", format_enriched(F.col("value"), version["value"], version.isNotNull()).alias("value"),
+        version["partition"].alias("version_partition"), version["offset"].alias("version_offset"))
+
+
+def checked_purchase_versions(purchase_log: DataFrame, user_log: DataFrame) -> DataFrame:
+    """:func:`purchase_versions`, once its values were found equal to those of the as-of join; an error otherwise."""
+    matched = materialize(purchase_versions(purchase_log, user_log), "purchase-versions")
+    by_interval = matched.select("partition", "offset", "key", "value")
+    in_force = materialize(purchase_enrichment_asof_left(purchase_log, user_log), "purchases-as-of")
+    different = by_interval.exceptAll(in_force).unionByName(in_force.exceptAll(by_interval)).first()
+    if different is not None:
+        raise ValueError(f"interval join and as-of join differ at partition {different['partition']} offset {different['offset']}")
+    return matched
+
+
 def enrichment_misses(purchase_log: DataFrame, user_log: DataFrame) -> DataFrame:
     """Purchases without a user at their time, with the reason."""
     return asof_enrichment(purchase_log, user_log).where(~F.col("matched")).select(
@@ -316,6 +339,12 @@ PURCHASE_ENRICHMENT_ASOF_LEFT_SQL = _ASOF_SQL + """SELECT "partition", "offset",
 
 PURCHASE_ENRICHMENT_ASOF_INNER_SQL = _ASOF_SQL + """SELECT "partition", "offset", key, value FROM e WHERE matched"""
 
+PURCHASE_VERSIONS_SQL = _ASOF_SQL + """
+SELECT e."partition", e."offset", e.key, e.value, CASE WHEN matched THEN u."partition" END AS version_partition,
+       CASE WHEN matched THEN v_offset END AS version_offset
+FROM e LEFT JOIN u ON u.key = e.key AND u."offset" = v_offset
+"""
+
 ENRICHMENT_MISSES_SQL = _ASOF_SQL + """SELECT "partition", "offset", key, reason FROM e WHERE NOT matched"""
 
 ENRICHMENT_CORRECTIONS_SQL = f"""
@@ -359,6 +388,10 @@ def purchase_enrichment_asof_left_from(spark: SparkSession, tables_dir: str) ->
     return purchase_enrichment_asof_left(*_logs(spark, tables_dir))
 
 
+def purchase_versions_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checked_purchase_versions(*_logs(spark, tables_dir))
+
+
 def purchase_enrichment_asof_inner_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return purchase_enrichment_asof_inner(*_logs(spark, tables_dir))
 

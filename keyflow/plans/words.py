@@ -6,11 +6,9 @@ cut into words (ASCII or Unicode word characters, see
 that an empty line or a leading separator produces. Null lines cannot be read
 and go to quarantine.
 
-Plan shape of the counts: scan (value, partition, offset) → hash distinct on
-the record id (drops redelivered copies, map-side combined) → tokenise and
-explode inside the same whole-stage-codegen stage → partial count → exchange
-on the word → final count. Hot words cost nothing extra because partial
-counts are combined before the exchange.
+Plan shape of the counts: scan → tokenise and explode → partial count → exchange on the
+word → final count. Only record ids are exchanged to find redelivered copies. Hot words
+cost nothing extra because partial counts are combined before the exchange.
 """
 
 from __future__ import annotations
@@ -26,7 +24,7 @@ from keyflow.functions.times import utc_day
 from keyflow.operators.aggregates import running_aggregate
 from keyflow.operators.sketches import approx_distinct, heavy_hitters
 from keyflow.plans.logs import COUNT_CHANGELOG_CURRENT_SQL, count_changelog_current, count_value_quarantine, publish_log
-from keyflow.sources.logs import read_log, records, write_log
+from keyflow.sources.logs import few_tasks, read_log, records, repeated_records, write_log
 
 NULL_LINE = "null value"
 #: From this time on a takeover counts the lines itself.
@@ -59,9 +57,18 @@ def word_tokens(text_log: DataFrame, alphabet: str = "ascii", drop_empty: bool =
 
 
 def word_totals(text_log: DataFrame, alphabet: str = "ascii", drop_empty: bool = False) -> DataFrame:
-    """(word, count BIGINT) over the whole log."""
-    tokens = line_records(text_log).select(F.explode(words("value", alphabet, drop_empty)).alias("word"))
-    return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    """(word, count BIGINT) over the whole log.
+
+    All lines are counted where they are scanned, and the words of surplus copies are
+    subtracted. A log that is scanned in few tasks is dealt out without copies instead.
+    """
+    each_word = F.explode(words("value", alphabet, drop_empty)).alias("word")
+    if few_tasks(text_log):
+        return line_records(text_log).select(each_word).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    lines = text_log.where(F.col("value").isNotNull()).select("partition", "offset", "value")
+    counted = lines.select("value", F.lit(1).cast("long").alias("n")).unionByName(
+        repeated_records(lines).select("value", (-F.col("surplus")).alias("n")))
+    return counted.select("n", each_word).groupBy("word").agg(F.sum("n").alias("count"))
 
 
 def word_count(text_log: DataFrame, drop_empty: bool = False) -> DataFrame:

@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyflow.operators.joins import replicated
+from keyflow.session import materialize
+
 RECORD_ID = ["partition", "offset"]
 
 
@@ -110,6 +113,29 @@ def records(df: DataFrame, columns: Iterable[str | Column] | None = None) -> Dat
     return df.select(*cols).repartition(*RECORD_ID).distinct()
 
 
+def few_tasks(df: DataFrame) -> bool:
+    """Whether a log is scanned in fewer tasks than there are cores, as one of few row groups is."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal records out by record id before costly work if their scan would leave cores idle.
+
+    Otherwise the work is best done in the scan, so that less data moves later. Dropping
+    copies afterwards needs no further exchange.
+    """
+    return df.repartition(*RECORD_ID) if few_tasks(df) else df
+
+
+def repeated_records(df: DataFrame) -> DataFrame:
+    """One row for each record that arrived more than once, with ``surplus``, the number of copies too many.
+
+    Only record ids are exchanged, and the few rows of such records.
+    """
+    ids = df.groupBy(*RECORD_ID).agg((F.count("*") - 1).alias("surplus")).where("surplus > 0")
+    return df.join(replicated(materialize(ids, "repeated-records")), RECORD_ID).distinct()
+
+
 #: Offsets of a log partition whose arrival one state row remembers.
 OFFSETS_PER_STATE = 1 << 16
 

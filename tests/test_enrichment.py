@@ -68,3 +68,19 @@ def test_compacted_log_read_as_table_is_the_current_table(spark, data_dir):
     compacted = EN.user_log_compact(users)
     again = sorted(tuple(r) for r in table_latest(compacted).collect())
     assert again == sorted(tuple(r) for r in EN.current_user_table(users).collect())
+
+
+def test_intervals_of_a_busy_user_equal_the_asof_join(spark):
+    from pyspark.sql import functions as F
+
+    # Made up: one user with 100,000 profile versions, most of them a millisecond long, and a quiet one.
+    at = lambda ms: F.timestamp_millis(F.lit(1_700_000_000_000) + ms)
+    gaps = F.when(F.col("id") % 1000 == 0, F.col("id") * 50).otherwise(F.col("id") * 50 - F.lit(49) * (F.col("id") % 1000))
+    users = spark.range(100_000).select(
+        F.when(F.col("id") < 3, "quiet").otherwise("busy").alias("key"), F.when(F.col("id") % 7 > 0, F.concat(F.lit("v"), "id")).alias("value"),
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), at(gaps).alias("timestamp"))
+    bought = spark.range(20_000).select(
+        F.when(F.col("id") % 9 == 0, "quiet").otherwise("busy").alias("key"), F.lit("pen").alias("value"), F.lit(1).alias("partition"),
+        F.col("id").alias("offset"), at(F.col("id") * 300 - 1000).alias("timestamp"))
+    found = EN.checked_purchase_versions(bought, users)
+    assert found.count() == 20_000 and found.where("version_offset is not null").count() > 10_000

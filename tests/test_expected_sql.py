@@ -53,6 +53,7 @@ CASES = [
     (EN.purchase_enrichment_inner_from, EN.PURCHASE_ENRICHMENT_INNER_SQL),
     (EN.purchase_enrichment_asof_left_from, EN.PURCHASE_ENRICHMENT_ASOF_LEFT_SQL),
     (EN.purchase_enrichment_asof_inner_from, EN.PURCHASE_ENRICHMENT_ASOF_INNER_SQL),
+    (EN.purchase_versions_from, EN.PURCHASE_VERSIONS_SQL),
     (EN.enrichment_misses_from, EN.ENRICHMENT_MISSES_SQL),
     (EN.purchase_counts_by_user_from, EN.PURCHASE_COUNTS_BY_USER_SQL),
     (EN.current_user_table_from, EN.CURRENT_USER_TABLE_SQL),

@@ -92,3 +92,17 @@ def test_counts_sum_to_tokens_and_ignore_case(spark):
     counts = {r.word: int(r["count"]) for r in W.word_count(log).collect()}
     assert sum(counts.values()) == sum(len(_brute_tokens(line)) for line in lines)
     assert counts["spark"] == 3 and counts["ab"] == 3
+
+
+def test_surplus_copies_are_subtracted_where_lines_are_counted_in_the_scan(spark, tmp_path):
+    from keyflow.sources.logs import few_tasks
+
+    rows = log_rows([f"word{i % 5} rain" if i % 11 else None for i in range(90)] + ["", " x"])
+    log = make_log(spark, rows + rows[3:9] + rows[5:7] + rows[-1:])
+    for i in range(12):
+        log.where(f"offset % 12 = {i}").coalesce(1).write.mode("append").parquet(str(tmp_path / "log"))
+    many = spark.read.parquet(str(tmp_path / "log"))
+    assert not few_tasks(many) and few_tasks(log.coalesce(1))
+    for alphabet in ("ascii", "unicode"):
+        got = {tuple(r) for r in W.word_totals(many, alphabet).collect()}
+        assert got == {tuple(r) for r in W.word_totals(log.coalesce(1), alphabet).collect()}
