@@ -32,6 +32,7 @@ STREAMS = {
     "balance-updates-stream": "every intermediate balance, one per counted transaction",
     "word-updates-stream": "every intermediate Unicode word count, one per token",
     "preferences-stream": "streaming colour counts with retractions",
+    "applications-stream": "all pipelines over the topics of a Kafka broker, results written back to it",
     "users-stream": "current user table maintained from the changelog stream",
     "enrichment-replay": "purchases streamed against the user table loaded at start",
     "enrichment-stream": "purchases enriched against the live user table",
@@ -42,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="keyflow", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     p.add_argument("job", choices=sorted({**BATCH, **STREAMS}), help="; ".join(f"{k}: {v}" for k, v in {**BATCH, **STREAMS}.items()))
     p.add_argument("--app", required=True, help="application name")
-    p.add_argument("--input", required=True, help="log to read (purchases for the enrichment jobs)")
+    p.add_argument("--input", required=True, help="log to read (purchases for the enrichment jobs; host:port of a broker for applications-stream)")
     p.add_argument("--users", help="user changelog, for the enrichment jobs")
     p.add_argument("--output", required=True)
     p.add_argument("--checkpoint", required=True)
@@ -54,7 +55,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def run(args: argparse.Namespace, spark: SparkSession) -> None:
     from keyflow.plans import balances, enrichment, logs, preferences, words
-    from keyflow.streaming import queries
+    from keyflow.plans.applications import INPUT_TOPICS
+    from keyflow.sources.logs import kafka_writer, read_kafka_feed
+    from keyflow.streaming import applications, queries
 
     a = args
     if a.job == "word-count":
@@ -78,6 +81,8 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         logs.run_count_log_to_text(spark, a.app, a.input, a.output)
     else:
         starters = {
+            "applications-stream": lambda: applications.start_applications(
+                read_kafka_feed(spark, a.input, INPUT_TOPICS), a.app, a.output, a.checkpoint, kafka_writer(a.input), available_now=a.once),
             "word-count-stream": lambda: queries.start_word_count_stream(
                 spark, a.app, a.input, a.output, a.checkpoint, available_now=a.once),
             "balances-stream": lambda: queries.start_balance_stream(

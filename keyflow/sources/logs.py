@@ -9,7 +9,7 @@ such rows are exact copies of each other.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,18 +79,19 @@ def _single_file(spark: SparkSession, path: str, binary: bool) -> tuple[str, str
     return path, None
 
 
-def read_kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """The same envelope from a Kafka topic, from the earliest offset.
+def read_kafka_feed(spark: SparkSession, servers: str, topics: Sequence[str], streaming: bool = True) -> DataFrame:
+    """Many topics of a Kafka broker as one feed from the earliest offset: the envelope and ``topic``.
 
     Needs the Kafka connector on the classpath; keys and values stay binary.
     """
+    reader = spark.readStream if streaming else spark.read
     return (
-        spark.readStream.format("kafka")
+        reader.format("kafka")
         .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
+        .option("subscribe", ",".join(topics))
         .option("startingOffsets", "earliest")
         .load()
-        .select("key", "value", "partition", "offset", "timestamp")
+        .select("topic", "key", "value", "partition", "offset", "timestamp")
     )
 
 
@@ -109,7 +110,7 @@ def records(df: DataFrame, columns: Iterable[str | Column] | None = None) -> Dat
         if rid not in names:
             cols.append(rid)
     if df.isStreaming:
-        return _unseen(df.select(*cols))
+        return unseen_records(df.select(*cols))
     return df.select(*cols).repartition(*RECORD_ID).distinct()
 
 
@@ -140,10 +141,11 @@ def repeated_records(df: DataFrame) -> DataFrame:
 OFFSETS_PER_STATE = 1 << 16
 
 
-def _unseen(df: DataFrame) -> DataFrame:
+def unseen_records(df: DataFrame, log_partition: Sequence[str] = ("partition",)) -> DataFrame:
     """A stream's records without those that arrived before, however long ago.
 
-    Seen offsets are kept as ranges for each stretch of a partition. Times pass the
+    Seen offsets are kept as ranges for each stretch of a partition, which the columns
+    ``log_partition`` name. Times pass the
     state function as microseconds, so the session's time zone doesn't matter.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
@@ -152,7 +154,7 @@ def _unseen(df: DataFrame) -> DataFrame:
 
     times = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)]
     plain = df.withColumns({c: F.unix_micros(c) for c in times} | {"_stretch": F.floor(F.col("offset") / OFFSETS_PER_STATE)})
-    new = plain.groupBy("partition", "_stretch").applyInPandasWithState(
+    new = plain.groupBy(*log_partition, "_stretch").applyInPandasWithState(
         unseen, plain.schema, SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
     return new.select(*[F.timestamp_micros(c).alias(c) if c in times else c for c in df.columns])
 
@@ -195,15 +197,17 @@ def log_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_log(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", binary=name in BINARY_LOGS)
 
 
-def write_kafka(df: DataFrame, servers: str, topic: str) -> None:
-    """Publish (key, value) rows to a Kafka topic; needs the Kafka connector on the classpath."""
-    (
-        df.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
-        .write.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("topic", topic)
-        .save()
-    )
+def kafka_writer(servers: str) -> Callable[[DataFrame, int], None]:
+    """A writer of (topic, key, value) rows to Kafka; ``deleted`` rows become tombstones.
+
+    Needs the Kafka connector on the classpath. Records may repeat after a crash.
+    """
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.select("topic", "key", F.when(~F.col("deleted"), F.col("value")).alias("value")).write.format("kafka").option(
+            "kafka.bootstrap.servers", servers).save()
+
+    return write
 
 
 def log_through(df: DataFrame, path: str, key: str = "key", order: tuple[str, ...] = ("offset",)) -> DataFrame:

@@ -17,21 +17,21 @@ from keyflow.plans.words import word_count_unicode
 from keyflow.streaming.sinks import latest_updates, merge_updates
 
 
-def _added(name: str, old: Column, new: Column) -> Column:
+def added(name: str, old: Column, new: Column) -> Column:
     """Counts and sums add up; of two times the later one stays."""
     return F.greatest(old, new) if name == "time" else (F.coalesce(old, F.lit(0)) + F.coalesce(new, F.lit(0))).cast("long")
 
 
 def merge_word_counts(path: str, lines: DataFrame, batch_id: int) -> None:
     """Add the Unicode word counts of a batch of text records to the table at ``path`` (word, count)."""
-    merge_updates(path, ["word"], word_count_unicode(lines), batch_id, _added)
+    merge_updates(path, ["word"], word_count_unicode(lines), batch_id, added)
 
 
 def merge_balances(path: str, transactions: DataFrame, batch_id: int, quarantine_path: str | None = None) -> None:
     """Add a batch of transactions to the balance table at ``path``; its bad records go to quarantine."""
     if quarantine_path:
         transaction_quarantine(transactions).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-    merge_updates(path, ["key"], balance_totals(counted_transactions(transactions)), batch_id, _added)
+    merge_updates(path, ["key"], balance_totals(counted_transactions(transactions)), batch_id, added)
 
 
 def balance_values(spark: SparkSession, path: str) -> DataFrame:
