@@ -40,6 +40,7 @@ SCORE_LETTERS = 20
 UNDETERMINED = "und"
 SYMBOLS = 1 << 12
 
+#: Runs of letters, and of signs like ½ and ² that only count beside a letter.
 LETTERS = re.compile(r"[^\W\d_]+")
 PREDICTIONS = "lang_pred string, score double, cross_entropy double, rejected boolean"
 
@@ -54,6 +55,14 @@ class Model(NamedTuple):
     limits: np.ndarray
 
 
+def words_of(text: str | None) -> Counter:
+    """The lower-cased words of a text, with a letter at least, and how often each occurs."""
+    found = Counter(LETTERS.findall(text.lower())) if text else Counter()
+    for word in [w for w in found if not w.isalpha() and not any(map(str.isalpha, w))]:
+        del found[word]
+    return found
+
+
 def _letters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Code points of the words, a space before each and one after the last; and where words start."""
     codes = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
@@ -66,7 +75,7 @@ def _grams(codes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     inside = np.ones(len(codes), dtype=bool)
     inside[: length - 1] = False
     for back in reversed(range(length)):
-        shifted = np.concatenate([np.zeros(back, dtype=np.uint64), codes[: len(codes) - back]])
+        shifted = np.concatenate([np.zeros(back, dtype=np.uint64), codes])[: len(codes)]
         hashes = mix(hashes * np.uint64(0x9E3779B97F4A7C15) + shifted)
         if 0 < back < length - 1:
             inside &= shifted != 32
@@ -163,7 +172,7 @@ def word_costs(model: Model, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def score_texts(model: Model, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Cross-entropy of each text in each language, and its letters (0: none)."""
-    found = [Counter(LETTERS.findall(x.lower())) if x else {} for x in texts]
+    found = [words_of(x) for x in texts]
     entropy, letters = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))
     first = 0
     while first < len(texts):
@@ -211,7 +220,7 @@ def train(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> Model:
             found: dict[str, Counter] = {}
             for lang, text, held in zip(*(c.to_pylist() for c in batch.columns)):
                 if not held:
-                    found.setdefault(lang, Counter()).update(LETTERS.findall(text.lower()))
+                    found.setdefault(lang, Counter()).update(words_of(text))
             rows = [(lang, word, n) for lang, words in found.items() for word, n in words.items()]
             columns = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(

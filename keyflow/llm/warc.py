@@ -15,24 +15,28 @@ executors.
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.operators.joins import replicated
+from keyflow.session import materialize
+
 #: A file is closed once it holds this many compressed bytes.
 FILE_BYTES = 128 << 20
 #: Payload bytes that a shard should hold; a task writes one shard, file after file.
 SHARD_BYTES = 48 << 20
-MOST_SHARDS = 4096
 #: Shorter payloads are always stored; a revisit record would save nothing.
 LEAST_REVISIT_BYTES = 100
 #: Page ids from which shard bounds are taken, for each shard.
-SAMPLE_PER_SHARD = 200
+SAMPLE_PER_SHARD = 50
 WARC_DATE = "2026-01-01T00:00:00Z"
 
 MANIFEST = "file string, shard int, records long, compressed_bytes long, sha256 string"
@@ -55,9 +59,10 @@ def link_copies(pages: DataFrame) -> DataFrame:
         .groupBy("payload_digest").agg(F.min("page_id").alias("first_page"), F.count("*").alias("n"))
         .where("n > 1").select(F.col("payload_digest").alias("shared_digest"), "first_page")
     )
-    linked = sized.join(shared, F.col("payload_digest") == F.col("shared_digest"), "left")
+    # Few digests are shared, so payloads mostly stay where they are.
+    linked = sized.join(replicated(materialize(shared, "shared-digests")), F.col("payload_digest") == F.col("shared_digest"), "left")
     revisit = F.col("first_page").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_page"))
-    return linked.select("page_id", "url", "html", "payload_bytes", "payload_digest",
+    return linked.select("page_id", "url", F.when(~revisit, F.col("html")).alias("html"), "payload_bytes", "payload_digest",
                          F.when(revisit, F.col("first_page")).alias("refers_to"))
 
 
@@ -66,17 +71,16 @@ def shard_bounds(pages: DataFrame, shards: int) -> list[int]:
     if shards < 2:
         return []
     sample = pages.where("page_id is not null").groupBy("page_id").agg(F.lit(1)).select("page_id")
-    ids = sorted(r[0] for r in sample.orderBy(F.xxhash64("page_id"), "page_id").limit(shards * SAMPLE_PER_SHARD).collect())
-    return sorted({ids[len(ids) * i // shards] for i in range(1, shards)}) if ids else []
+    ids = sample.orderBy(F.xxhash64("page_id"), "page_id").limit(shards * SAMPLE_PER_SHARD).toArrow()["page_id"]
+    ids = np.sort(ids.to_numpy())
+    return sorted({int(ids[len(ids) * i // shards]) for i in range(1, shards)}) if len(ids) else []
 
 
-def shard_of(page_id: Column, bounds: list[int], step: int = 64) -> Column:
-    """How many bounds are at or below the id (0 for null): first among every ``step``-th, then between two."""
-    if not bounds:
-        return F.lit(0)
-    reached = lambda some: F.size(F.filter(some, lambda b: b <= page_id))
-    group = F.greatest(reached(F.array(*map(F.lit, bounds[::step]))) - 1, F.lit(0)) * step
-    return (group + reached(F.slice(F.array(*map(F.lit, bounds)), group + 1, step))).cast("int")
+def shard_of(page_id: Column, bounds: list[int]) -> Column:
+    """How many of the sorted bounds are at or below the id (0 for null), by halving steps."""
+    table = F.from_json(F.lit(json.dumps(bounds)), "array<bigint>")
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(max(len(bounds), 1).bit_length()))))
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(table, n + step - 1) <= page_id, n + step).otherwise(n))
 
 
 def _record(page: dict) -> bytes:
@@ -135,7 +139,7 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path)
     total = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
-    bounds = shard_bounds(pages, min(int(total // shard_bytes) + 1, MOST_SHARDS))
+    bounds = shard_bounds(pages, int(total // shard_bytes) + 1)
     placed = (
         link_copies(pages).withColumn("shard", shard_of(F.col("page_id"), bounds))
         .repartitionById(len(bounds) + 1, F.col("shard"))
@@ -206,4 +210,5 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
-    return manifest.select("file").repartition(F.col("file")).mapInArrow(read, RECORDS)
+    # One task for each file; without a number, Spark would merge tasks with so little input.
+    return manifest.select("file").repartition(max(manifest.count(), 1)).mapInArrow(read, RECORDS)
