@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.functions.codecs import decimal_text, long_bytes, utf8_bytes
 from keyflow.functions.text import words
-from keyflow.functions.times import iso_instant
+from keyflow.functions.times import iso_instant, utc_day
 from keyflow.functions.transactions import bad_transaction, balance_json, event_time, json_fields, lenient_amount
 from keyflow.operators.aggregates import running_aggregate
 from keyflow.session import publish, published
@@ -121,7 +121,7 @@ def start_word_count_stream(
 
 def _counted(transactions: DataFrame, strict: bool = False, wall_clock: bool = False) -> DataFrame:
     """Counted transactions of a stream; with ``strict``, a bad one raises an error instead of being left out."""
-    decoded = transactions.select("partition", "offset", "key", "value", json_fields("value").alias("_j")).withColumn(
+    decoded = transactions.withColumn("_j", json_fields("value")).withColumn(
         "bad", bad_transaction(F.col("value"), F.col("_j")))
     amount = lenient_amount(F.col("_j.amount"))
     if strict:
@@ -130,7 +130,8 @@ def _counted(transactions: DataFrame, strict: bool = False, wall_clock: bool = F
     else:
         decoded = decoded.where(F.col("bad").isNull())
     time = F.current_timestamp() if wall_clock else event_time(F.col("_j.time"))
-    return decoded.select("partition", "offset", "key", amount.alias("amount"), time.alias("event_time"))
+    placed = [c for c in ("partition", "offset", "timestamp") if c in transactions.columns]
+    return decoded.select(*placed, "key", amount.alias("amount"), time.alias("event_time"))
 
 
 def _bad_transactions_query(
@@ -192,6 +193,33 @@ def start_balance_stream(
     return [q1, _bad_transactions_query(given, app_name, output_path, checkpoint_path, available_now)]
 
 
+def start_balance_changelog_stream(
+    spark: SparkSession,
+    app_name: str,
+    input_path: str,
+    output_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> list[StreamingQuery]:
+    """Append account balances to a changelog, one record per micro-batch for each account that it touched.
+
+    However many transactions of an account a micro-batch holds,
+    ``<output>/<app name>/changelog`` gets one record: ``day`` (UTC, of the account's
+    latest record), ``key``, and ``count``, ``balance`` and greatest event ``time`` so far.
+    Earlier records stay. Bad transactions go to ``<output>/<app name>/quarantine``.
+    """
+    use_rocksdb_state(spark)
+    log = read_log_stream(spark, input_path, max_files_per_trigger=max_files_per_trigger)
+    given = log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    totals = _counted(records(given, ["key", "value", "timestamp"])).groupBy("key").agg(
+        F.max(utc_day("timestamp")).alias("day"), F.count("*").alias("count"), F.sum("amount").cast("long").alias("balance"),
+        F.max("event_time").alias("time"))
+    changelog = update_log_writer(f"{output_path}/{app_name}/changelog", lambda df: df.select("day", "key", "count", "balance", "time"))
+    q1 = _start(totals, f"{app_name}-changelog", f"{checkpoint_path}/{app_name}/changelog", changelog, "update", available_now)
+    return [q1, _bad_transactions_query(given, app_name, output_path, checkpoint_path, available_now)]
+
+
 def start_user_table_stream(
     spark: SparkSession,
     app_name: str,

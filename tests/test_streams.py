@@ -154,6 +154,21 @@ def test_strict_balances_stop_at_a_bad_record_and_keep_earlier_batches(spark, tm
         assert [json.loads(r.value) for r in rows] == [{"count": 2, "balance": 3}]
 
 
+def test_changelog_gets_one_record_per_batch_and_account(spark, tmp_path):
+    folders = [str(tmp_path / x) for x in ("in", "out", "ck")]
+    # Made-up transactions, one file for each batch, with a copy of an earlier record.
+    files = [[("a", 1), ("b", 2), ("a", 3)], [("b", 10)], [("a", 5), ("a", 6)]]
+    rows = log_rows([(k, json.dumps({"amount": n})) for part in files for k, n in part])
+    for part in (rows[:3], rows[3:4] + rows[:1], rows[4:]):
+        make_log(spark, part).coalesce(1).write.mode("append").parquet(folders[0])
+        for q in Q.start_balance_changelog_stream(spark, "c", *folders):
+            q.awaitTermination()
+    got = spark.read.parquet(f"{folders[1]}/c/changelog").orderBy("batch_id", "key").collect()
+    assert [(r.batch_id, r.key, r["count"], r.balance, r.time) for r in got] == [
+        (0, "a", 2, 4, None), (0, "b", 1, 2, None), (1, "b", 2, 12, None), (2, "a", 4, 15, None)]
+    assert {r.day for r in got} == {T0.date()}
+
+
 def _add(name, old, new):
     return F.coalesce(old, F.lit(0)) + new
 
