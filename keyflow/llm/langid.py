@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -172,15 +173,14 @@ def word_costs(model: Model, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def score_texts(model: Model, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Cross-entropy of each text in each language, and its letters (0: none)."""
-    found = [words_of(x) for x in texts]
     entropy, letters = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))
     first = 0
     while first < len(texts):
-        # Words repeat, so each is scored once for a run of texts.
+        # Words repeat, so each is scored once for a run of texts; only its words are in memory.
         number: dict[str, int] = {}
         rows, words, times, last = [], [], [], first
         while last < len(texts) and len(number) < 100_000:
-            for word, n in found[last].items():
+            for word, n in words_of(texts[last]).items():
                 rows.append(last)
                 words.append(number.setdefault(word, len(number)))
                 times.append(n)
@@ -250,18 +250,22 @@ def train(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> Model:
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """Predict the language of each row of ``docs`` (``row``, ``text``), whole texts included.
 
+    Without a column ``text``, the texts are those in ``row``, which then move only once.
+
     Null texts and texts without a letter get ``und``, score 0, and are rejected.
     Ties go to the language that sorts first. A model without languages gives
     ``und`` and score 0 to all texts, and rejects none that has letters.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    apart = "text" in docs.columns
     schema = ", ".join([f"row {docs.schema['row'].dataType.simpleString()}", PREDICTIONS])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Model(*shared.value)
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
         for batch in batches:
-            entropy, letters = score_texts(model, batch.column(1).to_pylist())
+            texts = batch.column(1) if apart else pc.struct_field(batch.column(0), "text")
+            entropy, letters = score_texts(model, texts.to_pylist())
             if model.languages:
                 best = entropy.argmin(axis=1)
                 lowest = entropy[np.arange(len(best)), best]
@@ -276,4 +280,4 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                 pa.array(np.where(blank, 0.0, score)), pa.array(lowest), pa.array(rejected | (letters == 0)),
             ], names=["row", "lang_pred", "score", "cross_entropy", "rejected"])
 
-    return docs.select("row", "text").mapInArrow(predict, schema)
+    return docs.select("row", *(["text"] if apart else [])).mapInArrow(predict, schema)
