@@ -30,8 +30,7 @@ def _unpacked(done: DataFrame, text: Column, columns: list[str]) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters and those that no known language explains."""
     model = langid.train(docs.select("doc_id", "text", "lang"))
-    row = F.struct(*docs.columns).alias("row")
-    return langid.identify(docs.select(row, "text"), model).where("not rejected").select("row.*")
+    return langid.identify(docs.select(F.struct(*docs.columns).alias("row")), model).where("not rejected").select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
