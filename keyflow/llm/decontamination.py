@@ -8,7 +8,9 @@ partition, so there is no shuffle and no group of copies to skew it.
 
 Only runs of words that occur in the benchmark are indexed, because a window
 cannot lie anywhere else; the index of a shard is therefore a small part of it.
-The benchmark reaches the tasks in blocks of bounded size, one pass each.
+The benchmark reaches the tasks in blocks of bounded size. Each block is one pass
+over the documents, written before the next one starts, so the memory of a task
+does not grow with the benchmark.
 """
 
 from __future__ import annotations
@@ -22,12 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyflow.llm.hashing import alphabet, blocks, words
+from keyflow.llm.hashing import alphabet, blocks, prefix_sums, span_hashes, words
+from keyflow.session import materialize
 
 WINDOW_WORDS = 10
 #: Benchmark text that one pass over the documents carries to every task.
 BENCHMARK_BLOCK_BYTES = 16 << 20
 SAMPLE_EVERY = 16
+#: Phrases that are searched for together; bounds the memory of a search.
+PHRASES_AT_ONCE = 1 << 17
 
 #: Words are runs of ASCII letters, digits and non-ASCII characters; A-Z equal a-z.
 ITEM_WORDS = alphabet(bytes(b for b in range(128) if not chr(b).isalnum()), fold_case=True)
@@ -36,31 +41,32 @@ SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.Struct
 
 
 class Phrases(NamedTuple):
-    """The distinct windows of some benchmark items, as numbers of a sorted vocabulary."""
+    """The distinct windows of some benchmark items. Every word is stored once, however many windows it is in."""
 
     vocabulary: np.ndarray
-    shortest: int
-    #: For each phrase length: the phrases as rows of a matrix, and the ids of the items with each.
+    #: The words of all items, one item after the other, as numbers of the sorted vocabulary from 1.
+    words: np.ndarray
+    #: For each phrase length: where every distinct phrase starts in ``words``, the bounds of its owners, and their items.
     by_length: list
+    ids: list
 
 
 def phrases_of(items: pa.Table, length: int) -> Phrases:
     """Windows of ``length`` words of every item; a shorter item is one phrase."""
-    ids = items["item_id"].to_pylist()
-    found: dict[tuple, set] = {}
-    for block in blocks(pa.array(items["text"].to_pylist(), pa.string())):
-        w = words(block, ITEM_WORDS)
-        for row in range(len(w.rows) - 1):
-            own = w.hashes[w.rows[row] : w.rows[row + 1]].tolist()
-            for i in range(max(1, len(own) - length + 1) if own else 0):
-                found.setdefault(tuple(own[i : i + length]), set()).add(ids[block.first + row])
-    vocabulary = np.unique(np.array([h for phrase in found for h in phrase], dtype=np.uint64))
+    found = [words(block, ITEM_WORDS) for block in blocks(items["text"].combine_chunks())]
+    hashes = np.concatenate([np.zeros(0, dtype=np.uint64), *(w.hashes for w in found)])
+    counts = np.concatenate([np.zeros(0, dtype=np.int64), *(np.diff(w.rows) for w in found)])
+    ends, item = np.cumsum(counts), np.repeat(np.arange(len(counts)), counts)
+    vocabulary, codes = np.unique(hashes, return_inverse=True)
+    sums, at = prefix_sums(hashes), np.arange(len(hashes))
     by_length = []
-    for size in sorted({len(phrase) for phrase in found}):
-        group = [phrase for phrase in found if len(phrase) == size]
-        codes = np.searchsorted(vocabulary, np.array(group, dtype=np.uint64)) + 1
-        by_length.append((size, codes, [sorted(x for x in found[p] if x is not None) for p in group]))
-    return Phrases(vocabulary, min(map(len, found), default=0), by_length)
+    for size in np.unique(np.minimum(counts[counts > 0], length)).tolist():
+        starts = at[at + length <= ends[item]] if size == length else (ends - counts)[counts == size]
+        _, first, phrase = np.unique(span_hashes(sums, starts, starts + size), return_index=True, return_inverse=True)
+        phrase, owner = np.divmod(np.unique(phrase * len(counts) + item[starts]), len(counts))
+        bounds = np.searchsorted(phrase, np.arange(len(first) + 1))
+        by_length.append((size, *(x.astype(np.int32) for x in (starts[first], bounds, owner))))
+    return Phrases(vocabulary, (codes + 1).astype(np.int32), by_length, items["item_id"].to_pylist())
 
 
 class FMIndex:
@@ -102,13 +108,13 @@ class FMIndex:
             start = np.where(up, zeros + ones[start], start - ones[start])
         return row - start
 
-    def search(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Phrase number and text position of every occurrence."""
-        low = np.zeros(len(phrases), dtype=np.int64)
-        high = np.full(len(phrases), len(self.last), dtype=np.int64)
-        live = np.arange(len(phrases))
-        for column in phrases.T[::-1]:
-            symbol = column[live]
+    def search(self, symbols: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Phrase number and text position of every occurrence of the runs of ``size`` symbols from ``starts``."""
+        low = np.zeros(len(starts), dtype=np.int64)
+        high = np.full(len(starts), len(self.last), dtype=np.int64)
+        live = np.arange(len(starts))
+        for place in reversed(range(size)):
+            symbol = symbols[starts[live] + place].astype(np.int64)
             low = self.below[symbol] + self.occurrences_before(symbol, low)
             high = self.below[symbol] + self.occurrences_before(symbol, high)
             kept = low < high
@@ -137,7 +143,7 @@ def _shard(texts: pa.Array, phrases: Phrases) -> tuple[np.ndarray, dict[int, lis
         known = phrases.vocabulary[code] == w.hashes
         row = np.repeat(np.arange(len(w.rows) - 1), np.diff(w.rows))
         cut = np.flatnonzero(np.concatenate([[True], (known[1:] != known[:-1]) | (row[1:] != row[:-1])]))
-        long = np.repeat(np.diff(np.append(cut, len(known))) >= phrases.shortest, np.diff(np.append(cut, len(known))))
+        long = np.repeat(np.diff(np.append(cut, len(known))) >= phrases.by_length[0][0], np.diff(np.append(cut, len(known))))
         kept = np.flatnonzero(known & long)
         if len(kept):
             # A separator goes before every run.
@@ -156,17 +162,18 @@ def _shard(texts: pa.Array, phrases: Phrases) -> tuple[np.ndarray, dict[int, lis
         return counts, spans, items
     text, (row, start, end) = np.concatenate([*runs, [0]]), np.concatenate([*at, np.full((3, 1), -1)], axis=1)
     index, change = FMIndex(text, len(phrases.vocabulary)), np.zeros(len(text) + 1, dtype=np.int64)
-    for size, codes, owners in phrases.by_length:
-        which, position = index.search(codes)
-        np.add.at(change, position, 1)
-        np.add.at(change, position + size, -1)
-        for doc, phrase in set(zip(row[position].tolist(), which.tolist())):
-            items.setdefault(doc, set()).update(owners[phrase])
+    for size, starts, bounds, owners in phrases.by_length:
+        for part in range(0, len(starts), PHRASES_AT_ONCE):
+            which, position = index.search(phrases.words, starts[part : part + PHRASES_AT_ONCE], size)
+            np.add.at(change, position, 1)
+            np.add.at(change, position + size, -1)
+            for doc, phrase in set(zip(row[position].tolist(), (which + part).tolist())):
+                items.setdefault(doc, set()).update(owners[bounds[phrase] : bounds[phrase + 1]].tolist())
     covered = np.concatenate([[False], np.cumsum(change)[:-1] > 0, [False]])
     first, after = np.flatnonzero(covered[1:] & ~covered[:-1]), np.flatnonzero(~covered[1:] & covered[:-1])
     for a, b in zip(first.tolist(), after.tolist()):
         spans.setdefault(int(row[a]), []).append((int(start[a]), int(end[b - 1]), b - a))
-    return counts, spans, items
+    return counts, spans, {doc: {phrases.ids[i] for i in own} - {None} for doc, own in items.items()}
 
 
 def benchmark_blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
@@ -213,6 +220,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW_WORDS
         F.array().cast(SPANS).alias("spans"), F.array().cast("array<string>").alias("items"))
     passes = 0
     for part in benchmark_blocks(benchmark):
+        found = materialize(found, "benchmark-pass") if passes else found
         passes += 1
         phrases = docs.sparkSession.sparkContext.broadcast(tuple(phrases_of(part, length)))
 
