@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Characters that end a sentence, a heading or a list entry, in any script.
-SENTENCE_ENDS = r"[.!?:;…。！？؟।\"'»”’)\]]\s*$"
+SENTENCE_ENDS = r"[.!?:;…。！？؟۔।॥።፧។။།։\"'»”’)\]]\s*$"
+#: Scripts that are written without spaces between words, some of them without sentence ends.
+UNSPACED = r"[\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsHan}\p{IsHiragana}\p{IsKatakana}]"
+#: So many letters of these scripts are prose, as ``SHORT_LINE_WORDS`` are elsewhere.
+SHORT_LINE_LETTERS = 30
+#: A verse has so many words or more, and often ends with one of these marks.
+VERSE_WORDS = 4
+VERSE_ENDS = r"[,،、，—–-]\s*$"
 #: Marks between the entries of menus and link lists.
 MENU_MARKS = r"(?<!\S)[|›•·→](?!\S)"
 #: A line is a menu if it has two marks or more, and one for every so many words.
@@ -86,14 +93,17 @@ def failed_paragraph(text: Column) -> Column:
 
     Lines without words never fail: they hold paragraphs apart.
     """
-    return once(count_words(text), lambda n: (n > 0) & (n < SHORT_LINE_WORDS) & (~text.rlike(SENTENCE_ENDS) | text.rlike(BOILERPLATE)))
+    return once(count_words(text), lambda n: (n > 0) & (n < SHORT_LINE_WORDS) & (~text.rlike(SENTENCE_ENDS) | text.rlike(BOILERPLATE))
+                & (F.regexp_count(text, F.lit(UNSPACED)) < SHORT_LINE_LETTERS))
 
 
 def paragraphs(lines: Column) -> Column:
-    """The lines in groups: those of a wrapped paragraph together, every other line alone.
+    """The lines in groups: those of a wrapped paragraph or a stanza together, every other line alone.
 
     A line is wrapped if the first word of the next one had no room in it, given
-    the width of the lines around. Menus are never part of a paragraph.
+    the width of the lines around. Two lines are verses of a stanza if one of the
+    four lines around their break ends with a mark. Menus and boilerplate are never
+    part of either.
     """
     least, most = WRAPPED_COLUMNS
 
@@ -104,13 +114,21 @@ def paragraphs(lines: Column) -> Column:
             room = F.greatest(F.lit(least), width(F.get(x, i - 1)), width(line), width(below))
             return ~line["alone"] & ~below["alone"] & (line["width"] + 1 + below["opening"] > room)
 
-        starts = F.filter(F.sequence(F.lit(0), F.size(x) - 1), lambda i: (i == 0) | ~wrapped(i - 1))
+        def in_stanza(i: Column) -> Column:
+            marks = sum((F.coalesce(F.get(x, i + k)["marked"].cast("int"), F.lit(0)) for k in (-1, 0, 1, 2)), F.lit(0))
+            return F.get(x, i)["verse"] & F.get(x, i + 1)["verse"] & (marks > 0)
+
+        starts = F.filter(F.sequence(F.lit(0), F.size(x) - 1), lambda i: (i == 0) | ~(wrapped(i - 1) | in_stanza(i - 1)))
         return once(starts, lambda s: F.transform(s, lambda first, k: F.transform(
             F.slice(x, first + 1, F.coalesce(F.get(s, k + 1), F.size(x)) - first), lambda y: y["line"])))
 
-    return once(F.transform(lines, lambda x: F.struct(
+    described = F.transform(lines, lambda x: F.struct(
         x.alias("line"), F.length(x).alias("width"), F.length(F.regexp_extract(x, r"^\s*\S+", 0)).alias("opening"),
-        (~x.rlike(r"[^\x20\x09-\x0D]") | (F.length(x) > most) | menu_line(x)).alias("alone"))), grouped)
+        (~x.rlike(r"[^\x20\x09-\x0D]") | (F.length(x) > most) | menu_line(x)).alias("alone")))
+    verses = F.transform(described, lambda x: x.withField(
+        "verse", ~x["alone"] & (count_words(x["line"]) >= VERSE_WORDS) & ~x["line"].rlike(BOILERPLATE)))
+    return once(F.transform(verses, lambda x: x.withField(
+        "marked", x["verse"] & (x["line"].rlike(SENTENCE_ENDS) | x["line"].rlike(VERSE_ENDS)))), grouped)
 
 
 def clean_lines(docs: DataFrame) -> DataFrame:
