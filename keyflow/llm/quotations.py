@@ -1,10 +1,12 @@
 """Link messages to the messages they quote, and order them as conversations.
 
-Quoted lines are told from own ones by their markers, level by level. Own and
-quoted passages are normalised and hashed; a passage quoted at the first level
-points to the latest earlier message of its forum that wrote it. The message with most of
-the quoted text is the parent. Chains of parents give every message the root of
-its conversation and its depth, and the text that remains has no quotes.
+Quoted lines are told from own ones by their markers, level by level. The lines and
+the sentences of every level are normalised and hashed, so a quotation is found
+whole, in part, and with other line breaks. A quoted passage points to the latest
+earlier message of its forum that wrote it. The message with most of the quoted
+text is the parent; inner quotations count only where no outer one is known. Chains
+of parents give every message the root of its conversation and its depth, and the
+text that remains has no quotes.
 
 Quotations and passages are walked in the order sent, so a line that a third of
 all messages share adds one row for each message, not one for each pair.
@@ -20,6 +22,8 @@ from keyflow.session import materialize
 
 #: Quote markers at the start of a line: one ">" for each level, with or without spaces.
 MARKERS = r"^[ \t]*(?:>[ \t]?)+"
+#: Where a sentence ends in joined lines.
+SENTENCE_BREAKS = r"(?<=[.!?…।])\s+|(?<=[。！？])|\s{2,}"
 #: Lines that introduce a quotation, such as "On Monday, X wrote:".
 ATTRIBUTION = r"(?i)^[^>]*\b(?:wrote|writes|schrieb|a écrit|escribió)\s*:\s*$"
 
@@ -37,34 +41,48 @@ def passages(text: Column) -> Column:
         quote_level(x).alias("level"), F.regexp_replace(x, MARKERS, "").alias("line")))
 
 
-def normalised(line: Column) -> Column:
-    """A line without case, punctuation and spacing, which mail programs change."""
-    return F.lower(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " "))
+def normalised(text: Column) -> Column:
+    """Letters and digits without case; mail programs change the rest."""
+    return F.lower(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]+", ""))
+
+
+def units(lines: Column) -> Column:
+    """The distinct lines and sentences of every quote level as ``level`` and ``words`` (normalised).
+
+    A sentence may run over lines; an empty line ends it.
+    """
+    def of_level(level: Column) -> Column:
+        own = F.transform(F.filter(lines, lambda x: x["level"] == level), lambda x: F.trim(x["line"]))
+        sentences = F.split(F.array_join(own, " "), SENTENCE_BREAKS)
+        words = F.array_distinct(F.transform(F.concat(own, sentences), normalised))
+        return F.transform(F.filter(words, lambda x: x != ""), lambda x: F.struct(level.alias("level"), x.alias("words")))
+
+    return F.flatten(F.transform(F.array_distinct(F.transform(lines, lambda x: x["level"])), of_level))
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
     """The parent of each message of ``messages`` (``forum``, ``message``, ``text``), and its text without quotes.
 
     ``message`` numbers the messages of a forum in the order sent. A parent is
-    always earlier; of several, the one with most quoted characters, then the
-    latest. Messages that quote nothing known have no parent. Rows that repeat a
+    always earlier; of several, the one quoted at the outermost level, then with most
+    quoted characters, then the latest. Messages that quote nothing known have no parent. Rows that repeat a
     message are one message.
     """
     lines = materialize(
         messages.groupBy("forum", "message").agg(F.min("text").alias("text"))
         .withColumn("passages", passages(F.col("text"))).drop("text"), "messages")
-    said = lines.select("forum", "message", F.explode("passages").alias("p")).select(
-        "forum", "message", "p.level", F.length("p.line").alias("chars"), F.trim(normalised(F.col("p.line"))).alias("words")
-    ).where("words != ''").withColumn("passage", F.xxhash64("forum", "words")).drop("words")
+    said = lines.select("forum", "message", F.explode(units(F.col("passages"))).alias("p")).select(
+        "forum", "message", "p.level", F.length("p.words").alias("chars"), F.xxhash64("forum", "p.words").alias("passage"))
     written = said.where("level = 0").select("passage", "message", F.col("message").alias("sent")).distinct()
     # A message does not quote itself.
-    quoted = said.where("level = 1").groupBy("forum", "message", "passage").agg(F.sum("chars").alias("chars")).withColumn(
-        "sent", F.col("message") - 1)
+    quoted = said.where("level > 0").groupBy("forum", "message", "passage").agg(
+        F.min("level").alias("level"), F.first("chars").alias("chars")).withColumn("sent", F.col("message") - 1)
     parents = (
         asof_join(quoted, written, "passage", "sent", ["message"], ["message"], ["message"])
-        .withColumn("parent", F.col("version.message")).where("parent is not null").groupBy("forum", "message", "parent").agg(F.sum("chars").alias("chars"))
+        .withColumn("parent", F.col("version.message")).where("parent is not null")
+        .groupBy("forum", "message", "level", "parent").agg(F.sum("chars").alias("chars"))
         .groupBy(F.col("forum").alias("in_forum"), F.col("message").alias("reply")).agg(
-            F.max(F.struct("chars", "parent")).alias("best"))
+            F.max(F.struct(-F.col("level"), "chars", "parent")).alias("best"))
     )
     own = F.array_join(F.transform(F.filter("passages", lambda p: p["level"] == 0), lambda p: p["line"]), "\n")
     return lines.join(parents, F.col("forum").eqNullSafe(F.col("in_forum")) & (F.col("message") == F.col("reply")), "left").select(
