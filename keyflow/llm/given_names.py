@@ -25,7 +25,9 @@ GIVEN_NAMES = {
         Sally Samantha Sandra Sara Sarah Shannon Sharon Sheila Shirley Silvia Simone Sofia Sofía Sonia Sophia Sophie Stacy Stefanie
         Stella Stephanie Stéphanie Sue Susan Susana Susanne Suzanne Sylvia Sylvie Tamara Tammy Tanja Tanya Tara Teresa Theresa Tiffany
         Tina Tracy Ulrike Ursula Valentina Valeria Valerie Valérie Vanessa Vera Veronica Véronique Victoria Viktoria Virginie Vivian
-        Wanda Wendy Ximena Yolanda Yvette Yvonne Zoe Zoé""",
+        Wanda Wendy Ximena Yolanda Yvette Yvonne Zoe Zoé
+        Aditi Adaeze Ananya Anjali Ayumi Chiamaka Deepika Divya Eunji Haruka Huong Kavita Keiko Lakshmi Layla Leila Linh Mariam Maryam
+        Meera Mei Minji Naoko Neha Ngozi Pooja Priyanka Sakura Siti Sunita Thuy Xiu Yasmin Ying Yoko Yuki Zainab""",
     ("male", "latin"): """
         Aaron Abdul Abdullah Abraham Adam Adrian Adrien Ahmed Alain Alan Albert Alberto Alejandro Alessandro Alex Alexander Alexandre
         Alfonso Alfred Alfredo Ali Allen Álvaro Amir Anders André Andreas Andrés Andrew Andrzej Andy Ángel Anthony Antoine Anton Antonio
@@ -50,7 +52,9 @@ GIVEN_NAMES = {
         Sean Sebastian Sebastián Sébastien Sergio Seth Shane Shawn Simon Stefan Stefano Stephan Stéphane Stephen Steve Steven Stuart Sven
         Ted Terry Theo Theodore Théo Thierry Thomas Tim Timothy Tobias Todd Tom Tomás Tomasz Tony Travis Tyler Ulrich Uwe Valentin Victor
         Víctor Vincent Vladimir Volker Walter Warren Wayne Werner Wilhelm William Willie Wojciech Wolfgang Xavier Yannick Yusuf Yves
-        Zachary""",
+        Zachary
+        Akira Amit Anil Arjun Bilal Chinedu Deepak Emeka Feng Hamza Hao Haruto Hiroshi Jian Jihoon Karim Kenji Khalid Kofi Kwame Lei
+        Manoj Minh Minho Qiang Rahul Ramesh Ravi Rohan Sanjay Satoshi Suresh Takashi Tariq Tuan Tunde Vijay Vikram Wei Yong Youssef""",
     ("female", "cyrillic"): """
         Александра Алина Алиса Алла Анастасия Ангелина Анна Антонина Валентина Валерия Варвара Василиса Вера Вероника Виктория Галина
         Дарья Диана Ева Евгения Екатерина Елена Елизавета Жанна Зинаида Зоя Инна Ирина Карина Кира Клавдия Кристина Ксения Лариса Лидия

@@ -47,22 +47,37 @@ FAMILY_SYLLABLES = {
     "greek": "βασ γερ δαν καλ λαμ μαν νικ παπ ραλ σαρ τσα φιλ χρι",
 }
 _LISTED = any_of([name for names in GIVEN_NAMES.values() for name in names.split()])
+#: Words that make the names before them a place or an institution, and words that make the name after them a place.
+_INSTITUTIONS = any_of(
+    """Abbey Academy Airport Avenue Basilica Bay Beach Boulevard Bridge Cathedral Church Coast College County Dynasty Falls Festival Foundation
+    Gallery Gardens Harbor Harbour Hospital Hotel Institute International Island Islands Library Memorial Museum Observatory Palace Prize
+    Road School Square Stadium Station Street Theater Theatre Tower University Zoo""".split())
+_BEFORE_PLACES = "Cape|Fort|Lake|Los|Mount|Port|San|Santa|Saint|São|St|St\\."
+_PLACE = rf"(?:\p{{Lu}}\p{{L}}+ ){{0,3}}{_INSTITUTIONS}(?!\p{{L}})"
+_GIVEN = rf"(?<!\p{{L}})(?<!(?:{_BEFORE_PLACES}) )(?:{_LISTED})"
 _TITLE = r"(?:Mrs|Ms|Miss|Mr|Dr|Prof|Mme|Frau|Herr|Sra|Sr)\.? "
 
-COUNTRY_CODE = r"^\+\d{1,3}(?=\D)"
+#: What precedes a phone number at home and abroad.
+COUNTRY_CODE = r"^\+\d{1,3}(?=\D)|^0(?=[1-9]\d{1,3}[ -]\d{3,4}[ -]\d{3,4}$)"
 
 #: How entities look, grouped by their first character so that most characters are passed by one test.
 DIGITS = (
     r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
     r"(?<![\d.])\d{4}(?<gap>[ -]?)\d{4}\k<gap>\d{4}\k<gap>\d{1,7}(?!\d)",
+    r"(?<![\d.])\d{4}(?<space>[ -])\d{6}\k<space>\d{5}(?!\d)",
     r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
+    r"(?<![\d.,-])0[1-9]\d{1,3}[ -]\d{3,4}[ -]\d{3,4}(?![\d-])",
     r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)",
 )
 NAMES = (
-    rf"(?<!\p{{L}})(?:{_LISTED})(?= \p{{Lu}}\p{{Ll}})",
-    rf"(?<= )(?:(?<={_TITLE})|(?<=(?<!\p{{L}})(?:{_LISTED}) ))\p{{Lu}}\p{{Ll}}+(?:-\p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})",
+    rf"{_GIVEN}(?= \p{{Lu}}\p{{Ll}})(?! {_PLACE})",
+    rf"(?<= )(?:(?<={_TITLE})|(?<={_GIVEN} )(?!{_PLACE}))\p{{Lu}}\p{{Ll}}+(?:-\p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})",
+)
+SECRET = (
+    r"(?<=\")(?<=(?:token|secret|password|api_key) {0,2}[=:] {0,2}\")[^\"\s]{8,}+(?=\")"
+    # Without quotation marks a secret has letters and digits.
+    r"|(?<=[=:] ?)(?<=(?i:token|secret|password|api_key) ?[=:] ?)(?=[^\s\"',;&<>()]*\d)(?=[^\s\"',;&<>()]*\p{L})[^\s\"',;&<>()]{8,}+"
 )
-SECRET = r"(?<=\")(?<=(?:token|secret|password|api_key) {0,2}[=:] {0,2}\")[^\"\s]{8,}+(?=\")"
 #: Latin, Greek and Cyrillic letters. Scripts without spaces may touch an address that is written in these.
 _ALPHABETS = r"a-zA-Z\u00C0-\u052F\u1E00-\u1FFF"
 _LOCAL, _OTHER = rf"[{_ALPHABETS}\d._%+-]", rf"[\p{{L}}\p{{M}}&&[^{_ALPHABETS}]]"
@@ -106,13 +121,27 @@ def _with_check_digit(digits: Column) -> Column:
     return F.concat(body, F.array(F.pmod(-total, F.lit(10))))
 
 
+#: Letters and reserved domains by script; all other scripts use Latin ones.
+SCRIPT_LETTERS = {
+    r"\p{IsCyrillic}": "абвгдежзиклмнопрстуфхцчшэюя",
+    r"\p{IsGreek}": "αβγδεζηθικλμνξοπρστυφχψω",
+    r"\p{IsHan}": "安北城春大东方光海和花江金林明南青山石水天文西阳云",
+}
+SCRIPT_DOMAINS = {
+    r"\p{IsCyrillic}": "пример.испытание",
+    r"\p{IsGreek}": "παράδειγμα.δοκιμή",
+    r"\p{IsHan}": "例子.测试",
+}
+
+
 def _letters(seed: Column, text: Column) -> Column:
-    """The text with other letters and digits, marks in place; hexadecimal text stays so."""
+    """The text with other letters of the same scripts and other digits, marks in place; hexadecimal text stays so."""
     hexadecimal = text.rlike("^[0-9a-f]+$")
-    letters, size = F.lit("abcdefghijklmnopqrstuvwxyz"), F.when(hexadecimal, 6).otherwise(26)
-    return F.array_join(F.transform(F.split(text, "(?!^)"), lambda c, i: F.when(
-        c.rlike(r"\d"), F.pmod(F.xxhash64(seed, i), F.lit(10)).cast("string")).when(
-        c.rlike(r"\p{L}"), F.substr(letters, (F.pmod(F.xxhash64(seed, i), size) + 1).cast("int"), F.lit(1))).otherwise(c)), "")
+    one_of = lambda letters, size, i: F.substr(F.lit(letters), (F.pmod(F.xxhash64(seed, i), size) + 1).cast("int"), F.lit(1))
+    return F.array_join(F.transform(F.split(text, "(?!^)"), lambda c, i: reduce(
+        lambda rest, x: rest.when(c.rlike(x[0]), one_of(x[1], F.lit(len(x[1])), i)), SCRIPT_LETTERS.items(),
+        F.when(c.rlike(r"\d"), F.pmod(F.xxhash64(seed, i), F.lit(10)).cast("string"))
+    ).when(c.rlike(r"\p{L}"), one_of("abcdefghijklmnopqrstuvwxyz", F.when(hexadecimal, 6).otherwise(26), i)).otherwise(c)), "")
 
 
 def canonical(entity: Column, kind: Column) -> Column:
@@ -135,8 +164,9 @@ def surrogate(entity: Column, kind: Column, seed: Column, draw: Column) -> Colum
     card = F.when(count > 1, fill(_with_check_digit(_digits(seed, count))))
     address = F.concat_ws(".", F.pmod(F.xxhash64(seed, F.lit(0)), F.lit(223)) + 1, *(
         F.pmod(F.xxhash64(seed, F.lit(i)), F.lit(256)) for i in (1, 2, 3)))
+    domain = reduce(lambda rest, x: rest.when(entity.rlike(f"@.*{x[0]}"), F.lit(x[1])), SCRIPT_DOMAINS.items(), F.when(F.lit(False), entity))
     email = F.concat(_letters(seed, F.lower(F.split_part(entity, F.lit("@"), F.lit(1)))), F.lit("@"),
-                     _pick("example.com example.org example.net", seed, -1))
+                     domain.otherwise(_pick("example.com example.org example.net", seed, -1)))
     script = F.when(entity.rlike(r"\p{IsCyrillic}"), "cyrillic").when(entity.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
     given = reduce(lambda rest, x: rest.when(entity.rlike(f"^{any_of(x[1].split())}$"), F.concat(
         _pick(x[1], seed, 0), F.when(draw > 0, F.concat(F.lit("-"), _pick(x[1], seed, 1))).otherwise(F.lit("")))),
