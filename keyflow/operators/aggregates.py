@@ -24,6 +24,9 @@ from keyflow.session import materialize, shuffle_partitions
 
 _KINDS = ("count", "sum", "max", "min", "last")
 
+#: Rows of one key that a single task still orders by itself.
+FREQUENT = 1_000_000
+
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -148,3 +151,37 @@ def running_aggregate(
         for name, kind, _ in aggs
     ]
     return joined.select(*[F.col(c) for c in df.columns], *results, *[F.col(name) for name, _, _ in key_totals])
+
+
+def running_by_key(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    aggs: Sequence[tuple[str, str, Column | str]],
+    inclusive: bool = True,
+    descending: bool = False,
+    key_totals: Sequence[tuple[str, str, Column | str]] = (),
+    counted: DataFrame | None = None,
+    frequent: int = FREQUENT,
+) -> DataFrame:
+    """:func:`running_aggregate` that cuts only frequent keys into chunks.
+
+    The rows of every other key are ordered in one task, so they move once and are not
+    written in between. Keys with more than ``frequent`` rows are found by counting
+    first, in ``df`` or, where that is costly to compute, in ``counted``, which has at least its rows.
+    """
+    rows = (df if counted is None else counted).groupBy(key).count()
+    often = [r[0] for r in rows.where((F.col("count") > frequent) & F.col(key).isNotNull()).select(key).collect()]
+    is_frequent = F.coalesce(F.col(key).isin(often), F.lit(False))
+    ordered = Window.partitionBy(key).orderBy(*[F.col(c).desc() if descending else F.col(c).asc() for c in order])
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    plain = (df.where(~is_frequent) if often else df).select(
+        "*",
+        *[_local(kind, _c(col), so_far).alias(name) for name, kind, col in aggs],
+        *[_local(kind, _c(col), whole).alias(name) for name, kind, col in key_totals],
+    )
+    if not often:
+        return plain
+    return plain.unionByName(
+        running_aggregate(df.where(is_frequent), [key], order, aggs, inclusive, descending, key_totals=key_totals))

@@ -14,8 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.operators.aggregates import running_aggregate
-from keyflow.session import materialize
+from keyflow.operators.aggregates import FREQUENT, running_by_key
 
 # Tables up to this estimated size are replicated to every task instead of shuffled.
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -70,6 +69,7 @@ def asof_join(
     record_tiebreak: Sequence[str],
     change_tiebreak: Sequence[str],
     change_columns: Sequence[str],
+    frequent: int = FREQUENT,
 ) -> DataFrame:
     """Attach to each record the change of its key in force at the record's time.
 
@@ -79,27 +79,28 @@ def asof_join(
     struct of ``change_columns`` (null when the key had no change yet); a
     delete shows as a version whose value is null.
 
-    Records and changes are merged into one ordered sequence per key and the
-    last change is carried forward with a chunked running ``last``, so a hot
-    key never lands in a single task, and no pairs are formed.
+    Records and changes are merged into one ordered sequence per key and the last change
+    is carried forward, so no pairs are formed. A key with more than ``frequent`` rows is
+    cut into chunks and never lands in a single task.
     """
-    rec_cols = records.columns
     ties = max(len(record_tiebreak), len(change_tiebreak))
 
     def tie(cols: Sequence[str], i: int):
         return F.col(cols[i]).cast("long") if i < len(cols) else F.lit(None).cast("long")
 
     version = F.struct(*[F.col(c) for c in change_columns])
-    record = F.struct(*[F.col(c) for c in rec_cols])
     version_type = changes.select(version.alias("v")).schema["v"].dataType
-    record_type = records.select(record.alias("r")).schema["r"].dataType
+    types = {f.name: f.dataType for f in records.schema.fields}
+    # What orders a record is moved once, not again among its other columns.
+    placed = {key: "_k", time: "_t"} | {c: f"_tb{i}" for i, c in enumerate(record_tiebreak)}
+    others = [c for c in records.columns if c not in placed]
     merged = records.select(
         F.col(key).alias("_k"),
         F.col(time).alias("_t"),
         F.lit(1).alias("_side"),
         *[tie(record_tiebreak, i).alias(f"_tb{i}") for i in range(ties)],
         F.lit(None).cast(version_type).alias("_v"),
-        record.alias("_r"),
+        *[F.col(c).alias(f"_r_{c}") for c in others],
     ).unionByName(
         changes.select(
             F.col(key).alias("_k"),
@@ -107,16 +108,15 @@ def asof_join(
             F.lit(0).alias("_side"),
             *[tie(change_tiebreak, i).alias(f"_tb{i}") for i in range(ties)],
             version.alias("_v"),
-            F.lit(None).cast(record_type).alias("_r"),
+            *[F.lit(None).cast(types[c]).alias(f"_r_{c}") for c in others],
         )
     )
-    order = ["_t", "_side", *[f"_tb{i}" for i in range(ties)]]
-    walked = running_aggregate(
-        merged, keys=["_k"], order=order, aggs=[("version", "last", "_v")], key_totals=[("key_changes", "count", "_v")]
-    )
+    walked = running_by_key(
+        merged, "_k", ["_t", "_side", *[f"_tb{i}" for i in range(ties)]], [("version", "last", "_v")],
+        key_totals=[("key_changes", "count", "_v")], frequent=frequent)
     return walked.where(F.col("_side") == 1).select(
-        *[F.col(f"_r.{c}").alias(c) for c in rec_cols], "version", F.coalesce("key_changes", F.lit(0)).alias("key_changes")
-    )
+        *[(F.col(placed[c]).cast(types[c]) if c in record_tiebreak else F.col(placed.get(c, f"_r_{c}"))).alias(c) for c in records.columns],
+        "version", F.coalesce("key_changes", F.lit(0)).alias("key_changes"))
 
 
 def interval_join(
@@ -127,24 +127,11 @@ def interval_join(
     The result has the record's columns plus ``interval``, a struct of ``columns``, null
     on a miss. Intervals of one key must not overlap; ``record_id`` names the records.
 
-    An interval is put into time buckets about as long as itself, two at most, and a
-    record looks once for each bucket length. As intervals don't overlap, a bucket holds
-    few of them: no key has all its records and intervals paired. Only ids, keys and
-    times are looked up; the records' other columns join afterwards.
+    Only the interval that began last can hold a record, so each record meets one and is
+    checked against its end: records and intervals move once, whatever the intervals' lengths.
     """
-    begins, ends = F.unix_micros(start), F.unix_micros(end)
-    # Bucket lengths are 8**size microseconds; what has no end lies in one bucket, of size -1.
-    size = F.when(F.col(end).isNull(), F.lit(-1)).otherwise(F.ceil(F.log2(ends - begins) / 3)).cast("int")
-    bucket = lambda at, size: F.when(size < 0, F.lit(0)).otherwise(F.call_function("shiftright", at, size * 3)).cast("long")
-    placed = materialize(
-        intervals.where(F.col(end).isNull() | (ends > begins)).select(
-            F.col(key).alias("_key"), begins.alias("_from"), ends.alias("_to"), size.alias("_size"), F.struct(*columns).alias("interval"),
-        ).withColumn("_bucket", F.explode(F.sequence(bucket(F.col("_from"), F.col("_size")), bucket(F.coalesce(F.col("_to") - 1, F.lit(0)), F.col("_size"))))),
-        "intervals")
-    sizes = [r[0] for r in placed.select("_size").distinct().collect()]
-    at = F.unix_micros(time)
-    wanted = records.select(*record_id, F.col(key).alias("_key"), at.alias("_at"), F.explode(F.array(*map(F.lit, sizes)).cast("array<int>")).alias("_size"))
-    wanted = wanted.withColumn("_bucket", bucket(F.col("_at"), F.col("_size")))
-    holds = (F.col("_from") <= F.col("_at")) & (F.col("_to").isNull() | (F.col("_at") < F.col("_to")))
-    found = wanted.join(replicated(placed), ["_key", "_size", "_bucket"]).where(holds).select(*record_id, "interval")
-    return records.join(found, list(record_id), "left")
+    lasting = intervals.where(F.col(end).isNull() | (F.col(end) > F.col(start))).select(
+        F.col(key).alias(key), F.col(start).alias(time), F.col(end).alias("_end"), F.struct(*columns).alias("_interval"))
+    begun = asof_join(records, lasting, key, time, record_id, [], ["_end", "_interval"])
+    holds = F.col("version").isNotNull() & (F.col("version._end").isNull() | (F.col(time) < F.col("version._end")))
+    return begun.select(*records.columns, F.when(holds, F.col("version._interval")).alias("interval"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.enrich import format_enriched
-from keyflow.operators.aggregates import running_aggregate
+from keyflow.operators.aggregates import running_by_key
 from keyflow.operators.joins import asof_join, interval_join, lookup_join
 from keyflow.operators.tables import log_compact, table_latest
 from keyflow.session import materialize
@@ -71,17 +71,17 @@ def user_versions(user_log: DataFrame) -> DataFrame:
     """Each profile value with the interval ``[valid_from, valid_to)`` in which it was in force.
 
     ``valid_to`` is the timestamp of the user's next change in (timestamp,
-    offset) order, a delete included, found with a backwards chunked running
-    ``last`` so that users with many changes stay spread over tasks.
+    offset) order, a delete included, found with a backwards running ``last`` that
+    spreads users with very many changes over tasks.
     """
-    changes = user_change_records(user_log)
-    nxt = running_aggregate(
-        changes,
-        keys=["key"],
+    nxt = running_by_key(
+        user_change_records(user_log),
+        key="key",
         order=["timestamp", "offset"],
         aggs=[("valid_to", "last", "timestamp")],
         inclusive=False,
         descending=True,
+        counted=user_log,
     )
     return nxt.where(F.col("value").isNotNull()).select(
         "key", "value", "partition", "offset", F.col("timestamp").alias("valid_from"), "valid_to"
@@ -136,9 +136,10 @@ def asof_enrichment(purchase_log: DataFrame, user_log: DataFrame) -> DataFrame:
     Columns: partition, offset, key, value (the enriched text), matched,
     reason (why there is no match, null on a match), and purchase (the text as bought).
     """
-    purchases = purchase_records(purchase_log).select("key", "value", "partition", "offset", "timestamp")
-    # A copy of a change takes the same place in the merged order with the same
-    # value, so changes are used without removing copies.
+    # Copies of a purchase or a change take the same place in the merged order. Those of
+    # purchases are removed after the join, where the rows of a user are together anyway.
+    purchases = purchase_log.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
+        "key", "value", "partition", "offset", "timestamp")
     changes = user_change_records(user_log, one_per_record=False).select("key", "value", "offset", "timestamp")
     joined = asof_join(
         purchases,
@@ -148,16 +149,15 @@ def asof_enrichment(purchase_log: DataFrame, user_log: DataFrame) -> DataFrame:
         record_tiebreak=["partition", "offset"],
         change_tiebreak=["offset"],
         change_columns=["value"],
-    )
+    ).distinct()
     matched = F.col("version").isNotNull() & F.col("version.value").isNotNull()
-    with_known = joined
     reason = (
         F.when(matched, F.lit(None).cast("string"))
         .when(F.col("key_changes") == 0, F.lit(UNKNOWN_USER))
         .when(F.col("version").isNull(), F.lit(NOT_YET_CREATED))
         .otherwise(F.lit(DELETED))
     )
-    return with_known.select(
+    return joined.select(
         "partition",
         "offset",
         "key",
@@ -181,9 +181,10 @@ def purchase_enrichment_asof_inner(purchase_log: DataFrame, user_log: DataFrame)
 def purchase_versions(purchase_log: DataFrame, user_log: DataFrame) -> DataFrame:
     """Every purchase enriched by the dated user version that it falls into, and that version's place in the user log."""
     versions = user_versions(user_log).select("key", "value", "partition", "offset", "valid_from", "valid_to")
+    purchases = purchase_log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
     joined = interval_join(
-        purchase_records(purchase_log), versions, "key", "timestamp", "valid_from", "valid_to", ["partition", "offset"],
-        ["value", "partition", "offset"])
+        purchases, versions, "key", "timestamp", "valid_from", "valid_to", ["partition", "offset"],
+        ["value", "partition", "offset"]).distinct()
     version = F.col("interval")
     return joined.select(
         "partition", "offset", "key", format_enriched(F.col("value"), version["value"], version.isNotNull()).alias("value"),
@@ -193,9 +194,11 @@ def purchase_versions(purchase_log: DataFrame, user_log: DataFrame) -> DataFrame
 def checked_purchase_versions(purchase_log: DataFrame, user_log: DataFrame) -> DataFrame:
     """:func:`purchase_versions`, once its values were found equal to those of the as-of join; an error otherwise."""
     matched = materialize(purchase_versions(purchase_log, user_log), "purchase-versions")
-    by_interval = matched.select("partition", "offset", "key", "value")
-    in_force = materialize(purchase_enrichment_asof_left(purchase_log, user_log), "purchases-as-of")
-    different = by_interval.exceptAll(in_force).unionByName(in_force.exceptAll(by_interval)).first()
+    # Every row counts up on one side and down on the other, so both sides move once.
+    sides = matched.select("partition", "offset", "key", "value", F.lit(1).alias("n")).unionByName(
+        purchase_enrichment_asof_left(purchase_log, user_log).withColumn("n", F.lit(-1)))
+    unequal = sides.groupBy("partition", "offset", "key", "value").agg(F.sum("n").alias("n")).where("n != 0")
+    different = unequal.agg(F.min(F.struct("partition", "offset"))).first()[0]
     if different is not None:
         raise ValueError(f"interval join and as-of join differ at partition {different['partition']} offset {different['offset']}")
     return matched

@@ -84,3 +84,23 @@ def test_intervals_of_a_busy_user_equal_the_asof_join(spark):
         F.col("id").alias("offset"), at(F.col("id") * 300 - 1000).alias("timestamp"))
     found = EN.checked_purchase_versions(bought, users)
     assert found.count() == 20_000 and found.where("version_offset is not null").count() > 10_000
+
+
+def test_frequent_users_are_matched_in_chunks_with_the_same_result(spark):
+    from keyflow.operators.joins import asof_join
+
+    bought, users = _logs(spark)
+    joined = [
+        sorted(map(repr, asof_join(bought, users, "key", "timestamp", ["partition", "offset"], ["offset"], ["value"], frequent=n).collect()))
+        for n in (0, 4, 1000)]
+    assert joined[0] == joined[1] == joined[2] and len(joined[0]) == bought.count()
+
+
+def test_interval_join_does_not_multiply_records(spark):
+    from keyflow.operators.joins import interval_join
+
+    bought, users = _logs(spark)
+    versions = EN.user_versions(users)
+    joined = interval_join(bought, versions, "key", "timestamp", "valid_from", "valid_to", ["partition", "offset"], ["value"])
+    assert "Generate" not in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.offset: r.interval and r.interval.value for r in joined.collect()} == {0: None, 3: "", 5: None, 7: "cub", 9: "hooter", 10: None}
