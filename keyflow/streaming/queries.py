@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.functions.codecs import decimal_text, long_bytes, utf8_bytes
+from keyflow.functions.enrich import format_enriched
 from keyflow.functions.text import words
 from keyflow.functions.times import iso_instant, utc_day
 from keyflow.functions.transactions import bad_transaction, balance_json, event_time, json_fields, lenient_amount
 from keyflow.operators.aggregates import running_aggregate
 from keyflow.session import publish, published
 from keyflow.sources.logs import read_log_stream, records
-from keyflow.streaming.sinks import BATCH_COLUMN, compact_updates, latest_updates, update_log_writer, write_batch
+from keyflow.streaming.sinks import BATCH_COLUMN, add_to_history, compact_updates, latest_updates, update_log_writer, write_batch
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -331,7 +332,6 @@ def start_enrichment_replay(
     from keyflow.operators.joins import lookup_join
     from keyflow.plans.enrichment import both_outputs, current_user_table
     from keyflow.sources.logs import read_log
-    from keyflow.functions.enrich import format_enriched
 
     use_rocksdb_state(spark)
     snapshot = f"{checkpoint_path}/{app_name}/users"
@@ -377,26 +377,41 @@ def start_enrichment_stream(
     known and again when a user change arrives late that applies to it, so what stands
     once both logs are read is the as-of join, whatever the order of arrival.
 
-    All changes and purchases stay in keyed state; with ``keep``, a purchase leaves it
-    that long after it arrived and is final from then on. Answers go to
+    All changes and purchases are kept as an arrival history beside the checkpoint; with
+    ``keep``, a purchase is final that long after it arrived. Answers go to
     ``<output>/<app name>/answers``; :func:`read_live_enrichment` gives those that stand.
     """
-    from keyflow.streaming.state import ENRICHED, LiveEnrichment
+    from keyflow.operators.joins import DEFAULT_BROADCAST_LIMIT, asof_join, estimated_bytes
 
-    use_rocksdb_state(spark)
-
-    def read(path: str, side: int) -> DataFrame:
+    def read(path: str, side: str) -> DataFrame:
         log = read_log_stream(spark, path, max_files_per_trigger=max_files_per_trigger, max_bytes_per_trigger=max_bytes_per_trigger)
-        return log.where(F.col("key").isNotNull() & (F.lit(side == 0) | F.col("value").isNotNull())).select(
-            "key", F.lit(side).alias("side"), F.unix_micros("timestamp").alias("ts"), "partition", "offset", "value")
+        return log.where(F.col("key").isNotNull()).select(F.lit(side).alias("side"), "*")
+
+    history, answers = f"{checkpoint_path}/{app_name}/arrived", f"{output_path}/{app_name}/answers"
+
+    def enrich(df: DataFrame, batch_id: int) -> None:
+        now = dt.datetime.now(dt.timezone.utc)
+        arrived = add_to_history(df.withColumns({"arrived": F.lit(now), "batch": F.lit(batch_id)}), batch_id, history)
+        is_new = F.col("batch") == batch_id
+        touched = arrived.where(is_new).select("key").distinct()
+        # Rows of other users can't matter. If this batch touches very many users, sorting out the rest isn't worth a join.
+        if estimated_bytes(touched) <= DEFAULT_BROADCAST_LIMIT:
+            arrived = arrived.join(F.broadcast(touched), "key", "left_semi")
+        changes = arrived.where("side = 'users'")
+        asked = arrived.where("side = 'purchases' and value is not null").withColumn("new", is_new)
+        if keep is not None:
+            asked = asked.where(F.col("new") | (F.col("arrived") >= F.lit(now - keep)))
+        asked = asked.select("key", "value", "partition", "offset", "timestamp", "new")
+        joined = asof_join(asked, changes, "key", "timestamp", ["partition", "offset"], ["offset"], ["value", "batch"])
+        matched = F.col("version.value").isNotNull()
+        write_batch(joined.where(F.col("new") | (F.col("version.batch") == batch_id)).select(
+            "partition", "offset", "key", format_enriched(F.col("value"), F.col("version.value"), matched).alias("value"),
+            matched.alias("matched")), batch_id, answers)
+        compact_updates(df.sparkSession, answers, ["partition", "offset"], batch_id)
 
-    keep_ms = None if keep is None else int(keep.total_seconds() * 1000)
-    answers = read(users_path, 0).unionByName(read(purchases_path, 1)).groupBy("key").transformWithStateInPandas(
-        LiveEnrichment(keep_ms), ENRICHED, "append", "None" if keep is None else "ProcessingTime")
     return _start(
-        answers, f"{app_name}-live", f"{checkpoint_path}/{app_name}/live",
-        update_log_writer(f"{output_path}/{app_name}/answers", keys=["partition", "offset"]), "append", available_now,
-    )
+        read(users_path, "users").unionByName(read(purchases_path, "purchases")), f"{app_name}-live",
+        f"{checkpoint_path}/{app_name}/live", enrich, "append", available_now)
 
 
 def read_live_enrichment(spark: SparkSession, output_path: str) -> DataFrame:

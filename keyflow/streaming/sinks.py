@@ -33,6 +33,22 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
 
+def add_to_history(df: DataFrame, batch_id: int, path: str, every: int = COMPACT_EVERY) -> DataFrame:
+    """Add a micro-batch to the history of all rows that arrived, and return the history up to it.
+
+    Every ``every`` batches, their rows are also stored together, so that a long history
+    is read from few folders. Batch ids count up from 0 without gaps.
+    """
+    spark = df.sparkSession
+    df.write.mode("overwrite").parquet(f"{path}/batches/{batch_id}")
+    stretches, begun = divmod(batch_id, every)
+    if begun == 0 and stretches:
+        whole = [f"{path}/batches/{n}" for n in range(batch_id - every, batch_id)]
+        spark.read.schema(df.schema).parquet(*whole).write.mode("overwrite").parquet(f"{path}/stretches/{stretches - 1}")
+    folders = [f"{path}/stretches/{n}" for n in range(stretches)] + [f"{path}/batches/{n}" for n in range(batch_id - begun, batch_id + 1)]
+    return spark.read.schema(df.schema).parquet(*folders)
+
+
 def update_log_writer(
     path: str,
     transform: Callable[[DataFrame], DataFrame] | None = None,

@@ -13,7 +13,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 # Shipped by value: executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -83,67 +82,3 @@ def apply_votes(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[p
     deltas = {c: 0 for c in colours} | ({before: -1, current: 1} if before != current else {})
     deltas.pop(None, None)
     yield pd.DataFrame({"colour": list(deltas), "delta": np.array(list(deltas.values()), dtype="int32")})
-
-
-ENRICHED = "partition int, offset long, key string, value string, matched boolean, revision int"
-_ROWS = 10_000
-
-
-class LiveEnrichment(StatefulProcessor):
-    """Gives each purchase of a user the profile of its time, whichever of the two arrives first.
-
-    Rows have ``side`` (0 a change of the profile, 1 a purchase), ``ts`` (microseconds),
-    ``partition``, ``offset`` and ``value``. A purchase is answered at once with what is
-    known. It is answered again, with revision 1, when a change arrives that was in
-    force at its time. A change applies before a purchase with the same time; a null
-    value deletes the profile. Rows that arrive again change nothing.
-    """
-
-    def __init__(self, keep_ms: int | None = None):
-        self.keep_ms = keep_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.changes = handle.getListState("changes", "ts long, offset long, value string")
-        self.purchases = handle.getListState("purchases", "ts long, partition int, offset long, value string", self.keep_ms)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        known = {(ts, offset): value for ts, offset, value in self.changes.get()}
-        new = {}
-        for chunk in rows:
-            arrived = chunk[chunk["side"] == 0]
-            for ts, offset, value in zip(arrived["ts"], arrived["offset"], arrived["value"]):
-                if (ts, offset) not in known:
-                    known[ts, offset] = new[int(ts), int(offset)] = None if pd.isna(value) else value
-            bought = chunk[chunk["side"] == 1]
-            if len(bought):
-                bought = list(zip(bought["ts"].tolist(), bought["partition"].tolist(), bought["offset"].tolist(), bought["value"]))
-                self.purchases.appendList(bought)
-                yield self._answers(key[0], bought, known, None, 0)
-        if new:
-            self.changes.appendList([(*at, value) for at, value in new.items()])
-            waiting = []
-            for purchase in self.purchases.get():
-                waiting.append(tuple(purchase))
-                if len(waiting) == _ROWS:
-                    yield self._answers(key[0], waiting, known, new, 1)
-                    waiting = []
-            if waiting:
-                yield self._answers(key[0], waiting, known, new, 1)
-
-    def close(self) -> None:
-        pass
-
-    @staticmethod
-    def _answers(user: str, bought: list[tuple], known: dict, only: dict | None, revision: int) -> pd.DataFrame:
-        """Enriched rows of some purchases; with ``only``, of those that one of these changes applies to."""
-        order = sorted(known)
-        at = np.searchsorted(np.array([ts for ts, _ in order], dtype=np.int64), np.array([b[0] for b in bought], dtype=np.int64), side="right")
-        rows = []
-        for (_, partition, offset, text), i in zip(bought, at.tolist()):
-            if only is not None and (i == 0 or order[i - 1] not in only):
-                continue
-            info = known[order[i - 1]] if i else None
-            value = f"Purchase={text},UserInfo=null" if info is None else f"Purchase={text},UserInfo=[{info}]"
-            rows.append((partition, offset, user, value, info is not None, revision))
-        frame = pd.DataFrame(rows, columns=[c.split()[0] for c in ENRICHED.split(", ")])
-        return frame.astype({"partition": "int32", "offset": "int64", "matched": "bool", "revision": "int32"})

@@ -324,3 +324,23 @@ def test_wall_clock_balances_keep_their_time_over_restarts(spark, tmp_path):
         found.append({r.key: json.loads(r.value) for r in latest_updates(spark, str(tmp_path / "out/clock/updates"), ["key"]).collect()})
     assert found[0]["b"] == found[1]["b"] and found[0]["a"]["time"] < found[1]["a"]["time"]
     assert found[1]["a"]["count"] == 2 and found[1]["a"]["balance"] == 10 and found[0]["a"]["time"] > "2026"
+
+
+def test_history_of_arrivals_stays_whole_when_stretches_are_stored_together(spark, tmp_path):
+    from keyflow.streaming.sinks import add_to_history
+
+    for n in (0, 1, 2, 3, 4, 4, 5, 6, 6, 7):  # Some batches come twice, as after a crash.
+        history = add_to_history(spark.range(n, n + 1), n, str(tmp_path / "h"), every=3)
+        assert sorted(r.id for r in history.collect()) == list(range(n + 1))
+    assert not any("/batches/5/" in f for f in history.inputFiles())
+
+
+def test_live_enrichment_runs_no_python_for_each_user(spark, tmp_path):
+    bought, users, out, ck = (str(tmp_path / x) for x in ("bought", "users", "out", "ck"))
+    # Made-up purchase and profile.
+    make_log(spark, [("u", "pen", 0, 0, T0)]).write.parquet(bought)
+    make_log(spark, [("u", "A", 0, 0, T0)]).write.parquet(users)
+    query = Q.start_enrichment_stream(spark, "live", bought, users, out, ck)
+    query.awaitTermination()
+    assert not query.lastProgress["stateOperators"]
+    assert {r.value for r in Q.read_live_enrichment(spark, f"{out}/live").collect()} == {"Purchase=pen,UserInfo=[A]"}
