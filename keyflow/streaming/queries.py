@@ -266,7 +266,7 @@ def start_preference_stream(
 ) -> list[StreamingQuery]:
     """Streaming colour counts with retractions.
 
-    Each user's current colour is keyed state (``applyInPandasWithState``),
+    Each user's current colour is state, kept for groups of users (``applyInPandasWithState``),
     which turns accepted votes into signed changes, summed per colour. Each micro-batch
     writes the new count of every colour whose count changed, zero included, to
     ``<output>/<app name>/updates`` as (colour, count text). Micro-batches must follow the
@@ -275,7 +275,7 @@ def start_preference_stream(
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     from keyflow.functions.votes import accepted_colour, bad_vote, vote_colour, vote_user
-    from keyflow.streaming.state import VOTE_DELTAS, VOTE_STATE, apply_votes
+    from keyflow.streaming.state import USER_GROUPS, USERS_STATE, VOTE_DELTAS, apply_votes_of_many
 
     use_rocksdb_state(spark)
     log = read_log_stream(spark, input_path, max_files_per_trigger=max_files_per_trigger,
@@ -288,8 +288,9 @@ def start_preference_stream(
         "partition",
         "offset",
     ).where(accepted_colour("colour"))
-    deltas = votes.groupBy("user").applyInPandasWithState(
-        apply_votes, VOTE_DELTAS, VOTE_STATE, "append", GroupStateTimeout.NoTimeout
+    grouped = votes.withColumn("users", F.pmod(F.xxhash64("user"), F.lit(USER_GROUPS)))
+    deltas = grouped.groupBy("users").applyInPandasWithState(
+        apply_votes_of_many, VOTE_DELTAS, USERS_STATE, "append", GroupStateTimeout.NoTimeout
     )
     counts = deltas.groupBy("colour").agg(F.sum("delta").cast("long").alias("count"))
 

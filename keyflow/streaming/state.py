@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Shipped by value: executors need not have this package installed.
@@ -82,3 +83,33 @@ def apply_votes(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[p
     deltas = {c: 0 for c in colours} | ({before: -1, current: 1} if before != current else {})
     deltas.pop(None, None)
     yield pd.DataFrame({"colour": list(deltas), "delta": np.array(list(deltas.values()), dtype="int32")})
+
+
+#: Groups of users, each with one state row: Python is called for a group and not for every user.
+USER_GROUPS = 1024
+USERS_STATE = "users binary"
+
+
+def apply_votes_of_many(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Like :func:`apply_votes` for a group of users at once, whose column is ``user``.
+
+    The state holds the last vote of each user of the group.
+    """
+    before = pa.ipc.open_stream(state.get[0]).read_all().to_pandas() if state.exists else None
+    latest, colours = before, set()
+    for votes in chunks:
+        colours.update(votes["colour"])
+        votes = votes[["user", "colour", "ts", "partition", "offset"]]
+        both = votes if latest is None else pd.concat([latest, votes])
+        latest = both.sort_values(["ts", "partition", "offset"]).drop_duplicates("user", keep="last")
+    if not colours:
+        return
+    table = pa.Table.from_pandas(latest, preserve_index=False)
+    packed = pa.BufferOutputStream()
+    with pa.ipc.new_stream(packed, table.schema) as stream:
+        stream.write_table(table)
+    state.update((packed.getvalue().to_pybytes(),))
+    joined = latest["colour"].value_counts()
+    left = joined[:0] if before is None else before["colour"].value_counts()
+    deltas = joined.sub(left, fill_value=0).reindex(sorted(colours | set(joined.index) | set(left.index)), fill_value=0)
+    yield pd.DataFrame({"colour": list(deltas.index), "delta": deltas.to_numpy().astype("int32")})

@@ -344,3 +344,22 @@ def test_live_enrichment_runs_no_python_for_each_user(spark, tmp_path):
     query.awaitTermination()
     assert not query.lastProgress["stateOperators"]
     assert {r.value for r in Q.read_live_enrichment(spark, f"{out}/live").collect()} == {"Purchase=pen,UserInfo=[A]"}
+
+
+def test_votes_of_many_users_change_counts_like_those_of_each():
+    from keyflow.streaming.state import apply_votes_of_many
+
+    draw = random.Random(5)
+    # Made-up votes of a few users in three micro-batches; some arrive again.
+    votes = pd.DataFrame([(draw.choice("abcdef"), draw.choice(["red", "green", "blue"]), i // 2, 0, i) for i in range(60)],
+                         columns=["user", "colour", "ts", "partition", "offset"])
+    together, each, found, want = _State(None), {u: _State(None) for u in "abcdef"}, {}, {}
+    for batch in (votes[:15], votes[10:40], votes[40:]):
+        for out in apply_votes_of_many((0,), iter([batch[5:], batch[:5]]), together):
+            for colour, delta in zip(out["colour"], out["delta"]):
+                found[colour] = found.get(colour, 0) + delta
+        for user, state in each.items():
+            for out in apply_votes((user,), iter([batch[batch["user"] == user]]), state):
+                for colour, delta in zip(out["colour"], out["delta"]):
+                    want[colour] = want.get(colour, 0) + delta
+        assert found == want
