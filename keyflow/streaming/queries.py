@@ -400,6 +400,9 @@ def start_enrichment_stream(
             arrived = arrived.join(F.broadcast(touched), "key", "left_semi")
         changes = arrived.where("side = 'users'")
         asked = arrived.where("side = 'purchases' and value is not null").withColumn("new", is_new)
+        # A change applies to purchases from its time on: older answers stand, however long the history.
+        earliest = arrived.where(is_new & (F.col("side") == "users")).agg(F.min(F.unix_micros("timestamp"))).first()[0]
+        asked = asked.where(is_new if earliest is None else is_new | (F.col("timestamp") >= F.timestamp_micros(F.lit(earliest))))
         if keep is not None:
             asked = asked.where(F.col("new") | (F.col("arrived") >= F.lit(now - keep)))
         asked = asked.select("key", "value", "partition", "offset", "timestamp", "new")

@@ -92,7 +92,8 @@ def _latest_rows(spark: SparkSession, path: str, keys: Sequence[str], before: in
         log = log.where(F.col(BATCH_COLUMN) > upto).unionByName(table.withColumn(BATCH_COLUMN, F.lit(upto)))
     kept = [c for c in cols if c not in keys]
     order = F.struct(BATCH_COLUMN, REVISION) if REVISION in cols else F.col(BATCH_COLUMN)
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in kept]), order).alias("_l"))
+    # A batch has a key once, so combining rows before they are exchanged would only sort them twice.
+    latest = log.repartition(*keys).groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in kept]), order).alias("_l"))
     rows = latest.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in kept])
     return rows.where(f"not {DELETED}") if DELETED in cols else rows
 

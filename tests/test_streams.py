@@ -363,3 +363,27 @@ def test_votes_of_many_users_change_counts_like_those_of_each():
                 for colour, delta in zip(out["colour"], out["delta"]):
                     want[colour] = want.get(colour, 0) + delta
         assert found == want
+
+
+def test_answers_that_no_change_can_touch_are_not_worked_out_again(spark, tmp_path, monkeypatch):
+    from keyflow.operators import joins
+
+    asked, asof_join = [], joins.asof_join
+
+    def counted(records, *args, **options):
+        asked.append(records.count())
+        return asof_join(records, *args, **options)
+
+    monkeypatch.setattr(joins, "asof_join", counted)
+    folders = [str(tmp_path / x) for x in ("bought", "users", "out", "ck")]
+    at = lambda minute: T0 + dt.timedelta(minutes=minute)
+    # Made-up purchases and profiles of one user: first both, then a later purchase alone, then a change between the purchases.
+    bought = [[("u", "pen", 0, i, at(i)) for i in range(5)], [("u", "cup", 0, 9, at(9))], []]
+    users = [[("u", "A", 0, 0, at(0))], [], [("u", "B", 0, 1, at(4))]]
+    for rows in zip(bought, users):
+        for folder, log in zip(folders, rows):
+            make_log(spark, log).coalesce(1).write.mode("append").parquet(folder)
+        Q.start_enrichment_stream(spark, "live", *folders).awaitTermination()
+    assert asked == [5, 1, 2]
+    got = {(r.offset, r.value) for r in Q.read_live_enrichment(spark, f"{folders[2]}/live").collect()}
+    assert got == {(i, f"Purchase=pen,UserInfo=[{'B' if i == 4 else 'A'}]") for i in range(5)} | {(9, "Purchase=cup,UserInfo=[B]")}
