@@ -87,7 +87,11 @@ def lenient_amount(amount_variant: Column) -> Column:
 
 def event_time(time_variant: Column) -> Column:
     """The ``time`` field as an instant when it is ISO-8601 text with a zone, else null."""
-    text = F.try_variant_get(time_variant, "$", "string")
+    return instant(F.try_variant_get(time_variant, "$", "string"))
+
+
+def instant(text: Column) -> Column:
+    """ISO-8601 text with a zone as an instant, other text as null."""
     return F.when(text.rlike(EVENT_TIME_PATTERN), text.try_cast("timestamp"))
 
 

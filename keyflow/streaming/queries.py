@@ -24,7 +24,7 @@ from keyflow.functions.codecs import decimal_text, long_bytes, utf8_bytes
 from keyflow.functions.enrich import format_enriched
 from keyflow.functions.text import words
 from keyflow.functions.times import iso_instant, utc_day
-from keyflow.functions.transactions import bad_transaction, balance_json, event_time, json_fields, lenient_amount
+from keyflow.functions.transactions import bad_transaction, balance_json, instant, json_fields, lenient_amount
 from keyflow.operators.aggregates import running_aggregate
 from keyflow.session import publish, published
 from keyflow.sources.logs import read_log_stream, records
@@ -120,19 +120,23 @@ def start_word_count_stream(
     return [q1, q2]
 
 
-def _counted(transactions: DataFrame, strict: bool = False, wall_clock: bool = False) -> DataFrame:
-    """Counted transactions of a stream; with ``strict``, a bad one raises an error instead of being left out."""
-    decoded = transactions.withColumn("_j", json_fields("value")).withColumn(
-        "bad", bad_transaction(F.col("value"), F.col("_j")))
-    amount = lenient_amount(F.col("_j.amount"))
+def _counted(given: DataFrame, strict: bool = False, wall_clock: bool = False) -> DataFrame:
+    """Counted transactions of a stream, each once; with ``strict``, a bad one raises an error instead of being left out.
+
+    Payloads are decoded where the log is scanned, so that only what counts moves on to
+    where copies are dropped. A bad record goes there without its key: its offset was seen.
+    """
+    decoded = given.withColumn("_j", json_fields("value")).withColumn("bad", bad_transaction(F.col("value"), F.col("_j")))
+    key = F.when(F.col("bad").isNull(), F.col("key"))
     if strict:
         place = F.format_string("bad transaction at partition %d offset %d: %s", "partition", "offset", "bad")
-        amount = F.when(F.col("bad").isNull(), amount).otherwise(F.raise_error(place).cast("long"))
-    else:
-        decoded = decoded.where(F.col("bad").isNull())
-    time = F.current_timestamp() if wall_clock else event_time(F.col("_j.time"))
-    placed = [c for c in ("partition", "offset", "timestamp") if c in transactions.columns]
-    return decoded.select(*placed, "key", amount.alias("amount"), time.alias("event_time"))
+        key = key.otherwise(F.raise_error(place).cast("string"))
+    # Times move as text: the state function would round a column of numbers with nulls.
+    text = F.try_variant_get(F.col("_j.time"), "$", "string")
+    placed = ["partition", "offset", "timestamp"]
+    read = records(decoded.select(*placed, key.alias("key"), lenient_amount(F.col("_j.amount")).alias("amount"), text.alias("time")))
+    time = F.current_timestamp() if wall_clock else instant(F.col("time"))
+    return read.where(F.col("key").isNotNull()).select(*placed, "key", "amount", time.alias("event_time"))
 
 
 def _bad_transactions_query(
@@ -176,7 +180,7 @@ def start_balance_stream(
     use_rocksdb_state(spark)
     log = read_log_stream(spark, input_path, max_files_per_trigger=max_files_per_trigger)
     given = log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    counted = _counted(records(given, ["key", "value"]), on_error == "fail", wall_clock)
+    counted = _counted(given, on_error == "fail", wall_clock)
     totals = counted.groupBy("key").agg(
         F.count("amount").alias("count"), F.sum("amount").cast("long").alias("balance"),
         F.max("event_time").alias("time"),
@@ -213,7 +217,7 @@ def start_balance_changelog_stream(
     use_rocksdb_state(spark)
     log = read_log_stream(spark, input_path, max_files_per_trigger=max_files_per_trigger)
     given = log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    totals = _counted(records(given, ["key", "value", "timestamp"])).groupBy("key").agg(
+    totals = _counted(given).groupBy("key").agg(
         F.max(utc_day("timestamp")).alias("day"), F.count("*").alias("count"), F.sum("amount").cast("long").alias("balance"),
         F.max("event_time").alias("time"))
     changelog = update_log_writer(f"{output_path}/{app_name}/changelog", lambda df: df.select("day", "key", "count", "balance", "time"))
@@ -541,7 +545,7 @@ def start_balance_updates_stream(
     log = read_log_stream(spark, input_path, max_files_per_trigger=max_files_per_trigger,
         max_bytes_per_trigger=max_bytes_per_trigger)
     given = log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    counted = _counted(records(given, ["key", "value"]))
+    counted = _counted(given)
     writer = _running_updates_writer(
         f"{output_path}/{app_name}", ["key"], ["partition", "offset"],
         [("count", "count", F.lit(1)), ("balance", "sum", "amount"), ("time", "max", "event_time")],

@@ -387,3 +387,19 @@ def test_answers_that_no_change_can_touch_are_not_worked_out_again(spark, tmp_pa
     assert asked == [5, 1, 2]
     got = {(r.offset, r.value) for r in Q.read_live_enrichment(spark, f"{folders[2]}/live").collect()}
     assert got == {(i, f"Purchase=pen,UserInfo=[{'B' if i == 4 else 'A'}]") for i in range(5)} | {(9, "Purchase=cup,UserInfo=[B]")}
+
+
+def test_payloads_are_decoded_before_copies_are_dropped(spark, tmp_path):
+    folders = [str(tmp_path / x) for x in ("in", "out", "ck")]
+    # Made-up transactions: a time far ahead, none, and a bad record; one comes twice.
+    values = ['{"amount": 9007199254740993, "time": "9998-01-01T00:00:00.000001Z"}', '{"amount": 1}', "{"]
+    rows = log_rows([("a", v) for v in values])
+    make_log(spark, rows + rows[:1]).write.parquet(folders[0])
+    changelog, quarantine = Q.start_balance_changelog_stream(spark, "c", *folders)
+    changelog.awaitTermination()
+    quarantine.awaitTermination()
+    plan = changelog._jsq.explainInternal(False)
+    assert plan.index("FlatMapGroupsInPandasWithState") < plan.index("from_json")
+    got = spark.read.parquet(f"{folders[1]}/c/changelog").select("count", "balance", F.unix_micros("time"))
+    assert [tuple(r) for r in got.collect()] == [(2, 9007199254740994, 253339228800000001)]
+    assert spark.read.parquet(f"{folders[1]}/c/quarantine").count() == 1
