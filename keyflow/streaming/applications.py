@@ -22,7 +22,7 @@ from keyflow.plans import applications as A
 from keyflow.plans.balances import balance_totals, counted_transactions
 from keyflow.plans.preferences import accepted_votes
 from keyflow.plans.words import word_totals
-from keyflow.session import read_if_there
+from keyflow.session import adaptive, read_if_there
 from keyflow.sources.logs import unseen_records
 from keyflow.streaming.merges import added
 from keyflow.streaming.queries import _start, use_rocksdb_state
@@ -72,7 +72,7 @@ def _colour_counts(tables: _Tables, votes: DataFrame) -> DataFrame:
     return now if before is None else now.join(before, ["colour", "n"], "left_anti")
 
 
-def _orders(tables: _Tables, purchases: DataFrame) -> DataFrame:
+def _orders(tables: _Tables, purchases: DataFrame, changes: DataFrame) -> DataFrame:
     """New purchases with the current profiles, and earlier ones of users whose profile just changed."""
     earlier = read_if_there(tables.spark, f"{tables.path}/purchases")
     tables.write("purchases", purchases)
@@ -80,7 +80,10 @@ def _orders(tables: _Tables, purchases: DataFrame) -> DataFrame:
     joined = lookup_join(tables.written("purchases"), profile(tables.current("users", ["key"])), "key", "user")
     if earlier is not None:
         earlier = earlier.where(F.col(BATCH_COLUMN) < tables.batch_id).drop(BATCH_COLUMN)
-        joined = joined.unionByName(lookup_join(earlier, profile(tables.written("users")), "key", "user", "inner"))
+        # A change that came after a newer one of its user leaves the profile as it was.
+        newest = changes.select("key", "change.offset")
+        changed = tables.written("users").withColumn("offset", F.col("change.offset")).join(newest, ["key", "offset"], "left_semi")
+        joined = joined.unionByName(lookup_join(earlier, profile(changed), "key", "user", "inner"))
     value = utf8_bytes(format_enriched(F.col("value"), F.col("info"), F.col("info").isNotNull()))
     # The output of matched purchases loses those whose user was deleted.
     outputs = F.array(F.struct(F.lit(A.ENRICHED_ALL).alias("topic"), F.lit(False).alias("deleted")),
@@ -115,9 +118,14 @@ def start_applications(
 
     def refresh(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        # Kept as a table: a micro-batch must not be read from its stream twice.
-        write_batch(df, batch_id, f"{base}/feed")
-        part = spark.read.parquet(f"{base}/feed/{BATCH_COLUMN}={batch_id}")
+        # Kept as a table: a micro-batch must not be read from its stream twice. Each pipeline reads the files of its topic.
+        kept = f"{base}/feed/{BATCH_COLUMN}={batch_id}"
+        df.write.mode("overwrite").partitionBy("topic").parquet(kept)
+        with adaptive(spark):
+            hand_on(spark.read.schema(df.schema).parquet(kept), batch_id)
+
+    def hand_on(part: DataFrame, batch_id: int) -> None:
+        spark = part.sparkSession
         tables = _Tables(spark, f"{base}/tables", batch_id)
         lines, purchases, users = (A.topic_log(part, t) for t in (A.LINES, A.ORDERS, A.PROFILES))
 
@@ -130,7 +138,7 @@ def start_applications(
         colours = tables.write("colours", _colour_counts(tables, votes))
         changes = users.where("key is not null").groupBy("key").agg(F.max(F.struct("offset", "value")).alias("change"))
         tables.merged("users", ["key"], changes, _newest)
-        orders = _orders(tables, purchases.where("key is not null and value is not null").select("partition", "offset", "key", "value"))
+        orders = _orders(tables, purchases.where("key is not null and value is not null").select("partition", "offset", "key", "value"), changes)
 
         write_batch(A.feed_quarantine(part), batch_id, f"{base}/quarantine")
         deliver(reduce(DataFrame.unionByName, [

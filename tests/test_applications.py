@@ -70,3 +70,12 @@ def test_any_writer_gets_the_changed_records(spark, tmp_path):
                          *((A.WORDS, w, b"1", False) for w in (b"a", b"b")), *((A.WORDS_LONG, w, one, False) for w in (b"a", b"b"))}
     assert handed[1] == {(A.ENRICHED, b"u", gone, True), (A.ENRICHED_ALL, b"u", gone, False),
                          (A.WORDS, b"b", b"2", False), (A.WORDS_LONG, b"b", (2).to_bytes(8, "big"), False)}
+
+
+def test_topics_are_read_apart_and_adaptively(spark, tmp_path):
+    seen = []
+    rows = _feed()
+    _run(spark, tmp_path, [rows], lambda df, batch_id: seen.append(df.sparkSession.conf.get("spark.sql.adaptive.enabled")))
+    assert seen == ["true"]
+    kept = {p.name for p in (tmp_path / "out/all/feed/batch_id=0").iterdir() if p.is_dir()}
+    assert kept == {f"topic={topic}" for topic in A.INPUT_TOPICS}
