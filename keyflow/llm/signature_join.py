@@ -131,19 +131,23 @@ def _verified(pairs: DataFrame, texts: DataFrame, length: int, percent: int) ->
 
 
 def _remaining_pairs(members: DataFrame, components: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets from different components that share a bucket and may be similar."""
+    """Pairs of sets from different components that share a bucket and may be similar.
+
+    What later steps read more than once is written first. As one query, these joins
+    would be planned and broadcast many times over, all in the driver at once.
+    """
     placed = members.join(components, F.col("set") == F.col("node"), "left").select(
         "bucket", "set", F.coalesce("component", "set").alias("component"))
     split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("bucket")
-    open_ = placed.join(split, "bucket")
+    open_ = materialize(placed.join(split, "bucket"), "open-buckets")
     # A component that fills blocks gets blocks of its own, which need no comparison with each other.
     sizes = open_.groupBy("bucket", "component").agg(F.count("*").alias("of_component"))
     large = F.col("of_component") >= BLOCK_SETS
     rest = sizes.groupBy("bucket").agg(F.sum(F.when(~large, F.col("of_component"))).alias("of_rest"))
     spread = lambda key, n: F.pmod(F.xxhash64(key), F.floor(n / BLOCK_SETS) + 1)
-    dealt = open_.join(sizes, ["bucket", "component"]).join(rest, "bucket").select(
+    dealt = materialize(open_.join(sizes, ["bucket", "component"]).join(rest, "bucket").select(
         "bucket", "set", "component", F.when(large, F.col("component")).alias("own"),
-        F.when(large, spread("set", F.col("of_component"))).otherwise(spread("component", F.coalesce("of_rest", F.lit(0)))).alias("block"))
+        F.when(large, spread("set", F.col("of_component"))).otherwise(spread("component", F.coalesce("of_rest", F.lit(0)))).alias("block")), "blocks")
     trees = dealt.join(texts.select("set", "n", "signature", "bands"), "set").groupBy("bucket", "own", "block").agg(
         F.collect_list(F.struct("set", "component", "n", "signature", "bands")).alias("sets"))
     name = F.struct(F.coalesce("own", F.lit(0)), F.col("own").isNull(), "block")
@@ -214,7 +218,7 @@ def near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int =
 
     groups = described.where("set is not null").join(components, F.col("set") == F.col("node"), "left").select(
         F.col("set").alias("of_set"), F.coalesce("component", "set").alias("component"), "doc_id")
-    lowest = groups.groupBy("of_set", "component").agg(F.min("doc_id").alias("doc_id"))
+    lowest = materialize(groups.groupBy("of_set", "component").agg(F.min("doc_id").alias("doc_id")), "groups")
     least = lowest.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = lowest.select("of_set", "component").join(least, "component").select("of_set", "component_id", "component")
     return described.join(named, F.col("set") == F.col("of_set"), "left").select(

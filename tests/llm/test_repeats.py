@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from keyflow.llm import components, decontamination, phrase_parsing, reference_factors, repeats, signature_join
+from keyflow.session import materialize
 
 PACKED = ("struct(doc_id) as row", "doc_id", "text")
 
@@ -78,6 +79,18 @@ def test_near_duplicates_share_a_component(spark):
     assert by_id[16] == 16 and by_id[18] == 18 and found[5, 0] == 5
 
 
+def test_near_duplicates_join_few_tables_in_one_query(spark, monkeypatch):
+    joins = {}
+
+    def counted(df, name):
+        joins[name] = max(joins.get(name, 0), df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return materialize(df, name)
+
+    monkeypatch.setattr(signature_join, "materialize", counted)
+    counted(signature_join.near_duplicates(_docs(spark).selectExpr(*PACKED)), "result")
+    assert max(joins.values()) <= 8, joins
+
+
 def test_one_document_of_each_group_stays_also_without_distinct_ids(spark):
     a, b, c, d = (text for _, text in _texts()[:4])
     docs = spark.createDataFrame([(None, a), (None, b), (None, a), (7, c), (7, d), (8, d), (None, c)], "doc_id long, text string")
