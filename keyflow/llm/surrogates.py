Surrogates: move only texts with personal data

Symptom: The private_data query shuffled the text of every document to bring surrogates back, though most texts have no personal data.
Evidence: On 0.51 GB of documents (256,410 texts, about 16,300 with entities) one stage wrote 566 MB of texts to the shuffle.
Fix: Texts are searched once and stored with what was found. Texts without entities are returned from there; only the others are joined with their surrogates.
Effect: at 0.6 GB of input CPU 1297 -> 1140 s, shuffle 0.70 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.85 GB, longest task 85 -> 76 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 11261 -> 10331 s, shuffle 7.12 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 12.27 -> 18.62 GB, longest task 216 -> 203 s, peak JVM execution memory of a task 135 -> 102 MB; with hot keys, at 0.6 GB of input CPU 516 -> 510 s, shuffle 0.20 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.55 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -9,6 +9,8 @@
    drawn again until none is left, so different entities stay different.
 4. The surrogates return to the texts by the hash of the text.
 
+Every text is searched once and kept with what was found, so only texts with entities
+move to their surrogates; all others are final where they were searched.
 Only distinct entities and their places are grouped, never texts by entity, so an
 address in a third of all texts is one row of the dictionary.
 """
@@ -209,16 +211,17 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
 
     Texts without entities, null and empty ones stay as they are.
     """
-    keyed = docs.select("row", "text", F.xxhash64("text").alias("of_text"))
-    found = materialize(
-        keyed.withColumn("found", F.regexp_extract_all("text", F.lit(ANY_ENTITY), F.lit(0))).where(F.size("found") > 0)
-        .groupBy("of_text").agg(F.first("found").alias("found")), "entities")
+    searched = materialize(docs.select(
+        "row", "text", F.xxhash64("text").alias("of_text"), F.regexp_extract_all("text", F.lit(ANY_ENTITY), F.lit(0)).alias("found")), "searched")
+    has_entities = F.coalesce(F.size("found") > 0, F.lit(False))
+    private = searched.where(has_entities)
+    found = materialize(private.groupBy("of_text").agg(F.first("found").alias("found")), "entities")
     places = found.select("of_text", F.posexplode("found").alias("place", "entity"))
     names = surrogate_dictionary(places.select("entity").distinct(), key)
     ready = places.join(names, "entity").groupBy(F.col("of_text").alias("key")).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("place", "surrogate"))), lambda x: x["surrogate"]).alias("surrogates"))
     pieces = F.split("text", ANY_ENTITY)
     joined = F.array_join(F.zip_with(pieces, F.col("surrogates"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    return keyed.join(ready, F.col("of_text") == F.col("key"), "left").select(
-        "row", F.when(F.col("surrogates").isNull(), F.col("text")).otherwise(joined).alias("safe_text"),
-        F.coalesce(F.when(F.col("surrogates").isNotNull(), F.size("surrogates")), F.lit(0)).cast("long").alias("entities"))
+    replaced = private.join(ready, F.col("of_text") == F.col("key")).select(
+        "row", joined.alias("safe_text"), F.size("surrogates").cast("long").alias("entities"))
+    return searched.where(~has_entities).select("row", F.col("text").alias("safe_text"), F.lit(0).cast("long").alias("entities")).union(replaced)

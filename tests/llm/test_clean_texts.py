@@ -56,6 +56,18 @@ def test_surrogates_of_no_texts(spark):
     assert surrogates.replace_entities(_rows(spark, ["x"]).where("false"), "k").count() == 0
 
 
+def test_only_texts_with_entities_move_to_their_surrogates(spark):
+    texts = ["Mail jane.roe@corp.test now.", None, "", "Nothing to hide.", "Nothing to hide.", "Mail jane.roe@corp.test now."]
+    rows = _rows(spark, texts)
+    done = surrogates.replace_entities(rows.union(rows), "k")
+    plan = done._jdf.queryExecution().executedPlan().toString()
+    assert "Union" in plan.split("Join")[0] and "Exchange" not in plan.split("Join")[0]
+    found = sorted((r.row.doc_id, r.entities, r.safe_text) for r in done.collect())
+    assert found[::2] == found[1::2] and [n for _, n, _ in found[::2]] == [1, 0, 0, 0, 0, 1]
+    assert [text for *_, text in found[2:10:2]] == texts[1:5]
+    assert found[0][2] == found[10][2] and re.fullmatch(r"Mail \S+@example\.\w+ now\.", found[0][2])
+
+
 VERSES = """The rain came down on roofs of tin
 And no one asked the grey wolf in,
 He watched the lamps go out below
